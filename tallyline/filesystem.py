@@ -51,6 +51,9 @@ class Location:
         if not self._system.rename(self._handle, target._handle):
             raise OSError(f"Could not move {self.path} to {target.path}.")
 
+    def set_modified(self, epoch_millis: int) -> None:
+        self._system.setTimes(self._handle, epoch_millis, -1)
+
     def read_text(self) -> str:
         with closing(self._system.open(self._handle)) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -38,12 +38,6 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def total(value: Column | str, where: Column | None = None) -> Column:
-    """The sum over the rows that meet the condition; it skips nulls and is 0 when empty."""
-    column = F.col(value) if isinstance(value, str) else value
-    return or_zero(F.sum(column if where is None else F.when(where, column)))
-
-
 def ratio(numerator: Column | str, divisor: Column | str) -> Column:
     """The unrounded quotient as a double; null where the divisor is 0."""
     return F.try_divide(_cast(numerator, "double"), _cast(divisor, "double"))
@@ -67,6 +61,16 @@ def rounded_ratio(
     return (toward_zero + step) * F.lit(Decimal(1).scaleb(-digits))
 
 
+def rounded_point_gap(part: str, whole: str, other_part: str, other_whole: str) -> Column:
+    """One percentage minus another, to one decimal with halves to even; null where a whole is 0.
+
+    A common divisor would not fit in a decimal. The gap is taken in doubles and cut to eleven
+    places, which removes their noise so that a true half is seen as one.
+    """
+    points = 100 * (ratio(part, whole) - ratio(other_part, other_whole))
+    return F.bround(points.cast("decimal(38,11)"), 1)
+
+
 def margin_pct(margin: Column | str, gmv: Column | str) -> Column:
     """Margin as a percentage of merchandise value, to one decimal; 0 without value."""
     return or_zero(rounded_ratio(margin, gmv, 1, times=100))

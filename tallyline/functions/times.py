@@ -35,9 +35,9 @@ def year_month(day: Column | str) -> Column:
     return F.substring(F.to_date(day).cast("string"), 1, 7)
 
 
-def month_start(month: Column | str) -> Column:
-    """The first day of a `YYYY-MM` month."""
-    return F.concat(month, F.lit("-01")).cast("date")
+def next_month(month: Column | str) -> Column:
+    """The `YYYY-MM` month after the given one."""
+    return year_month(F.add_months(F.concat(month, F.lit("-01")), 1))
 
 
 def month_number(day: Column | str) -> Column:

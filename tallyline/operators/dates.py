@@ -17,7 +17,7 @@ def each_day(first: Column | str, last: Column | str) -> Column:
     return F.explode(F.sequence(first, last)).alias("date")
 
 
-def fill_days(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fill_days(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Give each key a row for every day from its first `date` to its last; added days hold zeros."""
     day_before_next = F.date_sub(F.lead("date").over(Window.partitionBy(*keys).orderBy("date")), 1)
     spans = daily.withColumn("_until", F.coalesce(day_before_next, "date")).withColumnRenamed("date", "_from")
@@ -36,6 +36,11 @@ def valid_periods(periods: DataFrame) -> DataFrame:
     return periods.where("start_date <= end_date")
 
 
+def period_days(periods: DataFrame) -> DataFrame:
+    """One row per `date` that some period holds, with `in_period` true."""
+    return valid_periods(periods).select(each_day("start_date", "end_date"), F.lit(True).alias("in_period")).distinct()
+
+
 def tag_period(rows: DataFrame, periods: DataFrame) -> DataFrame:
     """Add `period`, a struct of the first row of `periods` that holds the row's `date`, or null.
 

@@ -31,7 +31,7 @@ def lookup(
     key are dealt to several lanes by a hash of `spread_by`, and its table row is copied to each.
     Busy keys are counted in `census`: pass the raw table if `facts` is costly to compute twice.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _as_list(on)
     if fits_broadcast(table):
         joined = facts.join(F.broadcast(table), keys, "left")
     else:
@@ -49,7 +49,7 @@ def mark_matches(
     census: DataFrame | None = None,
 ) -> DataFrame:
     """Keep every row, and add a flag, never null, that tells whether `table` has its key."""
-    present = table.select(on).distinct().withColumn(flag, F.lit(True))
+    present = table.select(_as_list(on)).distinct().withColumn(flag, F.lit(True))
     return lookup(facts, present, on, spread_by=spread_by, census=census).withColumn(flag, F.isnotnull(flag))
 
 
@@ -69,6 +69,10 @@ def every_lane(lanes: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), lanes - 1))
 
 
+def _as_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
 def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], spread_by: str, census: DataFrame) -> DataFrame:
     # The n-th busiest key has at most 1/n of the rows, so `most / n` lanes are enough for it, and
     # only the `most` busiest keys need any. That bounds the broadcast by the number of tasks.

@@ -68,6 +68,12 @@ def flag_internal_orders(lines: DataFrame, exclusions: DataFrame, census: DataFr
     )
 
 
+def exclude_internal_orders(lines: DataFrame, exclusions: DataFrame, census: DataFrame | None = None) -> DataFrame:
+    """Exclude the lines that show either sign. The rule goes by line, not by order."""
+    signs = flag_internal_orders(lines, exclusions, census)
+    return set_excluded(signs, F.expr("is_listed_customer OR is_zero_priced"))
+
+
 def set_excluded(lines: DataFrame, excluded: Column) -> DataFrame:
     """Set `is_excluded`, and with it `is_counted`. A bad date or unknown channel still counts."""
     disqualified = F.expr("is_canceled OR is_ghost_sku OR is_blank_sku OR is_excluded")
@@ -81,10 +87,9 @@ def flag_lines(
     return (
         kept.transform(match_catalog, catalog, census)
         .transform(add_amounts)
-        .transform(flag_internal_orders, exclusions, census)
-        .transform(add_times)
         .transform(flag_status)
-        .transform(set_excluded, F.expr("is_listed_customer OR is_zero_priced"))
+        .transform(exclude_internal_orders, exclusions, census)
+        .transform(add_times)
     )
 
 

@@ -65,6 +65,6 @@ def as_columns(**measures: str) -> list[Column]:
     return [F.expr(f"{aggregate} AS {name}") for name, aggregate in measures.items()]
 
 
-def summarize(lines: DataFrame, *keys: Column | str, **measures: str) -> DataFrame:
+def summarize(lines: DataFrame, /, *keys: Column | str, **measures: str) -> DataFrame:
     """Slice by any columns, in one aggregation: `summarize(counted(ledger), "brand", gmv=SALES_GMV)`."""
     return lines.groupBy(*keys).agg(*as_columns(**measures))

@@ -15,8 +15,9 @@ from tallyline.sinks.publish import STAGING, new_version, promote, retire
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PENDING = "_steps/pending"
 _APPLIED = "_steps/applied"
+_SCHEMA = "_schema.json"
 
-PartitionValue = str | int | None
+PartitionValue = str | None
 
 
 class StoredTable:
@@ -27,7 +28,7 @@ class StoredTable:
     pending, and only then swaps them in. Opening the table finishes a pending step, and a step
     whose name has been applied is skipped.
 
-    The partition column must be coarse, such as a month or a bucket number.
+    The partition column must be coarse, plain text, such as a month.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_column: str):
@@ -38,13 +39,14 @@ class StoredTable:
         for step in (self._folder / _PENDING).names():
             self._finish(step)
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The stored rows. `schema` is needed only while no step has been applied."""
-        if schema is None:
-            steps = (self._folder / _APPLIED).names()
-            if not steps:
-                raise FileNotFoundError(f"Nothing has been stored in {self._folder.path}.")
-            schema = StructType.fromJson(self._record(_APPLIED, steps[-1])["schema"])
+    def is_new(self) -> bool:
+        return not (self._folder / _SCHEMA).exists()
+
+    def read(self) -> DataFrame:
+        """The stored rows. The plan names the present files, so it is stale after the next step."""
+        if self.is_new():
+            raise FileNotFoundError(f"Nothing has been stored in {self._folder.path}.")
+        schema = StructType.fromJson(json.loads((self._folder / _SCHEMA).read_text()))
         return self._spark.read.schema(schema).parquet(self._folder.path).selectExpr(*schema.names)
 
     def has_applied(self, step: str) -> bool:
@@ -52,7 +54,8 @@ class StoredTable:
 
     def changed_by(self, step: str) -> list[PartitionValue]:
         """The partitions that an applied step replaced."""
-        return self._record(_APPLIED, step)["partitions"]
+        record = self._record(_APPLIED, step)
+        return record["filled"] + record["emptied"]
 
     def partitions_of(self, rows: DataFrame) -> list[PartitionValue]:
         return [value for (value,) in rows.select(self.partition_column).distinct().collect()]
@@ -63,23 +66,23 @@ class StoredTable:
         named = column.isin([value for value in partitions if value is not None])
         return named | column.isNull() if None in partitions else named
 
+    def fill(self, step: str, rows: DataFrame) -> None:
+        """Replace the partitions that `rows` fall in."""
+        self.replace(step, [], rows)
+
     def replace(self, step: str, partitions: Collection[PartitionValue], rows: DataFrame) -> None:
-        """Make `rows` the whole content of these partitions, and leave the others as they are."""
+        """Like `fill`, and also empty those of `partitions` that get no row."""
         if self.has_applied(step):
             return
         version = new_version()
         staged = self._folder / f"{STAGING}/{version}"
         # Rebalancing gives files of a useful size, and splits a partition that is too large for a task.
         rows.hint("rebalance", self.partition_column).write.partitionBy(self.partition_column).parquet(staged.path)
-        folders = {f"{self.partition_column}={_NULL_PARTITION if value is None else value}" for value in partitions}
-        record = {
-            "version": version,
-            "partitions": list(partitions),
-            "emptied": sorted(folders.difference(staged.names())),
-            "schema": rows.schema.jsonValue(),
-        }
-        draft = staged / "_step"
-        draft.write([json.dumps(record)])
+        filled = [self._value_of(name) for name in staged.names()]
+        emptied = [value for value in partitions if value not in filled]
+        (staged / _SCHEMA).write([rows.schema.json()])
+        draft = staged / "_step.json"
+        draft.write([json.dumps({"version": version, "filled": filled, "emptied": emptied})])
         draft.move_to(self._folder / f"{_PENDING}/{step}")
         self._finish(step)
 
@@ -92,17 +95,26 @@ class StoredTable:
         if self.has_applied(step):
             return
         arriving = changes if removed is None else changes.where(~F.col(removed)).drop(removed)
+        if self.is_new():
+            self.fill(step, arriving)
+            return
         partitions = self.partitions_of(changes)
-        stored = self.read(arriving.schema).where(self.within(partitions))
-        staying = stored.join(changes.select(*keys), list(keys), "left_anti")
+        staying = self.read().where(self.within(partitions)).join(changes.select(*keys), list(keys), "left_anti")
         self.replace(step, partitions, arriving.unionByName(staying))
 
     def _finish(self, step: str) -> None:
         record = self._record(_PENDING, step)
-        for name in record["emptied"]:
-            retire(self._folder, name, record["version"])
-        promote(self._folder, record["version"])
+        version = record["version"]
+        for value in record["emptied"]:
+            retire(self._folder, f"{self.partition_column}={_NULL_PARTITION if value is None else value}", version)
+        promote(self._folder, version)
+        if self.is_new():
+            (self._folder / f"{STAGING}/{version}/{_SCHEMA}").move_to(self._folder / _SCHEMA)
         (self._folder / f"{_PENDING}/{step}").move_to(self._folder / f"{_APPLIED}/{step}")
 
+    def _value_of(self, partition_folder: str) -> PartitionValue:
+        value = partition_folder.removeprefix(f"{self.partition_column}=")
+        return None if value == _NULL_PARTITION else value
+
     def _record(self, state: str, step: str) -> dict:
         return json.loads((self._folder / f"{state}/{step}").read_text())
