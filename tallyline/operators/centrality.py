@@ -7,7 +7,7 @@ counted on bit masks of 64 items each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.itemsets import shared_baskets
@@ -16,6 +16,7 @@ from tallyline.operators.running import running
 from tallyline.workspace import written
 
 _LANE_ITEMS = 2048
+_FIXED = ("id", "baskets", "total_weight")
 
 
 def basket_centrality(members: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -44,10 +45,9 @@ def basket_centrality(members: DataFrame, damping: float = 0.85, tolerance: floa
 def _scores(items: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     count, weight = items.selectExpr("greatest(count(*), 1)", "sum(total_weight)").first()
     teleport = (1 - damping) / count
-    scores = items.select("id", "baskets", "total_weight")
     # An undamped walk settles in proportion to weight, which makes that a close first guess.
     floor = damping / (weight or 1)
-    scores = scores.withColumn("score", teleport + floor * F.col("total_weight"))
+    scores = items.select(*_FIXED).withColumn("score", teleport + floor * F.col("total_weight"))
     settled = weight is None
     while not settled:
         shares = scores.withColumn("share", F.expr("score / total_weight"))
@@ -59,14 +59,9 @@ def _scores(items: DataFrame, links: DataFrame, damping: float, tolerance: float
         # With every score at least `floor` times its weight, a step within this allowance proves the
         # tolerance: summed over all later steps, each of the two terms adds up to at most the score.
         allowance = tolerance / 2 * (teleport + (1 - damping) * floor * F.col("total_weight"))
-        progress = Observation()
-        step = shares.join(received, "id").observe(
-            progress,
-            F.bool_and(F.abs(updated - F.col("score")) <= allowance).alias("settled"),
-            F.min(updated / F.col("total_weight")).alias("floor"),
-        )
-        scores = written(step.select("id", "baskets", "total_weight", updated.alias("score")))
-        settled, floor = progress.get["settled"], progress.get["floor"]
+        is_settled = (F.abs(updated - F.col("score")) <= allowance).alias("is_settled")
+        scores = written(shares.join(received, "id").select(*_FIXED, updated.alias("score"), is_settled))
+        settled, floor = scores.selectExpr("bool_and(is_settled)", "min(score / total_weight)").first()
     return scores.select("id", "score")
 
 

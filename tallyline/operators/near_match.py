@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.lookup import lookup
+from tallyline.workspace import written
 
 _WHOLE = 0
 
@@ -29,7 +30,7 @@ def nearest_code(probes: DataFrame, known: DataFrame) -> DataFrame:
     patterns = known.select("*", places).selectExpr(
         f"IF({in_code}, place, {_WHOLE}) AS gap", f"{without_place} AS rest", "label"
     )
-    best = patterns.groupBy("gap", "rest").agg(F.min("label").alias("label"))
+    best = written(patterns.groupBy("gap", "rest").agg(F.min("label").alias("label")))
 
     replaced = f"IF({in_code}, place, NULL), {without_place}, 1"
     lacking = "place, code, 1"

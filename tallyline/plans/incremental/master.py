@@ -9,7 +9,7 @@ from tallyline.functions.money import to_doubles
 from tallyline.operators.lookup import lookup
 from tallyline.plans.incremental.batches import as_changes, half_years, winning_lines
 from tallyline.plans.ledger import measures as m
-from tallyline.plans.ledger.cleaning import exclude_internal_orders
+from tallyline.plans.ledger.cleaning import reflag_exclusions
 from tallyline.plans.ledger.enrichment import order_vouchers
 from tallyline.plans.ledger.layers import MASTER_LAYER
 from tallyline.plans.ledger.shop import Shop
@@ -58,7 +58,7 @@ class MasterStore:
         if self.table.has_applied(name):
             return
         stored = self.table.read()
-        reflagged = exclude_internal_orders(stored.withColumn("was_excluded", F.col("is_excluded")), exclusions)
+        reflagged = reflag_exclusions(stored.withColumn("was_excluded", F.col("is_excluded")), exclusions)
         months = self.table.partitions_of(reflagged.where("is_excluded <> was_excluded"))
         self.table.replace(name, months, reflagged.where(self.table.within(months)).selectExpr(*stored.columns))
 
@@ -73,7 +73,7 @@ class MasterStore:
 
 def exclusion_impact(master: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Per month, the counted lines, customers and revenue that this exclusion list would take out."""
-    reflagged = exclude_internal_orders(m.counted(master), exclusions)
+    reflagged = reflag_exclusions(m.counted(master), exclusions)
     return m.summarize(
         reflagged,
         "year_month",

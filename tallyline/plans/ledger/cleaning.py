@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import read_price
@@ -15,6 +15,9 @@ from tallyline.sources.schemas import SCHEMAS
 # Statuses match exactly. A returned line is still a sale: its reversal line takes the money back.
 DELIVERED, CANCELED, RETURNED, REVERSAL = "delivered", "canceled", "returned", "reversal"
 
+# Either sign excludes a line. The rule goes by line, not by order.
+IS_INTERNAL = "is_listed_customer OR is_zero_priced"
+
 CLEAN_COLUMNS = (
     *SCHEMAS["order_transaction"].names,
     "unit_price_num", "created_ts", "date", "year_month",
@@ -61,38 +64,43 @@ def match_catalog(lines: DataFrame, catalog: DataFrame, census: DataFrame | None
     )
 
 
-def flag_internal_orders(lines: DataFrame, exclusions: DataFrame, census: DataFrame | None = None) -> DataFrame:
-    """Add the two signs of a staff or test order: `is_listed_customer` and `is_zero_priced`."""
-    return mark_matches(lines, exclusions, "customer_id", "is_listed_customer", census=census).selectExpr(
-        "*", "coalesce(unit_price_num = 0 AND quantity > 0, false) AS is_zero_priced"
-    )
+def flag_listed_customers(lines: DataFrame, exclusions: DataFrame, census: DataFrame | None = None) -> DataFrame:
+    """Add `is_listed_customer`, the first sign of a staff or test order."""
+    return mark_matches(lines, exclusions, "customer_id", "is_listed_customer", census=census)
 
 
-def exclude_internal_orders(lines: DataFrame, exclusions: DataFrame, census: DataFrame | None = None) -> DataFrame:
-    """Exclude the lines that show either sign. The rule goes by line, not by order."""
-    signs = flag_internal_orders(lines, exclusions, census)
-    return set_excluded(signs, F.expr("is_listed_customer OR is_zero_priced"))
+def flag_zero_priced(lines: DataFrame) -> DataFrame:
+    """Add `is_zero_priced`, the second sign: goods that went out for nothing."""
+    return lines.selectExpr("*", "coalesce(unit_price_num = 0 AND quantity > 0, false) AS is_zero_priced")
 
 
-def set_excluded(lines: DataFrame, excluded: Column) -> DataFrame:
+def set_excluded(lines: DataFrame, rule: str = IS_INTERNAL) -> DataFrame:
     """Set `is_excluded`, and with it `is_counted`. A bad date or unknown channel still counts."""
     disqualified = F.expr("is_canceled OR is_ghost_sku OR is_blank_sku OR is_excluded")
-    return lines.withColumn("is_excluded", excluded).withColumn("is_counted", ~disqualified)
+    return lines.withColumn("is_excluded", F.expr(rule)).withColumn("is_counted", ~disqualified)
 
 
 def flag_lines(
     kept: DataFrame, catalog: DataFrame, exclusions: DataFrame, census: DataFrame | None = None
 ) -> DataFrame:
     """Type and flag order lines that hold no repeats. `census` is handed to the lookups."""
+    # The joins come first, so that rows are still narrow if they have to be shuffled.
     return (
-        kept.transform(match_catalog, catalog, census)
+        kept.transform(flag_listed_customers, exclusions, census)
+        .transform(match_catalog, catalog, census or kept)
+        .transform(add_times)
         .transform(add_amounts)
+        .transform(flag_zero_priced)
         .transform(flag_status)
-        .transform(exclude_internal_orders, exclusions, census)
-        .transform(add_times)
+        .transform(set_excluded)
     )
 
 
+def reflag_exclusions(layer: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """A stored clean or master layer as it would be under this exclusion list."""
+    return set_excluded(flag_zero_priced(flag_listed_customers(layer, exclusions)))
+
+
 def with_status(lines: DataFrame, *statuses: str) -> DataFrame:
     return lines.where(F.col("status").isin(*statuses))
 

@@ -48,21 +48,27 @@ class Shop:
     @cached_property
     def lines(self) -> DataFrame:
         """Kept lines with typed prices and times, flags, signed amounts and product attributes."""
-        return flag_lines(self.kept_lines, self.table("product_catalog"), self.table("exclusion_list"), self.raw_lines)
+        return self._flagged(self.kept_lines)
 
     @cached_property
     def ledger(self) -> DataFrame:
         """`lines` with their channel, commission, net revenue and margin."""
-        return add_margins(add_channel(self.lines, self.table("channel_master"), self.raw_lines))
+        return self._with_margins(self.lines)
 
     @cached_property
     def master(self) -> DataFrame:
         """`ledger` with each order's voucher, in the columns of the published master layer."""
         vouchers = order_vouchers(self.table("voucher_usage"), self.kept_lines)
-        joined = lookup(self.ledger, vouchers, "order_id", census=self.raw_lines)
+        joined = self._with_margins(self._flagged(lookup(self.kept_lines, vouchers, "order_id", census=self.raw_lines)))
         return joined.selectExpr(*(name for name in MASTER_COLUMNS if name in joined.columns))
 
     @cached_property
     def orders(self) -> DataFrame:
         """One row per order among the sales lines."""
         return roll_up_orders(self.lines)
+
+    def _flagged(self, kept: DataFrame) -> DataFrame:
+        return flag_lines(kept, self.table("product_catalog"), self.table("exclusion_list"), self.raw_lines)
+
+    def _with_margins(self, lines: DataFrame) -> DataFrame:
+        return add_margins(add_channel(lines, self.table("channel_master"), self.raw_lines))

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.firsts import first_non_null
 from tallyline.plans.ledger import measures as m
-from tallyline.plans.ledger.cleaning import add_amounts, add_times, flag_internal_orders, flag_status
+from tallyline.plans.ledger.cleaning import (
+    IS_INTERNAL,
+    add_amounts,
+    add_times,
+    flag_listed_customers,
+    flag_status,
+    flag_zero_priced,
+)
 from tallyline.plans.ledger.orders import is_promoted
 from tallyline.plans.ledger.shop import Shop
 from tallyline.plans.models.chance import add_chance
@@ -25,8 +32,8 @@ FEATURES = {
 
 def placed_orders(kept: DataFrame, exclusions: DataFrame, census: DataFrame | None = None) -> DataFrame:
     """Dated orders as customers placed them: canceled lines stay in, reversals and internal lines do not."""
-    lines = flag_internal_orders(flag_status(add_times(add_amounts(kept))), exclusions, census)
-    placed = lines.where("order_id IS NOT NULL AND is_sale AND NOT is_listed_customer AND NOT is_zero_priced")
+    typed = add_amounts(add_times(flag_listed_customers(kept, exclusions, census)))
+    placed = flag_status(flag_zero_priced(typed)).where(f"order_id IS NOT NULL AND is_sale AND NOT ({IS_INTERNAL})")
     orders = m.summarize(
         placed.withColumn("is_promo", is_promoted()),
         "order_id",

@@ -5,19 +5,21 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.workspace import checkpointed
 
-_FEATURE_SLOTS = 1 << 10
+# The most common values of a category get a weight of their own; rarer ones share the intercept.
+_WEIGHTED_VALUES = 100
 # Beyond these places an estimate only reflects the order in which tasks added their sums.
 _PLACES = 6
 
 
-def add_chance(cases: DataFrame, name: str, examples: DataFrame, outcome: str, features: Mapping[str, str]) -> DataFrame:
+def add_chance(
+    cases: DataFrame, name: str, examples: DataFrame, outcome: str, features: Mapping[str, str]
+) -> DataFrame:
     """Learn the boolean column `outcome` from `examples`, and add its chance to `cases` as `name`.
 
     `features` are SQL expressions that hold for both tables; text is taken as a category. They should
@@ -31,8 +33,16 @@ def add_chance(cases: DataFrame, name: str, examples: DataFrame, outcome: str, f
     if yes in (0, overall):
         return cases.withColumn(name, F.lit((yes + 1) / (overall + 2)))
 
-    hasher = FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=_FEATURE_SLOTS)
-    learner = LogisticRegression(weightCol="count", regParam=1 / overall, tol=1e-5)
-    model = learner.fit(hasher.transform(cells.withColumn("label", F.col(outcome).cast("double"))))
-    scored = model.transform(hasher.transform(cases.withColumns(columns)))
-    return scored.select(*cases.columns, F.round(vector_to_array("probability")[1], _PLACES).alias(name))
+    inputs = [number.cast("double") for column in columns for number in _as_numbers(cells, column)]
+    training = cells.select(array_to_vector(F.array(*inputs)).alias("features"), F.col(outcome).cast("double"), "count")
+    model = LogisticRegression(labelCol=outcome, weightCol="count", regParam=1 / overall, tol=1e-5).fit(training)
+    log_odds = sum((number * weight for number, weight in zip(inputs, model.coefficients.tolist())), model.intercept)
+    chance = F.round(1 / (1 + F.exp(-log_odds)), _PLACES)
+    return cases.withColumns(columns).select(*cases.columns, chance.alias(name))
+
+
+def _as_numbers(cells: DataFrame, column: str) -> list[Column]:
+    if dict(cells.dtypes)[column] != "string":
+        return [F.col(column)]
+    common = cells.groupBy(column).agg(F.sum("count").alias("uses")).orderBy(F.desc("uses"), column)
+    return [F.col(column).eqNullSafe(value) for value, _ in common.take(_WEIGHTED_VALUES)]

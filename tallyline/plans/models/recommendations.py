@@ -48,7 +48,7 @@ def recommend(purchases: DataFrame, count: int = 5) -> DataFrame:
     # Of the most popular SKUs a customer needs `count`, and one more for each that they own.
     wanted = F.expr(f"explode(sequence(IF(place = 1, 1, place + {count}), place + {count}))")
     popular = sized.select("customer_id", "owns", wanted.alias("popular_no"))
-    popular = lookup(popular, skus.drop("buyers"), "popular_no", spread_by="customer_id").drop("popular_no")
+    popular = lookup(popular, skus.drop("buyers"), "popular_no", spread_by="customer_id").dropna()
     candidates = pulled.unionByName(popular, allowMissingColumns=True).unionByName(
         owned.select("customer_id", "sku"), allowMissingColumns=True
     )

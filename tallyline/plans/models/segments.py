@@ -32,19 +32,25 @@ def add_segments(customers: DataFrame, count: int = 5) -> DataFrame:
     scales = customers.selectExpr(*moments).first()
     point = [(F.expr(axis) - (mean or 0)) / deviation for axis, (mean, deviation) in zip(_AXES, scales)]
     cell = F.array(*(F.round(axis * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION for axis in point))
-    grid = customers.groupBy(cell.alias("cell")).count().orderBy("cell")
-    grid = checkpointed(grid.withColumn("features", array_to_vector("cell")))
-    if grid.isEmpty():
-        return customers.withColumn("segment", F.lit(1))
+    grid = checkpointed(customers.groupBy(cell.alias("cell")).count().orderBy("cell"))
 
+    centres = sorted(_centres(grid, count), key=lambda centre: centre[::-1], reverse=True)
+    choices = [
+        F.struct(sum((axis - mean) ** 2 for axis, mean in zip(point, centre)).alias("distance"), F.lit(number).alias("no"))
+        for number, centre in enumerate(centres, 1)
+    ]
+    return customers.withColumn("segment", F.array_min(F.array(*choices))["no"] if choices else F.lit(1))
+
+
+def _centres(grid: DataFrame, count: int) -> list[list[float]]:
+    cells = grid.take(count + 1)
+    if len(cells) <= count:
+        return [row.cell for row in cells]
+    points = grid.withColumn("features", array_to_vector("cell"))
     starts = (KMeans(k=count, weightCol="count", seed=seed, tol=0.01) for seed in range(_STARTS))
-    models = run_together(customers.sparkSession, (partial(start.fit, grid) for start in starts))
-    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
-    spending = [centre[-1] for centre in model.clusterCenters()]
-    by_spending = sorted(range(len(spending)), key=spending.__getitem__, reverse=True)
-    assigned = model.transform(customers.withColumn("features", array_to_vector(F.array(*point))))
-    segment = F.array_position(F.lit(by_spending), F.col("prediction")).cast("int")
-    return assigned.select(*customers.columns, segment.alias("segment"))
+    models = run_together(grid.sparkSession, (partial(start.fit, points) for start in starts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,8 +77,8 @@ def write_dashboard(reports: Mapping[str, DataFrame], quality: DataFrame, folder
 
 
 def read_published(like: DataFrame, path: str) -> DataFrame:
-    """Read back the CSV that was written from `like`. In an output, only an empty cell is null."""
-    return read_csv(like.sparkSession, path, like.drop("row_no").schema, null_tokens=("",))
+    """Read back the CSV that was written from `like`. No text in an output stands for null."""
+    return read_csv(like.sparkSession, path, like.drop("row_no").schema, null_tokens=())
 
 
 def report_cells(reports: Mapping[str, DataFrame], folder: str) -> DataFrame:

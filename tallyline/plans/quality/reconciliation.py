@@ -46,7 +46,7 @@ def tie_out(ledger: DataFrame) -> DataFrame:
 
 def compare_with_spreadsheet(ledger: DataFrame) -> DataFrame:
     """The spreadsheet excludes listed customers only, so it also counts zero-priced lines."""
-    by_spreadsheet = set_excluded(ledger, F.col("is_listed_customer"))
+    by_spreadsheet = set_excluded(ledger, "is_listed_customer")
     code = _one_per_row(kpi_report(ledger), SPREADSHEET_METRICS, "metric", "code_value")
     sheet = _one_per_row(kpi_report(by_spreadsheet), SPREADSHEET_METRICS, "metric", "sheet_value")
     return code.join(sheet, "metric").selectExpr(

@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Jobs share most of their stages, and one job alone can outgrow the default of 100 compiled ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -21,6 +22,9 @@ NULL_TOKENS = (
     "<NA>", "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+# With a non-character as Spark's own null token, a quoted empty cell stays apart from a missing one.
+_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "nullValue": "\uffff"}
+_GLOB_SIGNS = re.compile(r"[][{}*?\\]")
 _LONGEST_HEADER_BYTES = 1 << 16
 _HEADER_READERS = 16
 # The range of `monotonically_increasing_id` within one task, and so within one file.
@@ -58,14 +62,10 @@ def read_csv(
         missing = [name for name in schema.names if name not in layout.header]
         if missing:
             raise InputError(f"Input {file.path} lacks the column {', '.join(missing)}.")
-        paths_by_layout[layout].append(file.path)
+        paths_by_layout[layout].append(_GLOB_SIGNS.sub(r"\\\g<0>", file.path))
 
     scans = [_scan(spark, paths, layout, schema.names) for layout, paths in paths_by_layout.items()]
-    # One row per file: no more than the listing that Spark itself holds to plan the scan.
-    file_numbers = spark.range(1).select(
-        F.posexplode(F.split(F.lit("/".join(file.name for file in files)), "/")).alias("_file_no", "_file")
-    )
-    cells = reduce(DataFrame.unionByName, scans).join(F.broadcast(file_numbers), "_file", "left")
+    cells = _number_files(reduce(DataFrame.unionByName, scans), [file.name for file in files])
     return cells.select(
         F.expr(f"_file_no * {_ROWS_PER_FILE} + _row % {_ROWS_PER_FILE} AS ingest_seq"),
         *(_typed(null_if_token(F.col(field.name), null_tokens), field, path) for field in schema),
@@ -88,11 +88,19 @@ def _layout(file: Location) -> _Layout:
 def _scan(spark: SparkSession, paths: list[str], layout: _Layout, columns: Sequence[str]) -> DataFrame:
     wanted = {layout.header.index(name): name for name in columns}
     as_text = ", ".join(f"{wanted.get(place, f'_other{place}')} string" for place in range(len(layout.header)))
-    cells = spark.read.csv(paths, as_text, header=True, multiLine=True, escape='"', lineSep=layout.line_end)
+    cells = spark.read.options(**_OPTIONS).csv(paths, as_text, lineSep=layout.line_end)
     file_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
     return cells.selectExpr(f"{file_name} AS _file", "monotonically_increasing_id() AS _row", *columns)
 
 
+def _number_files(cells: DataFrame, names: list[str]) -> DataFrame:
+    if len(names) == 1:
+        return cells.withColumn("_file_no", F.lit(0))
+    # One row per file: no more than the listing that Spark itself holds to plan the scan.
+    listing = F.posexplode(F.split(F.lit("/".join(names)), "/")).alias("_file_no", "_file")
+    return cells.join(F.broadcast(cells.sparkSession.range(0, 1, numPartitions=1).select(listing)), "_file", "left")
+
+
 def _typed(cell: Column, field: StructField, path: str) -> Column:
     if isinstance(field.dataType, StringType):
         return cell.alias(field.name)

@@ -40,8 +40,9 @@ class Replay:
         return read_landed(self._spark, (landing / table).path, rows.schema, files_per_batch)
 
     def _land(self, rows: DataFrame, folder: Location) -> None:
-        # About as many files as the table has splits, so that a batch of a large table is read in parallel.
-        files = self._batches * max(1, rows.rdd.getNumPartitions() // self._batches)
+        # About a file per split or core, so that each batch is written and read in parallel.
+        tasks = max(rows.rdd.getNumPartitions(), self._spark.sparkContext.defaultParallelism)
+        files = self._batches * math.ceil(tasks / self._batches)
         cut = rows.repartitionByRange(files, ROW_ORDER) if ROW_ORDER in rows.columns else rows.repartition(files)
         cut.write.parquet(folder.path)
         # A file source goes by modification time, and tasks finish in any order.
