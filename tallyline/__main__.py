@@ -7,14 +7,17 @@ import inspect
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tallyline.jobs import all_jobs, writes_files
+from tallyline.plans.ledger.shop import Shop
 from tallyline.plans.publishing.refresh import refresh
 from tallyline.session import build_session
 from tallyline.sinks.csv_files import write_csv
 from tallyline.sinks.publish import publishing
 from tallyline.sources.csv_files import InputError
+from tallyline.streaming.follow import follow_exports
+from tallyline.workspace import tidying_up
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -26,31 +29,40 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     spark = build_session(arguments.master)
     try:
-        if arguments.command == "refresh":
-            result = refresh(spark, arguments.input, arguments.output)
-        else:
-            result = _run(spark, arguments.job, arguments.tables, arguments.output, arguments.format)
+        with tidying_up(spark):
+            arguments.action(spark, arguments)
     except InputError as error:
         print(error, file=sys.stderr)
         return 1
-    if result is not None:
-        result.show(truncate=40)
     return 0
 
 
-def _run(spark: SparkSession, name: str, tables: str, output: str | None, file_format: str) -> DataFrame | None:
-    """Save the job's result under `output`, or return it if there is nowhere to save it."""
-    job = all_jobs()[name]
-    result = job(spark, tables, output) if writes_files(job) else job(spark, tables)
-    if output is None:
-        return result
-    with publishing(spark, output) as staging:
-        if file_format == "csv":
-            write_csv(result, f"{staging}/{name}")
+def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    refresh(spark, arguments.input, arguments.output).show(truncate=False)
+
+
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    job = all_jobs()[arguments.job]
+    result = job(spark, arguments.tables, arguments.output) if writes_files(job) else job(spark, arguments.tables)
+    if arguments.output is None:
+        result.show(truncate=40)
+        return
+    with publishing(spark, arguments.output) as staging:
+        if arguments.format == "csv":
+            write_csv(result, f"{staging}/{arguments.job}")
         else:
-            result.write.parquet(f"{staging}/{name}")
-    print(f"Saved to {output}/{name}")
-    return None
+            result.write.parquet(f"{staging}/{arguments.job}")
+    print(f"Saved to {arguments.output}/{arguments.job}")
+
+
+def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    shop = Shop.from_parquet(spark, arguments.tables)
+    queries = follow_exports(spark, shop, arguments.landing, arguments.output, arguments.every)
+    if arguments.every:
+        # These streams end only by failing, and then the whole application should.
+        spark.streams.awaitAnyTermination()
+    for query in queries:
+        query.awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -62,12 +74,21 @@ def _parser() -> argparse.ArgumentParser:
     full = commands.add_parser("refresh", help="rebuild layers, reports and dashboard data from CSV exports")
     full.add_argument("--input", required=True, help="folder of the six CSV exports")
     full.add_argument("--output", required=True, help="folder to publish to")
+    full.set_defaults(action=_refresh)
 
     run = commands.add_parser("run", help="run one job on Parquet tables")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job", help="a name from `list`")
     run.add_argument("--tables", required=True, help="folder of the raw tables")
     run.add_argument("--output", help="folder for the result and the job's files; without it, show the first rows")
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of the saved result")
+    run.set_defaults(action=_run)
+
+    follow = commands.add_parser("follow", help="keep the streamed tables current as Parquet exports land")
+    follow.add_argument("--landing", required=True, help="folder in which order, voucher and traffic files land")
+    follow.add_argument("--tables", required=True, help="folder of the catalog, channels and exclusion list")
+    follow.add_argument("--output", required=True, help="folder for the tables and the streams' progress")
+    follow.add_argument("--every", help='an interval such as "5 minutes"; without it, catch up and stop')
+    follow.set_defaults(action=_follow)
     return parser
 
 

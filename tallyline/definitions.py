@@ -2,7 +2,7 @@
 
 The `.sql` files lie beside the code they describe. They say what is computed without any of the
 work that makes it scale, so an analyst can check a number by them, and the tests hold every job to
-them. A file may read the results of others that it names in a `-- uses:` line.
+them. A file may read the results of others that it names in `-- uses:` lines.
 """
 
 from __future__ import annotations
@@ -33,8 +33,8 @@ def definition(name: str) -> str:
 
 
 def _needed(name: str) -> list[str]:
-    uses = _USES.search(_files()[name].read_text("utf-8"))
-    earlier = [step for used in (uses[1].split(", ") if uses else []) for step in _needed(used)]
+    uses = _USES.findall(_files()[name].read_text("utf-8"))
+    earlier = [step for names in uses for used in names.split(", ") for step in _needed(used)]
     return list(dict.fromkeys([*earlier, name]))
 
 

@@ -51,6 +51,20 @@ class Location:
         if not self._system.rename(self._handle, target._handle):
             raise OSError(f"Could not move {self.path} to {target.path}.")
 
+    def merge_into(self, target: Location) -> None:
+        """Move this folder's files into `target`, in one rename if that does not exist yet."""
+        if not target.exists():
+            self.move_to(target)
+        for name in self.names():
+            (self / name).move_to(target / name)
+
+    def remove(self) -> None:
+        """Delete a scratch folder that this run has made."""
+        self._system.delete(self._handle, True)
+
+    def size(self) -> int:
+        return self._system.getFileStatus(self._handle).getLen()
+
     def set_modified(self, epoch_millis: int) -> None:
         self._system.setTimes(self._handle, epoch_millis, -1)
 

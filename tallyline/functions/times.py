@@ -25,6 +25,11 @@ def read_timestamp(text: Column | str) -> Column:
     return F.regexp_extract(as_iso, _ISO, 1).try_cast("timestamp_ntz")
 
 
+def is_day_first(text: Column | str) -> Column:
+    """Whether the text starts like `DD/MM/YYYY HH:MM`, possible date or not."""
+    return F.regexp_like(text, F.lit(_DAY_FIRST))
+
+
 def read_date(text: Column | str) -> Column:
     """The day of `read_timestamp`."""
     return read_timestamp(text).cast("date")

@@ -48,8 +48,9 @@ def frequent_itemsets(members: DataFrame, minimum: int, max_size: int) -> DataFr
     levels = [_frequent(found, minimum)]
     steps = _keeping(found, levels[0]).selectExpr("basket", "items[0] AS last", "items[1] AS next")
     for size in range(2, max_size):
-        extended = _keeping(found, levels[-1]).withColumn("last", F.col("items")[size - 1]).join(steps, ["basket", "last"])
-        found = written(extended.selectExpr("basket", "array_append(items, next) AS items"))
+        growing = _keeping(found, levels[-1]).withColumn("last", F.col("items")[size - 1])
+        grown = growing.join(steps, ["basket", "last"])
+        found = written(grown.selectExpr("basket", "array_append(items, next) AS items"))
         levels.append(_frequent(found, minimum))
     return reduce(DataFrame.union, levels)
 

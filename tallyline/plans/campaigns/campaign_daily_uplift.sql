@@ -2,7 +2,8 @@
 WITH periods AS (
     FROM promo_periods WHERE start_date <= end_date
 ), trading_days AS (
-    SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS order_date FROM sales_orders
+    SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS order_date
+    FROM sales_orders
 ), days AS (
     SELECT order_date, count(order_id) AS orders, sum(gmv) AS gmv,
         NOT EXISTS (FROM periods WHERE order_date BETWEEN start_date AND end_date) AS is_quiet

@@ -38,11 +38,11 @@ def score_campaigns(ledger: DataFrame) -> DataFrame:
 def daily_uplift(orders: DataFrame, periods: DataFrame, baseline_days: int = 28) -> DataFrame:
     """A period's baseline is the days shortly before it on which the shop traded without any campaign."""
     periods = valid_periods(periods).withColumnRenamed("ingest_seq", "period_seq")
-    daily = fill_days(m.summarize(orders, F.col("order_date").alias("date"), orders="count(*)", gmv="sum(gmv)").dropna())
+    daily = m.summarize(orders, F.col("order_date").alias("date"), orders="count(*)", gmv="sum(gmv)").dropna()
     days = (
         periods.select("*", each_day(F.date_sub("start_date", baseline_days), "end_date"))
         .join(period_days(periods), "date", "left")
-        .join(daily, "date", "left")
+        .join(fill_days(daily), "date", "left")
     )
     during, quiet = "date >= start_date", "in_period IS NULL AND orders IS NOT NULL"
     compared = m.summarize(
@@ -64,7 +64,7 @@ def with_list_price(lines: DataFrame) -> DataFrame:
     """The sales lines whose price can be set against a list price, with that `price_ratio`."""
     comparable = m.sales(lines).where("quantity > 0 AND list_price > 0 AND unit_price_num > 0")
     # Whole millionths are exact as doubles, so equal ratios of different prices come out equal.
-    millionths = (F.col(price) * 1_000_000 for price in ("unit_price_num", "list_price"))
+    millionths = (F.expr(f"bigint({price} * 1000000)") for price in ("unit_price_num", "list_price"))
     return comparable.withColumn("price_ratio", ratio(*millionths))
 
 
@@ -83,7 +83,7 @@ def discounts(lines: DataFrame) -> DataFrame:
     ranked = ranked.withColumn("grp", F.struct(*_DISCOUNT_GROUP))
     totals = m.summarize(ranked, "grp", line_count="sum(lines)", list_value="sum(list_value)", gmv="sum(gmv)")
     holds_middle = "2 * lines_so_far >= line_count AND 2 * (lines_so_far - lines) <= line_count"
-    placed = lookup(ranked.select("grp", "price_ratio", "lines", "lines_so_far"), totals, "grp", spread_by="price_ratio")
+    placed = lookup(ranked.drop("list_value", "gmv"), totals, "grp", spread_by="price_ratio")
     medians = m.summarize(placed.where(holds_middle), *totals.columns, median_price_ratio="avg(price_ratio)")
     return medians.withColumn("discount_amount", F.expr("list_value - gmv")).select(
         "grp.*",

@@ -14,7 +14,8 @@ SELECT ingest_seq, voucher_id, order_id,
     orphan_voucher,
     EXISTS (FROM voucher_usage e WHERE e.order_id = v.order_id AND e.ingest_seq < v.ingest_seq) AS is_stacked,
     customer_id IS NOT NULL AND EXISTS (FROM kept_lines l WHERE l.order_id = v.order_id)
-        AND NOT EXISTS (FROM kept_lines l WHERE l.order_id = v.order_id AND l.customer_id = v.customer_id) AS other_customer,
+        AND NOT EXISTS (FROM kept_lines l WHERE l.order_id = v.order_id AND l.customer_id = v.customer_id)
+            AS other_customer,
     redeemed_on IS NOT NULL AND EXISTS (FROM promo_periods p WHERE p.voucher_id = v.voucher_id)
         AND NOT EXISTS (
             FROM promo_periods p WHERE p.voucher_id = v.voucher_id AND redeemed_on BETWEEN start_date AND end_date

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyline.functions.money import to_doubles
 from tallyline.functions.times import read_date
@@ -16,14 +15,15 @@ from tallyline.plans.ledger.shop import Shop
 from tallyline.workspace import written
 
 
-def buyers_of_redeemed_orders(kept: DataFrame, vouchers: DataFrame) -> DataFrame:
-    """One row per redeemed order and customer on its lines, and whether one of those is canceled."""
-    buyers = m.summarize(flag_status(kept), "order_id", "customer_id", has_canceled="bool_or(is_canceled)")
-    return written(buyers.join(vouchers.select("order_id").distinct(), "order_id", "left_semi"))
+def buyers_of_redeemed_orders(shop: Shop) -> DataFrame:
+    """One stored row per redeemed order and customer on its lines, and whether one of those is canceled."""
+    lines = mark_matches(shop.kept_lines, shop.table("voucher_usage"), "order_id", "is_redeemed", census=shop.raw_lines)
+    redeemed = flag_status(lines.where("is_redeemed"))
+    return written(m.summarize(redeemed, "order_id", "customer_id", has_canceled="bool_or(is_canceled)"))
 
 
-def audit_redemptions(vouchers: DataFrame, kept: DataFrame, periods: DataFrame) -> DataFrame:
-    buyers = buyers_of_redeemed_orders(kept, vouchers)
+def audit_redemptions(vouchers: DataFrame, buyers: DataFrame, periods: DataFrame) -> DataFrame:
+    """Five flags per redemption, never null. `buyers` comes from `buyers_of_redeemed_orders`."""
     orders = m.summarize(buyers, "order_id", has_canceled="bool_or(has_canceled)")
     first_redemptions = m.summarize(vouchers, "order_id", first_seq="min(ingest_seq)")
     campaigns = m.summarize(periods, "voucher_id", periods="collect_set(struct(start_date, end_date))")
@@ -51,6 +51,7 @@ def spend_per_voucher(orders: DataFrame, vouchers_by_order: DataFrame, terms: Da
     """A `discount_value` below 1 is a share of the order; any other is an amount, at most the order's."""
     terms = first_per_key(terms, "voucher_id", ["voucher_name", "discount_value"])
     redeemed = lookup(orders.join(vouchers_by_order.dropna(), "order_id"), terms, "voucher_id", spread_by="order_id")
+    # Narrower types, so that the product keeps all its decimals.
     base = "CAST(greatest(gmv, 0) AS decimal(30,6))"
     share = "CAST(discount_value AS decimal(7,2))"
     spend = f"IF(discount_value < 1, {base} * {share}, IF({base} < discount_value, {base}, discount_value))"
@@ -60,7 +61,7 @@ def spend_per_voucher(orders: DataFrame, vouchers_by_order: DataFrame, terms: Da
 def voucher_redemption_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every redemption, flagged for an unknown or canceled order, stacking, a stranger or a wrong date."""
     shop = Shop.from_parquet(spark, data_dir)
-    return audit_redemptions(shop.table("voucher_usage"), shop.kept_lines, shop.table("promo_periods"))
+    return audit_redemptions(shop.table("voucher_usage"), buyers_of_redeemed_orders(shop), shop.table("promo_periods"))
 
 
 def voucher_spend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: sales_orders
 WITH customers AS (
-    SELECT customer_id, count(*) AS orders, sum(gmv) AS spent, (max(max(order_date)) OVER () - max(order_date))::INT AS recency_days
+    SELECT customer_id, count(*) AS orders, sum(gmv) AS spent,
+        (max(max(order_date)) OVER () - max(order_date))::INT AS recency_days
     FROM sales_orders
     WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
     GROUP BY customer_id

@@ -12,20 +12,21 @@ from tallyline.plans.ledger.shop import Shop
 from tallyline.workspace import written
 
 
-def account_links(kept: DataFrame, vouchers: DataFrame) -> DataFrame:
+def account_links(buyers: DataFrame, vouchers: DataFrame) -> DataFrame:
     """Edges (`node`, `other`) that connect the redeemers and the buyers of each order.
 
     Linking each of them to the order's lowest account connects the same accounts as pairing every
     redeemer with every buyer, with one edge per account.
     """
-    buyers = buyers_of_redeemed_orders(kept, vouchers).selectExpr("order_id", "customer_id", "true AS is_buyer")
-    parties = buyers.union(vouchers.selectExpr("order_id", "customer_id", "false")).dropna()
+    redeemers = vouchers.selectExpr("order_id", "customer_id", "false AS is_buyer")
+    parties = buyers.selectExpr("order_id", "customer_id", "true AS is_buyer").union(redeemers).dropna()
     orders = m.summarize(parties, "order_id", hub="min(customer_id)", has_both="min(is_buyer) <> max(is_buyer)")
     linked = lookup(parties, orders.where("has_both"), "order_id", spread_by="customer_id")
     return linked.where("customer_id <> hub").selectExpr("customer_id AS node", "hub AS other")
 
 
 def account_groups(links: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """One row per linked account. A group is all that chains of links reach, named after its lowest account."""
     members = connected_components(links).toDF("customer_id", "component")
     members = written(mark_matches(members, exclusions, "customer_id", "is_listed", spread_by="customer_id"))
     groups = m.summarize(
@@ -39,4 +40,5 @@ def account_groups(links: DataFrame, exclusions: DataFrame) -> DataFrame:
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts tied together by vouchers, which show rings and relatives of excluded accounts."""
     shop = Shop.from_parquet(spark, data_dir)
-    return account_groups(account_links(shop.kept_lines, shop.table("voucher_usage")), shop.table("exclusion_list"))
+    links = account_links(buyers_of_redeemed_orders(shop), shop.table("voucher_usage"))
+    return account_groups(links, shop.table("exclusion_list"))

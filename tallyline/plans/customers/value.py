@@ -19,9 +19,9 @@ _MERITS = {"recency_score": "-recency_days", "frequency_score": "orders", "value
 def customer_totals(orders: DataFrame) -> DataFrame:
     """Orders, value before returns, and days from the customer's latest order to the shop's."""
     dated = orders.dropna(subset=["customer_id", "order_date"])
-    totals = checkpointed(m.summarize(dated, "customer_id", orders="count(*)", gmv="sum(gmv)", latest="max(order_date)"))
-    today = totals.select(F.max("latest")).scalar()
-    return totals.withColumn("recency_days", F.datediff(today, "latest")).drop("latest")
+    totals = checkpointed(m.summarize(dated, "customer_id", orders="count(*)", gmv="sum(gmv)", last="max(order_date)"))
+    today = totals.select(F.max("last")).scalar()
+    return totals.withColumn("recency_days", F.datediff(today, "last")).drop("last")
 
 
 def add_scores(customers: DataFrame) -> DataFrame:

@@ -74,13 +74,14 @@ def price_volume_bridge(lines: DataFrame) -> DataFrame:
         units_before=m.sum_of("units", "age = 1"),
     )
     continuing = "units > 0 AND units_before > 0"
+    by_volume = f"CAST(double(gmv_before * (units - units_before)) / units_before AS {AMOUNT})"
     months = m.summarize(
         paired,
         F.col("month").alias("year_month"),
         has_sales="bool_or(was_sold)",
         gross_gmv="sum(gmv)",
         previous_gmv="sum(gmv_before)",
-        volume_effect=m.sum_of(f"CAST(double(gmv_before * (units - units_before)) / units_before AS {AMOUNT})", continuing),
+        volume_effect=m.sum_of(by_volume, continuing),
         continuing_change=m.sum_of("gmv - gmv_before", continuing),
         assortment_effect=m.sum_of("gmv - gmv_before", f"NOT ({continuing})"),
     )

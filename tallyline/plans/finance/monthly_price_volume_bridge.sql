@@ -1,6 +1,7 @@
 -- uses: sales_lines
 WITH sold AS (
-    SELECT date_trunc('month', date) AS month, sku, coalesce(sum(line_gmv), 0) AS gmv, coalesce(sum(quantity), 0) AS units
+    SELECT date_trunc('month', date) AS month, sku, coalesce(sum(line_gmv), 0) AS gmv,
+        coalesce(sum(quantity), 0) AS units
     FROM sales_lines
     WHERE date IS NOT NULL
     GROUP BY ALL

@@ -10,33 +10,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.plans.ledger.shop import Shop
+from tallyline.workspace import checkpointed, written
 
 
 def half_years(shop: Shop, *tables: str) -> Iterator[tuple[str, Shop]]:
-    """Each half-year with an export, oldest first: its name, and the shop with only its rows of `tables`."""
+    """Each half-year with an export, oldest first: a name, and the shop with only its rows of `tables`.
+
+    The name includes the number of rows, so a half-year that has grown since it was merged is merged
+    again. Empty tables make one empty batch.
+    """
     days = reduce(DataFrame.union, (shop.table(table).select("exported_on") for table in tables))
-    halves = days.selectExpr("year(exported_on)", "IF(month(exported_on) <= 6, 1, 2)").distinct().collect()
+    halves = days.groupBy(F.year("exported_on"), F.expr("IF(month(exported_on) <= 6, 1, 2)")).count().collect()
     if not halves:
         yield "empty", shop
-    for year, half in sorted(halves):
+    for year, half, rows in sorted(halves):
         first, last = (date(year, 1, 1), date(year, 6, 30)) if half == 1 else (date(year, 7, 1), date(year, 12, 31))
-        exported = F.col("exported_on").between(first, last)
-        yield f"{year}-H{half}", shop.replacing(**{table: shop.table(table).where(exported) for table in tables})
+        batch = {table: shop.table(table).where(F.col("exported_on").between(first, last)) for table in tables}
+        yield f"{year}-H{half}-{rows}", shop.replacing(**batch)
 
 
-def winning_lines(arriving: DataFrame, stored: DataFrame) -> DataFrame:
-    """The arriving lines whose id is new, or that come earlier in file order than the stored line.
+def settle_repeats(arriving: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The arriving lines that are to be stored, and the keys of the stored lines that they displace.
 
-    `displaced` describes the stored line that has to go, and is null for a new id. Ids are unique on
-    both sides, so the join has no hot key.
+    A line is stored if its id is new, or if it comes earlier in file order than the stored line of that
+    id. Ids are unique on both sides, so the join has no hot key.
     """
-    rivals = stored.selectExpr("order_item_id AS _id", "struct(ingest_seq, order_id, year_month) AS displaced")
-    met = arriving.join(rivals, F.expr("order_item_id <=> _id"), "left")
-    return met.where("displaced IS NULL OR ingest_seq < displaced.ingest_seq").drop("_id")
-
-
-def as_changes(winners: DataFrame) -> DataFrame:
-    """`winning_lines` as rows to insert, plus a row marked `is_removed` for each displaced line."""
-    removals = winners.where("displaced IS NOT NULL").selectExpr("displaced.*", "true AS is_removed")
-    insertions = winners.selectExpr("* EXCEPT (displaced)", "false AS is_removed")
-    return insertions.unionByName(removals, allowMissingColumns=True)
+    rivals = stored.selectExpr("order_item_id AS _id", "struct(ingest_seq, order_id, year_month) AS _rival")
+    met = arriving.join(rivals, F.expr("order_item_id <=> _id"), "left").drop("_id")
+    winners = checkpointed(met.where("_rival IS NULL OR ingest_seq < _rival.ingest_seq"))
+    return winners.drop("_rival"), written(winners.where("_rival IS NOT NULL").select("_rival.*"))

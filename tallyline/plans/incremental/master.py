@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import to_doubles
 from tallyline.operators.lookup import lookup
-from tallyline.plans.incremental.batches import as_changes, half_years, winning_lines
+from tallyline.plans.incremental.batches import half_years, settle_repeats
 from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.cleaning import reflag_exclusions
 from tallyline.plans.ledger.enrichment import order_vouchers
-from tallyline.plans.ledger.layers import MASTER_LAYER
 from tallyline.plans.ledger.shop import Shop
 from tallyline.sinks.publish import append_once
 from tallyline.sinks.stored_table import StoredTable
@@ -21,14 +22,14 @@ from tallyline.workspace import checkpointed, new_folder, written
 class MasterStore:
     """The master layer by month, and beside it the redemptions that later lines may still need.
 
-    A change reads a few key columns of the whole table and rewrites only the months it affects.
-    Each change has a name; one that has been applied is skipped.
+    A change reads a few key columns of the whole table, appends its new lines, and rewrites only the
+    months in which a stored line changes. Each change has a name; one that has been applied is skipped.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._redemptions = f"{folder}/redemptions"
-        self.table = StoredTable(spark, f"{folder}/{MASTER_LAYER}", "year_month")
+        self.table = StoredTable(spark, f"{folder}/stored_master", "year_month")
 
     def merge(self, name: str, batch: Shop) -> None:
         """Take in a batch of order lines and redemptions, as if the layer were rebuilt from all so far."""
@@ -37,21 +38,19 @@ class MasterStore:
         redeemed = batch.table("voucher_usage").select("ingest_seq", "order_id", "voucher_id")
         append_once(redeemed, self._redemptions, name)
         if self.table.is_new():
-            self.table.fill(name, batch.master)
+            self.table.write(name, batch.master)
             return
 
         stored = self.table.read()
-        arriving = batch.ledger.selectExpr(*(column for column in stored.columns if column != "voucher_id"))
-        changes = as_changes(checkpointed(winning_lines(arriving, stored)))
-        surviving = stored.join(changes.where("is_removed"), "ingest_seq", "left_anti")
-        vouchers = self._settle_vouchers(changes, surviving, redeemed)
+        new_lines, displaced = settle_repeats(batch.ledger.selectExpr(*stored.drop("voucher_id").columns), stored)
+        surviving = stored.join(displaced, "ingest_seq", "left_anti")
+        vouchers = self._due_vouchers(new_lines, displaced, surviving, redeemed)
 
         revised = lookup(surviving, vouchers, "order_id", census=stored)
-        revised = revised.where("due IS NOT NULL AND NOT voucher_id <=> due.voucher_id")
-        updates = revised.selectExpr("* EXCEPT (voucher_id)", "false AS is_removed")
-        changes = lookup(changes, vouchers, "order_id").unionByName(checkpointed(updates))
-        changes = changes.withColumn("voucher_id", F.col("due.voucher_id")).selectExpr(*stored.columns, "is_removed")
-        self.table.upsert(name, changes, ["ingest_seq"], removed="is_removed")
+        revised = written(revised.where("due IS NOT NULL AND NOT voucher_id <=> due.voucher_id").drop("voucher_id"))
+        adding = lookup(new_lines, vouchers, "order_id").unionByName(revised).selectExpr("*", "due.voucher_id")
+        removing = displaced.unionByName(revised.select(*displaced.columns))
+        self.table.merge(name, adding.selectExpr(*stored.columns), removing, ["ingest_seq"])
 
     def apply_exclusions(self, name: str, exclusions: DataFrame) -> None:
         """Flag the stored lines by this list instead of the earlier one. No line is deleted."""
@@ -60,14 +59,16 @@ class MasterStore:
         stored = self.table.read()
         reflagged = reflag_exclusions(stored.withColumn("was_excluded", F.col("is_excluded")), exclusions)
         months = self.table.partitions_of(reflagged.where("is_excluded <> was_excluded"))
-        self.table.replace(name, months, reflagged.where(self.table.within(months)).selectExpr(*stored.columns))
-
-    def _settle_vouchers(self, changes: DataFrame, surviving: DataFrame, redeemed: DataFrame) -> DataFrame:
-        """For each order that the batch touches, `due.voucher_id`: what all its lines must now carry."""
-        touched = changes.select("order_id").union(redeemed.select("order_id")).dropna().distinct()
-        statuses = surviving.select("order_id", "status").union(changes.select("order_id", "status"))
+        self.table.write(name, reflagged.where(self.table.within(months)).selectExpr(*stored.columns), months)
+
+    def _due_vouchers(
+        self, new_lines: DataFrame, displaced: DataFrame, surviving: DataFrame, redeemed: DataFrame
+    ) -> DataFrame:
+        """For each redeemed order that the batch touches, `due.voucher_id`: what its lines must now carry."""
+        touched = reduce(DataFrame.union, (rows.select("order_id") for rows in (new_lines, displaced, redeemed)))
+        statuses = surviving.select("order_id", "status").union(new_lines.select("order_id", "status"))
         redemptions = self._spark.read.schema(redeemed.schema).parquet(self._redemptions)
-        due = touched.join(order_vouchers(redemptions, statuses), "order_id", "left")
+        due = order_vouchers(redemptions, statuses).join(touched.distinct(), "order_id", "left_semi")
         return written(due.selectExpr("order_id", "struct(voucher_id) AS due"))
 
 
@@ -104,6 +105,7 @@ def exclusion_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     store.merge("without-list", shop.replacing(exclusion_list=exclusions.where("false")))
     impact = checkpointed(exclusion_impact(store.table.read(), exclusions))
     store.apply_exclusions("with-list", exclusions)
-    after = m.summarize(m.counted(store.table.read()), F.col("year_month").alias("month"), net_revenue_after=m.NET_REVENUE)
+    still_counted = m.counted(store.table.read()).withColumnRenamed("year_month", "month")
+    after = m.summarize(still_counted, "month", net_revenue_after=m.NET_REVENUE)
     both = impact.join(after, F.expr("year_month <=> month"), "left").drop("month")
     return to_doubles(both).fillna({"net_revenue_after": 0})

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.functions.money import to_doubles
-from tallyline.plans.incremental.batches import as_changes, half_years, winning_lines
+from tallyline.plans.incremental.batches import half_years, settle_repeats
 from tallyline.plans.ledger.shop import Shop
 from tallyline.plans.reports.headline import monthly_report
 from tallyline.sinks.stored_table import StoredTable
-from tallyline.workspace import checkpointed, new_folder
+from tallyline.workspace import new_folder
 
 _LINE_COLUMNS = (
     "ingest_seq", "order_item_id", "order_id", "year_month", "is_counted", "is_sale",
@@ -34,12 +34,12 @@ class MonthlyStore:
             return
         arriving = batch.ledger.selectExpr(*_LINE_COLUMNS)
         if self.lines.is_new():
-            self.lines.fill(name, arriving)
+            self.lines.write(name, arriving)
         elif not self.lines.has_applied(name):
-            changes = as_changes(checkpointed(winning_lines(arriving, self.lines.read())))
-            self.lines.upsert(name, changes, ["ingest_seq"], removed="is_removed")
+            new_lines, displaced = settle_repeats(arriving, self.lines.read())
+            self.lines.merge(name, new_lines, displaced, ["ingest_seq"])
         months = self.lines.changed_by(name)
-        self.report.replace(name, months, monthly_report(self.lines.read().where(self.lines.within(months))))
+        self.report.write(name, monthly_report(self.lines.read().where(self.lines.within(months))), replacing=months)
 
 
 def monthly_report_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -48,18 +48,19 @@ class Shop:
     @cached_property
     def lines(self) -> DataFrame:
         """Kept lines with typed prices and times, flags, signed amounts and product attributes."""
-        return self._flagged(self.kept_lines)
+        return self.flag(self.kept_lines, self.raw_lines)
 
     @cached_property
     def ledger(self) -> DataFrame:
         """`lines` with their channel, commission, net revenue and margin."""
-        return self._with_margins(self.lines)
+        return self.add_margins(self.lines, self.raw_lines)
 
     @cached_property
     def master(self) -> DataFrame:
         """`ledger` with each order's voucher, in the columns of the published master layer."""
         vouchers = order_vouchers(self.table("voucher_usage"), self.kept_lines)
-        joined = self._with_margins(self._flagged(lookup(self.kept_lines, vouchers, "order_id", census=self.raw_lines)))
+        kept = lookup(self.kept_lines, vouchers, "order_id", census=self.raw_lines)
+        joined = self.add_margins(self.flag(kept, self.raw_lines), self.raw_lines)
         return joined.selectExpr(*(name for name in MASTER_COLUMNS if name in joined.columns))
 
     @cached_property
@@ -67,8 +68,10 @@ class Shop:
         """One row per order among the sales lines."""
         return roll_up_orders(self.lines)
 
-    def _flagged(self, kept: DataFrame) -> DataFrame:
-        return flag_lines(kept, self.table("product_catalog"), self.table("exclusion_list"), self.raw_lines)
+    def flag(self, kept: DataFrame, census: DataFrame | None = None) -> DataFrame:
+        """Type and flag any lines without repeats by this shop's catalog and exclusion list."""
+        return flag_lines(kept, self.table("product_catalog"), self.table("exclusion_list"), census)
 
-    def _with_margins(self, lines: DataFrame) -> DataFrame:
-        return add_margins(add_channel(lines, self.table("channel_master"), self.raw_lines))
+    def add_margins(self, lines: DataFrame, census: DataFrame | None = None) -> DataFrame:
+        """Add channel, commission, net revenue and margin to any typed lines by this shop's channels."""
+        return add_margins(add_channel(lines, self.table("channel_master"), census))

@@ -1,7 +1,8 @@
 -- Every raw order row with its price and time read, and whether it is the first of its line id.
 WITH stripped AS (
     SELECT *,
-        regexp_replace(regexp_replace(unit_price, '[฿,]', '', 'g'), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS price_text,
+        regexp_replace(regexp_replace(unit_price, '[฿,]', '', 'g'), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')
+            AS price_text,
         regexp_replace(created_at, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS time_text
     FROM order_transaction
 ), spelt AS (
@@ -17,7 +18,8 @@ WITH stripped AS (
     SELECT * EXCLUDE (price_text, time_text, iso_text),
         CASE WHEN regexp_full_match(price_text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
             THEN TRY_CAST(price_text AS DECIMAL(18,6)) END AS read_price,
-        CASE WHEN iso_text[12:13] <> '24' AND iso_text[:4] <> '0000' THEN TRY_CAST(iso_text AS TIMESTAMP) END AS created_ts
+        CASE WHEN iso_text[12:13] <> '24' AND iso_text[:4] <> '0000' THEN TRY_CAST(iso_text AS TIMESTAMP) END
+            AS created_ts
     FROM spelt
 )
 SELECT *,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.money import AMOUNT, ratio, to_doubles
+from tallyline.functions.money import AMOUNT, or_zero, ratio, to_doubles
 from tallyline.operators.lookup import lookup
 from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.shop import Shop
@@ -28,39 +28,14 @@ def recapture_scenario(ledger: DataFrame, traffic: DataFrame) -> DataFrame:
     Moved sales keep their price and cost and pay the own stores' commission. `visitors_needed` is
     the further own-store traffic that they stand for at today's conversion.
     """
-    accounts = m.summarize(
-        m.counted(ledger).where("channel_name IS NOT NULL").withColumnRenamed("is_own_store_bool", "is_own"),
-        "customer_id",
-        "channel_id",
-        "channel_name",
-        "is_own",
-        orders=m.ORDERS,
-        paid_lines=m.SALES_LINES,
-        gmv=m.NET_GMV,
-        costed_gmv=m.sum_of("line_gmv", "line_cogs IS NOT NULL"),
-        commission=m.COMMISSION,
-        gross_profit=m.GROSS_PROFIT,
-        margin=m.MARGIN,
-    )
-    accounts = written(accounts)
-    own_orders = m.sum_of("orders", "is_own")
-    own_share, own_rate = m.summarize(
-        accounts,
-        own_share=f"coalesce(try_divide({own_orders}, sum(orders)), 0)",
-        own_rate=f"coalesce(try_divide(double({m.sum_of('commission', 'is_own')}), {m.sum_of('gmv', 'is_own')}), 0)",
-    ).first()
-    own_traffic = traffic_totals(traffic, "channel_id").join(
-        accounts.where("is_own").select("channel_id").distinct(), "channel_id"
-    )
+    accounts = written(_accounts(ledger))
+    own_accounts = accounts.where("is_own")
+    own_rate = own_accounts.select(or_zero(ratio(F.sum("commission"), F.sum("gmv")))).scalar()
+    own_traffic = traffic_totals(traffic, "channel_id").join(own_accounts.select("channel_id").distinct(), "channel_id")
     visitors_per_line = own_traffic.select(ratio(F.sum("visitors"), F.sum("paid_orders"))).scalar()
 
-    habit = f"({own_orders} + {_PRIOR_ORDERS * own_share}D) / (greatest(sum(orders) - 1, {own_orders}) + {_PRIOR_ORDERS})"
-    habits = m.summarize(accounts, "customer_id", chance=habit)
-    exposed = lookup(accounts.where("NOT is_own"), habits, "customer_id", spread_by="channel_id").withColumns(
-        {"chance": F.coalesce("chance", F.lit(own_share)), "own_margin": F.expr(f"gross_profit - {own_rate}D * costed_gmv")}
-    )
     marketplaces = m.summarize(
-        exposed,
+        _with_chance_to_move(accounts).withColumn("own_margin", F.col("gross_profit") - own_rate * F.col("costed_gmv")),
         "channel_id",
         "channel_name",
         net_gmv="sum(gmv)",
@@ -80,6 +55,35 @@ def recapture_scenario(ledger: DataFrame, traffic: DataFrame) -> DataFrame:
     ).drop("moved_lines", "margin_if_all_moved")
 
 
+def _accounts(ledger: DataFrame) -> DataFrame:
+    """What each customer bought on each named channel."""
+    return m.summarize(
+        m.counted(ledger).where("channel_name IS NOT NULL"),
+        "customer_id",
+        "channel_id",
+        "channel_name",
+        F.col("is_own_store_bool").alias("is_own"),
+        orders=m.ORDERS,
+        paid_lines=m.SALES_LINES,
+        gmv=m.NET_GMV,
+        costed_gmv=m.sum_of("line_gmv", "line_cogs IS NOT NULL"),
+        commission=m.COMMISSION,
+        gross_profit=m.GROSS_PROFIT,
+        margin=m.MARGIN,
+    )
+
+
+def _with_chance_to_move(accounts: DataFrame) -> DataFrame:
+    """The marketplace rows with `chance`, the blended own-store share of the customer's other orders."""
+    counts = {"own_orders": m.sum_of("orders", "is_own"), "all_orders": "sum(orders)"}
+    average = m.summarize(accounts, **counts).select(or_zero(ratio("own_orders", "all_orders"))).scalar()
+    habits = m.summarize(accounts, "customer_id", **counts)
+    exposed = lookup(accounts.where("NOT is_own"), habits, "customer_id", spread_by="channel_id")
+    other_orders = or_zero(F.expr("greatest(all_orders - 1, own_orders)"))
+    chance = (or_zero("own_orders") + _PRIOR_ORDERS * average) / (other_orders + _PRIOR_ORDERS)
+    return exposed.withColumn("chance", chance)
+
+
 def marketplace_cannibalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per marketplace, the value and margin that would move to the own stores without it, and the break-even share."""
     shop = Shop.from_parquet(spark, data_dir)

@@ -66,7 +66,9 @@ def _day_factors(calendar: DataFrame, history: DataFrame, periods: DataFrame) ->
     all_days, weekday = Window.partitionBy(), Window.partitionBy(F.dayofweek("date"))
     quiet_orders = F.avg(F.expr("IF(in_period IS NULL, orders, NULL)"))
     usual = F.greatest(F.coalesce(quiet_orders.over(weekday), F.avg("orders").over(all_days)), F.lit(0.01))
-    seen, expected = (F.sum(F.expr(f"IF(in_period AND age >= 0, {name}, 0)")).over(all_days) for name in ("orders", "usual"))
+    past_campaign = F.expr("in_period AND age >= 0")
+    seen = F.sum(F.when(past_campaign, F.col("orders")).otherwise(0)).over(all_days)
+    expected = F.sum(F.when(past_campaign, F.col("usual")).otherwise(0)).over(all_days)
     lift = F.when(F.col("in_period"), (seen + 1) / (expected + 1)).otherwise(1)
     return days.withColumn("usual", usual).select("date", "age", (F.col("usual") * lift).alias("factor"))
 

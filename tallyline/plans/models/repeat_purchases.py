@@ -26,7 +26,8 @@ def score_customers(orders: DataFrame, days: int = 90) -> DataFrame:
     """
     dated = checkpointed(orders.select("customer_id", "order_date").dropna())
     aged = dated.withColumn("age", F.datediff(F.lit(dated.select(F.max("order_date")).first()[0]), "order_date"))
-    scored = add_chance(_standing(aged, days, days), "propensity", _standing(aged, 2 * days, days), "came_back", FEATURES)
+    at_cutoff, earlier = _standing(aged, days, days), _standing(aged, 2 * days, days)
+    scored = add_chance(at_cutoff, "propensity", earlier, "came_back", FEATURES)
     return scored.select("customer_id", "past_orders", "recency_days", "came_back", "propensity")
 
 

@@ -35,10 +35,8 @@ def add_segments(customers: DataFrame, count: int = 5) -> DataFrame:
     grid = checkpointed(customers.groupBy(cell.alias("cell")).count().orderBy("cell"))
 
     centres = sorted(_centres(grid, count), key=lambda centre: centre[::-1], reverse=True)
-    choices = [
-        F.struct(sum((axis - mean) ** 2 for axis, mean in zip(point, centre)).alias("distance"), F.lit(number).alias("no"))
-        for number, centre in enumerate(centres, 1)
-    ]
+    distances = (sum((axis - mean) ** 2 for axis, mean in zip(point, centre)) for centre in centres)
+    choices = [F.struct(distance, F.lit(number).alias("no")) for number, distance in enumerate(distances, 1)]
     return customers.withColumn("segment", F.array_min(F.array(*choices))["no"] if choices else F.lit(1))
 
 

@@ -7,6 +7,7 @@ WITH ranked AS (
     WHERE year_month IS NOT NULL AND category IS NOT NULL
     GROUP BY year_month, category, sku
 )
-SELECT r.year_month, r.category, r.rank_no, r.sku, r.margin::DOUBLE AS contribution_margin, p.rank_no AS previous_rank_no
+SELECT r.year_month, r.category, r.rank_no, r.sku, r.margin::DOUBLE AS contribution_margin,
+    p.rank_no AS previous_rank_no
 FROM ranked r LEFT JOIN ranked p ON p.sku = r.sku AND p.month = r.month - INTERVAL 1 MONTH
 WHERE r.rank_no <= 3

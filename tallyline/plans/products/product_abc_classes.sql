@@ -1,6 +1,7 @@
 -- uses: sales_lines
 WITH ranked AS (
-    SELECT sku, gmv, row_number() OVER by_value AS rank_no, sum(gmv) OVER by_value AS so_far, sum(gmv) OVER () AS overall
+    SELECT sku, gmv, row_number() OVER by_value AS rank_no, sum(gmv) OVER by_value AS so_far,
+        sum(gmv) OVER () AS overall
     FROM (SELECT sku, sum(line_gmv) AS gmv FROM sales_lines GROUP BY sku HAVING gmv > 0)
     WINDOW by_value AS (ORDER BY gmv DESC, sku)
 )

@@ -1,6 +1,7 @@
 -- uses: sales_lines
 WITH marked AS (
-    SELECT *, cost_price IS DISTINCT FROM lag(cost_price) OVER (PARTITION BY sku ORDER BY created_ts, ingest_seq) AS is_new
+    SELECT *, cost_price IS DISTINCT
+    FROM lag(cost_price) OVER (PARTITION BY sku ORDER BY created_ts, ingest_seq) AS is_new
     FROM sales_lines
     WHERE created_ts IS NOT NULL AND cost_price IS NOT NULL
 ), versioned AS (

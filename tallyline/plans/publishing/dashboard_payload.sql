@@ -1,4 +1,5 @@
--- uses: kpi_summary, monthly_trend, product_performance, channel_performance, promotion_effect, conversion_funnel, data_quality_summary
+-- uses: kpi_summary, monthly_trend, product_performance, channel_performance
+-- uses: promotion_effect, conversion_funnel, data_quality_summary
 WITH records AS (
     SELECT 'kpi' AS section, 1::BIGINT AS row_no, to_json(r) AS record FROM kpi_summary r
     UNION ALL SELECT 'monthly', row_number() OVER (ORDER BY year_month), to_json(r) FROM monthly_trend r
@@ -12,5 +13,6 @@ WITH records AS (
     FROM (SELECT *, unnest(json_keys(record)) AS field FROM records)
     WHERE field NOT IN ('rank_no', 'stage_no')
 )
-SELECT section, row_no, field, IF(is_text, NULL, content)::DOUBLE AS number_value, IF(is_text, content, NULL) AS text_value
+SELECT section, row_no, field, IF(is_text, NULL, content)::DOUBLE AS number_value,
+    IF(is_text, content, NULL) AS text_value
 FROM scalars

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.money import to_doubles
 from tallyline.functions.text import is_blank, strip
 from tallyline.operators.firsts import first_per_key
+from tallyline.operators.lookup import lookup
 from tallyline.operators.near_match import nearest_code
 from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.shop import Shop
@@ -38,7 +39,7 @@ def cost_gaps(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     listed = first_per_key(catalog, "sku", ["cost_price"]).withColumnRenamed("cost_price", "catalog_cost")
     per_sku = m.summarize(
-        at_cost.join(listed, "sku"),
+        lookup(checkpointed(at_cost), listed, "sku", spread_by="cost_price"),
         "sku",
         "catalog_cost",
         line_count="sum(line_count)",

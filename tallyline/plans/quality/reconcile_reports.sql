@@ -7,7 +7,8 @@ WITH records AS (
     UNION ALL BY NAME SELECT 'kpi' AS report, *, units_sold AS units, commission_paid AS commission FROM kpi_summary
 ), totals AS (
     SELECT report, measure, sum(amount::DECIMAL(30,2)) AS total
-    FROM records UNPIVOT (amount FOR measure IN (gross_gmv, units, net_revenue, contribution_margin, commission, orders))
+    FROM records UNPIVOT (amount FOR measure IN (gross_gmv, units, net_revenue, contribution_margin, commission,
+        orders))
     GROUP BY ALL
 ), wanted AS (
     SELECT report, unnest(['gross_gmv', 'units'] || further) AS measure

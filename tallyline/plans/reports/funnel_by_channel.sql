@@ -6,7 +6,8 @@ WITH stages AS (
     FROM traffic_funnel
     GROUP BY channel_id
 ), paired AS (
-    SELECT *, IF(count > 0, count, NULL) AS entered, lead(count) OVER (PARTITION BY channel_id ORDER BY stage_no) AS went_on
+    SELECT *, IF(count > 0, count, NULL) AS entered,
+        lead(count) OVER (PARTITION BY channel_id ORDER BY stage_no) AS went_on
     FROM stages
 )
 SELECT channel_id, stage_no, stage, count,

@@ -76,6 +76,11 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_doubles(monthly_report(Shop.from_parquet(spark, data_dir).ledger)).orderBy("year_month")
 
 
+def complete_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly trend with refund-only months and undated lines, so that it adds up to the headline figures."""
+    return to_doubles(monthly_report(Shop.from_parquet(spark, data_dir).ledger, complete=True)).orderBy("year_month")
+
+
 def measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The core measures by month, channel and SKU with all subtotals, for slicing in a BI tool."""
     return to_doubles(subtotals(Shop.from_parquet(spark, data_dir).ledger))

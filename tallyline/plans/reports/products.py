@@ -13,6 +13,14 @@ from tallyline.plans.ledger.shop import Shop
 
 PRODUCT_KEYS = ("sku", "item_name", "category")
 
+_MEASURES = {
+    "units": m.UNITS_SOLD,
+    "gross_gmv": m.SALES_GMV,
+    "net_revenue": m.NET_REVENUE,
+    "commission": m.COMMISSION,
+    "contribution_margin": m.MARGIN,
+}
+
 
 def product_totals(ledger: DataFrame, *, complete: bool = False, **further_measures: str) -> DataFrame:
     """Unrounded totals per product. The name is the one on the order line, so a renamed SKU splits.
@@ -20,16 +28,7 @@ def product_totals(ledger: DataFrame, *, complete: bool = False, **further_measu
     Lines without a name or category are left out unless `complete` is set.
     """
     lines = m.sales(ledger) if complete else m.sales(ledger).dropna(subset=PRODUCT_KEYS)
-    totals = m.summarize(
-        lines,
-        *PRODUCT_KEYS,
-        units=m.NET_UNITS,
-        gross_gmv=m.NET_GMV,
-        net_revenue=m.NET_REVENUE,
-        commission=m.COMMISSION,
-        contribution_margin=m.MARGIN,
-        **further_measures,
-    )
+    totals = m.summarize(lines, *PRODUCT_KEYS, **_MEASURES, **further_measures)
     return totals.withColumn("margin_pct", margin_pct("contribution_margin", "gross_gmv"))
 
 
@@ -61,6 +60,12 @@ def revenue_and_margin_ranks(ledger: DataFrame) -> DataFrame:
     return by_both.selectExpr("*", "revenue_rank - margin_rank AS rank_gap")
 
 
+def category_report(ledger: DataFrame) -> DataFrame:
+    """The product report's measures by category and brand. A missing one is a group of its own."""
+    totals = m.summarize(m.sales(ledger), "category", "brand", skus=m.distinct_count("sku"), **_MEASURES)
+    return round_amounts(totals.withColumn("margin_pct", margin_pct("contribution_margin", "gross_gmv")))
+
+
 def count_products(lines: DataFrame) -> DataFrame:
     names_per_sku = m.sales(lines).select(*PRODUCT_KEYS).dropna().distinct().groupBy("sku").count()
     return m.summarize(
@@ -92,6 +97,11 @@ def ranked_product_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_doubles(revenue_and_margin_ranks(Shop.from_parquet(spark, data_dir).ledger))
 
 
+def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, value, revenue, commission and margin of each brand within each category."""
+    return to_doubles(category_report(Shop.from_parquet(spark, data_dir).ledger))
+
+
 def products_sold_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows the product report has, how many SKUs they stand for, and how many SKUs split."""
     return count_products(Shop.from_parquet(spark, data_dir).lines)

@@ -57,6 +57,21 @@ def return_lines(kept: DataFrame) -> DataFrame:
     return lines.select(*RETURN_KEYS, "status", "quantity", "unit_price", "cost_price", "exported_on")
 
 
+def notice_findings(kept: DataFrame, notices: DataFrame) -> DataFrame:
+    """One row per line id that has a return notice or is marked as returned."""
+    noticed = m.summarize(notices, "order_item_id", notices="count(*)", first_notice_at="min(returned_at)")
+    met = kept.select("order_item_id", "ingest_seq", "order_id", "status").join(noticed, "order_item_id", "full")
+    finding = f"""
+        CASE WHEN ingest_seq IS NULL THEN 'unknown_line'
+             WHEN notices IS NULL THEN 'no_notice'
+             WHEN {_IS_RETURN} THEN 'matched'
+             ELSE 'not_marked_returned' END AS finding
+    """
+    return met.where(f"order_item_id IS NOT NULL AND (notices > 0 OR {_IS_RETURN})").selectExpr(
+        "order_item_id", "order_id", "status", "coalesce(notices, 0) AS notices", "first_notice_at", finding
+    )
+
+
 def append_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept lines, plus a reversal for every noticed return that the exports never reversed."""
     shop = Shop.from_parquet(spark, data_dir)
@@ -65,6 +80,12 @@ def append_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_doubles(ledger.selectExpr("ingest_seq AS source_seq", "is_added", *ORDER_COLUMNS))
 
 
+def return_notice_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return notices against the order export: goods that came back unmarked, and returns that never came back."""
+    shop = Shop.from_parquet(spark, data_dir)
+    return notice_findings(shop.kept_lines, shop.table("return_notices"))
+
+
 def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order and SKU, whether returns were refunded in full, in part, too much or without a return."""
     finding = """

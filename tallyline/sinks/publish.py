@@ -31,20 +31,18 @@ def retire(folder: Location, name: str, version: str) -> None:
         current.move_to(folder / f"{HISTORY}/{version}/{name}")
 
 
-def promote(folder: Location, version: str) -> None:
-    """Put every entry staged under `version` in place. Calling it again finishes a stopped call."""
-    staged = folder / f"{STAGING}/{version}"
-    for name in staged.names():
-        retire(folder, name, version)
-        (staged / name).move_to(folder / name)
-
-
 @contextmanager
-def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Yield a staging path; once the block succeeds, its entries replace their namesakes in `folder`."""
-    version = new_version()
-    yield f"{folder}/{STAGING}/{version}"
-    promote(Location(spark, folder), version)
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a new staging folder; once the block succeeds, its entries replace their namesakes in `path`."""
+    folder, version = Location(spark, path), new_version()
+    staged = folder / f"{STAGING}/{version}"
+    try:
+        yield staged.path
+        for name in staged.names():
+            retire(folder, name, version)
+            (staged / name).move_to(folder / name)
+    finally:
+        staged.remove()
 
 
 def append_once(rows: DataFrame, folder: str, batch: int | str) -> None:

@@ -1,4 +1,4 @@
-"""Upserts into a plain partitioned Parquet folder, safe to repeat and to interrupt."""
+"""Changes to a plain partitioned Parquet folder that are safe to repeat and to interrupt."""
 
 from __future__ import annotations
 
@@ -10,111 +10,104 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyline.filesystem import Location
-from tallyline.sinks.publish import STAGING, new_version, promote, retire
+from tallyline.sinks.publish import STAGING, new_version, retire
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_PENDING = "_steps/pending"
-_APPLIED = "_steps/applied"
 _SCHEMA = "_schema.json"
+# A step's record moves through these folders.
+_RETIRING, _ADDING, _APPLIED = "_steps/retiring", "_steps/adding", "_steps/applied"
 
 PartitionValue = str | None
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a `StoredTable`. The plan names the present files, so it is stale after the next step."""
+    schema = StructType.fromJson(json.loads(Location(spark, f"{path}/{_SCHEMA}").read_text()))
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+
+
 class StoredTable:
-    """A table that one writer changes in named steps, each of which replaces whole partitions.
+    """A table that one writer changes in named steps.
 
     Spark's own partition overwrite loses rows if the job stops between dropping the old files and
-    moving in the new ones. Here a step writes its partitions to staging, records that it is
-    pending, and only then swaps them in. Opening the table finishes a pending step, and a step
-    whose name has been applied is skipped.
+    moving in the new ones, and its append doubles rows when repeated. Here a step writes its files
+    to staging, leaves a record, and only then moves them. Opening the table finishes a step that
+    was stopped, and a step whose name has been applied is skipped.
 
     The partition column must be coarse, plain text, such as a month.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_column: str):
-        self.partition_column = partition_column
         self._spark = spark
+        self._column = partition_column
         self._folder = Location(spark, path)
-        self._folder.make_folder()
-        for step in (self._folder / _PENDING).names():
+        for step in (self._folder / _RETIRING).names() + (self._folder / _ADDING).names():
             self._finish(step)
 
     def is_new(self) -> bool:
         return not (self._folder / _SCHEMA).exists()
 
     def read(self) -> DataFrame:
-        """The stored rows. The plan names the present files, so it is stale after the next step."""
-        if self.is_new():
-            raise FileNotFoundError(f"Nothing has been stored in {self._folder.path}.")
-        schema = StructType.fromJson(json.loads((self._folder / _SCHEMA).read_text()))
-        return self._spark.read.schema(schema).parquet(self._folder.path).selectExpr(*schema.names)
+        return read_stored(self._spark, self._folder.path)
 
     def has_applied(self, step: str) -> bool:
         return (self._folder / f"{_APPLIED}/{step}").exists()
 
-    def changed_by(self, step: str) -> list[PartitionValue]:
-        """The partitions that an applied step replaced."""
-        record = self._record(_APPLIED, step)
-        return record["filled"] + record["emptied"]
+    def changed_by(self, step: str) -> set[PartitionValue]:
+        """The partitions that an applied step touched."""
+        record = json.loads((self._folder / f"{_APPLIED}/{step}").read_text())
+        return {*record["replaced"], *record["filled"]}
 
     def partitions_of(self, rows: DataFrame) -> list[PartitionValue]:
-        return [value for (value,) in rows.select(self.partition_column).distinct().collect()]
+        return [value for (value,) in rows.select(self._column).distinct().collect()]
 
     def within(self, partitions: Collection[PartitionValue]) -> Column:
         """A filter that prunes a scan to these partitions."""
-        column = F.col(self.partition_column)
-        named = column.isin([value for value in partitions if value is not None])
-        return named | column.isNull() if None in partitions else named
+        named = F.col(self._column).isin([value for value in partitions if value is not None])
+        return named | F.isnull(self._column) if None in partitions else named
 
-    def fill(self, step: str, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall in."""
-        self.replace(step, [], rows)
-
-    def replace(self, step: str, partitions: Collection[PartitionValue], rows: DataFrame) -> None:
-        """Like `fill`, and also empty those of `partitions` that get no row."""
+    def write(self, step: str, rows: DataFrame, replacing: Collection[PartitionValue] = ()) -> None:
+        """Empty the partitions in `replacing`, and add `rows`."""
         if self.has_applied(step):
             return
         version = new_version()
         staged = self._folder / f"{STAGING}/{version}"
         # Rebalancing gives files of a useful size, and splits a partition that is too large for a task.
-        rows.hint("rebalance", self.partition_column).write.partitionBy(self.partition_column).parquet(staged.path)
-        filled = [self._value_of(name) for name in staged.names()]
-        emptied = [value for value in partitions if value not in filled]
+        rows.hint("rebalance", self._column).write.partitionBy(self._column).parquet(staged.path)
         (staged / _SCHEMA).write([rows.schema.json()])
-        draft = staged / "_step.json"
-        draft.write([json.dumps({"version": version, "filled": filled, "emptied": emptied})])
-        draft.move_to(self._folder / f"{_PENDING}/{step}")
+        filled = [self._value_of(name) for name in staged.names()]
+        record = staged / "_step.json"
+        record.write([json.dumps({"version": version, "replaced": list(replacing), "filled": filled})])
+        record.move_to(self._folder / f"{_RETIRING}/{step}")
         self._finish(step)
 
-    def upsert(self, step: str, changes: DataFrame, keys: Sequence[str], removed: str | None = None) -> None:
-        """Replace the stored rows that have the keys of `changes`, and insert the other changes.
+    def merge(self, step: str, adding: DataFrame, removing: DataFrame, keys: Sequence[str]) -> None:
+        """Take out the stored rows that have the keys of `removing`, and add the rows of `adding`.
 
-        A change whose boolean column `removed` is true only deletes. Keys must not be null, and a
-        key must stay in its partition. `changes` is read several times, so checkpoint it first.
+        Only the partitions that `removing` names are rewritten. Keys must not be null. `removing` is
+        read twice, so it should be stored or checkpointed.
         """
-        if self.has_applied(step):
-            return
-        arriving = changes if removed is None else changes.where(~F.col(removed)).drop(removed)
-        if self.is_new():
-            self.fill(step, arriving)
-            return
-        partitions = self.partitions_of(changes)
-        staying = self.read().where(self.within(partitions)).join(changes.select(*keys), list(keys), "left_anti")
-        self.replace(step, partitions, arriving.unionByName(staying))
+        partitions = [] if self.is_new() or self.has_applied(step) else self.partitions_of(removing)
+        if partitions:
+            stored = self.read().where(self.within(partitions))
+            adding = adding.unionByName(stored.join(removing.select(*keys), list(keys), "left_anti"))
+        self.write(step, adding, replacing=partitions)
 
     def _finish(self, step: str) -> None:
-        record = self._record(_PENDING, step)
-        version = record["version"]
-        for value in record["emptied"]:
-            retire(self._folder, f"{self.partition_column}={_NULL_PARTITION if value is None else value}", version)
-        promote(self._folder, version)
+        retiring, adding = self._folder / f"{_RETIRING}/{step}", self._folder / f"{_ADDING}/{step}"
+        if retiring.exists():
+            record = json.loads(retiring.read_text())
+            for value in record["replaced"]:
+                retire(self._folder, f"{self._column}={_NULL_PARTITION if value is None else value}", record["version"])
+            retiring.move_to(adding)
+
+        staged = self._folder / f"{STAGING}/{json.loads(adding.read_text())['version']}"
+        for partition in staged.names():
+            (staged / partition).merge_into(self._folder / partition)
         if self.is_new():
-            (self._folder / f"{STAGING}/{version}/{_SCHEMA}").move_to(self._folder / _SCHEMA)
-        (self._folder / f"{_PENDING}/{step}").move_to(self._folder / f"{_APPLIED}/{step}")
+            (staged / _SCHEMA).move_to(self._folder / _SCHEMA)
+        adding.move_to(self._folder / f"{_APPLIED}/{step}")
 
     def _value_of(self, partition_folder: str) -> PartitionValue:
-        value = partition_folder.removeprefix(f"{self.partition_column}=")
+        value = partition_folder.removeprefix(f"{self._column}=")
         return None if value == _NULL_PARTITION else value
-
-    def _record(self, state: str, step: str) -> dict:
-        return json.loads((self._folder / f"{state}/{step}").read_text())

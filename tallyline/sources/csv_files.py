@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import csv
+import json
 import re
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,19 +25,25 @@ NULL_TOKENS = (
 )
 
 # With a non-character as Spark's own null token, a quoted empty cell stays apart from a missing one.
-_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "nullValue": "\uffff"}
+_OPTIONS = {"header": True, "escape": '"', "nullValue": "\uffff"}
 _GLOB_SIGNS = re.compile(r"[][{}*?\\]")
 _LONGEST_HEADER_BYTES = 1 << 16
 _HEADER_READERS = 16
-# The range of `monotonically_increasing_id` within one task, and so within one file.
-_ROWS_PER_FILE = 1 << 33
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+# A position has 33 bits for `monotonically_increasing_id` within a task. The bits above count blocks
+# of the input, which are finer than any split.
+_ROWS_PER_TASK = 1 << 33
+_BLOCKS = 1 << 29
 
 
 class InputError(ValueError):
     """An input, or a column that is needed from it, is missing."""
 
 
-class _Layout(NamedTuple):
+class _File(NamedTuple):
+    name: str
+    pattern: str
+    size: int
     header: tuple[str, ...]
     line_end: str
 
@@ -46,59 +54,80 @@ def null_if_token(cell: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, null_tokens: Sequence[str] = NULL_TOKENS
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    split_above_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Read a file, or a folder of files in name order, and add each row's position as `ingest_seq`.
 
     Files may differ in column order, further columns and line ends. A cell that does not fit its
-    column's type stops the job. Quoted cells may span lines, so a file is read by one task; a large
-    input should come as many files.
+    column's type stops the job. A large file is read in parallel, unless it is compressed or one of
+    its cells spans lines: a task that starts in the middle could not tell where a record begins.
     """
-    files = _files(Location(spark, path))
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        layouts = list(pool.map(_layout, files))
-    paths_by_layout = defaultdict(list)
-    for file, layout in zip(files, layouts):
-        missing = [name for name in schema.names if name not in layout.header]
-        if missing:
-            raise InputError(f"Input {file.path} lacks the column {', '.join(missing)}.")
-        paths_by_layout[layout].append(_GLOB_SIGNS.sub(r"\\\g<0>", file.path))
-
-    scans = [_scan(spark, paths, layout, schema.names) for layout, paths in paths_by_layout.items()]
-    cells = _number_files(reduce(DataFrame.unionByName, scans), [file.name for file in files])
+        files = list(pool.map(partial(_inspect, columns=schema.names), _list_files(Location(spark, path))))
+    splittable = _one_record_per_line(spark, [file for file in files if file.size > split_above_bytes])
+    alike = defaultdict(list)
+    for file in files:
+        alike[file.header, file.line_end, file.name in splittable].append(file)
+    scans = (_scan(spark, group, schema.names, can_split) for (*_, can_split), group in alike.items())
+    cells = _add_position(reduce(DataFrame.unionByName, scans), files)
     return cells.select(
-        F.expr(f"_file_no * {_ROWS_PER_FILE} + _row % {_ROWS_PER_FILE} AS ingest_seq"),
-        *(_typed(null_if_token(F.col(field.name), null_tokens), field, path) for field in schema),
+        "ingest_seq", *(_typed(null_if_token(F.col(field.name), null_tokens), field, path) for field in schema)
     )
 
 
-def _files(source: Location) -> list[Location]:
+def _list_files(source: Location) -> list[Location]:
     files = [source / name for name in source.names()] if source.is_folder() else [source]
     if not files or not source.exists():
         raise InputError(f"Input {source.path} is missing.")
     return files
 
 
-def _layout(file: Location) -> _Layout:
+def _inspect(file: Location, columns: Sequence[str]) -> _File:
     lines = file.read_start(_LONGEST_HEADER_BYTES).decode("utf-8-sig", errors="replace").split("\n")
     first = next((line for line in lines if line.strip("\r")), "")
-    return _Layout(tuple(next(csv.reader([first]))), "\r\n" if first.endswith("\r") else "\n")
-
-
-def _scan(spark: SparkSession, paths: list[str], layout: _Layout, columns: Sequence[str]) -> DataFrame:
-    wanted = {layout.header.index(name): name for name in columns}
-    as_text = ", ".join(f"{wanted.get(place, f'_other{place}')} string" for place in range(len(layout.header)))
-    cells = spark.read.options(**_OPTIONS).csv(paths, as_text, lineSep=layout.line_end)
-    file_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return cells.selectExpr(f"{file_name} AS _file", "monotonically_increasing_id() AS _row", *columns)
-
-
-def _number_files(cells: DataFrame, names: list[str]) -> DataFrame:
-    if len(names) == 1:
-        return cells.withColumn("_file_no", F.lit(0))
-    # One row per file: no more than the listing that Spark itself holds to plan the scan.
-    listing = F.posexplode(F.split(F.lit("/".join(names)), "/")).alias("_file_no", "_file")
-    return cells.join(F.broadcast(cells.sparkSession.range(0, 1, numPartitions=1).select(listing)), "_file", "left")
+    header = tuple(next(csv.reader([first])))
+    if missing := [name for name in columns if name not in header]:
+        raise InputError(f"Input {file.path} lacks the column {', '.join(missing)}.")
+    pattern = _GLOB_SIGNS.sub(r"\\\g<0>", file.path)
+    return _File(file.name, pattern, file.size(), header, "\r\n" if first.endswith("\r") else "\n")
+
+
+def _one_record_per_line(spark: SparkSession, files: list[_File]) -> set[str]:
+    """The names of the files in which no line leaves a quote open."""
+    if not files:
+        return set()
+    lines = spark.read.text([file.pattern for file in files], lineSep="\n")
+    unclosed = lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""")
+    return {file.name for file in files} - {name for (name,) in unclosed.selectExpr(_FILE_NAME).distinct().collect()}
+
+
+def _scan(spark: SparkSession, files: list[_File], columns: Sequence[str], can_split: bool) -> DataFrame:
+    header = files[0].header
+    wanted = {header.index(name): name for name in columns}
+    as_text = ", ".join(f"{wanted.get(place, f'_other{place}')} string" for place in range(len(header)))
+    reader = spark.read.options(**_OPTIONS, lineSep=files[0].line_end, multiLine=not can_split)
+    cells = reader.csv([file.pattern for file in files], as_text)
+    place = f"{_FILE_NAME} AS _file", "_metadata.file_block_start AS _start", "monotonically_increasing_id() AS _row"
+    return cells.selectExpr(*place, *columns)
+
+
+def _add_position(cells: DataFrame, files: list[_File]) -> DataFrame:
+    """Add `ingest_seq` without a shuffle: where the row's split starts in the input, then its place in the task."""
+    block_bytes = sum(file.size for file in files) // _BLOCKS + 1
+    first_blocks = accumulate((file.size // block_bytes + 1 for file in files), initial=0)
+    if len(files) == 1:
+        cells = cells.withColumn("_first_block", F.lit(0))
+    else:
+        # One row per file: no more than the listing that Spark itself holds to plan the scan.
+        listing = json.dumps(dict(zip((file.name for file in files), first_blocks)))
+        entries = F.explode(F.from_json(F.lit(listing), "map<string, bigint>")).alias("_file", "_first_block")
+        cells = cells.join(F.broadcast(cells.sparkSession.range(0, 1, 1, 1).select(entries)), "_file", "left")
+    block = f"_first_block + _start DIV {block_bytes}"
+    return cells.selectExpr("*", f"({block}) * {_ROWS_PER_TASK} + _row % {_ROWS_PER_TASK} AS ingest_seq")
 
 
 def _typed(cell: Column, field: StructField, path: str) -> Column:

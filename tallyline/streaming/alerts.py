@@ -9,7 +9,7 @@ from tallyline.operators.lookup import lookup
 from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.cleaning import CANCELED, with_status
 from tallyline.sinks.publish import append_once
-from tallyline.streaming.lines import start_kept_lines
+from tallyline.streaming.lines import appending, start_deduplicating
 from tallyline.streaming.plumbing import StreamTarget
 from tallyline.streaming.replay import Replay
 
@@ -38,7 +38,7 @@ def start_orphan_alerts(kept: DataFrame, vouchers: DataFrame, target: StreamTarg
         orders = m.summarize(canceled, "order_id", canceled_seq="min(canceled_seq)", canceled_in="min(batch)")
         orphans = lookup(redeemed, orders, "order_id").where("canceled_seq IS NOT NULL")
         completed_now = orphans.where(f"greatest(batch, canceled_in) = {number}").drop("batch", "canceled_in")
-        append_once(completed_now, target.table, number)
+        target.append(completed_now, number)
 
     return target.start(redemptions.unionByName(cancellations, allowMissingColumns=True), alert)
 
@@ -47,6 +47,7 @@ def stream_orphan_vouchers(spark: SparkSession, data_dir: str, output_dir: str |
     """Stream order and voucher exports into stored alerts for redemptions on canceled orders."""
     replay = Replay(spark, data_dir, output_dir)
     canceled, alerts = replay.target("canceled_lines"), replay.target("orphan_alerts")
-    start_kept_lines(replay.stream("order_transaction"), canceled, canceled_lines).awaitTermination()
-    start_orphan_alerts(canceled.follow(spark), replay.stream("voucher_usage"), alerts).awaitTermination()
-    return alerts.read(spark)
+    orders = replay.stream("order_transaction")
+    start_deduplicating(orders, canceled, appending(canceled_lines, canceled)).awaitTermination()
+    start_orphan_alerts(canceled.follow(), replay.stream("voucher_usage"), alerts).awaitTermination()
+    return alerts.appended()

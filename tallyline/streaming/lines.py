@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,76 +12,77 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.functions.money import to_doubles
 from tallyline.functions.times import year_month
-from tallyline.plans.ledger.cleaning import CLEAN_COLUMNS, flag_lines
+from tallyline.plans.ledger.cleaning import CLEAN_COLUMNS
 from tallyline.plans.ledger.shop import Shop
 from tallyline.plans.quality.counters import add_up, line_counters
-from tallyline.sinks.publish import append_once
 from tallyline.sinks.stored_table import StoredTable
-from tallyline.streaming.plumbing import StreamTarget
+from tallyline.streaming.plumbing import PART, StreamTarget
 from tallyline.streaming.replay import Replay
 from tallyline.workspace import checkpointed
 
 
-def start_deduplicating(
-    raw_lines: DataFrame, target: StreamTarget, store: Callable[[DataFrame, DataFrame, int], None]
-) -> StreamingQuery:
-    """Call `store(arrived, kept, number)` per batch; `kept` are the rows that are first of their line id.
+class LineBatch(NamedTuple):
+    """The raw order rows of one batch, and those of them that are the first ever of their line id."""
+
+    number: int
+    arrived: DataFrame
+    kept: DataFrame
+
+
+Consumer = Callable[[LineBatch], None]
+
+
+def start_deduplicating(raw_lines: DataFrame, target: StreamTarget, *consumers: Consumer) -> StreamingQuery:
+    """Hand each batch to the consumers. Batches must arrive in file order.
 
     `dropDuplicates` would keep an arbitrary row of those that arrive together. Here the state holds
     the lowest `ingest_seq` of each id, which is aggregated before the shuffle, and each batch
-    carries its rows along with the updated minima. Batches must arrive in file order.
+    carries its rows along with the updated minima.
     """
     minima = raw_lines.groupBy("order_item_id").agg(F.min("ingest_seq").alias("_first_seq")).select("_first_seq")
 
-    def split(batch: DataFrame, number: int) -> None:
-        arrived = batch.where("_first_seq IS NULL").drop("_first_seq")
-        firsts = batch.where("_first_seq IS NOT NULL").selectExpr("_first_seq AS ingest_seq")
-        store(arrived, arrived.join(firsts, "ingest_seq", "left_semi"), number)
+    def split(rows: DataFrame, number: int) -> None:
+        arrived = rows.where("_first_seq IS NULL").drop("_first_seq")
+        firsts = rows.where("_first_seq IS NOT NULL").selectExpr("_first_seq AS ingest_seq")
+        batch = LineBatch(number, arrived, arrived.join(firsts, "ingest_seq", "left_semi"))
+        for consume in consumers:
+            consume(batch)
 
     return target.start(raw_lines.unionByName(minima, allowMissingColumns=True), split)
 
 
-def start_kept_lines(
-    raw_lines: DataFrame, target: StreamTarget, prepare: Callable[[DataFrame], DataFrame]
-) -> StreamingQuery:
-    """Append what `prepare` makes of each batch's kept lines to the target's table."""
-    return start_deduplicating(
-        raw_lines, target, lambda _, kept, number: append_once(prepare(kept), target.table, number)
-    )
+def appending(prepare: Callable[[DataFrame], DataFrame], target: StreamTarget) -> Consumer:
+    """Appends what `prepare` makes of the kept lines."""
+    return lambda batch: target.append(prepare(batch.kept), batch.number)
 
 
-def start_clean_lines(
-    raw_lines: DataFrame, catalog: DataFrame, exclusions: DataFrame, target: StreamTarget
-) -> StreamingQuery:
-    """Append the clean layer. It has every column that the second-stage streams need."""
-    return start_kept_lines(
-        raw_lines, target, lambda kept: flag_lines(kept, catalog, exclusions).selectExpr(*CLEAN_COLUMNS)
-    )
+def counting(shop: Shop, target: StreamTarget) -> Consumer:
+    """Keeps the line counters per export day, by adding each batch's counts to the stored ones."""
+    table = StoredTable(target.spark, target.table, PART)
 
+    def add(batch: LineBatch) -> None:
+        counts = line_counters(batch.arrived, shop.flag(batch.kept, batch.arrived), "exported_on")
+        counts = checkpointed(counts.withColumn(PART, year_month("exported_on")))
+        months = [] if table.is_new() else table.partitions_of(counts)
+        so_far = [table.read().where(table.within(months))] if months else []
+        table.write(f"batch-{batch.number}", add_up([counts, *so_far], "exported_on", PART), replacing=months)
 
-def start_quality_counters(
-    raw_lines: DataFrame, catalog: DataFrame, exclusions: DataFrame, target: StreamTarget
-) -> StreamingQuery:
-    """Keep the line counters per export day, by adding each batch's counts to the stored ones."""
-    table = StoredTable(raw_lines.sparkSession, target.table, "month")
+    return add
 
-    def add_batch(arrived: DataFrame, kept: DataFrame, number: int) -> None:
-        counts = line_counters(arrived, flag_lines(kept, catalog, exclusions, arrived), "exported_on")
-        counts = checkpointed(counts.withColumn("month", year_month("exported_on")))
-        so_far = [] if table.is_new() else [table.read().where(table.within(table.partitions_of(counts)))]
-        table.fill(f"batch-{number}", add_up([counts, *so_far], "exported_on", "month"))
 
-    return start_deduplicating(raw_lines, target, add_batch)
+def clean_lines(shop: Shop, kept: DataFrame) -> DataFrame:
+    """Kept lines as rows of the clean layer, which has every column that a second stage needs."""
+    return shop.flag(kept).selectExpr(*CLEAN_COLUMNS)
 
 
 def stream_clean_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the order exports into a stored clean layer, and return its typed values and flags."""
-    shop, replay = Shop.from_parquet(spark, data_dir), Replay(spark, data_dir, output_dir)
+    replay = Replay(spark, data_dir, output_dir)
     clean = replay.target("clean_lines")
-    catalog, exclusions = shop.table("product_catalog"), shop.table("exclusion_list")
-    start_clean_lines(replay.stream("order_transaction"), catalog, exclusions, clean).awaitTermination()
+    cleaning = appending(partial(clean_lines, Shop.from_parquet(spark, data_dir)), clean)
+    start_deduplicating(replay.stream("order_transaction"), clean, cleaning).awaitTermination()
     return to_doubles(
-        clean.read(spark).selectExpr(
+        clean.appended().selectExpr(
             "ingest_seq", "order_item_id", "order_id", "sku", "unit_price_num", "created_ts", "year_month",
             "is_blank_sku", "is_ghost_sku", "is_excluded", "is_canceled", "is_reversal", "is_counted",
             "line_gmv", "line_cogs",
@@ -89,8 +92,8 @@ def stream_clean_lines(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def stream_quality_counters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the order exports into stored quality counters, one row per export day."""
-    shop, replay = Shop.from_parquet(spark, data_dir), Replay(spark, data_dir, output_dir)
+    replay = Replay(spark, data_dir, output_dir)
     counters = replay.target("quality_counters")
-    catalog, exclusions = shop.table("product_catalog"), shop.table("exclusion_list")
-    start_quality_counters(replay.stream("order_transaction"), catalog, exclusions, counters).awaitTermination()
-    return StoredTable(spark, counters.table, "month").read().drop("month")
+    consumer = counting(Shop.from_parquet(spark, data_dir), counters)
+    start_deduplicating(replay.stream("order_transaction"), counters, consumer).awaitTermination()
+    return counters.current()

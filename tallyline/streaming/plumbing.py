@@ -5,17 +5,22 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyline.sinks.stored_table import StoredTable
+from tallyline.filesystem import Location
+from tallyline.sinks.publish import append_once
+from tallyline.sinks.stored_table import StoredTable, read_stored
 from tallyline.workspace import checkpointed
 
+PART = "part"
+
 
 def read_landed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear anywhere below `folder`, oldest first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # Spark would otherwise skip files that are a week older than the newest it has seen.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
@@ -27,6 +32,7 @@ class StreamTarget:
     stops, which suits a scheduler. Started again with the same folder, it goes on where it was.
     """
 
+    spark: SparkSession
     folder: str
     every: str | None = None
 
@@ -43,17 +49,33 @@ class StreamTarget:
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
         return writer.foreachBatch(lambda batch, number: store(checkpointed(batch), number)).start()
 
+    def append(self, rows: DataFrame, number: int) -> None:
+        append_once(rows, self.table, number)
+
+    def appended(self) -> DataFrame:
+        """All that `append` has stored."""
+        return self.spark.read.option("recursiveFileLookup", True).parquet(self.table)
+
+    def follow(self, schema: StructType | None = None) -> DataFrame:
+        """What `append` stores, as the source of a further stream. It needs `schema` while there is nothing."""
+        Location(self.spark, self.table).make_folder()
+        return read_landed(self.spark, self.table, schema or self.appended().schema)
+
     def keep_current(
-        self, totals: DataFrame, keys: Sequence[str], partition_column: str, removed: str | None = None
+        self, totals: DataFrame, keys: Sequence[str], partition: Column, removed: str | None = None
     ) -> StreamingQuery:
-        """Upsert the rows that each batch changes in a streaming aggregate."""
-        table = StoredTable(totals.sparkSession, self.table, partition_column)
-        return self.start(totals, lambda changed, number: table.upsert(f"batch-{number}", changed, keys, removed))
+        """Upsert the rows that each batch changes in a streaming aggregate, or delete those flagged `removed`.
+
+        `partition` is derived from the keys, and says which part of the table a row is kept in.
+        """
+        table = StoredTable(self.spark, self.table, PART)
+
+        def upsert(changed: DataFrame, number: int) -> None:
+            current = changed if removed is None else changed.where(f"NOT {removed}").drop(removed)
+            table.merge(f"batch-{number}", current, changed, keys)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table of a stream that appends its batches."""
-        return spark.read.option("recursiveFileLookup", True).parquet(self.table)
+        return self.start(totals.withColumn(PART, partition), upsert)
 
-    def follow(self, spark: SparkSession) -> DataFrame:
-        """That table as the source of a further stream, once its first batch is there."""
-        return read_landed(spark, self.table, self.read(spark).schema)
+    def current(self) -> DataFrame:
+        """The rows that `keep_current` holds."""
+        return read_stored(self.spark, self.table).drop(PART)

@@ -28,7 +28,7 @@ class Replay:
         self._batches = batches
 
     def target(self, name: str) -> StreamTarget:
-        return StreamTarget(f"{self._folder}/{name}")
+        return StreamTarget(self._spark, f"{self._folder}/{name}")
 
     def stream(self, table: str) -> DataFrame:
         rows = read_table(self._spark, self._data_dir, table)

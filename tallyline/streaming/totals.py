@@ -9,13 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyline.functions.money import to_doubles
 from tallyline.functions.times import year_month
 from tallyline.plans.ledger import measures as m
-from tallyline.plans.ledger.cleaning import flag_lines
-from tallyline.plans.ledger.enrichment import add_channel, add_margins
 from tallyline.plans.ledger.shop import Shop
 from tallyline.plans.reports.funnel import traffic_totals
 from tallyline.plans.returns.reversals import RETURN_KEYS, return_balances, return_lines
-from tallyline.sinks.stored_table import StoredTable
-from tallyline.streaming.lines import start_kept_lines
+from tallyline.streaming.lines import appending, start_deduplicating
 from tallyline.streaming.plumbing import StreamTarget
 from tallyline.streaming.replay import Replay
 
@@ -35,16 +32,15 @@ def start_daily_totals(ledger: DataFrame, target: StreamTarget) -> StreamingQuer
     new_orders = lines.select(*_DAY_AND_CHANNEL, "order_id").dropna().dropDuplicates()
     entries = lines.drop("order_id").unionByName(new_orders, allowMissingColumns=True)
     totals = m.summarize(entries, *_DAY_AND_CHANNEL, **{**m.TREND_MEASURES, "orders": "count(order_id)"})
-    return target.keep_current(totals.withColumn("month", year_month("date")), _DAY_AND_CHANNEL, "month")
+    return target.keep_current(totals, _DAY_AND_CHANNEL, year_month("date"))
 
 
 def start_weekly_funnel(traffic: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep the funnel counts per channel and week, from Monday, from a stream of traffic rows."""
     week_start = F.trunc("date", "week").alias("week_start")
     weeks = traffic_totals(traffic.dropna(subset=_DAY_AND_CHANNEL), week_start, "channel_id")
-    paid_pct = F.expr("IF(visitors > 0, 100 * paid_orders / visitors, NULL)")
-    weeks = weeks.withColumns({"paid_pct": paid_pct, "month": year_month("week_start")})
-    return target.keep_current(weeks, ["week_start", "channel_id"], "month")
+    weeks = weeks.selectExpr("*", "IF(visitors > 0, 100 * paid_orders / visitors, NULL) AS paid_pct")
+    return target.keep_current(weeks, ["week_start", "channel_id"], year_month("week_start"))
 
 
 def start_open_returns(kept: DataFrame, target: StreamTarget, buckets: int = 8) -> StreamingQuery:
@@ -58,23 +54,19 @@ def start_open_returns(kept: DataFrame, target: StreamTarget, buckets: int = 8)
         "open_gmv",
         "first_seen_on",
         "returned_lines = 0 OR returned_units <= reversed_units AS is_settled",
-        f"string(pmod(xxhash64(order_id, sku), {buckets})) AS bucket",
     )
-    return target.keep_current(entries, RETURN_KEYS, "bucket", removed="is_settled")
+    bucket = F.pmod(F.xxhash64(*RETURN_KEYS), buckets).cast("string")
+    return target.keep_current(entries, RETURN_KEYS, bucket, removed="is_settled")
 
 
 def stream_daily_channel_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the order exports into stored totals of value, revenue, margin and orders per day and channel."""
     shop, replay = Shop.from_parquet(spark, data_dir), Replay(spark, data_dir, output_dir)
     ledger, totals = replay.target("daily_lines"), replay.target("daily_totals")
-
-    def price(kept: DataFrame) -> DataFrame:
-        lines = flag_lines(kept, shop.table("product_catalog"), shop.table("exclusion_list"))
-        return daily_lines(add_margins(add_channel(lines, shop.table("channel_master"), kept)))
-
-    start_kept_lines(replay.stream("order_transaction"), ledger, price).awaitTermination()
-    start_daily_totals(ledger.follow(spark), totals).awaitTermination()
-    return to_doubles(StoredTable(spark, totals.table, "month").read().drop("month"))
+    pricing = appending(lambda kept: daily_lines(shop.add_margins(shop.flag(kept), kept)), ledger)
+    start_deduplicating(replay.stream("order_transaction"), ledger, pricing).awaitTermination()
+    start_daily_totals(ledger.follow(), totals).awaitTermination()
+    return to_doubles(totals.current())
 
 
 def stream_channel_funnel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,13 +74,13 @@ def stream_channel_funnel(spark: SparkSession, data_dir: str, output_dir: str |
     replay = Replay(spark, data_dir, output_dir)
     funnel = replay.target("weekly_funnel")
     start_weekly_funnel(replay.stream("traffic_funnel"), funnel).awaitTermination()
-    return StoredTable(spark, funnel.table, "month").read().drop("month")
+    return funnel.current()
 
 
 def stream_open_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the order exports into a stored list of the returns that still wait for their refund."""
     replay = Replay(spark, data_dir, output_dir)
     lines, still_open = replay.target("return_lines"), replay.target("open_returns")
-    start_kept_lines(replay.stream("order_transaction"), lines, return_lines).awaitTermination()
-    start_open_returns(lines.follow(spark), still_open).awaitTermination()
-    return to_doubles(StoredTable(spark, still_open.table, "bucket").read().drop("bucket"))
+    start_deduplicating(replay.stream("order_transaction"), lines, appending(return_lines, lines)).awaitTermination()
+    start_open_returns(lines.follow(), still_open).awaitTermination()
+    return to_doubles(still_open.current())

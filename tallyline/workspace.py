@@ -6,11 +6,17 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.filesystem import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_own_folders: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`."""
@@ -30,7 +36,20 @@ def _local_folder(master: str) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _own_folders.append(path)
+    return path
+
+
+@contextmanager
+def tidying_up(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made during the block when it ends. Save or collect results inside it."""
+    made_before = len(_own_folders)
+    try:
+        yield
+    finally:
+        while len(_own_folders) > made_before:
+            Location(spark, _own_folders.pop()).remove()
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

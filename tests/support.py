@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
@@ -11,12 +12,13 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyline.definitions import definition
+from tallyline.definitions import definition, has_definition
 from tallyline.sources.schemas import SCHEMAS
 
 CATALOG = [
@@ -46,8 +48,8 @@ def line(seq: int, **changes) -> dict:
     }
 
 
-def redemption(seq: int, order_id: str | None, **changes) -> dict:
-    return {"ingest_seq": seq, "exported_on": date(2024, 1, 6), "voucher_id": f"V{seq}", "order_id": order_id, **changes}
+def redemption(seq: int, order_id: str) -> dict:
+    return {"ingest_seq": seq, "exported_on": date(2024, 1, 6), "voucher_id": f"V{seq}", "order_id": order_id}
 
 
 def write_table(path: Path, table: str, rows: Sequence[dict]) -> None:
@@ -62,17 +64,25 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
-def query(tables: str, sql: str, *steps: str):
-    """Run SQL in DuckDB over a shop's tables and the named definitions."""
+def connect(tables: str, *steps: str):
+    """DuckDB with a shop's tables, and the results of the named definitions."""
     connection = duckdb.connect()
     for table in SCHEMAS:
         connection.sql(f"CREATE VIEW {table} AS FROM '{tables}/{table}.parquet'")
     for step in steps:
         connection.sql(f"CREATE TABLE {step} AS {definition(step)}")
-    return connection.sql(sql)
+    return connection
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
+def query(tables: str, sql: str) -> list[tuple]:
+    """The rows of an SQL query that may read the tables and any definition."""
+    steps = {word for word in re.findall(r"\w+", sql) if has_definition(word)}
+    return connect(tables, *steps).sql(sql).fetchall()
+
+
+def rows_of(result: DataFrame | pd.DataFrame) -> list[tuple]:
+    if isinstance(result, pd.DataFrame):
+        return list(result.itertuples(index=False, name=None))
     return [tuple(row) for row in result.collect()]
 
 
@@ -94,7 +104,7 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
 
 
 def assert_matches_definition(result: DataFrame, name: str, tables: str) -> None:
-    expected = query(tables, definition(name))
+    expected = connect(tables).sql(definition(name))
     assert result.columns == list(expected.columns), (result.columns, expected.columns)
     assert_same_rows(result, expected.fetchall())
 
@@ -135,6 +145,7 @@ def awkward_tables(seed: int, lines: int = 900) -> dict[str, list[dict]]:
     customers = [f"U{number}" for number in range(40)] + ["GUEST"] * 20
     orders = [f"O{number}" for number in range(lines // 6)] + ["BULK"] * 20
     line_ids = [f"L{number}" for number in range(3 * lines)]
+    statuses = ["delivered"] * 8 + ["returned", "returned", "reversal", "reversal", "canceled"]
     vouchers = ["V1", "V2", "V3", "V4"]
     amounts = [Decimal(text) for text in ("10", "10", "12.35", "40")]
 
@@ -152,7 +163,7 @@ def awkward_tables(seed: int, lines: int = 900) -> dict[str, list[dict]]:
             "quantity": pick([1, 1, 2, 3, -1], 0),
             "unit_price": pick(["100", "฿1,000", "12.345", "0.005", "2.5E+1"], "0", "free", "-35", "\u00a07 ฿"),
             "cost_price": pick(amounts, Decimal(0)),
-            "status": pick(["delivered"] * 8 + ["returned", "returned", "reversal", "reversal", "canceled"], "Canceled"),
+            "status": pick(statuses, "Canceled"),
             "promo_label": pick([None, None, "Spring", "Winter"], "", "\u3000", "spring"),
         },
     )

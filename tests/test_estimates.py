@@ -31,11 +31,13 @@ def assert_close_counts(estimates: list[tuple], exact: list[tuple], key_columns:
 
 def test_distinct_buyers(spark, tables):
     exact = """
-        SELECT ['month_channel', 'month', 'channel', 'all'][grouping(year_month, channel_id) + 1], year_month, channel_id,
+        SELECT ['month_channel', 'month', 'channel', 'all'][grouping(year_month, channel_id) + 1], year_month,
+            channel_id,
             count(*), count(DISTINCT customer_id), count(DISTINCT order_id)
-        FROM counted_lines WHERE year_month IS NOT NULL AND channel_id IS NOT NULL GROUP BY CUBE (year_month, channel_id)
+        FROM counted_lines WHERE year_month IS NOT NULL AND channel_id IS NOT NULL
+        GROUP BY CUBE (year_month, channel_id)
     """
-    assert_close_counts(rows_of(approx_distinct_buyers(spark, tables)), query(tables, exact, "counted_lines").fetchall(), 4)
+    assert_close_counts(rows_of(approx_distinct_buyers(spark, tables)), query(tables, exact), 4)
 
 
 def test_rolling_buyers(spark, tables):
@@ -46,7 +48,7 @@ def test_rolling_buyers(spark, tables):
             count(DISTINCT customer_id) FILTER (today - date < 28), count(DISTINCT customer_id)
         FROM days LEFT JOIN bought ON date BETWEEN today - 89 AND today GROUP BY today
     """
-    assert_close_counts(rows_of(approx_rolling_buyers(spark, tables)), query(tables, exact, "sales_lines").fetchall(), 1)
+    assert_close_counts(rows_of(approx_rolling_buyers(spark, tables)), query(tables, exact), 1)
 
 
 def assert_heavy_skus(found: list[tuple], exact: list[tuple]) -> None:
@@ -65,7 +67,7 @@ def test_heavy_skus(spark, tables):
         SELECT channel_id, sku, sum(count(*)) OVER (PARTITION BY channel_id), count(*)
         FROM sales_lines WHERE channel_id IS NOT NULL GROUP BY channel_id, sku
     """
-    assert_heavy_skus(rows_of(approx_heavy_skus(spark, tables)), query(tables, exact, "sales_lines").fetchall())
+    assert_heavy_skus(rows_of(approx_heavy_skus(spark, tables)), query(tables, exact))
 
 
 def test_heavy_skus_among_far_more_than_the_sketch_can_hold(spark):
@@ -75,8 +77,8 @@ def test_heavy_skus_among_far_more_than_the_sketch_can_hold(spark):
 
 
 def test_order_value_quantiles(spark, tables):
-    groups = query(tables, "SELECT channel_id, is_promo, list(gmv::DOUBLE ORDER BY gmv) FROM sales_orders GROUP BY ALL", "sales_orders")
-    values = {(channel, is_promo): ordered for channel, is_promo, ordered in groups.fetchall()}
+    groups = query(tables, "SELECT channel_id, is_promo, list(gmv::DOUBLE ORDER BY gmv) FROM sales_orders GROUP BY ALL")
+    values = {(channel, is_promo): ordered for channel, is_promo, ordered in groups}
     for channel, is_promo, orders, *estimates in approx_order_value_quantiles(spark, tables).collect():
         ordered = values.pop((channel, is_promo))
         assert orders == len(ordered)
@@ -93,7 +95,7 @@ def test_audit_sample_is_complete_unbiased_and_repeatable(spark, tables):
             (row_number() OVER (stratum ORDER BY gmv, order_id) - 0.5) / size
         FROM sales_orders WINDOW stratum AS (PARTITION BY channel_id, month)
     """
-    orders = {row[0]: row for row in query(tables, population, "sales_orders").fetchall()}
+    orders = {row[0]: row for row in query(tables, population)}
     sample = rows_of(audit_order_sample(spark, tables))
     assert all(row[:5] == orders[row[0]][:5] for row in sample)
     assert sum(row[5] for row in sample) == pytest.approx(len(orders))
@@ -109,26 +111,30 @@ def test_linked_accounts_equal_following_every_link(spark, tables):
         WHERE v.customer_id <> l.customer_id
     """
     groups = {}
-    for one, other in query(tables, links, "kept_lines").fetchall():
+    for one, other in query(tables, links):
         merged = groups.get(one, {one}) | groups.get(other, {other})
         groups.update(dict.fromkeys(merged, merged))
-    listed = {customer for (customer,) in query(tables, "SELECT customer_id FROM exclusion_list").fetchall()}
+    listed = {customer for (customer,) in query(tables, "SELECT customer_id FROM exclusion_list")}
     assert_same_rows(
         linked_accounts(spark, tables),
-        [(account, min(group), len(group), account in listed, bool(group & listed)) for account, group in groups.items()],
+        [(name, min(group), len(group), name in listed, bool(group & listed)) for name, group in groups.items()],
     )
 
 
 def test_anchor_scores_solve_their_equation(spark, tables):
-    pairs = "SELECT a.sku, b.sku, count(*) FROM basket_items a JOIN basket_items b USING (order_id) WHERE a.sku <> b.sku GROUP BY ALL"
+    pairs = """
+        SELECT a.sku, b.sku, count(*) FROM basket_items a JOIN basket_items b USING (order_id)
+        WHERE a.sku <> b.sku GROUP BY ALL
+    """
     weights = {}
-    for sku, other, weight in query(tables, pairs, "basket_items").fetchall():
+    for sku, other, weight in query(tables, pairs):
         weights.setdefault(sku, {})[other] = weight
     totals = {sku: sum(neighbours.values()) for sku, neighbours in weights.items()}
     scores = dict.fromkeys(weights, 1 / len(weights))
     for _ in range(100):
+        shares = {sku: score / totals[sku] for sku, score in scores.items()}
         scores = {
-            sku: 0.15 / len(weights) + 0.85 * sum(scores[other] * weight / totals[other] for other, weight in links.items())
+            sku: 0.15 / len(weights) + 0.85 * sum(shares[other] * weight for other, weight in links.items())
             for sku, links in weights.items()
         }
     expected = [(sku, len(weights[sku]), totals[sku], pytest.approx(scores[sku], rel=0.001)) for sku in sorted(weights)]

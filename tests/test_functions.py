@@ -85,8 +85,8 @@ def test_ratios_are_rounded_exactly(spark):
 
 
 def test_a_gap_of_exactly_half_a_tenth_goes_to_even(spark):
-    sides = spark.createDataFrame([(3015, 10000, 30, 100), (3025, 10000, 30, 100), (2003, 6000, 1, 3)], "a int, b int, c int, d int")
-    gaps = sides.select(rounded_point_gap("a", "b", "c", "d"))
+    sides = [(3015, 10000, 30, 100), (3025, 10000, 30, 100), (2003, 6000, 1, 3)]
+    gaps = spark.createDataFrame(sides, "a int, b int, c int, d int").select(rounded_point_gap("a", "b", "c", "d"))
     assert rows_of(gaps) == [(Decimal("0.2"),), (Decimal("0.2"),), (Decimal("0.0"),)]
 
 

@@ -33,7 +33,11 @@ BATCHES = [
     ),
     # Rows from earlier in file order undo a cancellation, empty a month and change a voucher.
     (
-        [line(1, order_item_id="L12"), line(2, order_item_id="L16", created_at="2024-03-09"), line(30, order_item_id="L10")],
+        [
+            line(1, order_item_id="L12"),
+            line(2, order_item_id="L16", created_at="2024-03-09"),
+            line(30, order_item_id="L10"),
+        ],
         [redemption(1, "O21")],
     ),
 ]
@@ -59,9 +63,9 @@ def test_stores_equal_a_rebuild_after_every_batch_and_ignore_replays(spark, tmp_
         so_far = shop_of(tmp_path / f"so-far-{number}", BATCHES[: number + 1])
         assert_matches_definition(to_doubles(master.table.read()), "master_layer", so_far)
         assert_matches_definition(to_doubles(monthly.report.read()), "monthly_trend", so_far)
-    assert set(master.table.changed_by("batch-1")) == {"2023-11", "2024-01"}
-    assert monthly.report.changed_by("batch-1") == ["2024-01"]
-    assert master.table.changed_by("batch-3") == monthly.report.changed_by("batch-3") == []
+    assert master.table.changed_by("batch-1") == {"2023-11", "2024-01"}
+    assert monthly.report.changed_by("batch-1") == {"2024-01"}
+    assert master.table.changed_by("batch-3") == monthly.report.changed_by("batch-3") == set()
 
 
 @pytest.mark.parametrize(("job", "steps_allowed"), [(master_incremental_merge, 1), (monthly_report_upsert, 3)])
@@ -69,28 +73,37 @@ def test_a_stopped_job_resumes_with_the_unfinished_batch(spark, tmp_path, monkey
     days = [date(2024, 6, 30), date(2024, 7, 1), date(2025, 1, 1)]
     dated = [[[{**row, "exported_on": day} for row in rows] for rows in batch] for day, batch in zip(days, BATCHES)]
     tables, store = shop_of(tmp_path / "tables", dated), str(tmp_path / "store")
-    replace, attempted = StoredTable.replace, []
+    write, attempted = StoredTable.write, []
 
-    def stop_once(table, step, *arguments):
-        attempted.append(step)
+    def stop_once(table, step, *arguments, **options):
+        attempted.append(step[:7])
         if len(attempted) == steps_allowed + 1:
             raise InterruptedError
-        replace(table, step, *arguments)
+        write(table, step, *arguments, **options)
 
-    monkeypatch.setattr(StoredTable, "replace", stop_once)
+    monkeypatch.setattr(StoredTable, "write", stop_once)
     with pytest.raises(InterruptedError):
         job(spark, tables, store)
     assert_matches_definition(job(spark, tables, store), job.__name__, tables)
     assert attempted[steps_allowed : steps_allowed + 3] == ["2024-H2", "2024-H2", "2025-H1"]
 
 
+def test_rows_that_join_a_merged_half_year_are_taken_in_by_the_next_run(spark, tmp_path):
+    for count in (1, 2):
+        tables = shop_of(tmp_path / f"tables-{count}", BATCHES[:count])
+        merged = master_incremental_merge(spark, tables, str(tmp_path / "store"))
+        assert_matches_definition(merged, "master_incremental_merge", tables)
+
+
 def test_an_exclusion_list_can_be_applied_repeated_and_withdrawn(spark, tmp_path):
     lines = [line(1), line(2, customer_id="STAFF"), line(3, unit_price="0"), line(4, created_at="2024-02-02")]
     listed = [{"customer_id": customer} for customer in ("STAFF", "STAFF", None)]
-    without, with_list = shop_of(tmp_path / "a", [(lines, [])]), shop_of(tmp_path / "b", [(lines, [])], exclusion_list=listed)
+    without = shop_of(tmp_path / "a", [(lines, [])])
+    with_list = shop_of(tmp_path / "b", [(lines, [])], exclusion_list=listed)
     store = MasterStore(spark, str(tmp_path / "store"))
     store.merge("load", Shop.from_parquet(spark, without))
-    for name, tables, months in [("add", with_list, ["2024-01"]), ("again", with_list, []), ("undo", without, ["2024-01"])]:
+    changes = [("add", with_list, ["2024-01"]), ("again", with_list, []), ("undo", without, ["2024-01"])]
+    for name, tables, months in changes:
         store.apply_exclusions(name, Shop.from_parquet(spark, tables).table("exclusion_list"))
-        assert store.table.changed_by(name) == months
+        assert store.table.changed_by(name) == set(months)
         assert_matches_definition(to_doubles(store.table.read()), "master_layer", tables)

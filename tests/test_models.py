@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -27,8 +27,8 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * (~outcomes).sum())
 
 
-def same_estimates(result, earlier: pd.DataFrame, *columns: str) -> None:
-    assert_same_rows(result.select(*columns), earlier[list(columns)].itertuples(index=False, name=None))
+def assert_same_estimates(result, earlier: pd.DataFrame, *columns: str) -> None:
+    assert_same_rows(result.select(*columns), rows_of(earlier[list(columns)]))
 
 
 def test_cancellation_risk(spark, medium_tables):
@@ -37,31 +37,33 @@ def test_cancellation_risk(spark, medium_tables):
         SELECT order_id, min(date) AS day, bool_or(is_canceled) FROM ledger_lines
         WHERE order_id IS NOT NULL AND is_sale AND NOT is_excluded GROUP BY order_id QUALIFY max(day) OVER () - day < 90
     """
-    assert_same_rows(scored.iloc[:, :3].itertuples(index=False, name=None), query(medium_tables, recent, "ledger_lines").fetchall())
+    assert_same_rows(rows_of(scored.iloc[:, :3]), query(medium_tables, recent))
     assert area_under_curve(scored.risk, scored.was_canceled) >= 0.65
     assert abs(scored.risk.mean() - scored.was_canceled.mean()) <= 0.02
 
     shop = Shop.from_parquet(spark, medium_tables)
     flipped = F.col("was_canceled") != (F.col("order_date") >= scored.order_date.min())
     orders = placed_orders(shop.kept_lines, shop.table("exclusion_list")).withColumn("was_canceled", flipped)
-    same_estimates(score_recent_orders(orders.repartition(5)), scored, "order_id", "risk")
+    assert_same_estimates(score_recent_orders(orders.repartition(5)), scored, "order_id", "risk")
 
 
 def test_repeat_purchase_propensity(spark, medium_tables):
     scored = repeat_purchase_propensity(spark, medium_tables).toPandas()
     standing = """
         SELECT customer_id, count(*) FILTER (age >= 0) AS past, min(age) FILTER (age >= 0), min(age) < 0
-        FROM (SELECT *, max(order_date) OVER () - 90 - order_date AS age FROM sales_orders WHERE customer_id IS NOT NULL)
+        FROM (SELECT *, max(order_date) OVER () - 90 - order_date AS age FROM sales_orders
+            WHERE customer_id IS NOT NULL)
         GROUP BY customer_id HAVING past > 0
     """
-    assert_same_rows(scored.iloc[:, :4].itertuples(index=False, name=None), query(medium_tables, standing, "sales_orders").fetchall())
+    assert_same_rows(rows_of(scored.iloc[:, :4]), query(medium_tables, standing))
     assert area_under_curve(scored.propensity, scored.came_back) >= 0.75
     assert abs(scored.propensity.mean() - scored.came_back.mean()) <= 0.1
 
     orders = Shop.from_parquet(spark, medium_tables).orders.dropna(subset="customer_id")
     cutoff = orders.select(F.max("order_date")).first()[0] - timedelta(days=90)
     by_a_stranger = F.when(F.col("order_date") > cutoff, "stranger").otherwise(F.col("customer_id"))
-    same_estimates(score_customers(orders.withColumn("customer_id", by_a_stranger)), scored, "customer_id", "propensity")
+    rescored = score_customers(orders.withColumn("customer_id", by_a_stranger))
+    assert_same_estimates(rescored, scored, "customer_id", "propensity")
 
 
 def test_demand_forecast(spark, medium_tables):
@@ -73,13 +75,14 @@ def test_demand_forecast(spark, medium_tables):
         FROM (SELECT *, unnest(range(1, 29)) AS ahead FROM aged)
         GROUP BY cutoff, ahead, channel_id HAVING min(order_date) <= cutoff
     """
-    assert_same_rows(days.iloc[:, :4].itertuples(index=False, name=None), query(medium_tables, held_out, "sales_orders").fetchall())
+    assert_same_rows(rows_of(days.iloc[:, :4]), query(medium_tables, held_out))
     errors = days[["forecast_orders", "baseline_orders"]].sub(days.actual_orders, axis=0).abs().sum()
     assert errors.forecast_orders <= 0.95 * errors.baseline_orders
 
     shop = Shop.from_parquet(spark, medium_tables)
     doubled = shop.orders.union(shop.orders.where(F.col("order_date") >= days.date.min()))
-    same_estimates(backtest_forecast(doubled, shop.table("promo_periods")), days, "date", "channel_id", "forecast_orders")
+    forecast = backtest_forecast(doubled, shop.table("promo_periods"))
+    assert_same_estimates(forecast, days, "date", "channel_id", "forecast_orders")
 
 
 @pytest.mark.parametrize("size", ["small_tables", "medium_tables"])
@@ -93,16 +96,17 @@ def test_customer_segments(spark, request, size):
     assert centres.index.tolist() == [1, 2, 3, 4, 5]
     assert distances[np.arange(len(points)), customers.segment - 1].sum() <= 0.36 * points.size
     assert (distances.argmin(axis=1) == customers.segment - 1).mean() >= 0.9
-    same_estimates(customer_segments(spark, tables), customers, "customer_id", "segment")
+    assert_same_estimates(customer_segments(spark, tables), customers, "customer_id", "segment")
 
 
 def test_category_prediction(spark, medium_tables):
     predicted = missing_category_prediction(spark, medium_tables).toPandas()
     asked = r"""
-        SELECT sku, item_name, category FROM first_products WHERE sku IS NOT NULL AND regexp_matches(item_name, '[^\s\pZ]')
+        SELECT sku, item_name, category FROM first_products
+        WHERE sku IS NOT NULL AND regexp_matches(item_name, '[^\s\pZ]')
         QUALIFY category IS NULL OR row_number() OVER (PARTITION BY category IS NULL ORDER BY sku) % 5 = 0
     """
-    assert_same_rows(predicted.iloc[:, :3].itertuples(index=False, name=None), query(medium_tables, asked, "first_products").fetchall())
+    assert_same_rows(rows_of(predicted.iloc[:, :3]), query(medium_tables, asked))
     held_out = predicted.dropna(subset="known_category")
     assert (held_out.known_category == held_out.predicted_category).mean() >= 0.6
 
@@ -112,7 +116,7 @@ def test_category_prediction(spark, medium_tables):
             "item_name": F.concat(F.lit("\u00a0"), F.translate("item_name", "aeT", "AEt"), F.lit("\t")),
         }
     )
-    same_estimates(propose_categories(disguised), predicted, "sku", "predicted_category")
+    assert_same_estimates(propose_categories(disguised), predicted, "sku", "predicted_category")
 
 
 @pytest.mark.parametrize("size", ["medium_tables", "odd_tables"])
@@ -123,7 +127,7 @@ def test_recommendations(spark, request, size):
         WHERE customer_id IS NOT NULL AND date IS NOT NULL
     """
     owned, later, offered = defaultdict(set), set(), defaultdict(list)
-    for customer, sku, is_held_out in query(tables, purchases, "sales_lines").fetchall():
+    for customer, sku, is_held_out in query(tables, purchases):
         if is_held_out:
             later.add((customer, sku))
         else:
@@ -148,7 +152,8 @@ def test_recommendations_ignore_held_out_lines(spark, small_tables):
     lines = Shop.from_parquet(spark, small_tables).lines.where("is_counted AND is_sale AND customer_id IS NOT NULL")
     cutoff = lines.select(F.max("date")).first()[0] - timedelta(days=90)
     changed = lines.withColumn("sku", F.when(F.col("date") > cutoff, "novelty").otherwise(F.col("sku")))
-    same_estimates(backtest_recommendations(changed), backtest_recommendations(lines).toPandas(), "customer_id", "rank_no", "sku")
+    offers = backtest_recommendations(lines).toPandas()
+    assert_same_estimates(backtest_recommendations(changed), offers, "customer_id", "rank_no", "sku")
 
 
 @pytest.mark.parametrize(
@@ -163,7 +168,8 @@ def test_recommendations_ignore_held_out_lines(spark, small_tables):
 )
 def test_models_answer_on_odd_rows_and_on_hardly_any(spark, odd_tables, tmp_path, job, is_valid):
     catalog = [*CATALOG, {"ingest_seq": 3, "sku": "C", "item_name": "???"}]
-    tiny = write_tables(tmp_path, order_transaction=[line(1), line(2, created_at="2024-05-05")], product_catalog=catalog)
+    lines = [line(1), line(2, created_at="2024-05-05")]
+    tiny = write_tables(tmp_path, order_transaction=lines, product_catalog=catalog)
     for tables in (odd_tables, tiny):
         assert rows_of(job(spark, tables).selectExpr(is_valid).distinct()) == [(True,)]
 
@@ -176,13 +182,16 @@ def test_elasticity_needs_prices_and_quantities_that_vary(spark, tmp_path):
 
 def test_recapture_follows_each_customers_habit(spark, tmp_path):
     """Half of all orders are in the own store; U1 moves with chance (2 + 1) / (2 + 2), and U2 with a half."""
-    web = {"ingest_seq": 2, "channel_id": "WEB", "channel_name": "Web", "commission_rate": Decimal("0.02"), "is_own_store": "TRUE"}
+    web = {"ingest_seq": 2, "channel_id": "WEB", "channel_name": "Web", "is_own_store": "TRUE"}
     tables = write_tables(
         tmp_path,
         order_transaction=[line(1), line(2, channel_id="WEB"), line(3, channel_id="WEB"), line(4, customer_id="U2")],
         product_catalog=CATALOG,
-        channel_master=[*CHANNELS, web],
-        traffic_funnel=[{"channel_id": "WEB", "visitors": 80, "paid_orders": 2}, {"channel_id": "MKT", "visitors": 999}],
+        channel_master=[*CHANNELS, {**web, "commission_rate": Decimal("0.02")}],
+        traffic_funnel=[
+            {"channel_id": "WEB", "visitors": 80, "paid_orders": 2},
+            {"channel_id": "MKT", "visitors": 999},
+        ],
     )
     expected = ("MKT", "Market", 200.0, 60.0, 125.0, 47.5, -12.5, 62.5, 100 * 60 / 76, 50.0)
     assert_same_rows(marketplace_cannibalization(spark, tables), [expected])

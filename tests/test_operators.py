@@ -75,9 +75,8 @@ def test_running_equals_a_window_without_gathering_a_group(skewed, keys):
         F.max("value").over(window),
         F.lag("value").over(window),
     )
-    result = running(
-        skewed, order, partition_by=keys, sums={"total": "value"}, maxima={"peak": "value"}, previous={"before": "value"}
-    )
+    values = {"sums": {"total": "value"}, "maxima": {"peak": "value"}, "previous": {"before": "value"}}
+    result = running(skewed, order, partition_by=keys, **values)
     assert largest_task_share(result) < 0.3
     assert_same_rows(result, rows_of(expected))
 

@@ -13,7 +13,7 @@ from tallyline.sinks.json_document import write_document
 from tallyline.sinks.publish import append_once
 from tallyline.sinks.stored_table import StoredTable
 from tallyline.workspace import shared_folder
-from tests.support import CATALOG, CHANNELS, assert_same_rows, line, query, write_tables
+from tests.support import CATALOG, assert_same_rows, line, query, write_tables
 
 COLUMNS = "key int, month string, value string, gone boolean"
 FIRST = [(1, "01", "a", False), (2, "02", "b", False), (3, None, "c", False), (4, "04", "d", False)]
@@ -22,8 +22,10 @@ AFTER_BOTH = [(1, "01", "A"), (3, None, "c"), (4, "04", "d"), (5, None, "e")]
 
 
 def upsert(spark, path, step, rows) -> StoredTable:
+    """Key 5 is known to be new, so it is only appended."""
     table = StoredTable(spark, str(path), "month")
-    table.upsert(step, spark.createDataFrame(rows, COLUMNS), ["key"], removed="gone")
+    changes = spark.createDataFrame(rows, COLUMNS)
+    table.merge(step, changes.where("NOT gone").drop("gone"), changes.where("key <> 5"), ["key"])
     return table
 
 
@@ -33,7 +35,7 @@ def test_upsert_rewrites_only_its_partitions_and_only_once(spark, tmp_path):
     upsert(spark, tmp_path, "second", SECOND)
     table = upsert(spark, tmp_path, "first", FIRST)
     assert_same_rows(table.read(), AFTER_BOTH)
-    assert set(table.changed_by("second")) == {"01", "02", "06", None}
+    assert table.changed_by("second") == {"01", "02", "06", None}
     assert sorted((tmp_path / "month=04").iterdir()) == untouched
 
 
@@ -65,7 +67,8 @@ def test_a_document_from_many_parts_is_valid_json(spark, as_if_large, tmp_path):
     members = {"one": rows.where("row_no = 1"), "none": rows.limit(0), "many": rows.repartition(3)}
     write_document(members, str(tmp_path / "document.json"), objects=["one"])
     records = [{"name": name} for name in names]
-    assert json.loads((tmp_path / "document.json").read_text("utf-8")) == {"one": records[0], "none": [], "many": records}
+    document = json.loads((tmp_path / "document.json").read_text("utf-8"))
+    assert document == {"one": records[0], "none": [], "many": records}
 
 
 def test_a_rerun_replaces_a_layer_and_leaves_other_files(spark, tmp_path):
@@ -81,27 +84,26 @@ def test_a_rerun_replaces_a_layer_and_leaves_other_files(spark, tmp_path):
 
 
 def test_statement_files_add_up_to_their_rows_after_a_rerun(spark, odd_tables, tmp_path):
-    earlier = write_tables(
-        tmp_path / "earlier", order_transaction=[line(1, channel_id="OLD")], product_catalog=CATALOG, channel_master=CHANNELS
-    )
+    earlier = write_tables(tmp_path / "earlier", order_transaction=[line(1, channel_id="OLD")], product_catalog=CATALOG)
     commission_statements(spark, earlier, str(tmp_path))
     totals = commission_statements(spark, odd_tables, str(tmp_path))
     from_files = query(
         odd_tables,
         f"""
         SELECT channel_id, year_month, count(DISTINCT ingest_seq), coalesce(sum(line_net_revenue::DOUBLE), 0)
-        FROM read_csv('{tmp_path}/{STATEMENTS}/*/*/*.csv', all_varchar = true, allow_quoted_nulls = false, filename = true)
+        FROM read_csv('{tmp_path}/{STATEMENTS}/*/*/*.csv', all_varchar = true, allow_quoted_nulls = false,
+            filename = true)
         GROUP BY channel_id, year_month, parse_dirpath(filename)
         """,
     )
-    assert_same_rows(totals.select("channel_id", "year_month", "line_count", "payout"), from_files.fetchall())
+    assert_same_rows(totals.select("channel_id", "year_month", "line_count", "payout"), from_files)
 
 
 def test_uncounted_rows_are_set_aside_unchanged(spark, odd_tables, tmp_path):
     bridge = raw_to_counted_bridge(spark, odd_tables, str(tmp_path))
     set_aside = spark.read.parquet(str(tmp_path / UNCOUNTED_ROWS))
-    uncounted = query(odd_tables, "FROM order_transaction ANTI JOIN counted_lines USING (ingest_seq)", "counted_lines")
-    assert_same_rows(set_aside.drop("outcome"), uncounted.fetchall())
+    uncounted = query(odd_tables, "FROM order_transaction ANTI JOIN counted_lines USING (ingest_seq)")
+    assert_same_rows(set_aside.drop("outcome"), uncounted)
     reported = bridge.where("outcome NOT LIKE 'counted%'").groupBy("outcome").sum("row_count")
     assert_same_rows(set_aside.groupBy("outcome").count(), reported.collect())
 

@@ -20,7 +20,7 @@ from tallyline.plans.publishing.refresh import run_reporting
 from tallyline.sources.csv_files import NULL_TOKENS, read_csv
 from tallyline.sources.schemas import ORDER_COLUMNS, exported_schema
 from tallyline.sources.tables import CSV_EXPORTS
-from tests.support import assert_same_rows, awkward_tables, query, rows_of, write_tables
+from tests.support import assert_same_rows, awkward_tables, query, rows_of, session_settings, write_tables
 
 NAME_AND_COUNT = StructType().add("name", "string").add("count", "integer")
 HEADER = ",".join(ORDER_COLUMNS)
@@ -31,7 +31,8 @@ def without_tokens(value):
 
 
 def test_files_of_one_input_may_differ_in_layout(spark, tmp_path):
-    (tmp_path / "1 first+50%.csv").write_bytes(b'\xef\xbb\xbf"count",note,name\r\n1,x,"two\r\nlines"\r\n\r\nN/A,,b\\\r\n')
+    from_windows = b'\xef\xbb\xbf"count",note,name\r\n1,x,"two\r\nlines"\r\n\r\nN/A,,b\\\r\n'
+    (tmp_path / "1 first+50%.csv").write_bytes(from_windows)
     (tmp_path / "2 [copy].csv").write_bytes(b'name,count\n" say ""hi"", ok ",3\n#c\n"NULL",5')
     (tmp_path / "3.csv.gz").write_bytes(gzip.compress("name,count\nไฟ,6\n".encode()))
     assert rows_of(read_csv(spark, str(tmp_path), NAME_AND_COUNT).orderBy("ingest_seq").drop("ingest_seq")) == [
@@ -39,6 +40,17 @@ def test_files_of_one_input_may_differ_in_layout(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(("name", "is_split"), [('a "b", c\rd', True), ("two\r\nlines", False)])
+def test_a_large_file_is_split_unless_a_cell_spans_lines(spark, tmp_path, name, is_split):
+    records = [(name, number) for number in range(3000)]
+    with open(tmp_path / "input.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([("name", "count"), *records])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        loaded = read_csv(spark, str(tmp_path), NAME_AND_COUNT, split_above_bytes=5000)
+        assert (loaded.rdd.getNumPartitions() > 1) == is_split
+        assert rows_of(loaded.orderBy("ingest_seq").drop("ingest_seq")) == records
+
+
 def test_a_cell_of_the_wrong_type_is_reported(spark, tmp_path):
     (tmp_path / "input.csv").write_text("name,count\na,several\n")
     with pytest.raises(PySparkException, match="column count: expected int, found several"):
@@ -50,7 +62,7 @@ def test_exports_come_back_unchanged_and_in_order(spark, as_if_large, odd_tables
     loaded = Shop.from_csv(spark, str(tmp_path))
     for table in ("order_transaction", "channel_master"):
         columns = ", ".join(exported_schema(table).names)
-        stored = query(odd_tables, f"SELECT {columns} FROM {table} ORDER BY ingest_seq").fetchall()
+        stored = query(odd_tables, f"SELECT {columns} FROM {table} ORDER BY ingest_seq")
         in_file_order = loaded.table(table).orderBy("ingest_seq").drop("ingest_seq")
         assert rows_of(in_file_order) == [tuple(map(without_tokens, row)) for row in stored]
 
@@ -59,7 +71,7 @@ def test_load_report_counts_every_column(spark, odd_tables):
     expected = []
     for table in CSV_EXPORTS:
         for column in exported_schema(table).names:
-            cells = [without_tokens(cell) for (cell,) in query(odd_tables, f"SELECT {column} FROM {table}").fetchall()]
+            cells = [without_tokens(cell) for (cell,) in query(odd_tables, f"SELECT {column} FROM {table}")]
             expected.append((table, column, len(cells), cells.count(None), len(set(cells) - {None})))
     assert_same_rows(load_raw_inputs(spark, odd_tables), expected)
 
@@ -82,7 +94,7 @@ def test_reporting_through_csv_agrees_with_the_stored_tables(spark, tmp_path):
         "dashboard_data": ("kpi_summary", "gross_gmv"),
     }
     expected = [
-        query(folder, f"SELECT '{name}', count(*), sum({column}) FROM {step}", step).fetchall()[0]
+        query(folder, f"SELECT '{name}', count(*), sum({column}) FROM {step}")[0]
         for name, (step, column) in outputs.items()
     ]
     assert_same_rows(run_reporting(spark, folder), expected)
@@ -116,7 +128,8 @@ def parse_record(header: list[str], cells: list[str]) -> tuple | None:
 
 
 def random_upload(rng: random.Random) -> str:
-    texts = ["a", "", "N/A", " padded ", '14" pan', '"', "x,y", "two\nlines", "cr\r\nlf", "\n\n", "back\\", "🌿", "z" * 9000]
+    texts = ["a", "", "N/A", " padded ", '14" pan', '"', "x,y", "two\nlines", "cr\r\nlf", "\n\n"]
+    texts += ["back\\", "🌿", "z" * 9000]
     numbers = ["1", "-2", "7", "", "null"] * 4 + ["two", "1.5", "2147483648", "1" * 17]
     header = rng.sample([*ORDER_COLUMNS, "note"], len(ORDER_COLUMNS) + 1)
     content = io.StringIO(newline="")
@@ -143,7 +156,7 @@ def uploads(request, tmp_path, medium_tables) -> str:
 
 
 def test_uploads_are_read_like_a_csv_reader_would(spark, uploads, tmp_path):
-    files = query(uploads, "FROM order_files ORDER BY file_id").fetchall()
+    files = query(uploads, "FROM order_files ORDER BY file_id")
     lines, checks, set_aside, first_with = [], [], [], {}
     for file_id, name, content in files:
         status, missing, records = parse_upload(content)

@@ -3,59 +3,80 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyline.__main__ import main
 from tallyline.functions.money import to_doubles
-from tallyline.plans.ledger.enrichment import add_channel, add_margins
+from tallyline.plans.ledger.cleaning import CLEAN_COLUMNS
 from tallyline.plans.ledger.shop import Shop
-from tallyline.sinks.stored_table import StoredTable
-from tallyline.sources.schemas import SCHEMAS
-from tallyline.streaming.alerts import start_orphan_alerts, stream_orphan_vouchers
-from tallyline.streaming.lines import start_clean_lines, stream_clean_lines, stream_quality_counters
-from tallyline.streaming.plumbing import StreamTarget, read_landed
-from tallyline.streaming.totals import start_daily_totals, start_open_returns, stream_channel_funnel
+from tallyline.streaming.alerts import stream_orphan_vouchers
+from tallyline.streaming.follow import follow_exports
+from tallyline.streaming.lines import stream_clean_lines, stream_quality_counters
+from tallyline.streaming.plumbing import StreamTarget
+from tallyline.streaming.totals import stream_channel_funnel
 from tests.support import assert_matches_definition, awkward_tables, write_table, write_tables
 
-STREAMED = ("order_transaction", "voucher_usage")
-
-
-def test_one_clean_stream_keeps_all_results_current_across_restarts(spark, tmp_path):
-    tables = awkward_tables(seed=13)
-    in_order = {table: sorted(tables[table], key=lambda row: row["ingest_seq"]) for table in STREAMED}
-    clean, totals, returns, alerts = (StreamTarget(str(tmp_path / name)) for name in ("clean", "totals", "returns", "alerts"))
-
-    def landed(table):
-        return read_landed(spark, str(tmp_path / table), SCHEMAS[table])
-
-    cuts = [{"order_transaction": 300, "voucher_usage": 10}, {"order_transaction": 450, "voucher_usage": 150}, {}]
-    before = {}
-    for number, cut in enumerate(cuts):
-        for table, rows in in_order.items():
-            write_table(tmp_path / table / f"{number}.parquet", table, rows[before.get(table) : cut.get(table)])
-        before = cut
-        arrived = {table: rows[: cut.get(table)] for table, rows in in_order.items()}
-        so_far = write_tables(tmp_path / f"so-far-{number}", **{**tables, **arrived})
-        shop = Shop.from_parquet(spark, so_far)
-
-        catalog, exclusions = shop.table("product_catalog"), shop.table("exclusion_list")
-        start_clean_lines(landed("order_transaction"), catalog, exclusions, clean).awaitTermination()
-        followers = [
-            start_daily_totals(add_margins(add_channel(clean.follow(spark), shop.table("channel_master"))), totals),
-            start_open_returns(clean.follow(spark), returns),
-            start_orphan_alerts(clean.follow(spark), landed("voucher_usage"), alerts),
-        ]
-        for follower in followers:
-            follower.awaitTermination()
-
-        results = {
-            "clean_layer": clean.read(spark),
-            "stream_orphan_vouchers": alerts.read(spark),
-            "stream_daily_channel_totals": StoredTable(spark, totals.table, "month").read().drop("month"),
-            "stream_open_returns": StoredTable(spark, returns.table, "bucket").read().drop("bucket"),
-        }
-        for name, result in results.items():
-            assert_matches_definition(to_doubles(result), name, so_far)
-
-
-@pytest.mark.parametrize("job", [stream_clean_lines, stream_quality_counters, stream_channel_funnel, stream_orphan_vouchers])
+# How many rows of each streamed table have landed after each delivery.
+DELIVERIES = [
+    {"order_transaction": 300, "voucher_usage": 10, "traffic_funnel": 0},
+    {"order_transaction": 450, "voucher_usage": 150, "traffic_funnel": 70},
+    {"order_transaction": 900, "voucher_usage": 180, "traffic_funnel": 120},
+]
+
+
+def deliveries(folder):
+    """Land one delivery at a time, and yield the folder of a shop with all rows so far."""
+    tables, before = awkward_tables(seed=13), {}
+    for number, delivery in enumerate(DELIVERIES):
+        arrived = {}
+        for table, count in delivery.items():
+            arrived[table] = sorted(tables[table], key=lambda row: row.get("ingest_seq", 0))[:count]
+            write_table(folder / "landing" / table / f"{number}.parquet", table, arrived[table][before.get(table) :])
+        before = delivery
+        yield write_tables(folder / f"so-far-{number}", **{**tables, **arrived})
+
+
+def assert_all_current(spark, output, tables):
+    def target(name):
+        return StreamTarget(spark, str(output / name))
+
+    results = {
+        "clean_layer": target("ledger_lines").appended().select(*CLEAN_COLUMNS),
+        "stream_quality_counters": target("quality_counters").current(),
+        "stream_daily_channel_totals": target("daily_totals").current(),
+        "stream_open_returns": target("open_returns").current(),
+        "stream_orphan_vouchers": target("orphan_alerts").appended(),
+        "stream_channel_funnel": target("weekly_funnel").current(),
+    }
+    for name, result in results.items():
+        assert_matches_definition(to_doubles(result), name, tables)
+
+
+def test_scheduled_runs_keep_all_tables_current(spark, tmp_path):
+    landing, output = tmp_path / "landing", tmp_path / "output"
+    for so_far in deliveries(tmp_path):
+        assert main(["follow", "--landing", str(landing), "--tables", so_far, "--output", str(output)]) == 0
+        assert_all_current(spark, output, so_far)
+
+
+def test_running_streams_take_in_files_as_they_land(spark, tmp_path):
+    output, landings = tmp_path / "output", deliveries(tmp_path)
+    shop = Shop.from_parquet(spark, next(landings))
+    queries = follow_exports(spark, shop, str(tmp_path / "landing"), str(output), every="1 second")
+    try:
+        queries[0].processAllAvailable()
+        so_far = next(landings)
+        # A look for files that began before the delivery may be the one that ends the first wait.
+        for query in queries:
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert_all_current(spark, output, so_far)
+
+
+@pytest.mark.parametrize(
+    "job", [stream_clean_lines, stream_quality_counters, stream_channel_funnel, stream_orphan_vouchers]
+)
 def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, odd_tables, tmp_path, monkeypatch, job):
     start, stopped = StreamTarget.start, set()
 
