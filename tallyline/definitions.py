@@ -2,7 +2,8 @@
 
 The `.sql` files lie beside the code they describe. They say what is computed without any of the
 work that makes it scale, so an analyst can check a number by them, and the tests hold every job to
-them. A file may read the results of others that it names in `-- uses:` lines.
+them. For estimates and models they state the truth that the result is measured against.
+A file may read the results of others that it names in `-- uses:` lines.
 """
 
 from __future__ import annotations

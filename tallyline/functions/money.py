@@ -40,7 +40,7 @@ def or_zero(value: Column | str) -> Column:
 
 def ratio(numerator: Column | str, divisor: Column | str) -> Column:
     """The unrounded quotient as a double; null where the divisor is 0."""
-    return F.try_divide(_cast(numerator, "double"), _cast(divisor, "double"))
+    return F.try_divide(_column(numerator).cast("double"), _column(divisor).cast("double"))
 
 
 def rounded_ratio(
@@ -51,7 +51,7 @@ def rounded_ratio(
     Spark's decimal division already rounds to six places, which can turn a near tie into a tie.
     The remainder decides instead. Halves go to the even digit, or else away from zero.
     """
-    top, bottom = _cast(numerator, AMOUNT) * (times * 10**digits), _cast(divisor, AMOUNT)
+    top, bottom = _column(numerator).cast(AMOUNT) * (times * 10**digits), _column(divisor).cast(AMOUNT)
     rest = F.try_mod(top, bottom)
     toward_zero = F.try_divide(top - rest, bottom).cast("decimal(30,0)")
     excess = F.abs(rest) * 2 - F.abs(bottom)
@@ -91,10 +91,10 @@ def to_doubles(rows: DataFrame) -> DataFrame:
     return _map_decimals(rows, lambda amount: amount.cast("double"))
 
 
-def to_plain_text(rows: DataFrame) -> DataFrame:
-    """Decimals as text without an exponent or trailing zeros, for files that people open."""
-    trailing_zeros = r"(?:\.0+|(\.\d*[1-9])0+|(?<=\A0)E-\d+)\z"
-    return _map_decimals(rows, lambda amount: F.regexp_replace(amount.cast("string"), trailing_zeros, "$1"))
+def plain_text(amount: Column | str) -> Column:
+    """A decimal that has decimal places, as text without an exponent or trailing zeros."""
+    digits = _column(amount).try_cast("string")
+    return F.rtrim(F.rtrim(digits, F.lit("0")), F.lit("."))
 
 
 def _map_decimals(rows: DataFrame, convert: Callable[[Column], Column]) -> DataFrame:
@@ -102,5 +102,5 @@ def _map_decimals(rows: DataFrame, convert: Callable[[Column], Column]) -> DataF
     return rows.withColumns({name: convert(F.col(name)) for name in names}) if names else rows
 
 
-def _cast(value: Column | str, data_type: str) -> Column:
-    return (F.col(value) if isinstance(value, str) else value).cast(data_type)
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

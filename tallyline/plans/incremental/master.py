@@ -14,7 +14,7 @@ from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.cleaning import reflag_exclusions
 from tallyline.plans.ledger.enrichment import order_vouchers
 from tallyline.plans.ledger.shop import Shop
-from tallyline.sinks.publish import append_once
+from tallyline.sinks.publish import append_once, new_version
 from tallyline.sinks.stored_table import StoredTable
 from tallyline.workspace import checkpointed, new_folder, written
 
@@ -97,14 +97,18 @@ def master_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
-def exclusion_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the master layer without the exclusion list, apply the list to it, and show what each month loses."""
+def exclusion_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the exclusion list to the stored master layer, and show what each month loses by it.
+
+    If `output_dir` holds no layer yet, one is first stored as if nobody were listed.
+    """
     shop = Shop.from_parquet(spark, data_dir)
     exclusions = shop.table("exclusion_list")
-    store = MasterStore(spark, new_folder(spark, "master"))
-    store.merge("without-list", shop.replacing(exclusion_list=exclusions.where("false")))
+    store = MasterStore(spark, output_dir or new_folder(spark, "master"))
+    if store.table.is_new():
+        store.merge("all-exports", shop.replacing(exclusion_list=exclusions.where("false")))
     impact = checkpointed(exclusion_impact(store.table.read(), exclusions))
-    store.apply_exclusions("with-list", exclusions)
+    store.apply_exclusions(f"exclusions-{new_version()}", exclusions)
     still_counted = m.counted(store.table.read()).withColumnRenamed("year_month", "month")
     after = m.summarize(still_counted, "month", net_revenue_after=m.NET_REVENUE)
     both = impact.join(after, F.expr("year_month <=> month"), "left").drop("month")

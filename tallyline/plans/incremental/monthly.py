@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.functions.money import to_doubles
 from tallyline.plans.incremental.batches import half_years, settle_repeats
+from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.shop import Shop
 from tallyline.plans.reports.headline import monthly_report
 from tallyline.sinks.stored_table import StoredTable
 from tallyline.workspace import new_folder
 
-_LINE_COLUMNS = (
-    "ingest_seq", "order_item_id", "order_id", "year_month", "is_counted", "is_sale",
-    "quantity", "line_gmv", "line_net_revenue", "line_contribution_margin",
-)
+_LINE_COLUMNS = ("ingest_seq", "order_item_id", "order_id", "year_month", "is_counted", *m.TREND_AMOUNTS)
 
 
 class MonthlyStore:

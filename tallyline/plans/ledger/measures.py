@@ -7,6 +7,9 @@ the ones that speak of sales leave reversals out, and the others are net of them
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +54,8 @@ TREND_MEASURES = {
     "contribution_margin": MARGIN,
     "orders": ORDERS,
 }
+# The line columns that their sums are made of.
+TREND_AMOUNTS = ("is_sale", "quantity", "line_gmv", "line_net_revenue", "line_contribution_margin")
 
 
 def counted(lines: DataFrame) -> DataFrame:
@@ -68,3 +73,9 @@ def as_columns(**measures: str) -> list[Column]:
 def summarize(lines: DataFrame, /, *keys: Column | str, **measures: str) -> DataFrame:
     """Slice by any columns, in one aggregation: `summarize(counted(ledger), "brand", gmv=SALES_GMV)`."""
     return lines.groupBy(*keys).agg(*as_columns(**measures))
+
+
+def add_up(parts: Sequence[DataFrame], *keys: str) -> DataFrame:
+    """Sum tables of totals by key, null keys included. A total that a table lacks is 0 there."""
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    return summarize(stacked, *keys, **{name: sum_of(name) for name in stacked.columns if name not in keys})

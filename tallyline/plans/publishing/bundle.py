@@ -24,7 +24,7 @@ from tallyline.sinks.csv_files import write_csv
 from tallyline.sinks.json_document import read_scalars, write_document
 from tallyline.sinks.publish import publishing
 from tallyline.sources.csv_files import read_csv
-from tallyline.workspace import checkpointed, new_folder
+from tallyline.workspace import checkpointed, new_folder, written
 
 REPORT_FILES = {
     "kpi": "out_kpi_summary",
@@ -46,7 +46,7 @@ _REPORTED_COLUMNS = (
 
 def report_lines(ledger: DataFrame) -> DataFrame:
     """The ledger computed once, so that several reports share the work and describe the same rows."""
-    return checkpointed(ledger.selectExpr(*_REPORTED_COLUMNS))
+    return written(ledger.selectExpr(*_REPORTED_COLUMNS))
 
 
 def six_reports(lines: DataFrame, traffic: DataFrame) -> dict[str, DataFrame]:

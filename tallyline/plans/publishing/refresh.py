@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyline.plans.intake.csv_inputs import export_inputs, open_inputs
 from tallyline.plans.ledger import measures as m
@@ -23,10 +22,10 @@ from tallyline.plans.publishing.bundle import (
 from tallyline.plans.quality.counters import quality_report
 from tallyline.session import run_together
 from tallyline.sinks.csv_files import write_csv
-from tallyline.sinks.json_document import read_scalars
+from tallyline.sinks.json_document import read_records
 from tallyline.sinks.publish import publishing
 from tallyline.sources.schemas import LOAD_COLUMNS
-from tallyline.workspace import checkpointed, new_folder
+from tallyline.workspace import new_folder, written
 
 _GMV_COLUMNS = ("line_gmv", "gross_gmv", "gmv")
 
@@ -40,38 +39,38 @@ def refresh(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """
     shop = open_inputs(spark, input_dir)
     # CSV cannot skip columns, and the order lines are read several times: parse them only once.
-    shop = shop.replacing(order_transaction=checkpointed(shop.raw_lines))
-    master = checkpointed(shop.master)
+    shop = shop.replacing(order_transaction=written(shop.raw_lines))
+    master = written(shop.master)
     layers = {
         CLEAN_LAYER: master.selectExpr(*(name for name in CLEAN_COLUMNS if name not in LOAD_COLUMNS)),
         MASTER_LAYER: master.drop(*LOAD_COLUMNS),
     }
-    reports = six_reports(master, shop.table("traffic_funnel"))
     quality = quality_report(shop.raw_lines, master, shop.table("voucher_usage"))
     with publishing(spark, output_dir) as staging:
-        writes = [partial(write_csv, layer, f"{staging}/{name}") for name, layer in layers.items()]
-        writes += [partial(write_reports, reports, staging), partial(write_dashboard, reports, quality, staging)]
-        run_together(spark, writes)
+        layer_writes = (partial(write_csv, layer, f"{staging}/{name}") for name, layer in layers.items())
+        reports, *_ = run_together(spark, [partial(six_reports, master, shop.table("traffic_funnel")), *layer_writes])
+        run_together(
+            spark, [partial(write_reports, reports, staging), partial(write_dashboard, reports, quality, staging)]
+        )
 
     tables = {**layers, **{REPORT_FILES[name]: report for name, report in reports.items()}}
-    totals = [_table_totals(name, table, output_dir) for name, table in tables.items()]
-    return reduce(DataFrame.unionByName, [*totals, _dashboard_totals(spark, output_dir)])
+    checks = [partial(_table_totals, name, table, output_dir) for name, table in tables.items()]
+    return reduce(DataFrame.union, run_together(spark, [*checks, partial(_dashboard_totals, spark, output_dir)]))
 
 
 def _table_totals(name: str, table: DataFrame, folder: str) -> DataFrame:
     gmv_columns = [column for column in _GMV_COLUMNS if column in table.columns]
-    gmv_total = m.sum_of(gmv_columns[0]) if gmv_columns else "NULL"
     records = read_published(table.select(gmv_columns), f"{folder}/{name}")
-    return m.summarize(records, output_name=f"'{name}'", row_count="count(*)", gmv_total=f"double({gmv_total})")
+    return _control_totals(records, name, m.sum_of(gmv_columns[0]) if gmv_columns else "NULL")
 
 
 def _dashboard_totals(spark: SparkSession, folder: str) -> DataFrame:
-    gmv = read_scalars(spark, f"{folder}/{DASHBOARD_FILE}").where("section = 'kpi' AND field = 'gross_gmv'")
-    return gmv.select(
-        F.lit(DASHBOARD_FILE.removesuffix(".json")).alias("output_name"),
-        F.col("row_no").alias("row_count"),
-        F.col("number_value").alias("gmv_total"),
-    )
+    kpi = read_records(spark, f"{folder}/{DASHBOARD_FILE}").where("section = 'kpi'")
+    return _control_totals(kpi, DASHBOARD_FILE.removesuffix(".json"), "sum(double(record:gross_gmv))")
+
+
+def _control_totals(records: DataFrame, name: str, gmv_total: str) -> DataFrame:
+    return m.summarize(records, output_name=f"'{name}'", row_count="count(*)", gmv_total=f"double({gmv_total})")
 
 
 def run_reporting(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from functools import reduce
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,25 +41,19 @@ OVERVIEW = {
 EXPORT_FAULTS = ("unparseable_dates", "blank_sku_rows", "ghost_sku_rows")
 
 
-def add_up(parts: Sequence[DataFrame], *keys: str) -> DataFrame:
-    """Sum tables of counters by key. A counter that a table lacks is 0 there."""
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    return m.summarize(stacked, *keys, **{name: m.sum_of(name) for name in stacked.columns if name not in keys})
-
-
 def line_counters(
     raw_lines: DataFrame, lines: DataFrame, *keys: str, counters: Collection[str] = tuple(LINE_COUNTERS)
 ) -> DataFrame:
     """The counters that concern order lines. `lines` are the flagged rows kept from `raw_lines`."""
     arrived = m.summarize(raw_lines, *keys, raw_order_rows=m.LINES, duplicates_dropped=m.LINES)
     hits = {name: f"count_if({LINE_COUNTERS[name]})" for name in counters}
-    return add_up([arrived, m.summarize(lines, *keys, duplicates_dropped=f"-{m.LINES}", **hits)], *keys)
+    return m.add_up([arrived, m.summarize(lines, *keys, duplicates_dropped=f"-{m.LINES}", **hits)], *keys)
 
 
 def quality_report(raw_lines: DataFrame, lines: DataFrame, vouchers: DataFrame) -> DataFrame:
     """One row with all nine counters."""
     orphans = m.summarize(flag_orphans(vouchers, lines), orphan_vouchers="count_if(orphan_voucher)")
-    return add_up([line_counters(raw_lines, lines), orphans])
+    return m.add_up([line_counters(raw_lines, lines), orphans])
 
 
 def alerts(report: DataFrame) -> DataFrame:
@@ -78,7 +71,7 @@ def counter_history(raw_lines: DataFrame, lines: DataFrame, vouchers: DataFrame)
     both_known_on = F.expr("greatest(exported_on, canceled_on) AS exported_on")
     new_orphans = m.summarize(orphans, both_known_on, orphan_vouchers="count(*)")
     voucher_days = vouchers.select("exported_on").distinct()
-    added = add_up([line_counters(raw_lines, lines, "exported_on"), new_orphans, voucher_days], "exported_on")
+    added = m.add_up([line_counters(raw_lines, lines, "exported_on"), new_orphans, voucher_days], "exported_on")
 
     runs = Window.partitionBy("metric").orderBy("exported_on")
     return added.unpivot("exported_on", COUNTERS, "metric", "added").select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.money import average_order_value, margin_pct, round_amounts, to_doubles
 from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.shop import Shop
+from tallyline.workspace import checkpointed
 
 CUBE_DIMENSIONS = {"by_month": "year_month", "by_channel": "channel_id", "by_sku": "sku"}
 
@@ -61,9 +62,15 @@ def subtotals(ledger: DataFrame) -> DataFrame:
 
     The `by_` flags tell a subtotal from a group whose value is null in the data.
     """
+    dimensions = list(CUBE_DIMENSIONS.values())
+    additive = {name: measure for name, measure in m.TREND_MEASURES.items() if name != "orders"}
+    lines = checkpointed(m.counted(ledger).select(*dimensions, "order_id", *m.TREND_AMOUNTS))
     flags = [(F.grouping(column) == 0).alias(flag) for flag, column in CUBE_DIMENSIONS.items()]
-    cube = m.counted(ledger).cube(*CUBE_DIMENSIONS.values()).agg(*flags, *m.as_columns(**m.TREND_MEASURES))
-    return cube.select(*CUBE_DIMENSIONS, *CUBE_DIMENSIONS.values(), *m.TREND_MEASURES)
+    # Sums roll up from the finest cells. Only the order count needs every line in every subset.
+    cells = m.summarize(lines, *dimensions, **additive)
+    sums = cells.cube(*dimensions).agg(*flags, *(F.sum(name).alias(name) for name in additive))
+    orders = lines.cube(*dimensions).agg(*flags, *m.as_columns(orders=m.ORDERS))
+    return m.add_up([sums, orders], *CUBE_DIMENSIONS, *dimensions)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:

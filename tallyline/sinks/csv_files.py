@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, TimestampNTZType
 
-from tallyline.functions.money import to_plain_text
+from tallyline.functions.money import plain_text
 
 _OPTIONS = {
     "header": True,
@@ -14,10 +16,15 @@ _OPTIONS = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of headed parts. If `rows` is sorted, the parts in name order keep its order."""
-    to_plain_text(rows).write.options(**_OPTIONS).partitionBy(*partition_by).csv(path)
+    readable = {}
+    for field in rows.schema:
+        if isinstance(field.dataType, DecimalType) and field.dataType.scale > 0:
+            readable[field.name] = plain_text(field.name)
+        elif isinstance(field.dataType, TimestampNTZType):
+            readable[field.name] = F.col(field.name).cast("string")
+    rows.withColumns(readable).write.options(**_OPTIONS).partitionBy(*partition_by).csv(path)

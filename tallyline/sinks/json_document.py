@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyline.filesystem import Location
 from tallyline.operators.running import running
-from tallyline.workspace import new_folder
+from tallyline.workspace import checkpointed, new_folder
 
 
 def write_document(members: Mapping[str, DataFrame], path: str, objects: Collection[str] = ()) -> None:
@@ -48,17 +48,24 @@ def _pieces(parts: Location, members: list[str], objects: Collection[str]) -> It
     yield "}\n"
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a document that `write_document` wrote: `section`, `place` in the file, and `record`."""
+    place = "struct(_metadata.file_block_start AS start, monotonically_increasing_id() AS line) AS place"
+    lines = checkpointed(spark.read.text(path).selectExpr("value", place))
+    section = F.lit(None)
+    one_per_member = lines.where(F.col("value").startswith('"')).select("place", "value")
+    for (start, line), heading in sorted(one_per_member.collect()):
+        below = F.expr(f"place > struct({start}L AS start, {line}L AS line)")
+        section = F.when(below, heading.split('"')[1]).otherwise(section)
+    record = F.expr("parse_json(substring(value, 3)) AS record")
+    return lines.where("substring(value, 3, 1) = '{'").select(section.alias("section"), "place", record)
+
+
 def read_scalars(spark: SparkSession, path: str) -> DataFrame:
-    """One row per scalar of a document that `write_document` wrote, as a number or as text."""
-    place = F.struct(F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("line"))
-    lines = spark.read.text(path).select("value", place.alias("place"))
-    heading = F.expr("""IF(startswith(value, '"'), struct(place, split(value, '"')[1] AS name), NULL)""")
-    headed = running(lines.withColumn("heading", heading), ["place"], maxima={"member": "heading"})
-    records = headed.where("substring(value, 3, 1) = '{'").selectExpr("member.name AS section", "place", "value")
-    fields = F.explode(F.parse_json(F.expr("substring(value, 3)")).cast("map<string, variant>"))
+    """One row per value in those records, as a number or as text."""
     return (
-        running(records, ["place"], partition_by=["section"])
-        .select("section", "row_no", fields.alias("field", "scalar"))
+        running(read_records(spark, path), ["place"], partition_by=["section"])
+        .selectExpr("section", "row_no", "explode(CAST(record AS map<string, variant>)) AS (field, scalar)")
         .withColumn("is_text", F.schema_of_variant("scalar").isin("STRING", "BOOLEAN"))
         .selectExpr(
             "section",

@@ -12,9 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.functions.money import to_doubles
 from tallyline.functions.times import year_month
+from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.cleaning import CLEAN_COLUMNS
 from tallyline.plans.ledger.shop import Shop
-from tallyline.plans.quality.counters import add_up, line_counters
+from tallyline.plans.quality.counters import line_counters
 from tallyline.sinks.stored_table import StoredTable
 from tallyline.streaming.plumbing import PART, StreamTarget
 from tallyline.streaming.replay import Replay
@@ -65,7 +66,7 @@ def counting(shop: Shop, target: StreamTarget) -> Consumer:
         counts = checkpointed(counts.withColumn(PART, year_month("exported_on")))
         months = [] if table.is_new() else table.partitions_of(counts)
         so_far = [table.read().where(table.within(months))] if months else []
-        table.write(f"batch-{batch.number}", add_up([counts, *so_far], "exported_on", PART), replacing=months)
+        table.write(f"batch-{batch.number}", m.add_up([counts, *so_far], "exported_on", PART), replacing=months)
 
     return add
 

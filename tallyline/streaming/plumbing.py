@@ -16,6 +16,8 @@ from tallyline.workspace import checkpointed
 
 PART = "part"
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def read_landed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear anywhere below `folder`, oldest first."""
@@ -41,13 +43,23 @@ class StreamTarget:
         return f"{self.folder}/table"
 
     def start(self, stream: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Hand each batch and its number to `store`, which must do nothing for a number it has stored.
+        """Hand each batch and its number to `store`, which must do nothing for a number it has stored."""
+
+        def handle(batch: DataFrame, number: int) -> None:
+            # State is committed only when the batch is read, so it is computed first, once and in full.
+            rows = checkpointed(batch)
+            # Spark turns adaptive execution off for a stateful stream. What follows is plain batch work.
+            settings = batch.sparkSession.conf
+            for_the_stream = settings.get(_ADAPTIVE)
+            settings.set(_ADAPTIVE, self.spark.conf.get(_ADAPTIVE))
+            try:
+                store(rows, number)
+            finally:
+                settings.set(_ADAPTIVE, for_the_stream)
 
-        The batch is computed first, once and in full: state is committed only when it is read.
-        """
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/progress")
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        return writer.foreachBatch(lambda batch, number: store(checkpointed(batch), number)).start()
+        return writer.foreachBatch(handle).start()
 
     def append(self, rows: DataFrame, number: int) -> None:
         append_once(rows, self.table, number)

@@ -17,12 +17,11 @@ from tallyline.streaming.plumbing import StreamTarget
 from tallyline.streaming.replay import Replay
 
 _DAY_AND_CHANNEL = ("date", "channel_id")
-_AMOUNTS = ("is_sale", "quantity", "line_gmv", "line_net_revenue", "line_contribution_margin")
 
 
 def daily_lines(ledger: DataFrame) -> DataFrame:
     """The rows and columns of the ledger that `start_daily_totals` looks at."""
-    return m.counted(ledger).selectExpr(*_DAY_AND_CHANNEL, "order_id", "is_counted", *_AMOUNTS)
+    return m.counted(ledger).selectExpr(*_DAY_AND_CHANNEL, "order_id", "is_counted", *m.TREND_AMOUNTS)
 
 
 def start_daily_totals(ledger: DataFrame, target: StreamTarget) -> StreamingQuery:

@@ -6,13 +6,13 @@ from pathlib import Path
 import pytest
 
 from tallyline.session import build_session
-from tests.support import awkward_tables, session_settings, write_tables
+from tests.support import LARGE_TABLE_SETTINGS, awkward_tables, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        "local[8]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -30,9 +30,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan as for tables too large to broadcast or to fit one task."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
+    with session_settings(spark, LARGE_TABLE_SETTINGS):
         yield
 
 

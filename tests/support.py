@@ -21,6 +21,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tallyline.definitions import definition, has_definition
 from tallyline.sources.schemas import SCHEMAS
 
+# Spark then plans as for tables that are too large to broadcast or to fit one task.
+LARGE_TABLE_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 CATALOG = [
     {"ingest_seq": 1, "sku": "A", "item_name": "Lamp", "category": "Lighting", "list_price": Decimal(100)},
     {"ingest_seq": 2, "sku": "B", "item_name": "Bulb", "category": "Parts", "list_price": Decimal(20)},

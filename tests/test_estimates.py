@@ -30,25 +30,11 @@ def assert_close_counts(estimates: list[tuple], exact: list[tuple], key_columns:
 
 
 def test_distinct_buyers(spark, tables):
-    exact = """
-        SELECT ['month_channel', 'month', 'channel', 'all'][grouping(year_month, channel_id) + 1], year_month,
-            channel_id,
-            count(*), count(DISTINCT customer_id), count(DISTINCT order_id)
-        FROM counted_lines WHERE year_month IS NOT NULL AND channel_id IS NOT NULL
-        GROUP BY CUBE (year_month, channel_id)
-    """
-    assert_close_counts(rows_of(approx_distinct_buyers(spark, tables)), query(tables, exact), 4)
+    assert_close_counts(rows_of(approx_distinct_buyers(spark, tables)), query(tables, "FROM exact_distinct_buyers"), 4)
 
 
 def test_rolling_buyers(spark, tables):
-    exact = """
-        WITH bought AS (SELECT DISTINCT date, customer_id FROM sales_lines WHERE customer_id IS NOT NULL),
-        days AS (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS today FROM bought)
-        SELECT today, count(DISTINCT customer_id) FILTER (today - date < 7),
-            count(DISTINCT customer_id) FILTER (today - date < 28), count(DISTINCT customer_id)
-        FROM days LEFT JOIN bought ON date BETWEEN today - 89 AND today GROUP BY today
-    """
-    assert_close_counts(rows_of(approx_rolling_buyers(spark, tables)), query(tables, exact), 1)
+    assert_close_counts(rows_of(approx_rolling_buyers(spark, tables)), query(tables, "FROM exact_rolling_buyers"), 1)
 
 
 def assert_heavy_skus(found: list[tuple], exact: list[tuple]) -> None:
@@ -63,11 +49,7 @@ def assert_heavy_skus(found: list[tuple], exact: list[tuple]) -> None:
 
 
 def test_heavy_skus(spark, tables):
-    exact = """
-        SELECT channel_id, sku, sum(count(*)) OVER (PARTITION BY channel_id), count(*)
-        FROM sales_lines WHERE channel_id IS NOT NULL GROUP BY channel_id, sku
-    """
-    assert_heavy_skus(rows_of(approx_heavy_skus(spark, tables)), query(tables, exact))
+    assert_heavy_skus(rows_of(approx_heavy_skus(spark, tables)), query(tables, "FROM sku_lines_per_channel"))
 
 
 def test_heavy_skus_among_far_more_than_the_sketch_can_hold(spark):
@@ -77,8 +59,7 @@ def test_heavy_skus_among_far_more_than_the_sketch_can_hold(spark):
 
 
 def test_order_value_quantiles(spark, tables):
-    groups = query(tables, "SELECT channel_id, is_promo, list(gmv::DOUBLE ORDER BY gmv) FROM sales_orders GROUP BY ALL")
-    values = {(channel, is_promo): ordered for channel, is_promo, ordered in groups}
+    values = {(channel, is_promo): ordered for channel, is_promo, ordered in query(tables, "FROM order_values")}
     for channel, is_promo, orders, *estimates in approx_order_value_quantiles(spark, tables).collect():
         ordered = values.pop((channel, is_promo))
         assert orders == len(ordered)
@@ -89,13 +70,7 @@ def test_order_value_quantiles(spark, tables):
 
 
 def test_audit_sample_is_complete_unbiased_and_repeatable(spark, tables):
-    population = """
-        SELECT order_id, channel_id, strftime(order_date, '%Y-%m') AS month, gmv::DOUBLE, count(*) OVER stratum AS size,
-            (row_number() OVER (stratum ORDER BY order_id) - 0.5) / size,
-            (row_number() OVER (stratum ORDER BY gmv, order_id) - 0.5) / size
-        FROM sales_orders WINDOW stratum AS (PARTITION BY channel_id, month)
-    """
-    orders = {row[0]: row for row in query(tables, population)}
+    orders = {row[0]: row for row in query(tables, "FROM order_strata")}
     sample = rows_of(audit_order_sample(spark, tables))
     assert all(row[:5] == orders[row[0]][:5] for row in sample)
     assert sum(row[5] for row in sample) == pytest.approx(len(orders))
@@ -106,12 +81,8 @@ def test_audit_sample_is_complete_unbiased_and_repeatable(spark, tables):
 
 
 def test_linked_accounts_equal_following_every_link(spark, tables):
-    links = """
-        SELECT DISTINCT v.customer_id, l.customer_id FROM voucher_usage v JOIN kept_lines l USING (order_id)
-        WHERE v.customer_id <> l.customer_id
-    """
     groups = {}
-    for one, other in query(tables, links):
+    for one, other in query(tables, "FROM account_links"):
         merged = groups.get(one, {one}) | groups.get(other, {other})
         groups.update(dict.fromkeys(merged, merged))
     listed = {customer for (customer,) in query(tables, "SELECT customer_id FROM exclusion_list")}
@@ -122,12 +93,8 @@ def test_linked_accounts_equal_following_every_link(spark, tables):
 
 
 def test_anchor_scores_solve_their_equation(spark, tables):
-    pairs = """
-        SELECT a.sku, b.sku, count(*) FROM basket_items a JOIN basket_items b USING (order_id)
-        WHERE a.sku <> b.sku GROUP BY ALL
-    """
     weights = {}
-    for sku, other, weight in query(tables, pairs):
+    for sku, other, weight in query(tables, "FROM basket_graph"):
         weights.setdefault(sku, {})[other] = weight
     totals = {sku: sum(neighbours.values()) for sku, neighbours in weights.items()}
     scores = dict.fromkeys(weights, 1 / len(weights))

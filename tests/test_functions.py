@@ -9,7 +9,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tallyline.functions.money import round_amounts, rounded_point_gap, rounded_ratio, to_plain_text, try_read_price
+from tallyline.functions.money import plain_text, round_amounts, rounded_point_gap, rounded_ratio, try_read_price
 from tallyline.functions.text import is_blank, strip
 from tallyline.functions.times import next_month, read_timestamp, year_month
 from tests.support import rows_of, session_settings
@@ -93,5 +93,5 @@ def test_a_gap_of_exactly_half_a_tenth_goes_to_even(spark):
 def test_amounts_are_rounded_to_even_and_printed_plainly(spark):
     texts = ["0", "100", "0.125", "-0.135", "10.50"]
     amounts = spark.createDataFrame([(text,) for text in texts], "a string").select(F.col("a").cast("decimal(38,10)"))
-    assert [text for (text,) in to_plain_text(amounts).collect()] == ["0", "100", "0.125", "-0.135", "10.5"]
+    assert [text for (text,) in amounts.select(plain_text("a")).collect()] == ["0", "100", "0.125", "-0.135", "10.5"]
     assert [str(value) for (value,) in round_amounts(amounts).collect()] == ["0.00", "100.00", "0.12", "-0.14", "10.50"]

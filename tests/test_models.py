@@ -33,11 +33,7 @@ def assert_same_estimates(result, earlier: pd.DataFrame, *columns: str) -> None:
 
 def test_cancellation_risk(spark, medium_tables):
     scored = cancellation_risk(spark, medium_tables).toPandas()
-    recent = """
-        SELECT order_id, min(date) AS day, bool_or(is_canceled) FROM ledger_lines
-        WHERE order_id IS NOT NULL AND is_sale AND NOT is_excluded GROUP BY order_id QUALIFY max(day) OVER () - day < 90
-    """
-    assert_same_rows(rows_of(scored.iloc[:, :3]), query(medium_tables, recent))
+    assert_same_rows(rows_of(scored.iloc[:, :3]), query(medium_tables, "FROM recent_orders"))
     assert area_under_curve(scored.risk, scored.was_canceled) >= 0.65
     assert abs(scored.risk.mean() - scored.was_canceled.mean()) <= 0.02
 
@@ -49,13 +45,7 @@ def test_cancellation_risk(spark, medium_tables):
 
 def test_repeat_purchase_propensity(spark, medium_tables):
     scored = repeat_purchase_propensity(spark, medium_tables).toPandas()
-    standing = """
-        SELECT customer_id, count(*) FILTER (age >= 0) AS past, min(age) FILTER (age >= 0), min(age) < 0
-        FROM (SELECT *, max(order_date) OVER () - 90 - order_date AS age FROM sales_orders
-            WHERE customer_id IS NOT NULL)
-        GROUP BY customer_id HAVING past > 0
-    """
-    assert_same_rows(rows_of(scored.iloc[:, :4]), query(medium_tables, standing))
+    assert_same_rows(rows_of(scored.iloc[:, :4]), query(medium_tables, "FROM customers_at_cutoff"))
     assert area_under_curve(scored.propensity, scored.came_back) >= 0.75
     assert abs(scored.propensity.mean() - scored.came_back.mean()) <= 0.1
 
@@ -68,14 +58,7 @@ def test_repeat_purchase_propensity(spark, medium_tables):
 
 def test_demand_forecast(spark, medium_tables):
     days = channel_demand_forecast(spark, medium_tables).toPandas()
-    held_out = """
-        WITH aged AS (SELECT *, max(order_date) OVER () - 28 AS cutoff FROM sales_orders WHERE channel_id IS NOT NULL)
-        SELECT cutoff + ahead::INT AS day, channel_id, count(*) FILTER (order_date = cutoff + ahead::INT),
-            count(*) FILTER (order_date BETWEEN cutoff - 27 AND cutoff) / 28
-        FROM (SELECT *, unnest(range(1, 29)) AS ahead FROM aged)
-        GROUP BY cutoff, ahead, channel_id HAVING min(order_date) <= cutoff
-    """
-    assert_same_rows(rows_of(days.iloc[:, :4]), query(medium_tables, held_out))
+    assert_same_rows(rows_of(days.iloc[:, :4]), query(medium_tables, "FROM held_out_days"))
     errors = days[["forecast_orders", "baseline_orders"]].sub(days.actual_orders, axis=0).abs().sum()
     assert errors.forecast_orders <= 0.95 * errors.baseline_orders
 
@@ -101,12 +84,7 @@ def test_customer_segments(spark, request, size):
 
 def test_category_prediction(spark, medium_tables):
     predicted = missing_category_prediction(spark, medium_tables).toPandas()
-    asked = r"""
-        SELECT sku, item_name, category FROM first_products
-        WHERE sku IS NOT NULL AND regexp_matches(item_name, '[^\s\pZ]')
-        QUALIFY category IS NULL OR row_number() OVER (PARTITION BY category IS NULL ORDER BY sku) % 5 = 0
-    """
-    assert_same_rows(rows_of(predicted.iloc[:, :3]), query(medium_tables, asked))
+    assert_same_rows(rows_of(predicted.iloc[:, :3]), query(medium_tables, "FROM products_to_categorize"))
     held_out = predicted.dropna(subset="known_category")
     assert (held_out.known_category == held_out.predicted_category).mean() >= 0.6
 
@@ -122,12 +100,8 @@ def test_category_prediction(spark, medium_tables):
 @pytest.mark.parametrize("size", ["medium_tables", "odd_tables"])
 def test_recommendations(spark, request, size):
     tables = request.getfixturevalue(size)
-    purchases = """
-        SELECT DISTINCT customer_id, sku, max(date) OVER () - date < 90 FROM sales_lines
-        WHERE customer_id IS NOT NULL AND date IS NOT NULL
-    """
     owned, later, offered = defaultdict(set), set(), defaultdict(list)
-    for customer, sku, is_held_out in query(tables, purchases):
+    for customer, sku, is_held_out in query(tables, "FROM customer_purchases"):
         if is_held_out:
             later.add((customer, sku))
         else:
