@@ -37,8 +37,13 @@ def statement_totals(lines: DataFrame) -> DataFrame:
 
 
 def write_statements(lines: DataFrame, path: str) -> None:
-    """Write CSV to `channel=<id>/month=<YYYY-MM>`. The files name both too, so each can be sent on alone."""
-    filed = lines.selectExpr("*", "channel_id AS channel", "year_month AS month")
+    """Write CSV to `channel=<id>/month=<YYYY-MM>`. The files name both too, so each can be sent on alone.
+
+    An id that would not make a safe folder name is replaced by its digest there.
+    """
+    is_safe = F.col("channel_id").rlike(r"\A\p{Alnum}[\w-]{0,63}\z")
+    channel = F.when(is_safe, F.col("channel_id")).otherwise(F.concat(F.lit("~"), F.md5("channel_id")))
+    filed = lines.withColumns({"channel": channel, "month": F.col("year_month")})
     write_csv(filed.hint("rebalance", "channel", "month"), path, partition_by=["channel", "month"])
 
 

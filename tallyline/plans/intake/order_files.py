@@ -12,7 +12,7 @@ from tallyline.sinks.publish import publishing
 from tallyline.sources.schemas import ORDER_COLUMNS
 from tallyline.sources.tables import read_table
 from tallyline.sources.uploads import read_records, split_files
-from tallyline.workspace import checkpointed, new_folder
+from tallyline.workspace import checkpointed, new_folder, written
 
 UPLOADED_LINES = "uploaded_lines"
 QUARANTINE = "quarantine"
@@ -23,31 +23,36 @@ def sort_uploads(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     An unusable file is set aside whole, with a null `record_no`; a bad record on its own.
     """
-    records = read_records(split_files(files), "file_id", "file_name", "file_status", "missing_columns")
-    reason = F.expr("IF(file_status = 'ok', fault, file_status)")
-    records = checkpointed(records.withColumns({"reason": reason, "record": F.expr("IF(fault IS NULL, NULL, record)")}))
-    good = records.where("reason IS NULL AND record_no IS NOT NULL").select("file_id", "record_no", *ORDER_COLUMNS)
-    rejected = records.where("reason IS NOT NULL")
-    return good, rejected.select("file_id", "file_name", "record_no", "reason", "missing_columns", "record")
+    split = split_files(files)
+    records = checkpointed(read_records(split).withColumn("record", F.expr("IF(fault IS NULL, NULL, record)")))
+    bad_records = records.where("fault IS NOT NULL").selectExpr("file_id", "record_no", "fault", "record")
+    bad_files = split.where("file_status <> 'ok'").selectExpr(
+        "file_id", "NULL", "concat_ws(': ', file_status, missing_columns)", "content"
+    )
+    good = records.where("fault IS NULL").select("file_id", "record_no", *ORDER_COLUMNS)
+    return good, bad_records.union(bad_files).toDF("file_id", "record_no", "reason", "text")
 
 
 def check_uploads(files: DataFrame) -> DataFrame:
-    """One row per file. Copies are found by SHA-256, so that no file's text is shuffled."""
-    about_file = F.struct(
-        "file_id",
-        "file_name",
-        "file_status",
-        F.expr("IF(file_status = 'bad_header', array_join(missing_columns, ','), NULL) AS missing_columns"),
-        F.expr("bigint(size(records)) AS record_count"),
-        F.sha2("content", 256).alias("digest"),
+    """One row per file. Copies are found by SHA-256, so that no file's text is a join key."""
+    split = split_files(files)
+    described = written(
+        split.selectExpr(
+            "file_id",
+            "file_name",
+            "file_status",
+            "missing_columns",
+            "bigint(size(records)) AS record_count",
+            "sha2(content, 256) AS digest",
+        )
     )
-    records = read_records(split_files(files), about_file.alias("file"))
-    checked = m.summarize(records, "file", good_records="count_if(record_no IS NOT NULL AND fault IS NULL)")
-    checked = checkpointed(checked.select("file.*", "good_records"))
-    first_uploads = m.summarize(checked, "digest", first_file_id="min(file_id)")
-    return lookup(checked, first_uploads, "digest", spread_by="file_id").selectExpr(
-        "* EXCEPT (digest, first_file_id)",
-        "record_count - good_records AS rejected_records",
+    first_uploads = m.summarize(described, "digest", first_file_id="min(file_id)")
+    readable = m.summarize(read_records(split), "file_id", good="count_if(fault IS NULL)")
+    checked = lookup(described, first_uploads, "digest", spread_by="file_id").join(readable, "file_id", "left")
+    return checked.selectExpr(
+        "* EXCEPT (digest, first_file_id, good)",
+        "coalesce(good, 0) AS good_records",
+        "record_count - coalesce(good, 0) AS rejected_records",
         "nullif(first_file_id, file_id) AS same_as_file_id",
     )
 

@@ -13,8 +13,6 @@ from tallyline.workspace import checkpointed
 
 # The most common values of a category get a weight of their own; rarer ones share the intercept.
 _WEIGHTED_VALUES = 100
-# Beyond these places an estimate only reflects the order in which tasks added their sums.
-_PLACES = 6
 
 
 def add_chance(
@@ -27,17 +25,19 @@ def add_chance(
     table whose size does not depend on the number of examples.
     """
     columns = {f"_{feature}": F.expr(expression) for feature, expression in features.items()}
-    cells = examples.withColumns(columns).groupBy(*columns, outcome).count()
-    cells = checkpointed(cells.orderBy(*columns, outcome))
+    cells = checkpointed(examples.withColumns(columns).groupBy(*columns, outcome).count())
     yes, overall = cells.selectExpr(f"sum(IF({outcome}, count, 0))", "sum(count)").fillna(0).first()
     if yes in (0, overall):
         return cases.withColumn(name, F.lit((yes + 1) / (overall + 2)))
 
     inputs = [number.cast("double") for column in columns for number in _as_numbers(cells, column)]
-    training = cells.select(array_to_vector(F.array(*inputs)).alias("features"), F.col(outcome).cast("double"), "count")
-    model = LogisticRegression(labelCol=outcome, weightCol="count", regParam=1 / overall, tol=1e-5).fit(training)
+    merged = cells.groupBy(F.array(*inputs).alias("inputs"), F.col(outcome).cast("double").alias("label"))
+    # This bounded table goes to the solver in a fixed order, so that a rerun finds the same weights.
+    training = merged.agg(F.sum("count").alias("weight")).repartition(1).sortWithinPartitions("inputs", "label")
+    learner = LogisticRegression(weightCol="weight", regParam=1 / overall, tol=1e-5)
+    model = learner.fit(training.withColumn("features", array_to_vector("inputs")))
     log_odds = sum((number * weight for number, weight in zip(inputs, model.coefficients.tolist())), model.intercept)
-    chance = F.round(1 / (1 + F.exp(-log_odds)), _PLACES)
+    chance = 1 / (1 + F.exp(-log_odds))
     return cases.withColumns(columns).select(*cases.columns, chance.alias(name))
 
 

@@ -18,6 +18,7 @@ from tallyline.workspace import checkpointed
 # Logarithms, because a few customers buy orders of magnitude more than the rest.
 _AXES = ("log1p(recency_days)", "log1p(orders)", "log1p(greatest(gmv, 0))")
 _CELLS_PER_DEVIATION = 10
+_GRID_PARTITIONS = 2
 # K-means ends in a local optimum, so the best of several starts is kept.
 _STARTS = 4
 
@@ -32,7 +33,9 @@ def add_segments(customers: DataFrame, count: int = 5) -> DataFrame:
     scales = customers.selectExpr(*moments).first()
     point = [(F.expr(axis) - (mean or 0)) / deviation for axis, (mean, deviation) in zip(_AXES, scales)]
     cell = F.array(*(F.round(axis * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION for axis in point))
-    grid = checkpointed(customers.groupBy(cell.alias("cell")).count().orderBy("cell"))
+    grid = customers.groupBy(cell.alias("cell")).count()
+    # Starting centres are drawn per partition, so a rerun needs the same layout to find the same groups.
+    grid = checkpointed(grid.repartition(_GRID_PARTITIONS, "cell").sortWithinPartitions("cell"))
 
     centres = sorted(_centres(grid, count), key=lambda centre: centre[::-1], reverse=True)
     distances = (sum((axis - mean) ** 2 for axis, mean in zip(point, centre)) for centre in centres)

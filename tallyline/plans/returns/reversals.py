@@ -21,14 +21,16 @@ _IS_RETURN, _IS_REVERSAL = f"status = '{RETURNED}'", f"status = '{REVERSAL}'"
 def missing_reversals(kept: DataFrame, notices: DataFrame, census: DataFrame | None = None) -> DataFrame:
     """The counter-entry of each returned line that has a return notice but no reversal yet.
 
-    It is dated by the earliest notice and keeps its source's `ingest_seq`. Its line id is a digest
-    of the source's id and position, so that a rerun gives the same id and an exported id is not hit.
+    It is dated by the earliest notice and keeps its source's `ingest_seq`. Its line id is
+    `R-<ingest_seq>`, with one more R in front than any exported id of that form has.
     """
+    taken = (census or kept).where("order_item_id LIKE 'R%'")
+    prefix = taken.selectExpr("'R' || coalesce(max(regexp_extract(order_item_id, '^(R+)-')), '') || '-'").scalar()
     noticed = m.summarize(notices.dropna(), "order_item_id", returned_at="min(returned_at)")
     returns = with_status(kept, RETURNED).dropna(subset=RETURN_KEYS).join(noticed, "order_item_id")
     marked = mark_matches(returns, with_status(kept, REVERSAL), RETURN_KEYS, "_reversed", census=census)
     counter_entry = {
-        "order_item_id": F.expr("'REV-' || left(sha2(ingest_seq || ':' || order_item_id, 256), 32)"),
+        "order_item_id": F.concat(prefix, "ingest_seq"),
         "created_at": F.expr("left(string(returned_at), 19)"),
         "quantity": -F.col("quantity"),
         "status": F.lit(REVERSAL),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
@@ -107,8 +107,10 @@ def _one_record_per_line(spark: SparkSession, files: list[_File]) -> set[str]:
 
 def _scan(spark: SparkSession, files: list[_File], columns: Sequence[str], can_split: bool) -> DataFrame:
     header = files[0].header
-    wanted = {header.index(name): name for name in columns}
-    as_text = ", ".join(f"{wanted.get(place, f'_other{place}')} string" for place in range(len(header)))
+    wanted, uses = {header.index(name) for name in columns}, Counter(name.lower() for name in header)
+    as_text = StructType()
+    for place, name in enumerate(header):
+        as_text.add(name if place in wanted or uses[name.lower()] == 1 else f"_repeated{place}", StringType())
     reader = spark.read.options(**_OPTIONS, lineSep=files[0].line_end, multiLine=not can_split)
     cells = reader.csv([file.pattern for file in files], as_text)
     place = f"{_FILE_NAME} AS _file", "_metadata.file_block_start AS _start", "monotonically_increasing_id() AS _row"

@@ -1,7 +1,7 @@
 """Order exports that were uploaded by hand and lie in a table, one whole CSV text per row.
 
 Each file has a header of its own, which Spark's CSV reader cannot bind within a column. The texts
-are split with regular expressions instead, in the JVM and without a shuffle.
+are split with regular expressions instead, in the JVM.
 """
 
 from __future__ import annotations
@@ -20,33 +20,34 @@ _RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_CELL_IN_FILE}(?:,{_CELL_IN_FILE
 _CELL_IN_RECORD = rf"\G((?:{_QUOTED})?+[^,]*+),"
 
 _NUMBER_COLUMNS = ("quantity", "cost_price")
+_RECORDS_PER_PIECE = 1000
 
 
 def split_files(files: DataFrame) -> DataFrame:
     """Add `header`, `missing_columns`, `file_status` and `records`, the texts of the data records."""
     required = F.array(*(F.lit(name) for name in sorted(ORDER_COLUMNS)))
-    status = "CASE WHEN header IS NULL THEN 'empty' WHEN size(missing_columns) > 0 THEN 'bad_header' ELSE 'ok' END"
+    status = "CASE WHEN header IS NULL THEN 'empty' WHEN missing_columns IS NOT NULL THEN 'bad_header' ELSE 'ok' END"
     return (
         files.withColumn("records", F.regexp_extract_all(F.coalesce("content", F.lit("")), F.lit(_RECORD)))
         .withColumn("header", F.transform(_cells(F.get("records", 0)), _unquoted))
         .withColumn("records", F.slice("records", 2, F.size("records")))
-        .withColumn("missing_columns", F.array_except(required, "header"))
+        .withColumn("missing_columns", F.nullif(F.array_join(F.array_except(required, "header"), ","), F.lit("")))
         .withColumn("file_status", F.expr(status))
     )
 
 
-def read_records(files: DataFrame, *carried: Column | str) -> DataFrame:
-    """One row per data record of `split_files`, with the typed order columns and its `fault`.
+def read_records(files: DataFrame) -> DataFrame:
+    """One row per data record of the usable files from `split_files`, with the typed order columns.
 
-    `fault` is null on a good record. A file that is unusable or has no data gives a single row with
-    a null `record_no`. The `carried` columns of a file are repeated on each of its rows.
+    `fault` is null on a good record.
     """
     places = [(F.array_position("header", name) - 1).cast("int").alias(f"_{name}") for name in ORDER_COLUMNS]
     usable = F.expr("IF(file_status = 'ok', records, NULL) AS _records")
-    kept = files.select(*carried).columns
     records = (
-        files.select(*carried, *places, F.size("header").alias("_width"), usable)
-        .select("*", F.posexplode_outer("_records").alias("_index", "record"))
+        files.select("file_id", *places, F.size("header").alias("_width"), usable)
+        .select("*", F.posexplode("_records").alias("_index", "record"))
+        # Cutting out records is cheap. The work on their cells is dealt out, in case one file is huge.
+        .repartition("file_id", F.expr(f"_index DIV {_RECORDS_PER_PIECE}"))
         .withColumn("_cells", _cells(F.col("record")))
         .withColumns({name: _unquoted(F.get("_cells", f"_{name}")) for name in ORDER_COLUMNS})
         .withColumns({name: null_if_token(F.col(name)) for name in ORDER_COLUMNS})
@@ -56,7 +57,7 @@ def read_records(files: DataFrame, *carried: Column | str) -> DataFrame:
     for name in _NUMBER_COLUMNS:
         fault = fault.when(F.col(name).isNotNull() & typed[name].isNull(), f"bad_{name}")
     return records.select(
-        *kept,
+        "file_id",
         F.expr("bigint(_index) + 1 AS record_no"),
         "record",
         fault.alias("fault"),

@@ -45,7 +45,7 @@ def start_orphan_alerts(kept: DataFrame, vouchers: DataFrame, target: StreamTarg
 
 def stream_orphan_vouchers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream order and voucher exports into stored alerts for redemptions on canceled orders."""
-    replay = Replay(spark, data_dir, output_dir)
+    replay = Replay(spark, data_dir, output_dir, "order_transaction", "voucher_usage")
     canceled, alerts = replay.target("canceled_lines"), replay.target("orphan_alerts")
     orders = replay.stream("order_transaction")
     start_deduplicating(orders, canceled, appending(canceled_lines, canceled)).awaitTermination()

@@ -78,7 +78,7 @@ def clean_lines(shop: Shop, kept: DataFrame) -> DataFrame:
 
 def stream_clean_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the order exports into a stored clean layer, and return its typed values and flags."""
-    replay = Replay(spark, data_dir, output_dir)
+    replay = Replay(spark, data_dir, output_dir, "order_transaction")
     clean = replay.target("clean_lines")
     cleaning = appending(partial(clean_lines, Shop.from_parquet(spark, data_dir)), clean)
     start_deduplicating(replay.stream("order_transaction"), clean, cleaning).awaitTermination()
@@ -93,7 +93,7 @@ def stream_clean_lines(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def stream_quality_counters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the order exports into stored quality counters, one row per export day."""
-    replay = Replay(spark, data_dir, output_dir)
+    replay = Replay(spark, data_dir, output_dir, "order_transaction")
     counters = replay.target("quality_counters")
     consumer = counting(Shop.from_parquet(spark, data_dir), counters)
     start_deduplicating(replay.stream("order_transaction"), counters, consumer).awaitTermination()

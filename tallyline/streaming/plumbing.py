@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -10,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyline.filesystem import Location
+from tallyline.session import overriding
 from tallyline.sinks.publish import append_once
 from tallyline.sinks.stored_table import StoredTable, read_stored
 from tallyline.workspace import checkpointed
@@ -17,6 +20,8 @@ from tallyline.workspace import checkpointed
 PART = "part"
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
 
 
 def read_landed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -32,11 +37,13 @@ class StreamTarget:
 
     `every` is an interval such as "5 minutes". Without it the stream takes in what has landed and
     stops, which suits a scheduler. Started again with the same folder, it goes on where it was.
+    State is kept in as many partitions as the session shuffles to, or in `max_state_partitions`.
     """
 
     spark: SparkSession
     folder: str
     every: str | None = None
+    max_state_partitions: int | None = None
 
     @property
     def table(self) -> str:
@@ -49,17 +56,16 @@ class StreamTarget:
             # State is committed only when the batch is read, so it is computed first, once and in full.
             rows = checkpointed(batch)
             # Spark turns adaptive execution off for a stateful stream. What follows is plain batch work.
-            settings = batch.sparkSession.conf
-            for_the_stream = settings.get(_ADAPTIVE)
-            settings.set(_ADAPTIVE, self.spark.conf.get(_ADAPTIVE))
-            try:
+            with overriding(batch.sparkSession, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}):
                 store(rows, number)
-            finally:
-                settings.set(_ADAPTIVE, for_the_stream)
 
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/progress")
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        return writer.foreachBatch(handle).start()
+        # A stream takes the setting from its session when it first starts; there is no option for it.
+        with _STARTING:
+            partitions = min(int(self.spark.conf.get(_PARTITIONS)), self.max_state_partitions or math.inf)
+            with overriding(self.spark, {_PARTITIONS: str(partitions)}):
+                return writer.foreachBatch(handle).start()
 
     def append(self, rows: DataFrame, number: int) -> None:
         append_once(rows, self.table, number)

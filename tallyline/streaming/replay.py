@@ -16,22 +16,25 @@ from tallyline.workspace import new_folder
 
 
 class Replay:
-    """The stored tables in `data_dir` as streams, and a folder for everything that follows them.
+    """Some stored tables of `data_dir` as streams, and a folder for everything that follows them.
 
-    With the folder of a replay that was stopped, the streams go on where they were.
+    With the folder of a replay that was stopped, the streams go on where they were. They keep to the
+    rows that the tables had at the first start.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, folder: str | None = None, batches: int = 3):
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str | None, *tables: str, batches: int = 3):
         self._spark = spark
-        self._data_dir = data_dir
         self._folder = folder or new_folder(spark, "replay")
         self._batches = batches
+        self._tables = {table: read_table(spark, data_dir, table) for table in tables}
 
     def target(self, name: str) -> StreamTarget:
-        return StreamTarget(self._spark, f"{self._folder}/{name}")
+        """Each state partition costs time in every batch, so a small table does not get hundreds."""
+        tasks = max(map(self._tasks_for, self._tables.values()))
+        return StreamTarget(self._spark, f"{self._folder}/{name}", max_state_partitions=tasks)
 
     def stream(self, table: str) -> DataFrame:
-        rows = read_table(self._spark, self._data_dir, table)
+        rows = self._tables[table]
         landing = Location(self._spark, f"{self._folder}/landing")
         if not (landing / table).exists():
             with publishing(self._spark, landing.path) as staging:
@@ -39,10 +42,11 @@ class Replay:
         files_per_batch = math.ceil(len((landing / table).names()) / self._batches)
         return read_landed(self._spark, (landing / table).path, rows.schema, files_per_batch)
 
+    def _tasks_for(self, rows: DataFrame) -> int:
+        return max(rows.rdd.getNumPartitions(), self._spark.sparkContext.defaultParallelism)
+
     def _land(self, rows: DataFrame, folder: Location) -> None:
-        # About a file per split or core, so that each batch is written and read in parallel.
-        tasks = max(rows.rdd.getNumPartitions(), self._spark.sparkContext.defaultParallelism)
-        files = self._batches * math.ceil(tasks / self._batches)
+        files = self._batches * math.ceil(self._tasks_for(rows) / self._batches)
         cut = rows.repartitionByRange(files, ROW_ORDER) if ROW_ORDER in rows.columns else rows.repartition(files)
         cut.write.parquet(folder.path)
         # A file source goes by modification time, and tasks finish in any order.

@@ -60,7 +60,7 @@ def start_open_returns(kept: DataFrame, target: StreamTarget, buckets: int = 8)
 
 def stream_daily_channel_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the order exports into stored totals of value, revenue, margin and orders per day and channel."""
-    shop, replay = Shop.from_parquet(spark, data_dir), Replay(spark, data_dir, output_dir)
+    shop, replay = Shop.from_parquet(spark, data_dir), Replay(spark, data_dir, output_dir, "order_transaction")
     ledger, totals = replay.target("daily_lines"), replay.target("daily_totals")
     pricing = appending(lambda kept: daily_lines(shop.add_margins(shop.flag(kept), kept)), ledger)
     start_deduplicating(replay.stream("order_transaction"), ledger, pricing).awaitTermination()
@@ -70,7 +70,7 @@ def stream_daily_channel_totals(spark: SparkSession, data_dir: str, output_dir:
 
 def stream_channel_funnel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the traffic counts into a stored weekly funnel per channel."""
-    replay = Replay(spark, data_dir, output_dir)
+    replay = Replay(spark, data_dir, output_dir, "traffic_funnel")
     funnel = replay.target("weekly_funnel")
     start_weekly_funnel(replay.stream("traffic_funnel"), funnel).awaitTermination()
     return funnel.current()
@@ -78,7 +78,7 @@ def stream_channel_funnel(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_open_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the order exports into a stored list of the returns that still wait for their refund."""
-    replay = Replay(spark, data_dir, output_dir)
+    replay = Replay(spark, data_dir, output_dir, "order_transaction")
     lines, still_open = replay.target("return_lines"), replay.target("open_returns")
     start_deduplicating(replay.stream("order_transaction"), lines, appending(return_lines, lines)).awaitTermination()
     start_open_returns(lines.follow(), still_open).awaitTermination()

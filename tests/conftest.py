@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from tallyline.session import build_session
-from tests.support import LARGE_TABLE_SETTINGS, awkward_tables, session_settings, write_tables
+from tallyline.session import build_session, overriding
+from tests.support import LARGE_TABLE_SETTINGS, awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +30,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    with session_settings(spark, LARGE_TABLE_SETTINGS):
+    with overriding(spark, LARGE_TABLE_SETTINGS):
         yield
 
 

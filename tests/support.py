@@ -5,8 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -15,7 +14,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyline.definitions import definition, has_definition
@@ -115,18 +114,6 @@ def assert_matches_definition(result: DataFrame, name: str, tables: str) -> None
     assert_same_rows(result, expected.fetchall())
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def awkward_tables(seed: int, lines: int = 900) -> dict[str, list[dict]]:
     """A shop in which keys collide, ties are common, anything may be null and exports are out of order."""
     rng = random.Random(seed)
@@ -159,11 +146,11 @@ def awkward_tables(seed: int, lines: int = 900) -> dict[str, list[dict]]:
         lines,
         lambda: {
             "exported_on": day() + timedelta(days=rng.choice([0, 0, 200])),
-            "order_item_id": pick(line_ids, "", " L1"),
+            "order_item_id": pick(line_ids, "", " L1", "RR-5"),
             "order_id": pick(orders, ""),
             "created_at": time_text(),
             "customer_id": pick(customers, "", "STAFF", "staff"),
-            "channel_id": pick(channels, "", "mkt", "a/b=c "),
+            "channel_id": pick(channels, "", "mkt", "a/b=c ", "ตลาด" * 90),
             "sku": pick(skus, "", "\t", "a1 ", "A", "B12", "E1", "unknown"),
             "item_name": pick(["Lamp"], "", 'say "hi",\r\nthen \\', " ไฟ ", "NA"),
             "quantity": pick([1, 1, 2, 3, -1], 0),

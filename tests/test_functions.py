@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tallyline.functions.money import plain_text, round_amounts, rounded_point_gap, rounded_ratio, try_read_price
 from tallyline.functions.text import is_blank, strip
 from tallyline.functions.times import next_month, read_timestamp, year_month
-from tests.support import rows_of, session_settings
+from tallyline.session import overriding
+from tests.support import rows_of
 
 
 @pytest.fixture(params=["true", "false"], autouse=True)
 def ansi_mode(request, spark):
-    with session_settings(spark, {"spark.sql.ansi.enabled": request.param}):
+    with overriding(spark, {"spark.sql.ansi.enabled": request.param}):
         yield
 
 

@@ -20,8 +20,9 @@ from tallyline.operators.itemsets import frequent_itemsets
 from tallyline.operators.lookup import fits_broadcast, lookup, mark_matches
 from tallyline.operators.near_match import nearest_code
 from tallyline.operators.running import running
+from tallyline.session import overriding
 from tallyline.workspace import written
-from tests.support import assert_same_rows, rows_of, session_settings
+from tests.support import assert_same_rows, rows_of
 
 
 def largest_task_share(rows) -> float:
@@ -32,7 +33,7 @@ def largest_task_share(rows) -> float:
 @pytest.fixture
 def skewed(spark, as_if_large):
     """A third of the rows share one key, and another third have none."""
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+    with overriding(spark, {"spark.sql.shuffle.partitions": "16"}):
         yield spark.range(30_000).selectExpr(
             "id AS ingest_seq",
             "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 500 END AS key",

@@ -17,10 +17,11 @@ from tallyline.plans.intake.csv_inputs import export_inputs, load_raw_inputs
 from tallyline.plans.intake.order_files import QUARANTINE, ingest_order_files, validate_order_files
 from tallyline.plans.ledger.shop import Shop
 from tallyline.plans.publishing.refresh import run_reporting
+from tallyline.session import overriding
 from tallyline.sources.csv_files import NULL_TOKENS, read_csv
 from tallyline.sources.schemas import ORDER_COLUMNS, exported_schema
 from tallyline.sources.tables import CSV_EXPORTS
-from tests.support import assert_same_rows, awkward_tables, query, rows_of, session_settings, write_tables
+from tests.support import assert_same_rows, awkward_tables, query, rows_of, write_tables
 
 NAME_AND_COUNT = StructType().add("name", "string").add("count", "integer")
 HEADER = ",".join(ORDER_COLUMNS)
@@ -31,7 +32,7 @@ def without_tokens(value):
 
 
 def test_files_of_one_input_may_differ_in_layout(spark, tmp_path):
-    from_windows = b'\xef\xbb\xbf"count",note,name\r\n1,x,"two\r\nlines"\r\n\r\nN/A,,b\\\r\n'
+    from_windows = b'\xef\xbb\xbf"count",Name,name,,a.b `c`\r\n1,x,"two\r\nlines"\r\n\r\nN/A,,b\\\r\n'
     (tmp_path / "1 first+50%.csv").write_bytes(from_windows)
     (tmp_path / "2 [copy].csv").write_bytes(b'name,count\n" say ""hi"", ok ",3\n#c\n"NULL",5')
     (tmp_path / "3.csv.gz").write_bytes(gzip.compress("name,count\nไฟ,6\n".encode()))
@@ -45,7 +46,7 @@ def test_a_large_file_is_split_unless_a_cell_spans_lines(spark, tmp_path, name,
     records = [(name, number) for number in range(3000)]
     with open(tmp_path / "input.csv", "w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file).writerows([("name", "count"), *records])
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
         loaded = read_csv(spark, str(tmp_path), NAME_AND_COUNT, split_above_bytes=5000)
         assert (loaded.rdd.getNumPartitions() > 1) == is_split
         assert rows_of(loaded.orderBy("ingest_seq").drop("ingest_seq")) == records
