@@ -49,16 +49,17 @@ def rounded_ratio(
     """`times * numerator / divisor`, rounded exactly; null where the divisor is 0.
 
     Spark's decimal division already rounds to six places, which can turn a near tie into a tie.
-    The remainder decides instead. Halves go to the even digit, or else away from zero.
+    Whole-number division and its remainder decide instead. Halves go to the even digit, or else away
+    from zero.
     """
-    top, bottom = _column(numerator).cast(AMOUNT) * (times * 10**digits), _column(divisor).cast(AMOUNT)
-    rest = F.try_mod(top, bottom)
-    toward_zero = F.try_divide(top - rest, bottom).cast("decimal(30,0)")
-    excess = F.abs(rest) * 2 - F.abs(bottom)
-    tie_moves = toward_zero % 2 != 0 if half_even else F.lit(True)
-    outward = (F.signum(top) * F.signum(bottom)).cast("int")
-    step = F.when((excess > 0) | ((excess == 0) & tie_moves), outward).otherwise(0)
-    return (toward_zero + step) * F.lit(Decimal(1).scaleb(-digits))
+    top, bottom = _column(numerator).cast(AMOUNT), _column(divisor).cast(AMOUNT)
+    size = F.when(bottom != 0, F.abs(bottom))
+    # Over twice the divisor, this is the quotient in units of the last digit, plus a half.
+    raised = F.abs(top) * (2 * times * 10**digits) + size
+    units = F.call_function("div", raised, size * 2)
+    if half_even:
+        units -= (raised % (size * 4) == size * 2).cast("int")
+    return F.when((top < 0) == (bottom < 0), units).otherwise(-units) * F.lit(Decimal(1).scaleb(-digits))
 
 
 def rounded_point_gap(part: str, whole: str, other_part: str, other_whole: str) -> Column:

@@ -7,6 +7,8 @@ counted on bit masks of 64 items each.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tallyline.operators.running import running
 from tallyline.workspace import written
 
 _LANE_ITEMS = 2048
+_SLOW_STEP = 0.75
 _FIXED = ("id", "baskets", "total_weight")
 
 
@@ -43,26 +46,44 @@ def basket_centrality(members: DataFrame, damping: float = 0.85, tolerance: floa
 
 
 def _scores(items: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    count, weight = items.selectExpr("greatest(count(*), 1)", "sum(total_weight)").first()
-    teleport = (1 - damping) / count
+    count, weight = items.selectExpr("greatest(count(*), 1)", "coalesce(sum(total_weight), 1)").first()
+    teleport, floor = (1 - damping) / count, damping / weight
     # An undamped walk settles in proportion to weight, which makes that a close first guess.
-    floor = damping / (weight or 1)
-    scores = items.select(*_FIXED).withColumn("score", teleport + floor * F.col("total_weight"))
-    settled = weight is None
-    while not settled:
-        shares = scores.withColumn("share", F.expr("score / total_weight"))
-        paid_in = lookup(links, shares.select("id", "share"), "id", spread_by="basket")
-        pots = paid_in.groupBy("basket", "size").agg(F.sum("share").alias("pot"))
-        received = _with_basket(links, pots).groupBy("id").agg(F.sum("pot").alias("received"))
-        updated = F.expr(f"{teleport}D + {damping}D * (received - baskets * share)")
-
-        # With every score at least `floor` times its weight, a step within this allowance proves the
+    first_guess = teleport + floor * F.col("total_weight")
+    state = items.select(*_FIXED, first_guess.alias("guess"), first_guess.alias("earlier"))
+
+    momentum, last_excess = 1.0, math.inf
+    for _ in range(math.ceil(math.log(tolerance * teleport / 2, damping))):
+        # With every guess at least `floor` times its weight, a step within this allowance proves the
         # tolerance: summed over all later steps, each of the two terms adds up to at most the score.
         allowance = tolerance / 2 * (teleport + (1 - damping) * floor * F.col("total_weight"))
-        is_settled = (F.abs(updated - F.col("score")) <= allowance).alias("is_settled")
-        scores = written(shares.join(received, "id").select(*_FIXED, updated.alias("score"), is_settled))
-        settled, floor = scores.selectExpr("bool_and(is_settled)", "min(score / total_weight)").first()
-    return scores.select("id", "score")
+        stepped = _walk(state, links).withColumn("score", teleport + damping * F.col("inflow"))
+        state = written(
+            stepped.select(
+                *_FIXED,
+                "score",
+                (F.abs(F.col("score") - F.col("guess")) / allowance).alias("excess"),
+                (F.col("earlier") + momentum * (F.col("score") - F.col("earlier"))).alias("guess"),
+                F.col("guess").alias("earlier"),
+            )
+        )
+        excess, floor = state.selectExpr("greatest(max(excess), 0)", "greatest(min(guess / total_weight), 0)").first()
+        if excess <= 1:
+            break
+        # Plain steps crawl where parts of the graph are cut off; overshooting then needs a third as many.
+        if excess > _SLOW_STEP * last_excess:
+            momentum = 2 / (1 + math.sqrt(1 - damping**2))
+        last_excess = excess
+    return state.select("id", "score")
+
+
+def _walk(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Add `inflow`: what an item gets when every item shares out its `guess` among its neighbours by weight."""
+    shares = state.withColumn("share", F.expr("guess / total_weight"))
+    paid_in = lookup(links, shares.select("id", "share"), "id", spread_by="basket")
+    pots = paid_in.groupBy("basket", "size").agg(F.sum("share").alias("pot"))
+    received = _with_basket(links, pots).groupBy("id").agg(F.sum("pot").alias("received"))
+    return shares.join(received, "id").withColumn("inflow", F.expr("received - baskets * share"))
 
 
 def _further_neighbours(links: DataFrame) -> DataFrame:

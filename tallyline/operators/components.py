@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = _stored_links(edges)
     for step in count():
         merges.append(written(_choose_parents(links, step)))
-        links = _stored_links(_contract(links, merges[-1]))
+        links = _stored_links(_merge_ends(links, merges[-1]))
         if links.isEmpty():
             break
 
@@ -47,7 +47,7 @@ def _choose_parents(links: DataFrame, step: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("parent"))
 
 
-def _contract(links: DataFrame, parents: DataFrame) -> DataFrame:
+def _merge_ends(links: DataFrame, parents: DataFrame) -> DataFrame:
     one_end = lookup(links, parents, "node", spread_by="other")
     both_ends = lookup(one_end, parents.toDF("other", "other_parent"), "other", spread_by="node", census=links)
     return both_ends.selectExpr("parent AS node", "other_parent AS other")

@@ -69,8 +69,7 @@ def raw_to_counted_bridge(spark: SparkSession, data_dir: str, output_dir: str |
     set_aside = F.when(F.expr("is_repeat OR NOT is_counted"), F.struct(*shop.raw_lines.columns))
     judged = checkpointed(judged.select("year_month", "outcome", "line_gmv", set_aside.alias("raw_row")))
     with publishing(spark, output_dir or new_folder(spark, "bridge")) as staging:
-        uncounted = judged.where("raw_row IS NOT NULL").select("raw_row.*", "outcome")
-        uncounted.hint("rebalance", "outcome").write.partitionBy("outcome").parquet(f"{staging}/{UNCOUNTED_ROWS}")
+        judged.where("raw_row IS NOT NULL").select("raw_row.*", "outcome").write.parquet(f"{staging}/{UNCOUNTED_ROWS}")
     return to_doubles(m.summarize(judged, "year_month", "outcome", row_count=m.LINES, gmv=m.NET_GMV))
 
 

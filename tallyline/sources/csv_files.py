@@ -136,5 +136,7 @@ def _typed(cell: Column, field: StructField, path: str) -> Column:
     if isinstance(field.dataType, StringType):
         return cell.alias(field.name)
     complaint = F.lit(f"Input {path}, column {field.name}: expected {field.dataType.simpleString()}, found ")
-    value = F.coalesce(cell.try_cast(field.dataType), F.raise_error(F.concat(complaint, cell)))
+    # Some tools write whole numbers as 2.0 in a column that has gaps.
+    readings = (text.try_cast(field.dataType) for text in (cell, F.regexp_replace(cell, r"\.0+\z", "")))
+    value = F.coalesce(*readings, F.raise_error(F.concat(complaint, cell)))
     return F.when(cell.isNotNull(), value).alias(field.name)

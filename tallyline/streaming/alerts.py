@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyline.operators.lookup import lookup
+from tallyline.operators.lookup import lookup, mark_matches
 from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.cleaning import CANCELED, with_status
 from tallyline.sinks.publish import append_once
@@ -28,13 +28,16 @@ def start_orphan_alerts(kept: DataFrame, vouchers: DataFrame, target: StreamTarg
     redemptions = vouchers.selectExpr("ingest_seq", "voucher_id", "order_id", "customer_id")
     cancellations = canceled_lines(kept).selectExpr("order_id", "ingest_seq AS canceled_seq")
 
-    def remember(rows: DataFrame, name: str, number: int) -> DataFrame:
-        append_once(rows, f"{target.folder}/{name}", number)
-        return rows.sparkSession.read.schema(rows.schema).parquet(f"{target.folder}/{name}")
-
     def alert(events: DataFrame, number: int) -> None:
-        redeemed = remember(events.where("canceled_seq IS NULL").drop("canceled_seq"), "redemptions", number)
-        canceled = remember(events.select("order_id", "canceled_seq").dropna(), "cancellations", number)
+        def with_history(rows: DataFrame, name: str) -> DataFrame:
+            """Remember the rows, and return all remembered ones of the orders that this batch touches."""
+            append_once(rows, f"{target.folder}/{name}", number)
+            remembered = target.spark.read.schema(rows.schema).parquet(f"{target.folder}/{name}")
+            marked = mark_matches(remembered, events, "order_id", "is_touched", spread_by=rows.columns[0])
+            return marked.where("is_touched").drop("is_touched")
+
+        redeemed = with_history(events.where("canceled_seq IS NULL").drop("canceled_seq"), "redemptions")
+        canceled = with_history(events.select("canceled_seq", "order_id").dropna(), "cancellations")
         orders = m.summarize(canceled, "order_id", canceled_seq="min(canceled_seq)", canceled_in="min(batch)")
         orphans = lookup(redeemed, orders, "order_id").where("canceled_seq IS NOT NULL")
         completed_now = orphans.where(f"greatest(batch, canceled_in) = {number}").drop("batch", "canceled_in")

@@ -34,13 +34,15 @@ Consumer = Callable[[LineBatch], None]
 
 
 def start_deduplicating(raw_lines: DataFrame, target: StreamTarget, *consumers: Consumer) -> StreamingQuery:
-    """Hand each batch to the consumers. Batches must arrive in file order.
+    """Hand each batch to the consumers. Of a line id, the lowest row in the first batch that has it is kept.
 
     `dropDuplicates` would keep an arbitrary row of those that arrive together. Here the state holds
-    the lowest `ingest_seq` of each id, which is aggregated before the shuffle, and each batch
-    carries its rows along with the updated minima.
+    each id's lowest `ingest_seq` and the time of its first batch, both aggregated before the shuffle,
+    and each batch carries its rows along with the minima of the ids that are new in it.
     """
-    minima = raw_lines.groupBy("order_item_id").agg(F.min("ingest_seq").alias("_first_seq")).select("_first_seq")
+    per_id = raw_lines.withColumn("batch_time", F.current_timestamp()).groupBy("order_item_id")
+    seen = per_id.agg(F.min("ingest_seq").alias("_first_seq"), F.min("batch_time").alias("first_seen"))
+    minima = seen.where(F.col("first_seen") == F.current_timestamp()).select("_first_seq")
 
     def split(rows: DataFrame, number: int) -> None:
         arrived = rows.where("_first_seq IS NULL").drop("_first_seq")

@@ -7,12 +7,13 @@ from tallyline.__main__ import main
 from tallyline.functions.money import to_doubles
 from tallyline.plans.ledger.cleaning import CLEAN_COLUMNS
 from tallyline.plans.ledger.shop import Shop
+from tallyline.sources.schemas import SCHEMAS
 from tallyline.streaming.alerts import stream_orphan_vouchers
 from tallyline.streaming.follow import follow_exports
-from tallyline.streaming.lines import stream_clean_lines, stream_quality_counters
-from tallyline.streaming.plumbing import StreamTarget
+from tallyline.streaming.lines import appending, start_deduplicating, stream_clean_lines, stream_quality_counters
+from tallyline.streaming.plumbing import StreamTarget, read_landed
 from tallyline.streaming.totals import stream_channel_funnel
-from tests.support import assert_matches_definition, awkward_tables, write_table, write_tables
+from tests.support import assert_matches_definition, assert_same_rows, awkward_tables, line, write_table, write_tables
 
 # How many rows of each streamed table have landed after each delivery.
 DELIVERIES = [
@@ -74,6 +75,16 @@ def test_running_streams_take_in_files_as_they_land(spark, tmp_path):
     assert_all_current(spark, output, so_far)
 
 
+def test_a_line_is_kept_once_even_if_exports_land_out_of_order(spark, tmp_path):
+    kept, table = StreamTarget(spark, str(tmp_path / "kept")), "order_transaction"
+    exports = [[line(9, order_item_id="L8"), line(8)], [line(1, order_item_id="L8"), line(2)]]
+    for number, rows in enumerate(exports):
+        write_table(tmp_path / table / f"{number}.parquet", table, rows)
+        landed = read_landed(spark, str(tmp_path / table), SCHEMAS[table])
+        start_deduplicating(landed, kept, appending(lambda lines: lines.select("ingest_seq"), kept)).awaitTermination()
+    assert_same_rows(kept.appended(), [(8,), (2,)])
+
+
 @pytest.mark.parametrize(
     "job", [stream_clean_lines, stream_quality_counters, stream_channel_funnel, stream_orphan_vouchers]
 )
