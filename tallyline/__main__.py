@@ -21,6 +21,7 @@ from tallyline.workspace import tidying_up
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run a command and return the exit status."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
         for name, job in sorted(all_jobs().items()):

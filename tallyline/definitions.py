@@ -24,6 +24,7 @@ def _files() -> dict[str, Path]:
 
 
 def has_definition(name: str) -> bool:
+    """Whether there is a statement of that name."""
     return name in _files()
 
 

@@ -15,6 +15,7 @@ from tallyline import plans, streaming
 
 @cache
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job under `plans` and `streaming`, by name."""
     modules = (
         importlib.import_module(module.name)
         for package in (plans, streaming)

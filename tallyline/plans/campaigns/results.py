@@ -36,7 +36,10 @@ def score_campaigns(ledger: DataFrame) -> DataFrame:
 
 
 def daily_uplift(orders: DataFrame, periods: DataFrame, baseline_days: int = 28) -> DataFrame:
-    """A period's baseline is the days shortly before it on which the shop traded without any campaign."""
+    """One row per valid period, with orders and value during it and during its baseline.
+
+    A period's baseline is the days shortly before it on which the shop traded without any campaign.
+    """
     periods = valid_periods(periods).withColumnRenamed("ingest_seq", "period_seq")
     daily = m.summarize(orders, F.col("order_date").alias("date"), orders="count(*)", gmv="sum(gmv)").dropna()
     days = (
@@ -69,7 +72,10 @@ def with_list_price(lines: DataFrame) -> DataFrame:
 
 
 def discounts(lines: DataFrame) -> DataFrame:
-    """The median is exact. It is read off running counts of the ratios, so no group is gathered."""
+    """List value, discount and median price ratio by brand, channel and promotion.
+
+    The median is exact. It is read off running counts of the ratios, so no group is gathered.
+    """
     per_ratio = m.summarize(
         with_list_price(lines).withColumn("is_promo", is_promoted()),
         *_DISCOUNT_GROUP,

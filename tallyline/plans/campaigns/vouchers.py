@@ -48,7 +48,10 @@ def audit_redemptions(vouchers: DataFrame, buyers: DataFrame, periods: DataFrame
 
 
 def spend_per_voucher(orders: DataFrame, vouchers_by_order: DataFrame, terms: DataFrame) -> DataFrame:
-    """A `discount_value` below 1 is a share of the order; any other is an amount, at most the order's."""
+    """Orders, value and spend per voucher; the spend is null where its terms are unknown.
+
+    A `discount_value` below 1 is a share of the order; any other is an amount, at most the order's.
+    """
     terms = first_per_key(terms, "voucher_id", ["voucher_name", "discount_value"])
     redeemed = lookup(orders.join(vouchers_by_order.dropna(), "order_id"), terms, "voucher_id", spread_by="order_id")
     # Narrower types, so that the product keeps all its decimals.

@@ -36,6 +36,7 @@ def repeat_rates(lines: DataFrame) -> DataFrame:
 
 
 def cohorts(orders: DataFrame) -> DataFrame:
+    """One row per month of first order and number of months since, if anyone ordered then."""
     dated = orders.dropna(subset=["customer_id", "order_date"]).withColumn("month", F.trunc("order_date", "month"))
     # At month grain even a shared guest account has only a few rows in the window.
     active = m.summarize(dated, "customer_id", "month", orders="count(*)", gmv="sum(gmv)")
@@ -61,6 +62,7 @@ def cohorts(orders: DataFrame) -> DataFrame:
 
 
 def order_histories(orders: DataFrame) -> DataFrame:
+    """The orders that have a customer and a time, each placed in its customer's sequence."""
     placed = orders.select("order_id", "customer_id", "order_ts", "gmv").dropna()
     history = _in_sequence(placed, previous={"previous_ts": "order_ts"}, sums={"cumulative_gmv": "gmv"})
     return history.selectExpr(
@@ -74,7 +76,10 @@ def order_histories(orders: DataFrame) -> DataFrame:
 
 
 def channel_moves(orders: DataFrame) -> DataFrame:
-    """Each two consecutive orders of a customer make one move, also if the channel stays the same."""
+    """One row per pair of channels, with its moves and their share of all moves from the first.
+
+    Each two consecutive orders of a customer make one move, also if the channel stays the same.
+    """
     placed = orders.selectExpr("order_id", "customer_id", "order_ts", "gmv", "channel_id AS to_channel_id").dropna()
     moves = _in_sequence(placed, previous={"from_channel_id": "to_channel_id"}).where("order_no > 1")
     flows = m.summarize(

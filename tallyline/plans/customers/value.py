@@ -38,8 +38,8 @@ def add_scores(customers: DataFrame) -> DataFrame:
     steps = m.summarize(levels.where("level > 0"), "score", "level", merit="min(merit)").collect()
 
     scores = dict.fromkeys(merits, F.lit(1))
-    for step in steps:
-        scores[step.score] += (F.expr(merits[step.score]) >= step.merit).cast("int")
+    for score, level, merit in sorted(steps):
+        scores[score] = F.when(F.expr(merits[score]) >= merit, level + 1).otherwise(scores[score])
     return customers.withColumns(scores)
 
 

@@ -30,6 +30,7 @@ def estimate_of(sketch: str) -> str:
 
 
 def monthly_sketches(lines: DataFrame) -> DataFrame:
+    """One row per month and channel of counted lines, with a sketch of its customers and one of its orders."""
     return m.summarize(
         m.counted(lines),
         "year_month",

@@ -20,7 +20,10 @@ _RANK_ACCURACY = 5000
 
 
 def value_percentiles(orders: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
-    """Each estimate is the value of a real order."""
+    """Estimated percentiles of order value by channel and promotion.
+
+    Each estimate is the value of a real order.
+    """
     fractions = ", ".join(f"{percent / 100}D" for percent in percents)
     groups = m.summarize(
         orders,

@@ -48,7 +48,10 @@ def write_statements(lines: DataFrame, path: str) -> None:
 
 
 def restatements(ledger: DataFrame) -> DataFrame:
-    """A month closes with the export of the first day of the next month."""
+    """One row per month, with its figures at the close and with the lines exported since.
+
+    A month closes with the export of the first day of the next month.
+    """
     lines = m.counted(ledger).withColumn("is_late", F.col("exported_on") > F.date_add(F.last_day("date"), 1))
     months = m.summarize(
         lines,
@@ -64,7 +67,10 @@ def restatements(ledger: DataFrame) -> DataFrame:
 
 
 def price_volume_bridge(lines: DataFrame) -> DataFrame:
-    """Volume and price effects come from SKUs sold in both months; all other change is assortment."""
+    """One row per month but the first, with its change from the calendar month before in three effects.
+
+    Volume and price effects come from SKUs sold in both months; all other change is assortment.
+    """
     sold = m.summarize(m.sales(lines), "year_month", "sku", gmv=m.NET_GMV, units=m.NET_UNITS).dropna()
     # Each month's row also goes to the month after, which pairs the two without a self-join.
     twice = sold.select("*", F.posexplode(F.array("year_month", next_month("year_month"))).alias("age", "month"))

@@ -30,7 +30,10 @@ def waterfall(ledger: DataFrame, *keys: str) -> DataFrame:
 
 
 def margin_gaps(ledger: DataFrame) -> DataFrame:
-    """`gap_points` is the own-store margin percentage minus the marketplace one, net of returns."""
+    """Each SKU's value and margin in own stores and on named marketplaces.
+
+    `gap_points` is the own-store margin percentage minus the marketplace one, net of returns.
+    """
     own, marketplace = "is_own_store_bool", "NOT is_own_store_bool"
     sides = m.summarize(
         m.counted(ledger).where("channel_name IS NOT NULL"),

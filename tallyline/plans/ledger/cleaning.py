@@ -102,6 +102,7 @@ def reflag_exclusions(layer: DataFrame, exclusions: DataFrame) -> DataFrame:
 
 
 def with_status(lines: DataFrame, *statuses: str) -> DataFrame:
+    """The lines that have exactly one of these statuses."""
     return lines.where(F.col("status").isin(*statuses))
 
 

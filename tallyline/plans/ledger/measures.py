@@ -59,14 +59,17 @@ TREND_AMOUNTS = ("is_sale", "quantity", "line_gmv", "line_net_revenue", "line_co
 
 
 def counted(lines: DataFrame) -> DataFrame:
+    """The lines that pass every rule, reversals included."""
     return lines.where("is_counted")
 
 
 def sales(lines: DataFrame) -> DataFrame:
+    """The counted lines that are not reversals."""
     return lines.where("is_sale AND is_counted")
 
 
 def as_columns(**measures: str) -> list[Column]:
+    """SQL expressions as named columns."""
     return [F.expr(f"{aggregate} AS {name}") for name, aggregate in measures.items()]
 
 

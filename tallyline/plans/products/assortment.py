@@ -17,7 +17,10 @@ _SKETCH_ERROR = 0.001
 
 
 def abc_classes(lines: DataFrame) -> DataFrame:
-    """Class A is the SKUs needed to reach 80% of value, B those up to 95%, and C the long tail."""
+    """The SKUs with positive sales value, ranked, with their cumulative share and class.
+
+    Class A is the SKUs needed to reach 80% of value, B those up to 95%, and C the long tail.
+    """
     skus = m.summarize(m.sales(lines), "sku", gross_gmv=m.NET_GMV).where("gross_gmv > 0")
     ranked = running(skus, [F.desc("gross_gmv"), "sku"], number="rank_no", sums={"so_far": "gross_gmv"})
     abc_class = """
@@ -31,7 +34,10 @@ def abc_classes(lines: DataFrame) -> DataFrame:
 
 
 def monthly_leaders(ledger: DataFrame, count: int = 3) -> DataFrame:
-    """All SKUs are ranked, since a leader may have stood anywhere the month before."""
+    """The `count` SKUs with the most margin per month and category, with their previous rank.
+
+    All SKUs are ranked, since a leader may have stood anywhere the month before.
+    """
     group = ["year_month", "category"]
     earned = m.summarize(m.sales(ledger), *group, "sku", contribution_margin=m.MARGIN).dropna()
     ranked = running(earned, [F.desc("contribution_margin"), "sku"], partition_by=group, number="rank_no")

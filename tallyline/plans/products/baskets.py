@@ -21,7 +21,10 @@ def basket_members(lines: DataFrame) -> DataFrame:
 
 
 def attach_pairs(members: DataFrame, min_orders: int = 5) -> DataFrame:
-    """A lift above 1 means that two SKUs meet more often than their popularity alone would explain."""
+    """The pairs of SKUs that share at least `min_orders` baskets, with attach rates and lift.
+
+    A lift above 1 means that two SKUs meet more often than their popularity alone would explain.
+    """
     pairs = frequent_itemsets(members, min_orders, max_size=2).selectExpr(
         "baskets AS pair_orders", "IF(items[0].name < items[1].name, items, reverse(items)) AS pair"
     )
@@ -40,7 +43,10 @@ def attach_pairs(members: DataFrame, min_orders: int = 5) -> DataFrame:
 
 
 def bundles(members: DataFrame, min_orders: int = 5, one_in: int = 100_000) -> DataFrame:
-    """A bundle must be in `min_orders` baskets, and in a large shop also in one of every `one_in`."""
+    """The frequent sets of two to four SKUs, with their share of all baskets.
+
+    A bundle must be in `min_orders` baskets, and in a large shop also in one of every `one_in`.
+    """
     baskets = _count_baskets(members)
     sets = frequent_itemsets(members, max(min_orders, math.ceil(baskets / one_in)), LARGEST_BUNDLE)
     return sets.selectExpr("sort_array(items.name) AS skus", "baskets AS orders").selectExpr(

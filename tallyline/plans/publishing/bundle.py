@@ -64,6 +64,7 @@ def six_reports(lines: DataFrame, traffic: DataFrame) -> dict[str, DataFrame]:
 
 
 def write_reports(reports: Mapping[str, DataFrame], folder: str) -> None:
+    """Write each of `six_reports` as a CSV folder, in its order."""
     writes = (
         partial(write_csv, report.orderBy("row_no").drop("row_no"), f"{folder}/{REPORT_FILES[name]}")
         for name, report in reports.items()
@@ -72,6 +73,7 @@ def write_reports(reports: Mapping[str, DataFrame], folder: str) -> None:
 
 
 def write_dashboard(reports: Mapping[str, DataFrame], quality: DataFrame, folder: str) -> None:
+    """Write `six_reports` and the quality counters as the dashboard document."""
     members = {**reports, "data_quality": quality.withColumn("row_no", F.lit(1))}
     write_document(members, f"{folder}/{DASHBOARD_FILE}", objects=("kpi", "data_quality"))
 

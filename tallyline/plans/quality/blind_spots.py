@@ -51,7 +51,10 @@ def suspect_accounts(lines: DataFrame, min_lines: int = 3) -> DataFrame:
 
 
 def disagreeing_orders(lines: DataFrame) -> DataFrame:
-    """A missing customer or channel is no disagreement, and reversals play no part."""
+    """The orders with mixed customers or channels, or with only some lines canceled.
+
+    A missing customer or channel is no disagreement, and reversals play no part.
+    """
     orders = m.summarize(
         lines.where("order_id IS NOT NULL AND is_sale"),
         "order_id",
@@ -83,6 +86,7 @@ def contradictions(table: DataFrame, key: str) -> DataFrame:
 
 
 def spellings(raw_lines: DataFrame) -> DataFrame:
+    """Per export day, the raw rows with each unusual way of writing a time or price."""
     marked = raw_lines.select(
         "exported_on",
         is_day_first("created_at").alias("is_day_first"),

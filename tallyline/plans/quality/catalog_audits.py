@@ -18,7 +18,10 @@ from tallyline.workspace import checkpointed
 
 
 def ghost_skus(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """A suggestion ignores padding and letter case, and allows one mistyped character."""
+    """One row per SKU that the catalog lacks, with its lines, lost value and nearest catalog SKU.
+
+    A suggestion ignores padding and letter case, and allows one mistyped character.
+    """
     lost_gmv = m.sum_of("line_gmv", "NOT is_canceled AND NOT is_excluded")
     ghosts = m.summarize(lines.where("is_ghost_sku"), "sku", line_count=m.LINES, lost_gmv=lost_gmv)
     ghosts = checkpointed(ghosts.withColumn("code", _comparable("sku")))
@@ -33,7 +36,10 @@ def _comparable(sku: str) -> Column:
 
 
 def cost_gaps(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Reports use the cost on the order line; `cogs_gap` is what the catalog's cost would add."""
+    """One row per counted SKU, with cost of goods as booked and at the catalog's cost.
+
+    Reports use the cost on the order line; `cogs_gap` is what the catalog's cost would add.
+    """
     at_cost = m.summarize(
         m.counted(lines), "sku", "cost_price", line_count=m.LINES, units=m.NET_UNITS, cogs=m.COST_OF_GOODS
     )

@@ -57,6 +57,7 @@ def quality_report(raw_lines: DataFrame, lines: DataFrame, vouchers: DataFrame)
 
 
 def alerts(report: DataFrame) -> DataFrame:
+    """The row of `quality_report` as one row per counter of the overview page."""
     rows = ", ".join(
         f"{number}, '{name}', {name}, {watched} AND {name} > 0"
         for number, (name, watched) in enumerate(OVERVIEW.items(), 1)

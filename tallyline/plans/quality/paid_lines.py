@@ -16,7 +16,10 @@ _DAY_AND_CHANNEL = ["date", "channel_id"]
 
 
 def count_paid_lines(raw_lines: DataFrame) -> DataFrame:
-    """What platforms call paid orders are lines, counted before any of the shop's own rules."""
+    """Paid rows per day and channel, for those that have both.
+
+    What platforms call paid orders are lines, counted before any of the shop's own rules.
+    """
     paid = with_status(raw_lines, DELIVERED, RETURNED).withColumn("date", read_date("created_at"))
     return m.summarize(paid, *_DAY_AND_CHANNEL, paid_orders=m.LINES).dropna()
 
@@ -31,6 +34,7 @@ def full_calendar(paid: DataFrame, channels: DataFrame) -> DataFrame:
 
 
 def compare_with_traffic(paid: DataFrame, traffic: DataFrame) -> DataFrame:
+    """One row per day and channel that either side knows, with the difference and a `finding`."""
     reported = m.summarize(traffic, *_DAY_AND_CHANNEL, traffic_paid=m.sum_of("paid_orders")).dropna()
     finding = """
         CASE WHEN difference IS NULL THEN 'no_traffic'

@@ -27,7 +27,10 @@ SPREADSHEET_METRICS = (
 
 
 def tie_out(ledger: DataFrame) -> DataFrame:
-    """Differences are expected: the reports treat returns, bad dates and unknown keys differently."""
+    """One row per report and measure: the total of its rounded column against the headline figure.
+
+    Differences are expected: the reports treat returns, bad dates and unknown keys differently.
+    """
     lines = report_lines(ledger)
     reports = {
         "monthly": monthly_report(lines),
@@ -45,7 +48,10 @@ def tie_out(ledger: DataFrame) -> DataFrame:
 
 
 def compare_with_spreadsheet(ledger: DataFrame) -> DataFrame:
-    """The spreadsheet excludes listed customers only, so it also counts zero-priced lines."""
+    """One row per headline figure, under both exclusion rules.
+
+    The spreadsheet excludes listed customers only, so it also counts zero-priced lines.
+    """
     by_spreadsheet = set_excluded(ledger, "is_listed_customer")
     code = _one_per_row(kpi_report(ledger), SPREADSHEET_METRICS, "metric", "code_value")
     sheet = _one_per_row(kpi_report(by_spreadsheet), SPREADSHEET_METRICS, "metric", "sheet_value")

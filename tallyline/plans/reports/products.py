@@ -39,19 +39,26 @@ def product_report(ledger: DataFrame) -> DataFrame:
 
 
 def best_sellers(ledger: DataFrame, count: int = 10) -> DataFrame:
+    """The `count` products with the highest value; a tie at the cut adds no row."""
     best = round_amounts(top(product_totals(ledger), _highest("gross_gmv"), count))
     return best.select("rank_no", *PRODUCT_KEYS, "gross_gmv", "net_revenue", "contribution_margin")
 
 
 def best_margins(ledger: DataFrame, count: int = 10, min_units: int = 5) -> DataFrame:
-    """`min_units` keeps a single lucky sale from topping the list."""
+    """The `count` products with the highest rounded margin percentage; ties go by value.
+
+    `min_units` keeps a single lucky sale from topping the list.
+    """
     established = product_totals(ledger).where(F.col("units") >= min_units)
     best = round_amounts(top(established, _highest("margin_pct", "gross_gmv"), count))
     return best.select("rank_no", *PRODUCT_KEYS, "units", "gross_gmv", "contribution_margin", "margin_pct")
 
 
 def revenue_and_margin_ranks(ledger: DataFrame) -> DataFrame:
-    """A negative `rank_gap` marks a product that ranks higher by revenue than by what it earns."""
+    """Every product with cost of goods, ranked by rounded revenue and by rounded margin.
+
+    A negative `rank_gap` marks a product that ranks higher by revenue than by what it earns.
+    """
     products = round_amounts(product_totals(ledger, cogs=m.COST_OF_GOODS)).select(
         *PRODUCT_KEYS, "units", "gross_gmv", "commission", "net_revenue", "cogs", "contribution_margin"
     )
@@ -67,6 +74,7 @@ def category_report(ledger: DataFrame) -> DataFrame:
 
 
 def count_products(lines: DataFrame) -> DataFrame:
+    """One row: the size of the product report, its SKUs, and those sold under several names."""
     names_per_sku = m.sales(lines).select(*PRODUCT_KEYS).dropna().distinct().groupBy("sku").count()
     return m.summarize(
         names_per_sku, products_sold=m.sum_of("count"), distinct_skus="count(*)", split_skus="count_if(count > 1)"

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.money import to_doubles
 from tallyline.functions.times import year_month
+from tallyline.operators.lookup import mark_matches
 from tallyline.operators.running import running
 from tallyline.plans.ledger import measures as m
+from tallyline.plans.ledger.cleaning import REVERSAL, with_status
 from tallyline.plans.ledger.shop import Shop
 from tallyline.plans.returns.reversals import RETURN_KEYS
 
@@ -34,6 +36,7 @@ def trace_reversals(lines: DataFrame) -> DataFrame:
 
 
 def refunds_by_month(traced: DataFrame) -> DataFrame:
+    """Sum `trace_reversals` by month of sale and of reversal; the first is null where no sale was found."""
     return m.summarize(
         traced,
         year_month("sold_ts").alias("sale_month"),
@@ -46,7 +49,10 @@ def refunds_by_month(traced: DataFrame) -> DataFrame:
 
 
 def return_rates(ledger: DataFrame) -> DataFrame:
-    """Only reversals count as returned: a line marked as returned and never reversed is a sale."""
+    """Units sold and returned per SKU, with its margin before and after returns.
+
+    Only reversals count as returned: a line marked as returned and never reversed is a sale.
+    """
     products = m.summarize(
         m.counted(ledger),
         "sku",
@@ -62,7 +68,12 @@ def return_rates(ledger: DataFrame) -> DataFrame:
 
 def returns_by_sale_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refunds by the month of the sale and the month of the refund, with the mean wait between them."""
-    return to_doubles(refunds_by_month(trace_reversals(Shop.from_parquet(spark, data_dir).lines)))
+    shop = Shop.from_parquet(spark, data_dir)
+    # Few sales are ever reversed, and the raw rows tell cheaply which ones could be.
+    reversed_goods = with_status(shop.raw_lines, REVERSAL)
+    marked = mark_matches(shop.kept_lines, reversed_goods, RETURN_KEYS, "has_reversal", census=shop.raw_lines)
+    involved = shop.flag(marked.where(f"has_reversal OR status = '{REVERSAL}'"), reversed_goods)
+    return to_doubles(refunds_by_month(trace_reversals(involved)))
 
 
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:

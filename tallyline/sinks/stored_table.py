@@ -80,6 +80,7 @@ class StoredTable:
         record.write([json.dumps({"version": version, "replaced": list(replacing), "filled": filled})])
         record.move_to(self._folder / f"{_RETIRING}/{step}")
         self._finish(step)
+        staged.remove()
 
     def merge(self, step: str, adding: DataFrame, removing: DataFrame, keys: Sequence[str]) -> None:
         """Take out the stored rows that have the keys of `removing`, and add the rows of `adding`.

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tallyline.__main__ import main
@@ -13,6 +16,11 @@ def test_every_job_is_listed_with_what_it_does(capsys):
     assert listed.keys() == all_jobs().keys()
 
 
+def test_the_documented_jobs_are_those_of_the_library():
+    table = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", table, re.MULTILINE)) == all_jobs().keys()
+
+
 def test_a_result_is_shown_or_saved(spark, small_tables, tmp_path, capsys):
     assert main(["run", "conversion_funnel", "--tables", small_tables]) == 0
     assert "Add to Cart" in capsys.readouterr().out
