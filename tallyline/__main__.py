@@ -6,14 +6,17 @@ import argparse
 import inspect
 import sys
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from tallyline.jobs import all_jobs, writes_files
-from tallyline.plans.ledger.shop import Shop
+from tallyline.plans.intake.csv_inputs import import_inputs
+from tallyline.plans.publishing.bundle import DASHBOARD_FILE
 from tallyline.plans.publishing.refresh import refresh
 from tallyline.session import build_session
 from tallyline.sinks.csv_files import write_csv
+from tallyline.sinks.json_document import read_scalars
 from tallyline.sinks.publish import publishing
 from tallyline.sources.csv_files import InputError
 from tallyline.streaming.follow import follow_exports
@@ -40,6 +43,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     refresh(spark, arguments.input, arguments.output).show(truncate=False)
+    figures = read_scalars(spark, f"{arguments.output}/{DASHBOARD_FILE}").where("section IN ('kpi', 'data_quality')")
+    value = "coalesce(text_value, format_number(number_value, '#,##0.##')) AS value"
+    figures.selectExpr("section", "field", value).orderBy("section", "field").show(50, truncate=False)
+
+
+def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    import_inputs(spark, arguments.input, arguments.tables, arguments.day)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -57,8 +67,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    shop = Shop.from_parquet(spark, arguments.tables)
-    queries = follow_exports(spark, shop, arguments.landing, arguments.output, arguments.every)
+    queries = follow_exports(spark, arguments.tables, arguments.output, arguments.every)
     if arguments.every:
         # These streams end only by failing, and then the whole application should.
         spark.streams.awaitAnyTermination()
@@ -77,6 +86,12 @@ def _parser() -> argparse.ArgumentParser:
     full.add_argument("--output", required=True, help="folder to publish to")
     full.set_defaults(action=_refresh)
 
+    daily = commands.add_parser("import", help="take one day's CSV exports into the Parquet tables")
+    daily.add_argument("--input", required=True, help="folder of the six CSV exports")
+    daily.add_argument("--tables", required=True, help="folder of the raw tables")
+    daily.add_argument("--day", required=True, type=date.fromisoformat, help="day of the export, as YYYY-MM-DD")
+    daily.set_defaults(action=_import)
+
     run = commands.add_parser("run", help="run one job on Parquet tables")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job", help="a name from `list`")
     run.add_argument("--tables", required=True, help="folder of the raw tables")
@@ -84,9 +99,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of the saved result")
     run.set_defaults(action=_run)
 
-    follow = commands.add_parser("follow", help="keep the streamed tables current as Parquet exports land")
-    follow.add_argument("--landing", required=True, help="folder in which order, voucher and traffic files land")
-    follow.add_argument("--tables", required=True, help="folder of the catalog, channels and exclusion list")
+    follow = commands.add_parser("follow", help="keep the streamed tables current as the raw tables grow")
+    follow.add_argument("--tables", required=True, help="folder of the raw tables; those that grow must be folders")
     follow.add_argument("--output", required=True, help="folder for the tables and the streams' progress")
     follow.add_argument("--every", help='an interval such as "5 minutes"; without it, catch up and stop')
     follow.set_defaults(action=_follow)

@@ -1,22 +1,27 @@
-"""The six CSV inputs of the full refresh: writing them, opening them and profiling them."""
+"""The six CSV inputs of the full refresh: writing, opening, importing and profiling them."""
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.filesystem import Location
 from tallyline.operators.firsts import ROW_ORDER
+from tallyline.operators.running import running
 from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.shop import Shop
 from tallyline.session import run_together
 from tallyline.sinks.csv_files import write_csv
-from tallyline.sinks.publish import publishing
-from tallyline.sources.schemas import LOAD_COLUMNS, exported_schema
-from tallyline.sources.tables import CSV_EXPORTS
+from tallyline.sinks.publish import append_once, publishing
+from tallyline.sources.schemas import LOAD_COLUMNS, SCHEMAS, exported_schema
+from tallyline.sources.tables import CSV_EXPORTS, read_table, table_path
 from tallyline.workspace import new_folder
 
+_APPENDED_TABLES = ("order_transaction", "voucher_usage", "traffic_funnel")
+
 
 def export_inputs(shop: Shop, folder: str) -> None:
     """Write a shop's six raw tables as CSV exports. File order takes the place of `ingest_seq`."""
@@ -37,6 +42,30 @@ def open_inputs(spark: SparkSession, folder: str) -> Shop:
     return shop
 
 
+def import_inputs(spark: SparkSession, input_dir: str, data_dir: str, exported_on: date) -> None:
+    """Take one day's six CSV exports into the stored tables that all jobs and streams read.
+
+    Order lines, redemptions and traffic are appended, once per day, and numbered on from the stored
+    rows. The catalog, the channels and the exclusion list replace the stored ones, and do so first,
+    so that a running stream judges the new lines by them.
+    """
+    shop = open_inputs(spark, input_dir)
+    with publishing(spark, data_dir) as staging:
+        for table in CSV_EXPORTS.keys() - set(_APPENDED_TABLES):
+            shop.table(table).select(SCHEMAS[table].names).write.parquet(table_path(staging, table))
+    for table in _APPENDED_TABLES:
+        rows = shop.table(table).withColumn("exported_on", F.lit(exported_on))
+        if ROW_ORDER in SCHEMAS[table].names:
+            rows = running(rows, [ROW_ORDER]).withColumn(ROW_ORDER, F.col("row_no") + _last_row(spark, data_dir, table))
+        append_once(rows.select(SCHEMAS[table].names), table_path(data_dir, table), exported_on.isoformat())
+
+
+def _last_row(spark: SparkSession, data_dir: str, table: str) -> int:
+    if not Location(spark, table_path(data_dir, table)).exists():
+        return 0
+    return read_table(spark, data_dir, table).select(F.max(ROW_ORDER)).first()[0] or 0
+
+
 def profile_inputs(shop: Shop) -> DataFrame:
     """Rows, nulls and different values for every column of the six inputs, in one scan of each."""
     cells = reduce(DataFrame.union, (_cells(shop.table(table), table) for table in CSV_EXPORTS))

@@ -18,9 +18,14 @@ CSV_EXPORTS = {
 }
 
 
+def table_path(folder: str, table: str) -> str:
+    """Where a table lies: a Parquet file, or a folder of them."""
+    return f"{folder}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """`<folder>/<table>.parquet`, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
+    """A stored table with exactly its declared columns, however it is partitioned."""
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table)).selectExpr(*SCHEMAS[table].names)
 
 
 def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:

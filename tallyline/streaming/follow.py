@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.plans.ledger.shop import Shop
 from tallyline.sources.schemas import SCHEMAS
+from tallyline.sources.tables import table_path
 from tallyline.streaming.alerts import start_orphan_alerts
 from tallyline.streaming.lines import appending, clean_lines, counting, start_deduplicating
 from tallyline.streaming.plumbing import StreamTarget, read_landed
@@ -14,26 +15,26 @@ from tallyline.streaming.totals import start_daily_totals, start_open_returns, s
 
 
 def follow_exports(
-    spark: SparkSession, shop: Shop, landing_dir: str, output_dir: str, every: str | None = None
+    spark: SparkSession, tables_dir: str, output_dir: str, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Follow the Parquet files in `landing_dir`, and keep all six streamed tables in `output_dir`.
+    """Follow the order, voucher and traffic folders in `tables_dir`, and keep six tables in `output_dir` current.
 
-    Files land in the folders `order_transaction`, `voucher_usage` and `traffic_funnel`; `shop`
-    supplies the catalog, the channels and the exclusion list. Without `every`, the returned queries
-    end once they have taken in what has landed.
+    A line is judged by the catalog, channels and exclusion list that are stored when it arrives.
+    Without `every`, the returned queries end once they have taken in what has landed.
     """
 
     def landed(table: str) -> DataFrame:
-        return read_landed(spark, f"{landing_dir}/{table}", SCHEMAS[table])
+        return read_landed(spark, table_path(tables_dir, table), SCHEMAS[table])
 
     def target(name: str) -> StreamTarget:
         return StreamTarget(spark, f"{output_dir}/{name}", every)
 
     def ledger_lines(kept: DataFrame) -> DataFrame:
+        shop = Shop.from_parquet(spark, tables_dir)
         return shop.add_margins(clean_lines(shop, kept), kept)
 
     ledger = target("ledger_lines")
-    consumers = appending(ledger_lines, ledger), counting(shop, target("quality_counters"))
+    consumers = appending(ledger_lines, ledger), counting(ledger_lines, target("quality_counters"))
     first_stage = start_deduplicating(landed("order_transaction"), ledger, *consumers)
     if every is None:
         first_stage.awaitTermination()

@@ -59,12 +59,12 @@ def appending(prepare: Callable[[DataFrame], DataFrame], target: StreamTarget) -
     return lambda batch: target.append(prepare(batch.kept), batch.number)
 
 
-def counting(shop: Shop, target: StreamTarget) -> Consumer:
-    """Keeps the line counters per export day, by adding each batch's counts to the stored ones."""
+def counting(flag: Callable[[DataFrame], DataFrame], target: StreamTarget) -> Consumer:
+    """Keeps the line counters per export day, by adding those of each batch, once flagged, to the stored ones."""
     table = StoredTable(target.spark, target.table, PART)
 
     def add(batch: LineBatch) -> None:
-        counts = line_counters(batch.arrived, shop.flag(batch.kept, batch.arrived), "exported_on")
+        counts = line_counters(batch.arrived, flag(batch.kept), "exported_on")
         counts = checkpointed(counts.withColumn(PART, year_month("exported_on")))
         months = [] if table.is_new() else table.partitions_of(counts)
         so_far = [table.read().where(table.within(months))] if months else []
@@ -97,6 +97,6 @@ def stream_quality_counters(spark: SparkSession, data_dir: str, output_dir: str
     """Stream the order exports into stored quality counters, one row per export day."""
     replay = Replay(spark, data_dir, output_dir, "order_transaction")
     counters = replay.target("quality_counters")
-    consumer = counting(Shop.from_parquet(spark, data_dir), counters)
+    consumer = counting(Shop.from_parquet(spark, data_dir).flag, counters)
     start_deduplicating(replay.stream("order_transaction"), counters, consumer).awaitTermination()
     return counters.current()

@@ -6,7 +6,6 @@ from pyspark.errors import StreamingQueryException
 from tallyline.__main__ import main
 from tallyline.functions.money import to_doubles
 from tallyline.plans.ledger.cleaning import CLEAN_COLUMNS
-from tallyline.plans.ledger.shop import Shop
 from tallyline.sources.schemas import SCHEMAS
 from tallyline.streaming.alerts import stream_orphan_vouchers
 from tallyline.streaming.follow import follow_exports
@@ -24,13 +23,16 @@ DELIVERIES = [
 
 
 def deliveries(folder):
-    """Land one delivery at a time, and yield the folder of a shop with all rows so far."""
+    """Land one delivery at a time in `landing`, and yield the folder of a shop with all rows so far."""
     tables, before = awkward_tables(seed=13), {}
+    for table in tables.keys() - DELIVERIES[0].keys():
+        write_table(folder / "landing" / f"{table}.parquet", table, tables[table])
     for number, delivery in enumerate(DELIVERIES):
         arrived = {}
         for table, count in delivery.items():
             arrived[table] = sorted(tables[table], key=lambda row: row.get("ingest_seq", 0))[:count]
-            write_table(folder / "landing" / table / f"{number}.parquet", table, arrived[table][before.get(table) :])
+            new_rows = arrived[table][before.get(table) :]
+            write_table(folder / "landing" / f"{table}.parquet" / f"{number}.parquet", table, new_rows)
         before = delivery
         yield write_tables(folder / f"so-far-{number}", **{**tables, **arrived})
 
@@ -54,14 +56,14 @@ def assert_all_current(spark, output, tables):
 def test_scheduled_runs_keep_all_tables_current(spark, tmp_path):
     landing, output = tmp_path / "landing", tmp_path / "output"
     for so_far in deliveries(tmp_path):
-        assert main(["follow", "--landing", str(landing), "--tables", so_far, "--output", str(output)]) == 0
+        assert main(["follow", "--tables", str(landing), "--output", str(output)]) == 0
         assert_all_current(spark, output, so_far)
 
 
 def test_running_streams_take_in_files_as_they_land(spark, tmp_path):
     output, landings = tmp_path / "output", deliveries(tmp_path)
-    shop = Shop.from_parquet(spark, next(landings))
-    queries = follow_exports(spark, shop, str(tmp_path / "landing"), str(output), every="1 second")
+    next(landings)
+    queries = follow_exports(spark, str(tmp_path / "landing"), str(output), every="1 second")
     try:
         queries[0].processAllAvailable()
         so_far = next(landings)

@@ -13,7 +13,7 @@ from tallyline.functions.money import to_doubles
 from tallyline.plans.ledger.shop import Shop
 from tallyline.plans.publishing import refresh as refresh_job
 from tallyline.plans.reports.channels import channel_report
-from tallyline.plans.reports.headline import monthly_report
+from tallyline.plans.reports.headline import kpi_summary, monthly_report
 from tallyline.sources.csv_files import InputError
 from tests.support import assert_same_rows
 
@@ -140,7 +140,20 @@ def test_complete_reports_add_up_to_the_headline(spark, tmp_path):
     assert_same_rows(channels, [("MKT", 1980.0), ("WEB", 1000.0), ("POPUP", 100.0)])
 
 
-def test_a_stopped_run_changes_nothing_and_the_next_replaces_everything(spark, tmp_path, monkeypatch):
+def test_daily_imports_number_rows_on_and_take_a_day_once(spark, tmp_path):
+    header = EXPORTS["raw_order_transaction.csv"].splitlines()[0]
+    late_lines = [header, "L1,O1,2024-01-05,U1,MKT,A,Lamp,2,1,1,canceled,", "L12,O10,2024-03-04,U1,WEB,A,Lamp,1,50,1,,"]
+    first = write_exports(tmp_path / "first")
+    second = write_exports(tmp_path / "second", raw_order_transaction="\n".join(late_lines))
+    tables = str(tmp_path / "tables")
+    for exports, day in [(first, "2024-03-04"), (second, "2024-03-05"), (second, "2024-03-05")]:
+        assert main(["import", "--input", str(exports), "--tables", tables, "--day", day]) == 0
+    last_rows = Shop.from_parquet(spark, tables).raw_lines.where("ingest_seq > 11")
+    assert_same_rows(last_rows.select("ingest_seq", "order_item_id"), [(12, "L11"), (13, "L1"), (14, "L12")])
+    assert kpi_summary(spark, tables).first().gross_gmv == 4250
+
+
+def test_a_stopped_run_changes_nothing_and_the_next_replaces_everything(spark, tmp_path, monkeypatch, capsys):
     output = tmp_path / "output"
     refresh_job.refresh(spark, str(write_exports(tmp_path / "first")), str(output))
     second = write_exports(tmp_path / "second", exclusion_list="customer_id,reason\n")
@@ -154,6 +167,7 @@ def test_a_stopped_run_changes_nothing_and_the_next_replaces_everything(spark, t
     assert main(["refresh", "--input", str(second), "--output", str(output)]) == 0
     assert [record["gross_gmv"] for record in records(output / "out_kpi_summary")] == ["4400"]
     assert len(records(output / "master_order_item")) == 11
+    assert "4,400" in capsys.readouterr().out
     assert json.loads((output / "dashboard_data.json").read_text("utf-8"))["kpi"]["gross_gmv"] == 4400
     assert (second / "raw_order_transaction.csv").read_text("utf-8") == EXPORTS["raw_order_transaction.csv"]
 
