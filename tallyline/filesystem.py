@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from contextlib import closing
 
@@ -10,6 +11,11 @@ from pyspark.sql import SparkSession
 _COPY_BUFFER_BYTES = 1 << 20
 
 
+def _name_order(name: str) -> tuple[str, str]:
+    """Numbers go by value, or Spark's part-100000 would come before its part-20000."""
+    return re.sub(r"[0-9]+", lambda digits: digits[0].zfill(40), name), name
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
@@ -37,11 +43,11 @@ class Location:
         self._system.mkdirs(self._handle)
 
     def names(self) -> list[str]:
-        """The folder's entries in order, without those that Spark treats as hidden."""
+        """The folder's entries in name order, without those that Spark treats as hidden."""
         if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._system.listStatus(self._handle))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted((name for name in names if not name.startswith(("_", "."))), key=_name_order)
 
     def move_to(self, target: Location) -> None:
         """Rename to a path that is still free."""

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.firsts import ROW_ORDER, top
+from tallyline.operators.firsts import ROW_ORDER
 
 # No lane of a key carries more than this fraction of an average task's rows.
 _LANE_SHARE = 0.25
@@ -74,12 +74,12 @@ def _as_list(on: str | Sequence[str]) -> list[str]:
 
 
 def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], spread_by: str, census: DataFrame) -> DataFrame:
-    # The n-th busiest key has at most 1/n of the rows, so `most / n` lanes are enough for it, and
-    # only the `most` busiest keys need any. That bounds the broadcast by the number of tasks.
+    # A key gets its share of `most` lanes. Fewer than `most` keys can have a share above one lane,
+    # which bounds the broadcast by the number of tasks.
     most = int(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) / _LANE_SHARE)
     counts = census.select(keys).dropna().groupBy(keys).agg(F.count("*").alias("_rows"))
-    busiest = top(counts, [F.desc("_rows"), *keys], most, number="_place")
-    busy_lanes = F.broadcast(busiest.select(*keys, F.ceil(most / F.col("_place")).alias("_lanes")))
+    share = F.col("_rows") / census.selectExpr("count(*)").scalar()
+    busy_lanes = F.broadcast(counts.select(*keys, F.ceil(most * share).alias("_lanes")).where("_lanes > 1"))
 
     lanes = F.coalesce("_lanes", F.lit(1))
     has_null_key = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))

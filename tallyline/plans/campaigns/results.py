@@ -12,7 +12,7 @@ from tallyline.operators.running import running
 from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.orders import is_promoted, roll_up_orders
 from tallyline.plans.ledger.shop import Shop
-from tallyline.workspace import checkpointed
+from tallyline.workspace import checkpointed, written
 
 _DISCOUNT_GROUP = ("brand", "channel_id", "is_promo")
 
@@ -89,7 +89,7 @@ def discounts(lines: DataFrame) -> DataFrame:
     ranked = ranked.withColumn("grp", F.struct(*_DISCOUNT_GROUP))
     totals = m.summarize(ranked, "grp", line_count="sum(lines)", list_value="sum(list_value)", gmv="sum(gmv)")
     holds_middle = "2 * lines_so_far >= line_count AND 2 * (lines_so_far - lines) <= line_count"
-    placed = lookup(ranked.drop("list_value", "gmv"), totals, "grp", spread_by="price_ratio")
+    placed = lookup(ranked.drop("list_value", "gmv"), written(totals), "grp", spread_by="price_ratio")
     medians = m.summarize(placed.where(holds_middle), *totals.columns, median_price_ratio="avg(price_ratio)")
     return medians.withColumn("discount_amount", F.expr("list_value - gmv")).select(
         "grp.*",

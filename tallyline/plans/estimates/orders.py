@@ -16,7 +16,7 @@ from tallyline.plans.ledger.shop import Shop
 from tallyline.workspace import checkpointed
 
 # An estimate's rank is off by at most one part in this many of its group's orders.
-_RANK_ACCURACY = 5000
+_RANK_ACCURACY = 1000
 
 
 def value_percentiles(orders: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:

@@ -68,7 +68,8 @@ class MasterStore:
         touched = reduce(DataFrame.union, (rows.select("order_id") for rows in (new_lines, displaced, redeemed)))
         statuses = surviving.select("order_id", "status").union(new_lines.select("order_id", "status"))
         redemptions = self._spark.read.schema(redeemed.schema).parquet(self._redemptions)
-        due = order_vouchers(redemptions, statuses).join(touched.distinct(), "order_id", "left_semi")
+        concerned = redemptions.select("order_id").distinct().join(touched.distinct(), "order_id", "left_semi")
+        due = concerned.join(order_vouchers(redemptions, statuses), "order_id", "left")
         return written(due.selectExpr("order_id", "struct(voucher_id) AS due"))
 
 

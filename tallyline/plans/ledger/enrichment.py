@@ -38,9 +38,6 @@ def add_margins(lines: DataFrame) -> DataFrame:
 
 
 def order_vouchers(vouchers: DataFrame, kept: DataFrame) -> DataFrame:
-    """Each redeemed order with the voucher of its first redemption, or null if one of its lines is canceled."""
-    firsts = first_per_key(vouchers, "order_id", ["voucher_id"])
-    canceled = with_status(kept, CANCELED).selectExpr("order_id", "true AS is_orphan").distinct()
-    return firsts.join(canceled, "order_id", "left").selectExpr(
-        "order_id", "IF(is_orphan, NULL, voucher_id) AS voucher_id"
-    )
+    """The voucher of each order: that of its first redemption, unless one of its lines is canceled."""
+    canceled_orders = with_status(kept, CANCELED).select("order_id").distinct()
+    return first_per_key(vouchers, "order_id", ["voucher_id"]).join(canceled_orders, "order_id", "left_anti")

@@ -35,7 +35,7 @@ def test_files_of_one_input_may_differ_in_layout(spark, tmp_path):
     from_windows = b'\xef\xbb\xbf"count",Name,name,,a.b `c`\r\n1,x,"two\r\nlines"\r\n\r\nN/A,,b\\\r\n'
     (tmp_path / "1 first+50%.csv").write_bytes(from_windows)
     (tmp_path / "2 [copy].csv").write_bytes(b'name,count\n" say ""hi"", ok ",3\n#c\n"NULL",5.0')
-    (tmp_path / "3.csv.gz").write_bytes(gzip.compress("name,count\nไฟ,6\n".encode()))
+    (tmp_path / "10.csv.gz").write_bytes(gzip.compress("name,count\nไฟ,6\n".encode()))
     assert rows_of(read_csv(spark, str(tmp_path), NAME_AND_COUNT).orderBy("ingest_seq").drop("ingest_seq")) == [
         ("two\r\nlines", 1), ("b\\", None), (' say "hi", ok ', 3), ("#c", None), (None, 5), ("ไฟ", 6),
     ]
