@@ -1,5 +1,6 @@
 """The batch jobs, by subject.
 
-A module has two kinds of function. Transformations take and return DataFrames, and keep money as
-exact decimals. Jobs take a session and the folder of the raw tables, and return doubles.
+A module has two kinds of function. Jobs take a session and the folder of the raw tables, and return
+doubles. Transformations take and return DataFrames, and keep money as exact decimals. Their parameters
+are named after the layer of `Shop` that they expect: `raw_lines`, `kept`, `lines`, `ledger` or `orders`.
 """

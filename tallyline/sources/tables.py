@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.sources.csv_files import read_csv
+from tallyline.filesystem import Location
+from tallyline.sources.csv_files import InputError, read_csv
 from tallyline.sources.schemas import SCHEMAS, exported_schema
 
 # The six inputs of the reporting job, with the names of their files.
@@ -25,7 +26,10 @@ def table_path(folder: str, table: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A stored table with exactly its declared columns, however it is partitioned."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table)).selectExpr(*SCHEMAS[table].names)
+    path, schema = table_path(folder, table), SCHEMAS[table]
+    if not Location(spark, path).exists():
+        raise InputError(f"Input {path} is missing.")
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
 def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -28,6 +28,11 @@ def test_a_result_is_shown_or_saved(spark, small_tables, tmp_path, capsys):
     assert_matches_definition(spark.read.parquet(str(tmp_path / "clean_layer")), "clean_layer", small_tables)
 
 
+def test_a_missing_table_is_named(spark, tmp_path, capsys):
+    assert main(["run", "kpi_summary", "--tables", str(tmp_path)]) == 1
+    assert "order_transaction.parquet is missing" in capsys.readouterr().err
+
+
 def test_an_unknown_job_is_refused():
     with pytest.raises(SystemExit):
         main(["run", "no_such_job", "--tables", "anywhere"])
