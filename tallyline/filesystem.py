@@ -85,13 +85,13 @@ class Location:
         with closing(packed if codec is None else codec.createInputStream(packed)) as stream:
             return bytes(stream.readNBytes(size))
 
-    def write(self, pieces: Iterable[str | Location]) -> None:
-        """Create the file from texts and the bytes of other files, in constant memory."""
+    def write(self, pieces: Iterable[str | bytes | Location]) -> None:
+        """Create the file from texts, bytes and the contents of other files, in constant memory."""
         copy_bytes = self._hadoop("io.IOUtils").copyBytes
         with closing(self._system.create(self._handle, False)) as target:
             for piece in pieces:
-                if isinstance(piece, str):
-                    target.write(bytearray(piece.encode()))
+                if not isinstance(piece, Location):
+                    target.write(bytearray(piece.encode() if isinstance(piece, str) else piece))
                     continue
                 with closing(piece._system.open(piece._handle)) as source:
                     copy_bytes(source, target, _COPY_BUFFER_BYTES)
