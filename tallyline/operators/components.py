@@ -2,7 +2,8 @@
 
 In each step every node merges into the neighbour, or itself, with the lowest hash. The graph
 shrinks by a constant factor per step whatever its shape, so long chains need logarithmically many
-steps, and the total work is linear in the number of edges.
+steps, and the total work is linear in the number of edges. The first steps go by the lowest id
+instead, which settles the common star around a first member at once.
 """
 
 from __future__ import annotations
@@ -12,9 +13,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.lookup import lookup
+from tallyline.operators.lookup import Census, lookup
 from tallyline.workspace import written
 
+_STEPS_BY_ID = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For the undirected `edges` (`node`, `other`), each linked `node` with its `component`.
@@ -42,12 +45,16 @@ def _stored_links(edges: DataFrame) -> DataFrame:
 
 
 def _choose_parents(links: DataFrame, step: int) -> DataFrame:
+    ends = F.explode(F.array("node", "other")).alias("node")
+    if step < _STEPS_BY_ID:
+        return links.select(F.col("node").alias("offer"), ends).groupBy("node").agg(F.min("offer").alias("parent"))
     hashed = (F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("id")) for end in ("node", "other"))
-    offers = links.select(F.least(*hashed).alias("offer"), F.explode(F.array("node", "other")).alias("node"))
+    offers = links.select(F.least(*hashed).alias("offer"), ends)
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("parent"))
 
 
 def _merge_ends(links: DataFrame, parents: DataFrame) -> DataFrame:
     one_end = lookup(links, parents, "node", spread_by="other")
-    both_ends = lookup(one_end, parents.toDF("other", "other_parent"), "other", spread_by="node", census=links)
+    of_other = parents.toDF("other", "other_parent")
+    both_ends = lookup(one_end, of_other, "other", spread_by="node", census=Census(links))
     return both_ends.selectExpr("parent AS node", "other_parent AS other")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.firsts import top_per_key
-from tallyline.operators.lookup import every_lane, lookup, own_lane
+from tallyline.operators.lookup import Census, every_lane, lookup, own_lane
 from tallyline.workspace import written
 
 _BULK_SIZE = 16
@@ -39,7 +39,7 @@ def frequent_itemsets(members: DataFrame, minimum: int, max_size: int) -> DataFr
     `baskets` and `items`, an array of structs with each item's `name` and own number of `baskets`.
     """
     supports = members.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= minimum)
-    frequent = lookup(shared_baskets(members), supports, "item", spread_by="basket", census=members)
+    frequent = lookup(shared_baskets(members), supports, "item", spread_by="basket", census=Census(members))
     members = written(
         frequent.where("baskets IS NOT NULL").selectExpr("basket", "size", "struct(baskets, item AS name) AS item")
     )
@@ -72,7 +72,7 @@ def _pair_occurrences(members: DataFrame, minimum: int) -> DataFrame:
     left_by_item = left.groupBy("item").agg(F.collect_list("basket").alias("left"))
     pairs = met.groupBy("first", "second").count()
     for side, other in (("first", "second"), ("second", "first")):
-        pairs = lookup(pairs, left_by_item.toDF(side, f"{side}_left"), side, spread_by=other, census=met)
+        pairs = lookup(pairs, left_by_item.toDF(side, f"{side}_left"), side, spread_by=other, census=Census(met))
     unseen = F.expr("array_union(coalesce(first_left, array()), coalesce(second_left, array()))")
     asked = (
         pairs.withColumn("unseen", unseen)

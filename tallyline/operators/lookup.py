@@ -6,6 +6,8 @@ key, and that is the usual shape of a lookup table. So the busy keys are salted
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,44 @@ from tallyline.operators.firsts import ROW_ORDER
 # No lane of a key carries more than this fraction of an average task's rows.
 _LANE_SHARE = 0.25
 
+# A sketch finds every key above a share of 1 in n if it tracks this many times n keys.
+_TRACKED_PER_BUSY_KEY = 8
+_MOST_BUSY_KEYS = 16_384
+_SKETCH_MERGERS = 512
+
+
+class Census:
+    """The busy keys of a table, found by frequent-items sketches when a salted join first asks for them.
+
+    All the `expected` keys are sketched in that one scan, so later joins on them cost none.
+    """
+
+    def __init__(self, rows: DataFrame, *expected: str | Sequence[str]):
+        self._rows = rows
+        self._expected = [tuple(_as_list(keys)) for keys in expected]
+        self._shares: dict[tuple[str, ...], dict[int, float]] = {}
+
+    def shares(self, keys: Sequence[str]) -> dict[int, float]:
+        """The estimated share of the rows that each of the most frequent keys holds, by the key's hash."""
+        if tuple(keys) not in self._shares:
+            self._sketch(sorted({tuple(keys), *self._expected} - self._shares.keys()))
+        return self._shares[tuple(keys)]
+
+    def _sketch(self, wanted: list[tuple[str, ...]]) -> None:
+        most = min(_most_lanes(self._rows), _MOST_BUSY_KEYS)
+        tracked = most * _TRACKED_PER_BUSY_KEY
+        sketches = (
+            F.expr(f"approx_top_k_accumulate(xxhash64({', '.join(keys)}), {tracked}) AS sketch_{number}")
+            for number, keys in enumerate(wanted)
+        )
+        partial = self._rows.groupBy(F.spark_partition_id() % _SKETCH_MERGERS).agg(F.count("*").alias("n"), *sketches)
+        merged = (f"approx_top_k_combine(sketch_{number}, {tracked})" for number in range(len(wanted)))
+        estimates = (F.expr(f"approx_top_k_estimate({sketch}, {most})") for sketch in merged)
+        found = partial.repartition(1).groupBy(F.lit(0).alias("all")).agg(F.sum("n"), *estimates).collect()
+        _, total, *frequent = found[0] if found else (0, 0, *([] for _ in wanted))
+        for keys, items in zip(wanted, frequent):
+            self._shares[keys] = {key_hash: count / total for key_hash, count in items}
+
 
 def lookup(
     facts: DataFrame,
@@ -23,19 +63,19 @@ def lookup(
     on: str | Sequence[str],
     *,
     spread_by: str = ROW_ORDER,
-    census: DataFrame | None = None,
+    census: Census | None = None,
 ) -> DataFrame:
     """Add the columns of `table`, which has one row per key. A miss or a null key gives nulls.
 
     A table under the session's broadcast threshold is broadcast. Otherwise the rows of each busy
     key are dealt to several lanes by a hash of `spread_by`, and its table row is copied to each.
-    Busy keys are counted in `census`: pass the raw table if `facts` is costly to compute twice.
+    They are found in `facts`; if that is costly to compute twice, pass the `census` of a table with like keys.
     """
     keys = _as_list(on)
     if fits_broadcast(table):
         joined = facts.join(F.broadcast(table), keys, "left")
     else:
-        joined = _salted_join(facts, table, keys, spread_by, facts if census is None else census)
+        joined = _salted_join(facts, table, keys, spread_by, census or Census(facts))
     return joined.selectExpr(*facts.columns, *(name for name in table.columns if name not in keys))
 
 
@@ -46,7 +86,7 @@ def mark_matches(
     flag: str,
     *,
     spread_by: str = ROW_ORDER,
-    census: DataFrame | None = None,
+    census: Census | None = None,
 ) -> DataFrame:
     """Keep every row, and add a flag, never null, that tells whether `table` has its key."""
     present = table.select(_as_list(on)).distinct().withColumn(flag, F.lit(True))
@@ -73,17 +113,21 @@ def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], spread_by: str, census: DataFrame) -> DataFrame:
-    # A key gets its share of `most` lanes. Fewer than `most` keys can have a share above one lane,
-    # which bounds the broadcast by the number of tasks.
-    most = int(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) / _LANE_SHARE)
-    counts = census.select(keys).dropna().groupBy(keys).agg(F.count("*").alias("_rows"))
-    share = F.col("_rows") / census.selectExpr("count(*)").scalar()
-    busy_lanes = F.broadcast(counts.select(*keys, F.ceil(most * share).alias("_lanes")).where("_lanes > 1"))
+def _most_lanes(rows: DataFrame) -> int:
+    return int(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / _LANE_SHARE)
+
+
+def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], spread_by: str, census: Census) -> DataFrame:
+    # A key gets its share of `most` lanes, rounded up to a power of two, so a few set tests tell its lanes.
+    most, busy = _most_lanes(facts), defaultdict(list)
+    for key_hash, share in census.shares(keys).items():
+        if most * share > 1:
+            busy[2 ** math.ceil(math.log2(most * share))].append(f"{key_hash}L")
+    types = dict(facts.dtypes)
+    hashed = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+    cases = " ".join(f"WHEN {hashed} IN ({', '.join(hashes)}) THEN {count}" for count, hashes in busy.items())
+    lanes = F.expr(f"CASE {cases} ELSE 1 END" if busy else "1")
 
-    lanes = F.coalesce("_lanes", F.lit(1))
     has_null_key = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
-    fact_lane = own_lane(spread_by, F.when(has_null_key, most).otherwise(lanes))
-    dealt = facts.join(busy_lanes, keys, "left").withColumn("_lane", fact_lane).drop("_lanes")
-    copied = table.join(busy_lanes, keys, "left").withColumn("_lane", every_lane(lanes)).drop("_lanes")
-    return dealt.join(copied, [*keys, "_lane"], "left")
+    dealt = facts.withColumn("_lane", own_lane(spread_by, F.when(has_null_key, most).otherwise(lanes)))
+    return dealt.join(table.withColumn("_lane", every_lane(lanes)), [*keys, "_lane"], "left")

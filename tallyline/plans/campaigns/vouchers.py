@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline.functions.money import to_doubles
 from tallyline.functions.times import read_date
 from tallyline.operators.firsts import first_per_key
-from tallyline.operators.lookup import lookup, mark_matches
+from tallyline.operators.lookup import Census, lookup, mark_matches
 from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.cleaning import flag_status
 from tallyline.plans.ledger.enrichment import order_vouchers
@@ -17,7 +17,7 @@ from tallyline.workspace import written
 
 def buyers_of_redeemed_orders(shop: Shop) -> DataFrame:
     """One stored row per redeemed order and customer on its lines, and whether one of those is canceled."""
-    lines = mark_matches(shop.kept_lines, shop.table("voucher_usage"), "order_id", "is_redeemed", census=shop.raw_lines)
+    lines = mark_matches(shop.kept_lines, shop.table("voucher_usage"), "order_id", "is_redeemed", census=shop.census)
     redeemed = flag_status(lines.where("is_redeemed"))
     return written(m.summarize(redeemed, "order_id", "customer_id", has_canceled="bool_or(is_canceled)"))
 
@@ -27,12 +27,13 @@ def audit_redemptions(vouchers: DataFrame, buyers: DataFrame, periods: DataFrame
     orders = m.summarize(buyers, "order_id", has_canceled="bool_or(has_canceled)")
     first_redemptions = m.summarize(vouchers, "order_id", first_seq="min(ingest_seq)")
     campaigns = m.summarize(periods, "voucher_id", periods="collect_set(struct(start_date, end_date))")
+    census = Census(vouchers, "voucher_id", "order_id", ["order_id", "customer_id"])
     checked = (
         vouchers.withColumn("date", read_date("redeemed_at"))
-        .transform(lookup, campaigns, "voucher_id", census=vouchers)
-        .transform(lookup, first_redemptions, "order_id", census=vouchers)
-        .transform(lookup, orders, "order_id", census=vouchers)
-        .transform(mark_matches, buyers, ["order_id", "customer_id"], "is_buyer", census=vouchers)
+        .transform(lookup, campaigns, "voucher_id", census=census)
+        .transform(lookup, first_redemptions, "order_id", census=census)
+        .transform(lookup, orders, "order_id", census=census)
+        .transform(mark_matches, buyers, ["order_id", "customer_id"], "is_buyer", census=census)
     )
     in_period = "coalesce(exists(periods, p -> date BETWEEN p.start_date AND p.end_date), false)"
     return checked.selectExpr(

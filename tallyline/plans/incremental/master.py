@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import to_doubles
-from tallyline.operators.lookup import lookup
+from tallyline.operators.lookup import Census, lookup
 from tallyline.plans.incremental.batches import half_years, settle_repeats
 from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.cleaning import reflag_exclusions
@@ -46,7 +46,7 @@ class MasterStore:
         surviving = stored.join(displaced, "ingest_seq", "left_anti")
         vouchers = self._due_vouchers(new_lines, displaced, surviving, redeemed)
 
-        revised = lookup(surviving, vouchers, "order_id", census=stored)
+        revised = lookup(surviving, vouchers, "order_id", census=Census(stored))
         revised = written(revised.where("due IS NOT NULL AND NOT voucher_id <=> due.voucher_id").drop("voucher_id"))
         adding = lookup(new_lines, vouchers, "order_id").unionByName(revised).selectExpr("*", "due.voucher_id")
         removing = displaced.unionByName(revised.select(*displaced.columns))

@@ -9,7 +9,7 @@ from tallyline.functions.money import read_price
 from tallyline.functions.text import is_blank
 from tallyline.functions.times import read_timestamp, year_month
 from tallyline.operators.firsts import first_per_key, keep_first
-from tallyline.operators.lookup import lookup, mark_matches
+from tallyline.operators.lookup import Census, lookup, mark_matches
 from tallyline.sources.schemas import SCHEMAS
 
 # Statuses match exactly. A returned line is still a sale: its reversal line takes the money back.
@@ -54,7 +54,7 @@ def flag_status(lines: DataFrame) -> DataFrame:
     )
 
 
-def match_catalog(lines: DataFrame, catalog: DataFrame, census: DataFrame | None = None) -> DataFrame:
+def match_catalog(lines: DataFrame, catalog: DataFrame, census: Census | None = None) -> DataFrame:
     """Add `is_blank_sku` and `is_ghost_sku`, and from the same join the product's attributes."""
     products = first_per_key(catalog, "sku", ["category", "brand", "list_price"]).selectExpr("*", "true AS _known")
     return (
@@ -64,7 +64,7 @@ def match_catalog(lines: DataFrame, catalog: DataFrame, census: DataFrame | None
     )
 
 
-def flag_listed_customers(lines: DataFrame, exclusions: DataFrame, census: DataFrame | None = None) -> DataFrame:
+def flag_listed_customers(lines: DataFrame, exclusions: DataFrame, census: Census | None = None) -> DataFrame:
     """Add `is_listed_customer`, the first sign of a staff or test order."""
     return mark_matches(lines, exclusions, "customer_id", "is_listed_customer", census=census)
 
@@ -80,14 +80,13 @@ def set_excluded(lines: DataFrame, rule: str = IS_INTERNAL) -> DataFrame:
     return lines.withColumn("is_excluded", F.expr(rule)).withColumn("is_counted", ~disqualified)
 
 
-def flag_lines(
-    kept: DataFrame, catalog: DataFrame, exclusions: DataFrame, census: DataFrame | None = None
-) -> DataFrame:
+def flag_lines(kept: DataFrame, catalog: DataFrame, exclusions: DataFrame, census: Census | None = None) -> DataFrame:
     """Type and flag order lines that hold no repeats. `census` is handed to the lookups."""
+    census = census or Census(kept, "customer_id", "sku")
     # The joins come first, so that rows are still narrow if they have to be shuffled.
     return (
         kept.transform(flag_listed_customers, exclusions, census)
-        .transform(match_catalog, catalog, census or kept)
+        .transform(match_catalog, catalog, census)
         .transform(add_times)
         .transform(add_amounts)
         .transform(flag_zero_priced)

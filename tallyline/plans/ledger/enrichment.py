@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.firsts import first_per_key
-from tallyline.operators.lookup import lookup
+from tallyline.operators.lookup import Census, lookup
 from tallyline.plans.ledger.cleaning import CANCELED, CLEAN_COLUMNS, with_status
 
 MASTER_COLUMNS = (
@@ -17,7 +17,7 @@ MASTER_COLUMNS = (
 )
 
 
-def add_channel(lines: DataFrame, channels: DataFrame, census: DataFrame | None = None) -> DataFrame:
+def add_channel(lines: DataFrame, channels: DataFrame, census: Census | None = None) -> DataFrame:
     """Add the channel's name and rate. Only the word `TRUE`, in any case, makes it an own store."""
     terms = first_per_key(channels, "channel_id", ["channel_name", "commission_rate", "is_own_store"])
     terms = terms.withColumn("is_own_store_bool", F.col("is_own_store").rlike(r"(?i)\Atrue\z"))

@@ -7,7 +7,7 @@ from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.operators.lookup import lookup
+from tallyline.operators.lookup import Census, lookup
 from tallyline.plans.ledger.cleaning import drop_repeats, flag_lines
 from tallyline.plans.ledger.enrichment import MASTER_COLUMNS, add_channel, add_margins, order_vouchers
 from tallyline.plans.ledger.orders import roll_up_orders
@@ -40,6 +40,11 @@ class Shop:
         """Order lines as exported, repeats included."""
         return self.table("order_transaction")
 
+    @cached_property
+    def census(self) -> Census:
+        """The busy keys of the order lines, shared by all their lookups."""
+        return Census(self.raw_lines, "sku", "customer_id", "channel_id", "order_id", ["order_id", "sku"])
+
     @cached_property
     def kept_lines(self) -> DataFrame:
         """The first row of each line id, still untyped."""
@@ -48,19 +53,19 @@ class Shop:
     @cached_property
     def lines(self) -> DataFrame:
         """Kept lines with typed prices and times, flags, signed amounts and product attributes."""
-        return self.flag(self.kept_lines, self.raw_lines)
+        return self.flag(self.kept_lines, self.census)
 
     @cached_property
     def ledger(self) -> DataFrame:
         """`lines` with their channel, commission, net revenue and margin."""
-        return self.add_margins(self.lines, self.raw_lines)
+        return self.add_margins(self.lines, self.census)
 
     @cached_property
     def master(self) -> DataFrame:
         """`ledger` with each order's voucher, in the columns of the published master layer."""
         vouchers = order_vouchers(self.table("voucher_usage"), self.kept_lines)
-        kept = lookup(self.kept_lines, vouchers, "order_id", census=self.raw_lines)
-        joined = self.add_margins(self.flag(kept, self.raw_lines), self.raw_lines)
+        kept = lookup(self.kept_lines, vouchers, "order_id", census=self.census)
+        joined = self.add_margins(self.flag(kept, self.census), self.census)
         return joined.selectExpr(*(name for name in MASTER_COLUMNS if name in joined.columns))
 
     @cached_property
@@ -68,10 +73,10 @@ class Shop:
         """One row per order among the sales lines."""
         return roll_up_orders(self.lines)
 
-    def flag(self, kept: DataFrame, census: DataFrame | None = None) -> DataFrame:
+    def flag(self, kept: DataFrame, census: Census | None = None) -> DataFrame:
         """Type and flag any lines without repeats by this shop's catalog and exclusion list."""
         return flag_lines(kept, self.table("product_catalog"), self.table("exclusion_list"), census)
 
-    def add_margins(self, lines: DataFrame, census: DataFrame | None = None) -> DataFrame:
+    def add_margins(self, lines: DataFrame, census: Census | None = None) -> DataFrame:
         """Add channel, commission, net revenue and margin to any typed lines by this shop's channels."""
         return add_margins(add_channel(lines, self.table("channel_master"), census))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators.firsts import first_non_null
+from tallyline.operators.lookup import Census
 from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.cleaning import (
     IS_INTERNAL,
@@ -30,7 +31,7 @@ FEATURES = {
 }
 
 
-def placed_orders(kept: DataFrame, exclusions: DataFrame, census: DataFrame | None = None) -> DataFrame:
+def placed_orders(kept: DataFrame, exclusions: DataFrame, census: Census | None = None) -> DataFrame:
     """Dated orders as customers placed them: canceled lines stay in, reversals and internal lines do not."""
     typed = add_amounts(add_times(flag_listed_customers(kept, exclusions, census)))
     placed = flag_status(flag_zero_priced(typed)).where(f"order_id IS NOT NULL AND is_sale AND NOT ({IS_INTERNAL})")
@@ -59,4 +60,4 @@ def score_recent_orders(orders: DataFrame, days: int = 90) -> DataFrame:
 def cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of cancellation for each order of the last 90 days, beside what has happened so far."""
     shop = Shop.from_parquet(spark, data_dir)
-    return score_recent_orders(placed_orders(shop.kept_lines, shop.table("exclusion_list"), shop.raw_lines))
+    return score_recent_orders(placed_orders(shop.kept_lines, shop.table("exclusion_list"), shop.census))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators.firsts import top_per_key
-from tallyline.operators.lookup import lookup
+from tallyline.operators.lookup import Census, lookup
 from tallyline.operators.running import running
 from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.shop import Shop
@@ -43,7 +43,7 @@ def recommend(purchases: DataFrame, count: int = 5) -> DataFrame:
     histories = m.summarize(owned, "customer_id", owns="count(*)")
     sized = lookup(owned, histories, "customer_id", spread_by="sku")
 
-    pulled = lookup(sized, _pulls(owned, skus), "sku", spread_by="customer_id", census=owned)
+    pulled = lookup(sized, _pulls(owned, skus), "sku", spread_by="customer_id", census=Census(owned))
     pulled = pulled.selectExpr("customer_id", "owns", "inline(pulls)")
     # Of the most popular SKUs a customer needs `count`, and one more for each that they own.
     wanted = F.expr(f"explode(sequence(IF(place = 1, 1, place + {count}), place + {count}))")
@@ -75,7 +75,7 @@ def _pulls(owned: DataFrame, skus: DataFrame) -> DataFrame:
     repeated = meetings.where(F.col("meetings") > _MIN_DEVIATIONS)
     judged = (
         repeated.transform(lookup, written(sources), "source", spread_by="sku")
-        .transform(lookup, skus.select("sku", "popularity"), "sku", spread_by="source", census=repeated)
+        .transform(lookup, skus.select("sku", "popularity"), "sku", spread_by="source", census=Census(repeated))
         .withColumn("excess", F.expr("meetings - all_meetings * popularity"))
         .where(f"excess > {_MIN_DEVIATIONS} * sqrt(1 + all_meetings * popularity)")
         .where(f"excess >= {_MIN_SHARE} * all_meetings")

@@ -124,5 +124,5 @@ def data_quality_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_quality_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export's rate of repeats, bad dates and bad SKUs, marked where it jumps fivefold."""
     shop = Shop.from_parquet(spark, data_dir)
-    lines = add_times(match_catalog(shop.kept_lines, shop.table("product_catalog"), shop.raw_lines))
+    lines = add_times(match_catalog(shop.kept_lines, shop.table("product_catalog"), shop.census))
     return find_spikes(line_counters(shop.raw_lines, lines, "exported_on", counters=EXPORT_FAULTS))

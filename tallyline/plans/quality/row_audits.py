@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import read_price, to_doubles
-from tallyline.operators.lookup import lookup
+from tallyline.operators.lookup import Census, lookup
 from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.cleaning import flag_lines
 from tallyline.plans.ledger.shop import Shop
@@ -35,7 +35,8 @@ def judge_rows(raw_lines: DataFrame, catalog: DataFrame, exclusions: DataFrame)
     firsts = m.summarize(raw_lines, "order_item_id", kept_seq="min(ingest_seq)").select("kept_seq")
     # Joined on the row number, which is unique, so that a line id sent countless times is no hot key.
     marked = raw_lines.join(firsts, F.expr("ingest_seq = kept_seq"), "left")
-    flagged = flag_lines(marked.withColumn("is_repeat", F.isnull("kept_seq")), catalog, exclusions, raw_lines)
+    census = Census(raw_lines, "customer_id", "sku")
+    flagged = flag_lines(marked.withColumn("is_repeat", F.isnull("kept_seq")), catalog, exclusions, census)
     cases = " ".join(f"WHEN {condition} THEN '{outcome}'" for outcome, condition in OUTCOMES.items())
     return flagged.withColumn("outcome", F.expr(f"CASE {cases} END"))
 

@@ -13,6 +13,7 @@ from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.cleaning import REVERSAL, with_status
 from tallyline.plans.ledger.shop import Shop
 from tallyline.plans.returns.reversals import RETURN_KEYS
+from tallyline.workspace import written
 
 
 def trace_reversals(lines: DataFrame) -> DataFrame:
@@ -71,8 +72,9 @@ def returns_by_sale_month(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop.from_parquet(spark, data_dir)
     # Few sales are ever reversed, and the raw rows tell cheaply which ones could be.
     reversed_goods = with_status(shop.raw_lines, REVERSAL)
-    marked = mark_matches(shop.kept_lines, reversed_goods, RETURN_KEYS, "has_reversal", census=shop.raw_lines)
-    involved = shop.flag(marked.where(f"has_reversal OR status = '{REVERSAL}'"), reversed_goods)
+    marked = mark_matches(shop.kept_lines, reversed_goods, RETURN_KEYS, "has_reversal", census=shop.census)
+    # Among these few rows other keys are busy than among all, so they are stored and get a census of their own.
+    involved = shop.flag(written(marked.where(f"has_reversal OR status = '{REVERSAL}'")))
     return to_doubles(refunds_by_month(trace_reversals(involved)))
 
 

@@ -11,6 +11,7 @@ from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.cleaning import RETURNED, REVERSAL, add_amounts, with_status
 from tallyline.plans.ledger.shop import Shop
 from tallyline.sources.schemas import ORDER_COLUMNS
+from tallyline.workspace import written
 
 # A reversal has a line id of its own; it belongs to its return through the order and the SKU.
 RETURN_KEYS = ("order_id", "sku")
@@ -18,17 +19,17 @@ RETURN_KEYS = ("order_id", "sku")
 _IS_RETURN, _IS_REVERSAL = f"status = '{RETURNED}'", f"status = '{REVERSAL}'"
 
 
-def missing_reversals(kept: DataFrame, notices: DataFrame, census: DataFrame | None = None) -> DataFrame:
+def missing_reversals(kept: DataFrame, notices: DataFrame) -> DataFrame:
     """The counter-entry of each returned line that has a return notice but no reversal yet.
 
     It is dated by the earliest notice and keeps its source's `ingest_seq`. Its line id is
     `R-<ingest_seq>`, with one more R in front than any exported id of that form has.
     """
-    taken = (census or kept).where("order_item_id LIKE 'R%'")
+    taken = kept.where("order_item_id LIKE 'R%'")
     prefix = taken.selectExpr("'R' || coalesce(max(regexp_extract(order_item_id, '^(R+)-')), '') || '-'").scalar()
     noticed = m.summarize(notices.dropna(), "order_item_id", returned_at="min(returned_at)")
     returns = with_status(kept, RETURNED).dropna(subset=RETURN_KEYS).join(noticed, "order_item_id")
-    marked = mark_matches(returns, with_status(kept, REVERSAL), RETURN_KEYS, "_reversed", census=census)
+    marked = mark_matches(returns, with_status(kept, REVERSAL), RETURN_KEYS, "_reversed")
     counter_entry = {
         "order_item_id": F.concat(prefix, "ingest_seq"),
         "created_at": F.expr("left(string(returned_at), 19)"),
@@ -77,8 +78,9 @@ def notice_findings(kept: DataFrame, notices: DataFrame) -> DataFrame:
 def append_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept lines, plus a reversal for every noticed return that the exports never reversed."""
     shop = Shop.from_parquet(spark, data_dir)
-    added = missing_reversals(shop.kept_lines, shop.table("return_notices"), shop.raw_lines)
-    ledger = shop.kept_lines.withColumn("is_added", F.lit(False)).union(added.withColumn("is_added", F.lit(True)))
+    kept = written(shop.kept_lines)
+    added = missing_reversals(kept, shop.table("return_notices"))
+    ledger = kept.withColumn("is_added", F.lit(False)).union(added.withColumn("is_added", F.lit(True)))
     return to_doubles(ledger.selectExpr("ingest_seq AS source_seq", "is_added", *ORDER_COLUMNS))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyline.operators.lookup import Census
 from tallyline.plans.ledger.shop import Shop
 from tallyline.sources.schemas import SCHEMAS
 from tallyline.sources.tables import table_path
@@ -31,7 +32,7 @@ def follow_exports(
 
     def ledger_lines(kept: DataFrame) -> DataFrame:
         shop = Shop.from_parquet(spark, tables_dir)
-        return shop.add_margins(clean_lines(shop, kept), kept)
+        return shop.add_margins(clean_lines(shop, kept), Census(kept))
 
     ledger = target("ledger_lines")
     consumers = appending(ledger_lines, ledger), counting(ledger_lines, target("quality_counters"))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.functions.money import to_doubles
 from tallyline.functions.times import year_month
+from tallyline.operators.lookup import Census
 from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.shop import Shop
 from tallyline.plans.reports.funnel import traffic_totals
@@ -62,7 +63,7 @@ def stream_daily_channel_totals(spark: SparkSession, data_dir: str, output_dir:
     """Stream the order exports into stored totals of value, revenue, margin and orders per day and channel."""
     shop, replay = Shop.from_parquet(spark, data_dir), Replay(spark, data_dir, output_dir, "order_transaction")
     ledger, totals = replay.target("daily_lines"), replay.target("daily_totals")
-    pricing = appending(lambda kept: daily_lines(shop.add_margins(shop.flag(kept), kept)), ledger)
+    pricing = appending(lambda kept: daily_lines(shop.add_margins(shop.flag(kept), Census(kept))), ledger)
     start_deduplicating(replay.stream("order_transaction"), ledger, pricing).awaitTermination()
     start_daily_totals(ledger.follow(), totals).awaitTermination()
     return to_doubles(totals.current())
