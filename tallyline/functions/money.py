@@ -18,7 +18,8 @@ PRICE = "decimal(18,6)"
 # Holds any total with all its decimals, and leaves room to add or scale it without losing one.
 AMOUNT = "decimal(32,10)"
 
-_NUMBER = rf"\A{SPACE}*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{{1,4}})?){SPACE}*\z"
+# An exponent of more than four significant digits is far outside any price, and costly to try.
+_NUMBER = rf"\A{SPACE}*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?0*\d{{1,4}})?){SPACE}*\z"
 
 
 def try_read_price(text: Column | str) -> Column:
@@ -65,11 +66,29 @@ def rounded_ratio(
 def rounded_point_gap(part: str, whole: str, other_part: str, other_whole: str) -> Column:
     """One percentage minus another, to one decimal with halves to even; null where a whole is 0.
 
-    A common divisor would not fit in a decimal. The gap is taken in doubles and cut to eleven
-    places, which removes their noise so that a true half is seen as one.
+    Each side is a whole number of twentieths of a point and a rest. The gap is a tie only if the rests
+    are equal, and otherwise only their order matters, so it is decided exactly.
     """
-    points = 100 * (ratio(part, whole) - ratio(other_part, other_whole))
-    return F.bround(points.cast("decimal(38,11)"), 1)
+    sides = []
+    for top, bottom in ((part, whole), (other_part, other_whole)):
+        top, bottom = F.col(top).cast(AMOUNT) * 2000, F.col(bottom).cast(AMOUNT)
+        top, size = F.when(bottom < 0, -top).otherwise(top), F.when(bottom != 0, F.abs(bottom))
+        rest = F.pmod(top, size)
+        sides.append((F.call_function("div", top - rest, size), rest, size))
+    (steps, rest, size), (other_steps, other_rest, other_size) = sides
+    order = _compare_products(rest, other_size, other_rest, size)
+    return F.bround((2 * (steps - other_steps) + order) * F.lit(Decimal("0.025")), 1)
+
+
+def _compare_products(*amounts: Column) -> Column:
+    """The sign of a b - c d. The products would not fit a decimal, so each amount is cut into two of 16 digits."""
+    digits, base, decisive = "decimal(18,0)", 10**16, 10**17
+    a, b, c, d = (F.call_function("div", amount, F.lit(10**6)).cast(digits) for amount in amounts)
+    a_low, b_low, c_low, d_low = ((amount % 10**6 * 10**10).cast(digits) for amount in amounts)
+    difference = a * b - c * d
+    for lower in (a * b_low + a_low * b - c * d_low - c_low * d, a_low * b_low - c_low * d_low):
+        difference = F.greatest(F.least(difference, F.lit(decisive)), F.lit(-decisive)) * base + lower
+    return F.signum(difference).cast("int")
 
 
 def margin_pct(margin: Column | str, gmv: Column | str) -> Column:

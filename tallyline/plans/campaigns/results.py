@@ -67,7 +67,7 @@ def with_list_price(lines: DataFrame) -> DataFrame:
     """The sales lines whose price can be set against a list price, with that `price_ratio`."""
     comparable = m.sales(lines).where("quantity > 0 AND list_price > 0 AND unit_price_num > 0")
     # Whole millionths are exact as doubles, so equal ratios of different prices come out equal.
-    millionths = (F.expr(f"bigint({price} * 1000000)") for price in ("unit_price_num", "list_price"))
+    millionths = (F.expr(f"double({price} * 1000000)") for price in ("unit_price_num", "list_price"))
     return comparable.withColumn("price_ratio", ratio(*millionths))
 
 
