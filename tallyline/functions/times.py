@@ -14,8 +14,40 @@ _CLOCK = r"[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
 _OFFSET = r" ?(?:Z|[+-]\d\d(?::?\d\d)?)"
 _ISO = rf"\A{SPACE}*({_DAY}(?:{_CLOCK}|(?!{_OFFSET})))(?:{_OFFSET})?{SPACE}*\z"
 
+MONTHS = (
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+)
+
+# Four times the twelve months: by number, by two digits, by name and by its first three letters.
+_MONTH_SPELLINGS = ",".join(
+    form.format(number, name.lower())
+    for form in ("{0}", "{0:02}", "{1}", "{1:.3}")
+    for number, name in enumerate(MONTHS, 1)
+)
+# Four times the 24 hours: on both clocks, with one digit or two. A 0 goes first, so that no hour is midnight.
+_HOURS = [(hour, "") for hour in range(24)] + [(hour or 12, half) for half in ("am", "pm") for hour in range(12)]
+_HOUR_SPELLINGS = ",".join([*(f"0{hour:0{digits}}{half}" for digits in (1, 2) for hour, half in _HOURS), "0"])
+_YEAR = r"(?!0000)\d\d\d\d"
+_OTHER_SPELLINGS = rf"""(?ix) \A {SPACE}*+
+    (?: (?<year1>{_YEAR}) (?<mark>[-/.]) (?<month1>\d\d?) \k<mark> (?<day1>\d\d?)
+      | (?<year2>{_YEAR}) (?<month2>\d\d) (?<day2>\d\d)
+      | (?<day3>\d\d?) {SPACE}++ (?<month3>[a-z]++) {SPACE}++ (?<year3>{_YEAR})
+      | (?<month4>[a-z]++) {SPACE}++ (?<day4>\d\d?) ,? {SPACE}++ (?<year4>{_YEAR}) )
+    (?: {SPACE}++ (?<hour>\d\d?) : (?<minute>\d\d) (?: : (?<second>[0-5]\d) )? {SPACE}*+ (?<half>[ap]m)? )?
+    {SPACE}*+ \z"""
+
 
 def read_timestamp(text: Column | str) -> Column:
+    """The time in the text, in any spelling that leaves no doubt about day and month; else null.
+
+    Beside those of `read_usual_timestamp`, these are `2024/3/5` with slashes, dots or dashes,
+    `20240305`, `5 Mar 2024` and `March 5, 2024`, each alone or with a 24-hour or a 12-hour clock.
+    """
+    return F.coalesce(read_usual_timestamp(text), _read_other_spelling(text))
+
+
+def read_usual_timestamp(text: Column | str) -> Column:
     """The time written as ISO text or as `DD/MM/YYYY HH:MM`; null for anything else.
 
     Whatever follows a day-first time is dropped, and an ISO offset is ignored. Day and month are
@@ -25,6 +57,18 @@ def read_timestamp(text: Column | str) -> Column:
     return F.regexp_extract(as_iso, _ISO, 1).try_cast("timestamp_ntz")
 
 
+def _read_other_spelling(text: Column | str) -> Column:
+    def rewritten(replacement: str) -> Column:
+        return F.lower(F.regexp_replace(text, _OTHER_SPELLINGS, replacement))
+
+    year, month, day = (rewritten("".join(f"${{{part}{way}}}" for way in "1234")) for part in ("year", "month", "day"))
+    minute, second = (rewritten(f"0${{{part}}}").try_cast("int") for part in ("minute", "second"))
+    month = (F.find_in_set(month, F.lit(_MONTH_SPELLINGS)) - 1) % 12 + 1
+    hour = (F.find_in_set(rewritten("0${hour}${half}"), F.lit(_HOUR_SPELLINGS)) - 1) % 24
+    time = F.try_make_timestamp_ntz(year.try_cast("int"), month, day.try_cast("int"), hour, minute, second)
+    return F.when(F.regexp_like(text, F.lit(_OTHER_SPELLINGS)), time)
+
+
 def is_day_first(text: Column | str) -> Column:
     """Whether the text starts like `DD/MM/YYYY HH:MM`, possible date or not."""
     return F.regexp_like(text, F.lit(_DAY_FIRST))

@@ -12,14 +12,19 @@ WITH stripped AS (
                 THEN regexp_replace(time_text, '(?s)^(\d\d)/(\d\d)/(\d{4})\D+(\d\d:\d\d).*', '\3-\2-\1 \4')
             WHEN regexp_full_match(time_text, '\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?')
                 THEN regexp_extract(time_text, '^.{10}([ T][\d:.]+)?')
-        END AS iso_text
+        END AS iso_text,
+        regexp_extract(time_text, '^(\d{4}[-/.]\d+[-/.]\d+|\d{8}|\w+ \w+,? \d{4})(?: (.+))?$', ['day', 'clock']) AS other
     FROM stripped
 ), parsed AS (
     SELECT * EXCLUDE (price_text, time_text, iso_text),
         CASE WHEN regexp_full_match(price_text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
             THEN TRY_CAST(price_text AS DECIMAL(18,6)) END AS read_price,
-        CASE WHEN iso_text[12:13] <> '24' AND iso_text[:4] <> '0000' THEN TRY_CAST(iso_text AS TIMESTAMP) END
-            AS created_ts
+        CASE
+            WHEN iso_text[12:13] <> '24' AND iso_text[:4] <> '0000' THEN TRY_CAST(iso_text AS TIMESTAMP)
+            WHEN iso_text IS NULL
+                THEN try_strptime(other.day, ['%Y/%m/%d', '%Y-%m-%d', '%Y.%m.%d', '%Y%m%d', '%d %b %Y', '%B %d, %Y'])::DATE
+                    + try_strptime(coalesce(nullif(other.clock, ''), '0:00'), ['%H:%M:%S', '%H:%M', '%I:%M %p'])::TIME
+        END AS created_ts
     FROM spelt
 )
 SELECT *,

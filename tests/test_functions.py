@@ -29,7 +29,8 @@ def applied(spark, function, texts) -> dict:
 
 def test_prices(spark):
     readable = {
-        "฿1,090": "1090", "1.29E+3": "1290", "-35": "-35", "฿-1,200": "-1200", "+7.333": "7.333", ".5": "0.5",
+        "฿1,090": "1090", "1.29E+3": "1290", "2e00002": "200",
+        "-35": "-35", "฿-1,200": "-1200", "+7.333": "7.333", ".5": "0.5",
         "5.": "5", "\t12\u00a0฿": "12", "฿ 1,2,3\n": "123", "0": "0", "999999999999.000001": "999999999999.000001",
     }
     junk = [None, "", "฿", "free", "$19", "(240)", "310 THB", "1 000", "1e", "--1", "1e-999999999", "9" * 50_000 + "x"]
@@ -55,6 +56,17 @@ def test_times(spark):
     assert applied(spark, read_timestamp, expected) == expected
 
 
+def test_other_unambiguous_spellings(spark):
+    days = ["2024/03/10", "2024-3-10", "2024-03-10", "2024.03.10", "20240310", "10 mAR 2024", "MARCH 10, 2024"]
+    clocks = {"": (0, 0), " 02:07:08": (2, 7, 8), " 2:07": (2, 7), " 23:59": (23, 59), " 9:07 AM": (9, 7)}
+    clocks |= {" 12:07 AM": (0, 7), " 12:07 pm": (12, 7), " 01:07:08 PM": (13, 7, 8)}
+    expected = {f"\u00a0{day}{clock}\t": datetime(2024, 3, 10, *clocks[clock]) for day in days for clock in clocks}
+    impossible = ["2024/04/31", "20241301", "30 Feb 2024", "2024/3/5 24:00", "2024/3/5 13:00 PM", "2024/3/5 0:10 AM"]
+    doubtful = ["05/06/2024", "5.6.2024", "2024/3-5", "5 Marsh 2024", "March 2024", "2024/3/5 9:07:60", "00000101"]
+    expected.update(dict.fromkeys(impossible + doubtful))
+    assert applied(spark, read_timestamp, expected) == expected
+
+
 def test_months(spark):
     assert applied(spark, next_month, ["2023-12", "2024-01"]) == {"2023-12": "2024-01", "2024-01": "2024-02"}
     last_minute = "31/01/2024 23:59"
@@ -91,6 +103,20 @@ def test_a_gap_of_exactly_half_a_tenth_goes_to_even(spark):
     assert rows_of(gaps) == [(Decimal("0.2"),), (Decimal("0.2"),), (Decimal("0.0"),)]
 
 
+def test_gaps_are_exact_for_any_size_and_however_near_a_tie(spark):
+    rng, tiny = random.Random(4), Fraction(1, 10**10)
+    sides = [(Fraction("-204.95"), Fraction("0.8"), Fraction(40), Fraction(100))]
+    for _ in range(300):
+        whole, other = (Fraction(rng.randrange(1, 10 ** rng.randrange(1, 20)) * 6, 1000) for _ in "12")
+        whole, gap = whole * rng.choice([1, 1, -1]), Fraction(rng.randrange(-9000, 9000), 2000)
+        sides.append((whole * (gap + Fraction(1, 3)) + rng.choice([-tiny, 0, tiny]), whole, other / 3, other))
+    exact = [[Decimal(f"{amount / tiny}e-10") for amount in row] for row in sides]
+    amounts = spark.createDataFrame(exact, ", ".join(f"{name} decimal(32,10)" for name in "abcd"))
+    gaps = [Fraction(gap) for (gap,) in amounts.select(rounded_point_gap(*"abcd")).collect()]
+    assert gaps == [round(100 * (a / b - c / d), 1) for a, b, c, d in sides]
+    assert gaps[0] == Fraction("-25658.8")
+
+
 def test_amounts_are_rounded_to_even_and_printed_plainly(spark):
     texts = ["0", "100", "0.125", "-0.135", "10.50"]
     amounts = spark.createDataFrame([(text,) for text in texts], "a string").select(F.col("a").cast("decimal(38,10)"))
