@@ -13,20 +13,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.itemsets import shared_baskets
-from tallyline.operators.lookup import every_lane, lookup, own_lane
+from tallyline.operators.lookup import Census, every_lane, lookup, own_lane
 from tallyline.operators.running import running
-from tallyline.workspace import written
+from tallyline.workspace import discard, written
 
 _LANE_ITEMS = 2048
 _SLOW_STEP = 0.75
 _FIXED = ("id", "baskets", "total_weight")
 
 
-def basket_centrality(members: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+def basket_centrality(
+    members: DataFrame, damping: float = 0.85, tolerance: float = 0.001, most_steps: int | None = None
+) -> DataFrame:
     """One row per `item` that shares a basket, with `neighbours`, `total_weight` and `score`.
 
     `members` holds distinct (`basket`, `item`) rows and is read several times. A link weighs as much
     as the number of shared baskets. Every score is within the fraction `tolerance` of the true one.
+    If that is not proven after `most_steps`, by default as many as any graph needs, `RuntimeError` is raised.
     """
     shared = written(shared_baskets(members))
     items = shared.groupBy("item").agg(
@@ -39,25 +42,26 @@ def basket_centrality(members: DataFrame, damping: float = 0.85, tolerance: floa
     numbers = items.selectExpr("item", "id", "largest.basket AS largest_basket")
     links = written(lookup(shared, numbers, "item", spread_by="basket").drop("item"))
     return (
-        items.join(_scores(items, links, damping, tolerance), "id")
+        items.join(_scores(items, links, damping, tolerance, most_steps), "id")
         .join(_further_neighbours(links), "id", "left")
         .selectExpr("item", "largest.size - 1 + coalesce(further, 0) AS neighbours", "total_weight", "score")
     )
 
 
-def _scores(items: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def _scores(items: DataFrame, links: DataFrame, damping: float, tolerance: float, most_steps: int | None) -> DataFrame:
     count, weight = items.selectExpr("greatest(count(*), 1)", "coalesce(sum(total_weight), 1)").first()
     teleport, floor = (1 - damping) / count, damping / weight
     # An undamped walk settles in proportion to weight, which makes that a close first guess.
     first_guess = teleport + floor * F.col("total_weight")
     state = items.select(*_FIXED, first_guess.alias("guess"), first_guess.alias("earlier"))
 
-    momentum, last_excess = 1.0, math.inf
-    for _ in range(math.ceil(math.log(tolerance * teleport / 2, damping))):
+    momentum, last_excess, census = 1.0, math.inf, Census(links)
+    for _ in range(most_steps or math.ceil(math.log(tolerance * teleport / 4, damping)) + 1):
         # With every guess at least `floor` times its weight, a step within this allowance proves the
         # tolerance: summed over all later steps, each of the two terms adds up to at most the score.
         allowance = tolerance / 2 * (teleport + (1 - damping) * floor * F.col("total_weight"))
-        stepped = _walk(state, links).withColumn("score", teleport + damping * F.col("inflow"))
+        stepped = _walk(state, links, census).withColumn("score", teleport + damping * F.col("inflow"))
+        superseded = state
         state = written(
             stepped.select(
                 *_FIXED,
@@ -67,20 +71,21 @@ def _scores(items: DataFrame, links: DataFrame, damping: float, tolerance: float
                 F.col("guess").alias("earlier"),
             )
         )
+        discard(superseded)
         excess, floor = state.selectExpr("greatest(max(excess), 0)", "greatest(min(guess / total_weight), 0)").first()
         if excess <= 1:
-            break
+            return state.select("id", "score")
         # Plain steps crawl where parts of the graph are cut off; overshooting then needs a third as many.
         if excess > _SLOW_STEP * last_excess:
             momentum = 2 / (1 + math.sqrt(1 - damping**2))
         last_excess = excess
-    return state.select("id", "score")
+    raise RuntimeError(f"The scores did not settle to within {tolerance}; allow more steps.")
 
 
-def _walk(state: DataFrame, links: DataFrame) -> DataFrame:
+def _walk(state: DataFrame, links: DataFrame, census: Census) -> DataFrame:
     """Add `inflow`: what an item gets when every item shares out its `guess` among its neighbours by weight."""
     shares = state.withColumn("share", F.expr("guess / total_weight"))
-    paid_in = lookup(links, shares.select("id", "share"), "id", spread_by="basket")
+    paid_in = lookup(links, shares.select("id", "share"), "id", spread_by="basket", census=census)
     pots = paid_in.groupBy("basket", "size").agg(F.sum("share").alias("pot"))
     received = _with_basket(links, pots).groupBy("id").agg(F.sum("pot").alias("received"))
     return shares.join(received, "id").withColumn("inflow", F.expr("received - baskets * share"))

@@ -32,9 +32,14 @@ def top(rows: DataFrame, order_by: Sequence[Column | str], count: int, number: s
     return number_few(rows.orderBy(*order_by).limit(count), order_by, number)
 
 
-def keep_first(rows: DataFrame, key: str) -> DataFrame:
-    """The first row of each key, whole. All null keys count as one."""
-    return top_per_key(rows, [key], [ROW_ORDER], 1, number="_place").drop("_place")
+def keep_first(rows: DataFrame, key: str, *, shared: bool = False) -> DataFrame:
+    """The first row of each key, whole. All null keys count as one.
+
+    Spark reuses a shuffle within a plan only if all its readers want the same columns. `shared` sees to
+    that, by naming the other columns in the ordering, where they never get to decide.
+    """
+    order = [ROW_ORDER, *(rows.drop(ROW_ORDER, key).columns if shared else ())]
+    return top_per_key(rows, [key], order, 1, number="_place").drop("_place")
 
 
 def first_per_key(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

@@ -44,44 +44,44 @@ def frequent_itemsets(members: DataFrame, minimum: int, max_size: int) -> DataFr
         frequent.where("baskets IS NOT NULL").selectExpr("basket", "size", "struct(baskets, item AS name) AS item")
     )
 
-    found = written(_pair_occurrences(members, minimum).selectExpr("basket", "array(first, second) AS items"))
-    levels = [_frequent(found, minimum)]
-    steps = _keeping(found, levels[0]).selectExpr("basket", "items[0] AS last", "items[1] AS next")
+    met, late, pairs = _frequent_pairs(members, minimum)
+    levels = [pairs.selectExpr("array(first, second) AS items", "baskets")]
+    found, steps = met.unionByName(late).selectExpr("basket", "array(first, second) AS items"), None
     for size in range(2, max_size):
-        growing = _keeping(found, levels[-1]).withColumn("last", F.col("items")[size - 1])
-        grown = growing.join(steps, ["basket", "last"])
-        found = written(grown.selectExpr("basket", "array_append(items, next) AS items"))
-        levels.append(_frequent(found, minimum))
+        # Occurrences are stored only once their set is known to be frequent.
+        growing = written(lookup(found, levels[-1], "items", spread_by="basket").where("baskets IS NOT NULL"))
+        steps = steps or growing.selectExpr("basket", "items[0] AS last", "items[1] AS next")
+        grown = growing.withColumn("last", F.col("items")[size - 1]).join(steps, ["basket", "last"])
+        found = grown.selectExpr("basket", "array_append(items, next) AS items")
+        levels.append(written(found.groupBy("items").agg(F.count("*").alias("baskets")).where(f"baskets >= {minimum}")))
     return reduce(DataFrame.union, levels)
 
 
-def _frequent(found: DataFrame, minimum: int) -> DataFrame:
-    return found.groupBy("items").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= minimum)
+def _frequent_pairs(members: DataFrame, minimum: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Where pairs are met directly, where they are found in a basket that one item has left, and their totals.
 
-
-def _keeping(found: DataFrame, frequent: DataFrame) -> DataFrame:
-    return lookup(found, frequent, "items", spread_by="basket").where("baskets IS NOT NULL")
-
-
-def _pair_occurrences(members: DataFrame, minimum: int) -> DataFrame:
-    """Rows (`basket`, `first`, `second`) that are complete for every pair that reaches `minimum`."""
+    The first two have `basket`, `first` and `second`, and together are complete for every frequent
+    pair. The first is only a plan: its rows are counted as they arise, and never stored.
+    """
     bulk = members.where(F.col("size") > _BULK_SIZE)
-    left = top_per_key(bulk, ["item"], [F.desc("size"), "basket"], min(minimum - 1, _MOST_BASKETS_LEFT))
-    met = written(_pairs_by_tile(members.join(left, ["basket", "item"], "left_anti")))
+    left = written(top_per_key(bulk, ["item"], [F.desc("size"), "basket"], min(minimum - 1, _MOST_BASKETS_LEFT)))
+    met = _pairs_by_tile(members.join(left, ["basket", "item"], "left_anti"))
 
     left_by_item = left.groupBy("item").agg(F.collect_list("basket").alias("left"))
-    pairs = met.groupBy("first", "second").count()
+    pairs = met.groupBy("first", "second").agg(F.count("*").alias("baskets"))
+    census = Census(members.selectExpr("item AS first", "item AS second"), "first", "second")
     for side, other in (("first", "second"), ("second", "first")):
-        pairs = lookup(pairs, left_by_item.toDF(side, f"{side}_left"), side, spread_by=other, census=Census(met))
-    unseen = F.expr("array_union(coalesce(first_left, array()), coalesce(second_left, array()))")
-    asked = (
-        pairs.withColumn("unseen", unseen)
-        .where(F.col("count") + F.size("unseen") >= minimum)
-        .select(F.explode("unseen").alias("basket"), "first", "second")
-    )
+        pairs = lookup(pairs, left_by_item.toDF(side, f"{side}_left"), side, spread_by=other, census=census)
+    unseen = "array_union(coalesce(first_left, array()), coalesce(second_left, array())) AS unseen"
+    pairs = pairs.selectExpr("first", "second", "baskets", unseen)
+    hopeful = written(pairs.where(F.col("baskets") + F.size("unseen") >= minimum))
+
+    late = hopeful.select(F.explode("unseen").alias("basket"), "first", "second")
     for side in ("first", "second"):
-        asked = asked.join(members.selectExpr("basket", f"item AS {side}"), ["basket", side], "left_semi")
-    return met.unionByName(asked)
+        late = late.join(members.selectExpr("basket", f"item AS {side}"), ["basket", side], "left_semi")
+    counts = hopeful.drop("unseen").union(late.selectExpr("first", "second", "1L"))
+    totals = counts.groupBy("first", "second").agg(F.sum("baskets").alias("baskets"))
+    return met, late, written(totals.where(F.col("baskets") >= minimum))
 
 
 def _pairs_by_tile(members: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.firsts import ROW_ORDER
+from tallyline.workspace import written
 
 # No lane of a key carries more than this fraction of an average task's rows.
 _LANE_SHARE = 0.25
@@ -93,10 +94,25 @@ def mark_matches(
     return lookup(facts, present, on, spread_by=spread_by, census=census).withColumn(flag, F.isnotnull(flag))
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """At least those of `rows` whose key, null included, is in `wanted`, found without shuffling them.
+
+    The others are dropped if the hashes of the wanted keys are few enough to broadcast.
+    """
+    hashes = written(wanted.select(F.xxhash64(key).alias("_hash")).distinct())
+    if not fits_broadcast(hashes):
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The planner's estimate of the table's size."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the planner's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    plan = table._jdf.queryExecution().optimizedPlan()
-    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
+    """Whether the estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(table) <= table._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def own_lane(spread_by: str, lanes: Column) -> Column:

@@ -166,6 +166,12 @@ def test_centrality_equals_solving_the_full_graph(spark, as_if_large, baskets):
     np.testing.assert_allclose(found["score"], scores, rtol=0.001)
 
 
+def test_scores_that_have_not_settled_are_not_returned(spark):
+    chain = [{number, number + 1} for number in range(6)]
+    with pytest.raises(RuntimeError, match="did not settle"):
+        basket_centrality(members_of(spark, chain), most_steps=1)
+
+
 def test_a_basket_of_everything_is_never_expanded_into_pairs(spark):
     """Its 1.8 billion pairs could not be listed within a test."""
     items = 60_000
