@@ -6,13 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.workspace import checkpointed
+from tallyline.operators.lookup import lookup
+from tallyline.workspace import checkpointed, written
 
-# The most common values of a category get a weight of their own; rarer ones share the intercept.
-_WEIGHTED_VALUES = 100
+# Imagined examples at the overall rate, which temper the rate of a rare category value.
+_PRIOR_EXAMPLES = 20
 
 
 def add_chance(
@@ -20,9 +21,10 @@ def add_chance(
 ) -> DataFrame:
     """Learn the boolean column `outcome` from `examples`, and add its chance to `cases` as `name`.
 
-    `features` are SQL expressions that hold for both tables; text is taken as a category. They should
-    be coarse: equal examples are merged into one weighted row, so that the solver's passes go over a
-    table whose size does not depend on the number of examples.
+    `features` are SQL expressions that hold for both tables; text is taken as a category, and each of
+    its values stands for its own smoothed rate among the examples. Numbers should be coarse: equal
+    examples are merged into one weighted row, so that the solver's passes go over a table whose size
+    does not depend on the number of examples.
     """
     columns = {f"_{feature}": F.expr(expression) for feature, expression in features.items()}
     cells = checkpointed(examples.withColumns(columns).groupBy(*columns, outcome).count())
@@ -30,7 +32,12 @@ def add_chance(
     if yes in (0, overall):
         return cases.withColumn(name, F.lit((yes + 1) / (overall + 2)))
 
-    inputs = [number.cast("double") for column in columns for number in _as_numbers(cells, column)]
+    described = cases.withColumns(columns)
+    for column in (name for name, kind in cells.dtypes if kind == "string"):
+        effects = _effects(cells, column, outcome, yes / overall)
+        cells, described = (_with_effect(rows, effects, column) for rows in (cells, described))
+
+    inputs = [F.col(column).cast("double") for column in columns]
     merged = cells.groupBy(F.array(*inputs).alias("inputs"), F.col(outcome).cast("double").alias("label"))
     # This bounded table goes to the solver in a fixed order, so that a rerun finds the same weights.
     training = merged.agg(F.sum("count").alias("weight")).repartition(1).sortWithinPartitions("inputs", "label")
@@ -38,11 +45,18 @@ def add_chance(
     model = learner.fit(training.withColumn("features", array_to_vector("inputs")))
     log_odds = sum((number * weight for number, weight in zip(inputs, model.coefficients.tolist())), model.intercept)
     chance = 1 / (1 + F.exp(-log_odds))
-    return cases.withColumns(columns).select(*cases.columns, chance.alias(name))
+    return described.select(*cases.columns, chance.alias(name))
+
+
+def _effects(cells: DataFrame, column: str, outcome: str, rate: float) -> DataFrame:
+    """How far each value of a category, null included, moves the log odds from those of the overall `rate`."""
+    yes = f"sum(IF({outcome}, count, 0)) / {rate}D + {_PRIOR_EXAMPLES}"
+    no = f"sum(IF({outcome}, 0, count)) / {1 - rate}D + {_PRIOR_EXAMPLES}"
+    effect = F.expr(f"round(ln(({yes}) / ({no})), 2) AS _effect")
+    return written(cells.groupBy(F.struct(column).alias("_category")).agg(effect))
 
 
-def _as_numbers(cells: DataFrame, column: str) -> list[Column]:
-    if dict(cells.dtypes)[column] != "string":
-        return [F.col(column)]
-    common = cells.groupBy(column).agg(F.sum("count").alias("uses")).orderBy(F.desc("uses"), column)
-    return [F.col(column).eqNullSafe(value) for value, _ in common.take(_WEIGHTED_VALUES)]
+def _with_effect(rows: DataFrame, effects: DataFrame, column: str) -> DataFrame:
+    keyed = rows.withColumns({"_category": F.struct(column), "_row": F.xxhash64(*rows.columns)})
+    joined = lookup(keyed, effects, "_category", spread_by="_row")
+    return joined.withColumn(column, F.coalesce("_effect", F.lit(0.0))).select(rows.columns)

@@ -1,8 +1,10 @@
-"""What to offer a customer next, from what the buyers of the same products also bought.
+"""What to offer a customer next, from what similar customers bought.
 
-A SKU scores its general popularity plus the pull that the customer's own SKUs have on it. Pulls are
-sparse, so the best SKUs are among the pulled ones and the most popular ones. Only those are scored,
-and the result is the same as if the whole catalog had been.
+Customers are clustered into overlapping circles by MinHash of their whole histories (Das et al.,
+2007), and every purchase counts in all circles of its buyer. The work is therefore linear in the
+purchases, also for a shared guest account. A SKU scores its general popularity, plus the strongest
+pull that one of the customer's circles has on it. Each circle's SKUs are ranked once, so a customer
+needs only the head of each list, and the result is the same as if the whole catalog had been scored.
 """
 
 from __future__ import annotations
@@ -17,72 +19,64 @@ from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.shop import Shop
 from tallyline.workspace import checkpointed, written
 
-# Two SKUs meet when a customer first bought them within this many SKUs of each other. The evidence
-# then grows linearly with a history, also with that of a shared guest account.
-_CONTEXT = 8
-# A pull needs meetings that exceed chance by this many standard deviations, and by this share of
-# all the SKU's meetings. The share also means that no SKU can pull more than 200 others.
-_MIN_DEVIATIONS = 2
-_MIN_SHARE = 0.005
-# Imagined further buyers who bought nothing else, which tempers the pulls of a rare SKU.
-_PRIOR_BUYERS = 5
-_PULL_WEIGHT = 0.5
-# Scores are whole numbers of this fraction, so that they add up to the same in any order.
-_UNIT = "1e-9"
-
-
-def recommend(purchases: DataFrame, count: int = 5) -> DataFrame:
+# A circle pulls a SKU by as many buyers as exceed chance and this many standard deviations.
+_DEVIATIONS = 1.5
+# Imagined further members who bought nothing else, which tempers the pulls of a small circle.
+_PRIOR_MEMBERS = 5
+_PULL_WEIGHT = 0.75
+
+# A long history has many tastes, so each pulls less. Lists are ranked per power of two of its length.
+_LENGTH_CLASS = "int(round(log2(owns)))"
+_LIST = ["circle", "length_class"]
+_EVERYONE = ("0L AS circle", "-1 AS length_class")
+
+
+def recommend(purchases: DataFrame, count: int = 5, hashes: int = 16) -> DataFrame:
     """The `count` best SKUs that each customer has not bought, with their `rank_no`.
 
-    `purchases` has one row per `customer_id` and `sku`, with the time of the first as `first_ts`.
+    `purchases` has one row per `customer_id` and `sku`. Each of the `hashes` puts a customer in one circle.
     """
-    owned = running(purchases, ["first_ts", "sku"], partition_by=["customer_id"], number="place")
-    owned = written(owned.select("customer_id", "sku", "place"))
-    skus = m.summarize(owned, "sku", buyers="count(*)", popularity=f"count(*) / {owned.count()}")
-    skus = written(running(skus, [F.desc("buyers"), "sku"], number="popular_no"))
-    histories = m.summarize(owned, "customer_id", owns="count(*)")
-    sized = lookup(owned, histories, "customer_id", spread_by="sku")
-
-    pulled = lookup(sized, _pulls(owned, skus), "sku", spread_by="customer_id", census=Census(owned))
-    pulled = pulled.selectExpr("customer_id", "owns", "inline(pulls)")
-    # Of the most popular SKUs a customer needs `count`, and one more for each that they own.
-    wanted = F.expr(f"explode(sequence(IF(place = 1, 1, place + {count}), place + {count}))")
-    popular = sized.select("customer_id", "owns", wanted.alias("popular_no"))
-    popular = lookup(popular, skus.drop("buyers"), "popular_no", spread_by="customer_id").dropna()
-    candidates = pulled.unionByName(popular, allowMissingColumns=True).unionByName(
-        owned.select("customer_id", "sku"), allowMissingColumns=True
-    )
-    scored = m.summarize(
-        candidates,
-        "customer_id",
-        "sku",
-        is_owned="bool_or(owns IS NULL)",
-        score=f"max(bigint(popularity / {_UNIT})) + {m.sum_of('pull')} DIV max(owns)",
-    )
-    best = top_per_key(scored.where("NOT is_owned"), ["customer_id"], [F.desc("score"), "sku"], count)
+    owned = written(running(purchases.select("customer_id", "sku"), ["sku"], partition_by=["customer_id"]))
+    signature = ", ".join(f"min_by(xxhash64(sku), xxhash64({seed}, sku))" for seed in range(hashes))
+    customers = written(m.summarize(owned, "customer_id", owns=m.LINES, circles=f"array_distinct(array({signature}))"))
+    sized = lookup(owned, customers, "customer_id", spread_by="sku")
+    circled = sized.selectExpr("*", "explode(circles) AS circle", f"{_LENGTH_CLASS} AS length_class")
+
+    skus = written(m.summarize(owned, "sku", popularity=f"count(*) / {owned.count()}"))
+    scored = _pulled(circled, customers, skus).union(skus.selectExpr(*_EVERYONE, "sku", "popularity"))
+    lists = written(running(scored, [F.desc("score"), "sku"], partition_by=_LIST, number="place"))
+
+    # Of each list a customer needs `count` SKUs, and one more for each that they own.
+    places = f"explode(sequence(IF(row_no = 1, 1, row_no + {count}), row_no + {count})) AS place"
+    readers = circled.select("customer_id", "row_no", *_LIST)
+    readers = readers.union(owned.selectExpr("customer_id", "row_no", *_EVERYONE))
+    offers = lookup(readers.selectExpr("*", places), lists, [*_LIST, "place"], spread_by="customer_id").dropna()
+    candidates = offers.unionByName(owned, allowMissingColumns=True)
+    rated = m.summarize(candidates, "customer_id", "sku", is_owned="bool_or(score IS NULL)", score="max(score)")
+    best = top_per_key(rated.where("NOT is_owned"), ["customer_id"], [F.desc("score"), "sku"], count)
     return best.select("customer_id", "rank_no", "sku")
 
 
-def _pulls(owned: DataFrame, skus: DataFrame) -> DataFrame:
-    """One row per `sku`, with the SKUs that it `pulls`, their popularity and the pull."""
-    earlier_place = F.expr(f"explode(sequence(greatest(1, place - {_CONTEXT}), place - 1)) AS place")
-    met = owned.where("place > 1").select("customer_id", F.col("sku").alias("later"), earlier_place)
-    met = met.join(owned, ["customer_id", "place"]).selectExpr("stack(2, sku, later, later, sku) AS (source, sku)")
-    meetings = written(m.summarize(met, "source", "sku", meetings="count(*)"))
-
-    sources = m.summarize(meetings, "source", all_meetings="sum(meetings)")
-    sources = sources.join(skus.selectExpr("sku AS source", "buyers"), "source")
-    repeated = meetings.where(F.col("meetings") > _MIN_DEVIATIONS)
+def _pulled(circled: DataFrame, customers: DataFrame, skus: DataFrame) -> DataFrame:
+    """The `score` of each `sku` that a circle pulls, for each length of history among its members."""
+    circles = m.summarize(
+        customers.selectExpr("owns", "explode(circles) AS circle"),
+        "circle",
+        members=m.LINES,
+        purchases="sum(owns - 1)",
+        length_classes=f"collect_set({_LENGTH_CLASS})",
+    )
+    bought = written(m.summarize(circled, "circle", "sku", buyers=m.LINES).where(f"buyers > {_DEVIATIONS}"))
+    census = Census(bought, "circle", "sku")
     judged = (
-        repeated.transform(lookup, written(sources), "source", spread_by="sku")
-        .transform(lookup, skus.select("sku", "popularity"), "sku", spread_by="source", census=Census(repeated))
-        .withColumn("excess", F.expr("meetings - all_meetings * popularity"))
-        .where(f"excess > {_MIN_DEVIATIONS} * sqrt(1 + all_meetings * popularity)")
-        .where(f"excess >= {_MIN_SHARE} * all_meetings")
+        bought.transform(lookup, written(circles), "circle", spread_by="sku", census=census)
+        .transform(lookup, skus, "sku", spread_by="circle", census=census)
+        .withColumn("by_chance", F.expr("purchases * popularity"))
+        .withColumn("excess", F.expr(f"buyers - by_chance - {_DEVIATIONS} * sqrt(1 + by_chance)"))
     )
-    pull = f"bigint({_PULL_WEIGHT} * excess / (buyers + {_PRIOR_BUYERS}) / {_UNIT}) AS pull"
-    pulls = m.summarize(judged, F.col("source").alias("sku"), pulls=f"collect_list(struct(sku, popularity, {pull}))")
-    return written(pulls)
+    pulled = judged.where("excess > 0").withColumn("length_class", F.explode("length_classes"))
+    pull = f"{_PULL_WEIGHT} * excess / (members + {_PRIOR_MEMBERS}) / pow(2, length_class)"
+    return pulled.selectExpr(*_LIST, "sku", f"popularity + {pull} AS score")
 
 
 def backtest_recommendations(lines: DataFrame, days: int = 90) -> DataFrame:

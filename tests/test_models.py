@@ -15,6 +15,7 @@ from tallyline.plans.ledger.shop import Shop
 from tallyline.plans.models.cancellations import cancellation_risk, placed_orders, score_recent_orders
 from tallyline.plans.models.cannibalization import marketplace_cannibalization
 from tallyline.plans.models.categories import missing_category_prediction, propose_categories
+from tallyline.plans.models.chance import add_chance
 from tallyline.plans.models.demand import backtest_forecast, channel_demand_forecast, price_elasticity
 from tallyline.plans.models.recommendations import backtest_recommendations, next_product_recommendations
 from tallyline.plans.models.repeat_purchases import repeat_purchase_propensity, score_customers
@@ -97,7 +98,21 @@ def test_category_prediction(spark, medium_tables):
     assert_same_estimates(propose_categories(disguised), predicted, "sku", "predicted_category")
 
 
-@pytest.mark.parametrize("size", ["medium_tables", "odd_tables"])
+def test_category_prediction_on_a_large_catalog(spark, large_tables):
+    held_out = missing_category_prediction(spark, large_tables).toPandas().dropna(subset="known_category")
+    assert (held_out.known_category == held_out.predicted_category).mean() >= 0.8
+
+
+def test_every_value_of_a_category_affects_the_chance(spark):
+    common = spark.range(12_000).selectExpr("string(id % 120) AS channel", "id < 1200 AS canceled")
+    examples = common.union(spark.range(50).selectExpr("'rare'", "true"))
+    cases = spark.createDataFrame([("0",), ("rare",), ("unseen",), (None,)], "channel string")
+    chance = dict(add_chance(cases, "chance", examples, "canceled", {"channel": "channel"}).collect())
+    assert chance.pop("rare") > 0.7
+    assert all(0.08 < value < 0.13 for value in chance.values())
+
+
+@pytest.mark.parametrize("size", ["large_tables", "medium_tables", "odd_tables"])
 def test_recommendations(spark, request, size):
     tables = request.getfixturevalue(size)
     owned, later, offered = defaultdict(set), set(), defaultdict(list)
