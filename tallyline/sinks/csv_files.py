@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, TimestampNTZType
 
+from tallyline.filesystem import Location
 from tallyline.functions.money import plain_text
+from tallyline.workspace import new_folder
 
 _OPTIONS = {
     "header": True,
@@ -26,5 +28,16 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
         if isinstance(field.dataType, DecimalType) and field.dataType.scale > 0:
             readable[field.name] = plain_text(field.name)
         elif isinstance(field.dataType, TimestampNTZType):
-            readable[field.name] = F.col(field.name).cast("string")
+            readable[field.name] = _with_microseconds(F.col(field.name).cast("string"))
     rows.withColumns(readable).write.options(**_OPTIONS).partitionBy(*partition_by).csv(path)
+
+
+def write_csv_file(rows: DataFrame, path: str) -> None:
+    """Write a table of bounded size as one new file, in one task and in its order."""
+    parts = Location(rows.sparkSession, new_folder(rows.sparkSession, "csv"))
+    write_csv(rows.coalesce(1), parts.path)
+    Location(rows.sparkSession, path).write(parts / name for name in parts.names())
+
+
+def _with_microseconds(time: Column) -> Column:
+    return F.concat(time.substr(1, 19), F.lit("."), F.rpad(time.substr(21, 6), 6, "0"))

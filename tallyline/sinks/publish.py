@@ -1,4 +1,7 @@
-"""Replacing outputs by renaming, so that readers never meet a half-written one.
+"""Replacing a set of outputs by renaming, so that it is replaced as a whole or not at all.
+
+New outputs are written under `_staging`. One rename into `_pending` commits them, and then each
+takes the place of its namesake. If a run stops among those renames, the next one completes them.
 
 Nothing that an earlier run wrote is deleted. A replaced output is kept under `_history`, which
 Spark's readers skip, until the owner of the folder decides that it may go.
@@ -17,11 +20,12 @@ from tallyline.filesystem import Location
 
 STAGING = "_staging"
 HISTORY = "_history"
+_PENDING = "_pending"
 
 
 def new_version() -> str:
     """A unique name for one attempt to write, which sorts by time."""
-    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:12]}"
 
 
 def retire(folder: Location, name: str, version: str) -> None:
@@ -34,20 +38,49 @@ def retire(folder: Location, name: str, version: str) -> None:
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a new staging folder; once the block succeeds, its entries replace their namesakes in `path`."""
+    complete_publishing(spark, path)
     folder, version = Location(spark, path), new_version()
-    staged = folder / f"{STAGING}/{version}"
+    staged, pending = folder / f"{STAGING}/{version}", folder / f"{_PENDING}/{version}"
     try:
+        staged.make_folder()
         yield staged.path
-        for name in staged.names():
-            retire(folder, name, version)
-            (staged / name).move_to(folder / name)
+        staged.move_to(pending)
     finally:
         staged.remove()
+    complete_publishing(spark, path)
+    pending.remove()
+
+
+def complete_publishing(spark: SparkSession, path: str) -> None:
+    """Put in place whatever was committed to `path` and is not there yet."""
+    folder = Location(spark, path)
+    for version in (folder / _PENDING).names():
+        pending = folder / f"{_PENDING}/{version}"
+        for name in pending.names():
+            retire(folder, name, version)
+            (pending / name).move_to(folder / name)
 
 
 def append_once(rows: DataFrame, folder: str, batch: int | str) -> None:
     """Add a batch to a Parquet table as the partition `batch=<batch>`, unless it is already there."""
-    partition = f"batch={batch}"
-    if not Location(rows.sparkSession, f"{folder}/{partition}").exists():
+    complete_publishing(rows.sparkSession, folder)
+    if not Location(rows.sparkSession, batch_path(folder, batch)).exists():
         with publishing(rows.sparkSession, folder) as staging:
-            rows.write.parquet(f"{staging}/{partition}")
+            rows.write.parquet(batch_path(staging, batch))
+
+
+def batch_path(folder: str, batch: int | str) -> str:
+    return f"{folder}/batch={batch}"
+
+
+def appended_batches(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The batches of `append_once` whose names start with `prefix`."""
+    complete_publishing(spark, folder)
+    names = Location(spark, folder).names()
+    return [name.removeprefix("batch=") for name in names if name.startswith(f"batch={prefix}")]
+
+
+def expired_versions(spark: SparkSession, path: str, keep: int) -> list[str]:
+    """The paths of the folder's replaced versions but for the newest `keep`. Nothing reads them any more."""
+    history = Location(spark, path) / HISTORY
+    return [(history / version).path for version in history.names()[::-1][keep:]]

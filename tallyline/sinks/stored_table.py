@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyline.filesystem import Location
-from tallyline.sinks.publish import STAGING, new_version, retire
+from tallyline.sinks.publish import HISTORY, STAGING, new_version, retire
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SCHEMA = "_schema.json"
@@ -26,6 +26,13 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
+def write_partitioned(rows: DataFrame, path: str, column: str) -> None:
+    """Write a new Parquet folder that `read_stored` gives back with the same columns, even if it has no rows."""
+    # Rebalancing gives files of a useful size, and splits a partition that is too large for a task.
+    rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+    Location(rows.sparkSession, f"{path}/{_SCHEMA}").write([rows.schema.json()])
+
+
 class StoredTable:
     """A table that one writer changes in named steps.
 
@@ -34,6 +41,9 @@ class StoredTable:
     to staging, leaves a record, and only then moves them. Opening the table finishes a step that
     was stopped, and a step whose name has been applied is skipped.
 
+    A replaced partition is kept under `_history`, unless all of it was written through this same
+    object. So a stream that rewrites a partition in every batch adds one copy of it per run.
+
     The partition column must be coarse, plain text, such as a month.
     """
 
@@ -41,6 +51,7 @@ class StoredTable:
         self._spark = spark
         self._column = partition_column
         self._folder = Location(spark, path)
+        self._written_here: set[PartitionValue] = set()
         for step in (self._folder / _RETIRING).names() + (self._folder / _ADDING).names():
             self._finish(step)
 
@@ -61,6 +72,9 @@ class StoredTable:
     def partitions_of(self, rows: DataFrame) -> list[PartitionValue]:
         return [value for (value,) in rows.select(self._column).distinct().collect()]
 
+    def bytes_in(self, partition: PartitionValue) -> int:
+        return (self._folder / self._name_of(partition)).size()
+
     def within(self, partitions: Collection[PartitionValue]) -> Column:
         """A filter that prunes a scan to these partitions."""
         named = F.col(self._column).isin([value for value in partitions if value is not None])
@@ -72,15 +86,20 @@ class StoredTable:
             return
         version = new_version()
         staged = self._folder / f"{STAGING}/{version}"
-        # Rebalancing gives files of a useful size, and splits a partition that is too large for a task.
-        rows.hint("rebalance", self._column).write.partitionBy(self._column).parquet(staged.path)
-        (staged / _SCHEMA).write([rows.schema.json()])
+        try:
+            write_partitioned(rows, staged.path, self._column)
+        except BaseException:
+            staged.remove()
+            raise
         filled = [self._value_of(name) for name in staged.names()]
+        fresh = {value for value in filled if value in replacing or not (self._folder / self._name_of(value)).exists()}
         record = staged / "_step.json"
         record.write([json.dumps({"version": version, "replaced": list(replacing), "filled": filled})])
         record.move_to(self._folder / f"{_RETIRING}/{step}")
         self._finish(step)
         staged.remove()
+        self._drop_own_history(version, self._written_here.intersection(replacing))
+        self._written_here = self._written_here.difference(replacing) | fresh
 
     def merge(self, step: str, adding: DataFrame, removing: DataFrame, keys: Sequence[str]) -> None:
         """Take out the stored rows that have the keys of `removing`, and add the rows of `adding`.
@@ -99,7 +118,7 @@ class StoredTable:
         if retiring.exists():
             record = json.loads(retiring.read_text())
             for value in record["replaced"]:
-                retire(self._folder, f"{self._column}={_NULL_PARTITION if value is None else value}", record["version"])
+                retire(self._folder, self._name_of(value), record["version"])
             retiring.move_to(adding)
 
         staged = self._folder / f"{STAGING}/{json.loads(adding.read_text())['version']}"
@@ -109,6 +128,16 @@ class StoredTable:
             (staged / _SCHEMA).move_to(self._folder / _SCHEMA)
         adding.move_to(self._folder / f"{_APPLIED}/{step}")
 
+    def _drop_own_history(self, version: str, partitions: set[PartitionValue]) -> None:
+        retired = self._folder / f"{HISTORY}/{version}"
+        for value in partitions:
+            (retired / self._name_of(value)).remove()
+        if partitions and not retired.names():
+            retired.remove()
+
+    def _name_of(self, value: PartitionValue) -> str:
+        return f"{self._column}={_NULL_PARTITION if value is None else value}"
+
     def _value_of(self, partition_folder: str) -> PartitionValue:
         value = partition_folder.removeprefix(f"{self._column}=")
         return None if value == _NULL_PARTITION else value

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,7 @@ from tallyline.plans.finance.closing import STATEMENTS, commission_statements
 from tallyline.plans.ledger.layers import master_layer
 from tallyline.plans.quality.row_audits import UNCOUNTED_ROWS, raw_to_counted_bridge
 from tallyline.sinks.json_document import write_document
-from tallyline.sinks.publish import append_once
+from tallyline.sinks.publish import append_once, complete_publishing, expired_versions, publishing
 from tallyline.sinks.stored_table import StoredTable
 from tallyline.workspace import shared_folder
 from tests.support import CATALOG, assert_same_rows, line, query, write_tables
@@ -29,6 +30,20 @@ def upsert(spark, path, step, rows) -> StoredTable:
     return table
 
 
+@contextmanager
+def stopping_after(monkeypatch, moves_allowed: int):
+    move_to, allowance = Location.move_to, iter(range(moves_allowed))
+
+    def move_or_stop(source, target):
+        if next(allowance, None) is None:
+            raise InterruptedError
+        move_to(source, target)
+
+    with monkeypatch.context() as broken, pytest.raises(InterruptedError):
+        broken.setattr(Location, "move_to", move_or_stop)
+        yield
+
+
 def test_upsert_rewrites_only_its_partitions_and_only_once(spark, tmp_path):
     upsert(spark, tmp_path, "first", FIRST)
     untouched = sorted((tmp_path / "month=04").iterdir())
@@ -42,19 +57,51 @@ def test_upsert_rewrites_only_its_partitions_and_only_once(spark, tmp_path):
 @pytest.mark.parametrize("moves_allowed", range(7))
 def test_upsert_survives_a_stop_between_any_two_moves(spark, tmp_path, monkeypatch, moves_allowed):
     upsert(spark, tmp_path, "first", FIRST)
-    move_to, allowance = Location.move_to, iter(range(moves_allowed))
-
-    def move_or_stop(source, target):
-        if next(allowance, None) is None:
-            raise InterruptedError
-        move_to(source, target)
-
-    with monkeypatch.context() as broken, pytest.raises(InterruptedError):
-        broken.setattr(Location, "move_to", move_or_stop)
+    with stopping_after(monkeypatch, moves_allowed):
         upsert(spark, tmp_path, "second", SECOND)
     assert_same_rows(upsert(spark, tmp_path, "second", SECOND).read(), AFTER_BOTH)
 
 
+def test_a_run_keeps_only_the_replaced_partitions_that_it_did_not_write_itself(spark, tmp_path):
+    def rows(value: str):
+        return spark.range(0, 1, 1, 1).selectExpr("'01' AS month", f"{value} AS value")
+
+    StoredTable(spark, str(tmp_path), "month").write("earlier", rows("0"))
+    table = StoredTable(spark, str(tmp_path), "month")
+    table.write("added", rows("1"))
+    for step in "234":
+        table.write(step, rows(step), replacing=["01"])
+    with pytest.raises(Exception, match="on purpose"):
+        table.write("failing", rows("int(raise_error('on purpose'))"), replacing=["01"])
+
+    (kept,) = (tmp_path / "_history").iterdir()
+    assert_same_rows(spark.read.parquet(str(kept)).select("value"), [(0,), (1,)])
+    assert_same_rows(table.read(), [("01", 4)])
+    assert not list((tmp_path / "_staging").iterdir())
+
+
+def publish(spark, folder, content: str) -> None:
+    with publishing(spark, str(folder)) as staging:
+        for name in "abc":
+            Location(spark, f"{staging}/{name}").write([content])
+
+
+@pytest.mark.parametrize("moves_allowed", range(7))
+def test_publishing_leaves_one_complete_set_after_a_stop_at_any_rename(spark, tmp_path, monkeypatch, moves_allowed):
+    publish(spark, tmp_path, "old")
+    with stopping_after(monkeypatch, moves_allowed):
+        publish(spark, tmp_path, "new")
+    complete_publishing(spark, str(tmp_path))
+    assert [(tmp_path / name).read_text() for name in "abc"] == ["new" if moves_allowed else "old"] * 3
+
+
+def test_all_but_the_newest_replaced_versions_are_listed_as_expired(spark, tmp_path):
+    for content in "1234":
+        publish(spark, tmp_path, content)
+    expired = expired_versions(spark, str(tmp_path), keep=1)
+    assert [Location(spark, f"{version}/a").read_text() for version in expired] == ["2", "1"]
+
+
 def test_a_batch_is_appended_once(spark, tmp_path):
     for batch in (0, 1, 1):
         append_once(spark.range(2), str(tmp_path), batch)
