@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyline.operators.lookup import lookup, mark_matches
+from tallyline.operators.lookup import lookup
 from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.cleaning import CANCELED, with_status
-from tallyline.sinks.publish import append_once
+from tallyline.sinks.publish import append_once, batch_path
 from tallyline.streaming.lines import appending, start_deduplicating
 from tallyline.streaming.plumbing import StreamTarget
 from tallyline.streaming.replay import Replay
 
+# A batch is named by its time, which Spark keeps the same when it runs the batch again.
+_THIS_BATCH = "unix_millis(current_timestamp())"
+
 
 def canceled_lines(kept: DataFrame) -> DataFrame:
     """The rows and columns that `start_orphan_alerts` looks at."""
@@ -22,35 +25,45 @@ def canceled_lines(kept: DataFrame) -> DataFrame:
 def start_orphan_alerts(kept: DataFrame, vouchers: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append one alert per redemption, in the batch that brings the later of it and its order's cancellation.
 
-    `kept` is a stream of lines without repeats. Both sides are remembered in narrow tables. A join
-    of the two streams would hold a hot order in one task, and alert once per canceled line.
+    `kept` is a stream of lines without repeats. The state has one row per order: its first
+    cancellation, and the batches in which it was redeemed. Redemptions are stored by batch, and a
+    batch is read again only when one of its orders is canceled. A join of the two streams would hold
+    a hot order in one task, and alert once per canceled line.
     """
-    redemptions = vouchers.selectExpr("ingest_seq", "voucher_id", "order_id", "customer_id")
+    came_in = f"{_THIS_BATCH} AS came_in"
+    redemptions = vouchers.selectExpr("ingest_seq", "voucher_id", "order_id", "customer_id", came_in)
     cancellations = canceled_lines(kept).selectExpr("order_id", "ingest_seq AS canceled_seq")
+    events = redemptions.unionByName(cancellations, allowMissingColumns=True).where("order_id IS NOT NULL")
+    orders = m.summarize(
+        events.selectExpr("*", f"IF(came_in IS NULL, {_THIS_BATCH}, NULL) AS canceled_in"),
+        "order_id",
+        canceled_seq="min(canceled_seq)",
+        canceled_in="min(canceled_in)",
+        redeemed_in="collect_set(came_in)",
+    )
+    canceled_orders = orders.where("canceled_seq IS NOT NULL").selectExpr("*", f"{_THIS_BATCH} AS now")
+    history = f"{target.folder}/redemptions"
 
-    def alert(events: DataFrame, number: int) -> None:
-        def with_history(rows: DataFrame, name: str) -> DataFrame:
-            """Remember the rows, and return all remembered ones of the orders that this batch touches."""
-            append_once(rows, f"{target.folder}/{name}", number)
-            remembered = target.spark.read.schema(rows.schema).parquet(f"{target.folder}/{name}")
-            marked = mark_matches(remembered, events, "order_id", "is_touched", spread_by=rows.columns[0])
-            return marked.where("is_touched").drop("is_touched")
-
-        redeemed = with_history(events.where("canceled_seq IS NULL").drop("canceled_seq"), "redemptions")
-        canceled = with_history(events.select("canceled_seq", "order_id").dropna(), "cancellations")
-        orders = m.summarize(canceled, "order_id", canceled_seq="min(canceled_seq)", canceled_in="min(batch)")
-        orphans = lookup(redeemed, orders, "order_id").where("canceled_seq IS NOT NULL")
-        completed_now = orphans.where(f"greatest(batch, canceled_in) = {number}").drop("batch", "canceled_in")
-        target.append(completed_now, number)
+    def alert(rows: DataFrame, number: int) -> None:
+        redeemed = rows.where("canceled_seq IS NULL").select(redemptions.columns)
+        canceled = rows.where("canceled_seq IS NOT NULL").select(canceled_orders.columns)
+        if first := redeemed.first():
+            append_once(redeemed, history, first.came_in)
+        waiting_in = canceled.where("canceled_in = now").selectExpr("explode(array_remove(redeemed_in, now))")
+        if earlier := [batch_path(history, batch) for (batch,) in waiting_in.distinct().collect()]:
+            redeemed = redeemed.unionByName(rows.sparkSession.read.schema(redeemed.schema).parquet(*earlier))
+        met = lookup(redeemed, canceled.drop("redeemed_in"), "order_id")
+        target.append(met.where("greatest(came_in, canceled_in) = now").drop("came_in", "canceled_in", "now"), number)
 
-    return target.start(redemptions.unionByName(cancellations, allowMissingColumns=True), alert)
+    return target.start(redemptions.unionByName(canceled_orders, allowMissingColumns=True), alert)
 
 
 def stream_orphan_vouchers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream order and voucher exports into stored alerts for redemptions on canceled orders."""
     replay = Replay(spark, data_dir, output_dir, "order_transaction", "voucher_usage")
     canceled, alerts = replay.target("canceled_lines"), replay.target("orphan_alerts")
-    orders = replay.stream("order_transaction")
-    start_deduplicating(orders, canceled, appending(canceled_lines, canceled)).awaitTermination()
-    start_orphan_alerts(canceled.follow(), replay.stream("voucher_usage"), alerts).awaitTermination()
+    replay.run(
+        lambda: start_deduplicating(replay.stream("order_transaction"), canceled, appending(canceled_lines, canceled)),
+        lambda: start_orphan_alerts(canceled.follow(), replay.stream("voucher_usage"), alerts),
+    )
     return alerts.appended()

@@ -16,19 +16,20 @@ from tallyline.streaming.totals import start_daily_totals, start_open_returns, s
 
 
 def follow_exports(
-    spark: SparkSession, tables_dir: str, output_dir: str, every: str | None = None
+    spark: SparkSession, tables_dir: str, output_dir: str, every: str | None = None, batch_bytes: int | None = None
 ) -> list[StreamingQuery]:
     """Follow the order, voucher and traffic folders in `tables_dir`, and keep six tables in `output_dir` current.
 
     A line is judged by the catalog, channels and exclusion list that are stored when it arrives.
     Without `every`, the returned queries end once they have taken in what has landed.
+    `batch_bytes` cuts a backlog into batches, by the files' times; without it a batch takes all new files.
     """
 
     def landed(table: str) -> DataFrame:
-        return read_landed(spark, table_path(tables_dir, table), SCHEMAS[table])
+        return read_landed(spark, table_path(tables_dir, table), SCHEMAS[table], batch_bytes)
 
     def target(name: str) -> StreamTarget:
-        return StreamTarget(spark, f"{output_dir}/{name}", every)
+        return StreamTarget(spark, f"{output_dir}/{name}", every, batch_bytes=batch_bytes)
 
     def ledger_lines(kept: DataFrame) -> DataFrame:
         shop = Shop.from_parquet(spark, tables_dir)

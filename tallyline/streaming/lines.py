@@ -83,7 +83,7 @@ def stream_clean_lines(spark: SparkSession, data_dir: str, output_dir: str | Non
     replay = Replay(spark, data_dir, output_dir, "order_transaction")
     clean = replay.target("clean_lines")
     cleaning = appending(partial(clean_lines, Shop.from_parquet(spark, data_dir)), clean)
-    start_deduplicating(replay.stream("order_transaction"), clean, cleaning).awaitTermination()
+    replay.run(lambda: start_deduplicating(replay.stream("order_transaction"), clean, cleaning))
     return to_doubles(
         clean.appended().selectExpr(
             "ingest_seq", "order_item_id", "order_id", "sku", "unit_price_num", "created_ts", "year_month",
@@ -98,5 +98,5 @@ def stream_quality_counters(spark: SparkSession, data_dir: str, output_dir: str
     replay = Replay(spark, data_dir, output_dir, "order_transaction")
     counters = replay.target("quality_counters")
     consumer = counting(Shop.from_parquet(spark, data_dir).flag, counters)
-    start_deduplicating(replay.stream("order_transaction"), counters, consumer).awaitTermination()
+    replay.run(lambda: start_deduplicating(replay.stream("order_transaction"), counters, consumer))
     return counters.current()

@@ -8,10 +8,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyline.filesystem import Location
+from tallyline.operators.firsts import top_per_key
 from tallyline.session import overriding
 from tallyline.sinks.publish import append_once
 from tallyline.sinks.stored_table import StoredTable, read_stored
@@ -19,16 +21,18 @@ from tallyline.workspace import checkpointed
 
 PART = "part"
 
+_BASE, _CHANGES = "base", "changes"
+_ENTRY = "_entry"
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
 
-def read_landed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear anywhere below `folder`, oldest first."""
+def read_landed(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that appear anywhere below `folder`, oldest first, in batches of about `batch_bytes`."""
     # Spark would otherwise skip files that are a week older than the newest it has seen.
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -38,12 +42,14 @@ class StreamTarget:
     `every` is an interval such as "5 minutes". Without it the stream takes in what has landed and
     stops, which suits a scheduler. Started again with the same folder, it goes on where it was.
     State is kept in as many partitions as the session shuffles to, or in `max_state_partitions`.
+    A stream that follows the table takes about `batch_bytes` of it at a time.
     """
 
     spark: SparkSession
     folder: str
     every: str | None = None
     max_state_partitions: int | None = None
+    batch_bytes: int | None = None
 
     @property
     def table(self) -> str:
@@ -77,23 +83,43 @@ class StreamTarget:
     def follow(self, schema: StructType | None = None) -> DataFrame:
         """What `append` stores, as the source of a further stream. It needs `schema` while there is nothing."""
         Location(self.spark, self.table).make_folder()
-        return read_landed(self.spark, self.table, schema or self.appended().schema)
+        return read_landed(self.spark, self.table, schema or self.appended().schema, self.batch_bytes)
 
-    def keep_current(
-        self, totals: DataFrame, keys: Sequence[str], partition: Column, removed: str | None = None
-    ) -> StreamingQuery:
-        """Upsert the rows that each batch changes in a streaming aggregate, or delete those flagged `removed`.
+    def keep_current(self, totals: DataFrame, keys: Sequence[str], partition: Column) -> StreamingQuery:
+        """Upsert the rows that each batch changes in a streaming aggregate.
 
         `partition` is derived from the keys, and says which part of the table a row is kept in.
         """
         table = StoredTable(self.spark, self.table, PART)
 
         def upsert(changed: DataFrame, number: int) -> None:
-            current = changed if removed is None else changed.where(f"NOT {removed}").drop(removed)
-            table.merge(f"batch-{number}", current, changed, keys)
+            table.merge(f"batch-{number}", changed, changed, keys)
 
         return self.start(totals.withColumn(PART, partition), upsert)
 
+    def keep_listed(self, entries: DataFrame, keys: Sequence[str], removed: str) -> StreamingQuery:
+        """Like `keep_current`, for a list whose changes are scattered all over it; rows flagged `removed` leave.
+
+        Changes are appended, and folded into the base once they outweigh it. So all rewrites together
+        cost about as much as the changes themselves, however long the list.
+        """
+        table = StoredTable(self.spark, self.table, PART)
+
+        def log(changed: DataFrame, number: int) -> None:
+            entry = F.expr(f"struct(struct({', '.join(keys)}) AS key, {number}L AS batch, {removed} AS is_removed)")
+            table.write(f"batch-{number}", changed.withColumns({_ENTRY: entry, PART: F.lit(_CHANGES)}).drop(removed))
+            if table.bytes_in(_CHANGES) > table.bytes_in(_BASE):
+                folded = _latest_entries(table.read()).withColumn(PART, F.lit(_BASE))
+                table.write(f"fold-{number}", folded, replacing=[_BASE, _CHANGES])
+
+        return self.start(entries, log)
+
     def current(self) -> DataFrame:
-        """The rows that `keep_current` holds."""
-        return read_stored(self.spark, self.table).drop(PART)
+        """The rows that `keep_current` or `keep_listed` holds."""
+        rows = read_stored(self.spark, self.table)
+        return (_latest_entries(rows) if _ENTRY in rows.columns else rows).drop(PART, _ENTRY)
+
+
+def _latest_entries(log: DataFrame) -> DataFrame:
+    latest = top_per_key(log, [f"{_ENTRY}.key"], [F.desc(f"{_ENTRY}.batch")], 1)
+    return latest.where(f"NOT {_ENTRY}.is_removed").select(log.columns)

@@ -1,55 +1,101 @@
-"""Backfill: playing a stored export table into a stream, in file order."""
+"""Backfill: playing stored export tables into streams, in file order."""
 
 from __future__ import annotations
 
 import math
-import time
+from collections.abc import Callable
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.filesystem import Location
+from tallyline.operators.digests import content_digest
 from tallyline.operators.firsts import ROW_ORDER
-from tallyline.sinks.publish import publishing
+from tallyline.operators.lookup import estimated_bytes
+from tallyline.sinks.publish import complete_publishing, new_version, publishing
+from tallyline.sources.csv_files import InputError
 from tallyline.sources.tables import read_table
 from tallyline.streaming.plumbing import StreamTarget, read_landed
-from tallyline.workspace import new_folder
+from tallyline.workspace import new_folder, written
+
+# Even a small table comes in several deliveries, so that a stop never costs all of the work.
+_FEWEST_DELIVERIES = 3
 
 
 class Replay:
     """Some stored tables of `data_dir` as streams, and a folder for everything that follows them.
 
-    With the folder of a replay that was stopped, the streams go on where they were. They keep to the
-    rows that the tables had at the first start.
+    Each table is cut into deliveries of about `delivery_bytes`, which land one at a time. With the
+    folder of an earlier replay, the streams go on where they were, and take in the rows that the
+    tables have gained since. If rows were changed, removed or inserted, `InputError` is raised.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, folder: str | None, *tables: str, batches: int = 3):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, folder: str | None, *tables: str, delivery_bytes: int = 64 << 30
+    ):
         self._spark = spark
-        self._folder = folder or new_folder(spark, "replay")
-        self._batches = batches
+        self._folder = Location(spark, folder or new_folder(spark, "replay"))
         self._tables = {table: read_table(spark, data_dir, table) for table in tables}
+        self._delivery_bytes = delivery_bytes
 
     def target(self, name: str) -> StreamTarget:
         """Each state partition costs time in every batch, so a small table does not get hundreds."""
         tasks = max(map(self._tasks_for, self._tables.values()))
-        return StreamTarget(self._spark, f"{self._folder}/{name}", max_state_partitions=tasks)
+        return StreamTarget(self._spark, (self._folder / name).path, max_state_partitions=tasks)
 
     def stream(self, table: str) -> DataFrame:
-        rows = self._tables[table]
-        landing = Location(self._spark, f"{self._folder}/landing")
-        if not (landing / table).exists():
-            with publishing(self._spark, landing.path) as staging:
-                self._land(rows, Location(self._spark, f"{staging}/{table}"))
-        files_per_batch = math.ceil(len((landing / table).names()) / self._batches)
-        return read_landed(self._spark, (landing / table).path, rows.schema, files_per_batch)
+        return read_landed(self._spark, self._landed(table).path, self._tables[table].schema)
+
+    def run(self, *stages: Callable[[], StreamingQuery]) -> None:
+        """After each delivery, start the stages in turn and let each take in what has reached it."""
+        for table in self._tables:
+            self._cut_new_rows(table)
+        deliveries = list(zip_longest(*(self._waiting(table).names() for table in self._tables)))
+        for names in deliveries or [()]:
+            for table, name in zip(self._tables, names):
+                if name:
+                    (self._waiting(table) / name).move_to(self._landed(table) / new_version())
+            for start in stages:
+                start().awaitTermination()
+
+    def _waiting(self, table: str) -> Location:
+        return self._folder / f"deliveries/{table}/waiting"
+
+    def _landed(self, table: str) -> Location:
+        return self._folder / f"deliveries/{table}/landed"
 
     def _tasks_for(self, rows: DataFrame) -> int:
         return max(rows.rdd.getNumPartitions(), self._spark.sparkContext.defaultParallelism)
 
-    def _land(self, rows: DataFrame, folder: Location) -> None:
-        files = self._batches * math.ceil(self._tasks_for(rows) / self._batches)
-        cut = rows.repartitionByRange(files, ROW_ORDER) if ROW_ORDER in rows.columns else rows.repartition(files)
-        cut.write.parquet(folder.path)
-        # A file source goes by modification time, and tasks finish in any order.
-        now = int(time.time() * 1000)
-        for age, name in enumerate(reversed(folder.names())):
-            (folder / name).set_modified(now - 10 * age)
+    def _cut_new_rows(self, table: str) -> None:
+        complete_publishing(self._spark, self._waiting(table).path)
+        if (rows := self._new_rows(table)) is None:
+            return
+        deliveries = max(_FEWEST_DELIVERIES, math.ceil(estimated_bytes(rows) / self._delivery_bytes))
+        files = math.ceil(self._tasks_for(rows) / deliveries)
+        parts = deliveries * files
+        cut = rows.repartitionByRange(parts, ROW_ORDER) if ROW_ORDER in rows.columns else rows.repartition(parts)
+        with publishing(self._spark, self._waiting(table).path) as staging:
+            name = F.expr(f"concat('{new_version()}-', spark_partition_id() DIV {files})")
+            cut.withColumn("delivery", name).write.partitionBy("delivery").parquet(staging, mode="append")
+            if not Location(self._spark, staging).names():
+                rows.write.parquet(f"{staging}/delivery={new_version()}")
+
+    def _new_rows(self, table: str) -> DataFrame | None:
+        rows = self._tables[table]
+        folders = [folder.path for folder in (self._waiting(table), self._landed(table)) if folder.names()]
+        if not folders:
+            return rows
+        known = self._spark.read.schema(rows.schema).parquet(*folders, recursiveFileLookup=True)
+        if content_digest(rows) == (digest := content_digest(known)):
+            return None
+        if ROW_ORDER in rows.columns:
+            is_new = F.coalesce(F.col(ROW_ORDER) > known.select(F.max(ROW_ORDER)).first()[0], F.lit(True))
+            new, intact = rows.where(is_new), content_digest(rows.where(~is_new)) == digest
+        else:
+            new, intact = rows.exceptAll(known), known.exceptAll(rows).isEmpty()
+        if not intact:
+            raise InputError(f"Table {table} has not just grown since it was replayed. Replay it into a new folder.")
+        return written(new)

@@ -43,7 +43,7 @@ def start_weekly_funnel(traffic: DataFrame, target: StreamTarget) -> StreamingQu
     return target.keep_current(weeks, ["week_start", "channel_id"], year_month("week_start"))
 
 
-def start_open_returns(kept: DataFrame, target: StreamTarget, buckets: int = 8) -> StreamingQuery:
+def start_open_returns(kept: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep the list of returns that are not fully reversed, from a stream of lines without repeats.
 
     A settled entry leaves the list but stays in the state, since another return can reopen it.
@@ -55,8 +55,7 @@ def start_open_returns(kept: DataFrame, target: StreamTarget, buckets: int = 8)
         "first_seen_on",
         "returned_lines = 0 OR returned_units <= reversed_units AS is_settled",
     )
-    bucket = F.pmod(F.xxhash64(*RETURN_KEYS), buckets).cast("string")
-    return target.keep_current(entries, RETURN_KEYS, bucket, removed="is_settled")
+    return target.keep_listed(entries, RETURN_KEYS, removed="is_settled")
 
 
 def stream_daily_channel_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,8 +63,10 @@ def stream_daily_channel_totals(spark: SparkSession, data_dir: str, output_dir:
     shop, replay = Shop.from_parquet(spark, data_dir), Replay(spark, data_dir, output_dir, "order_transaction")
     ledger, totals = replay.target("daily_lines"), replay.target("daily_totals")
     pricing = appending(lambda kept: daily_lines(shop.add_margins(shop.flag(kept), Census(kept))), ledger)
-    start_deduplicating(replay.stream("order_transaction"), ledger, pricing).awaitTermination()
-    start_daily_totals(ledger.follow(), totals).awaitTermination()
+    replay.run(
+        lambda: start_deduplicating(replay.stream("order_transaction"), ledger, pricing),
+        lambda: start_daily_totals(ledger.follow(), totals),
+    )
     return to_doubles(totals.current())
 
 
@@ -73,7 +74,7 @@ def stream_channel_funnel(spark: SparkSession, data_dir: str, output_dir: str |
     """Stream the traffic counts into a stored weekly funnel per channel."""
     replay = Replay(spark, data_dir, output_dir, "traffic_funnel")
     funnel = replay.target("weekly_funnel")
-    start_weekly_funnel(replay.stream("traffic_funnel"), funnel).awaitTermination()
+    replay.run(lambda: start_weekly_funnel(replay.stream("traffic_funnel"), funnel))
     return funnel.current()
 
 
@@ -81,6 +82,8 @@ def stream_open_returns(spark: SparkSession, data_dir: str, output_dir: str | No
     """Stream the order exports into a stored list of the returns that still wait for their refund."""
     replay = Replay(spark, data_dir, output_dir, "order_transaction")
     lines, still_open = replay.target("return_lines"), replay.target("open_returns")
-    start_deduplicating(replay.stream("order_transaction"), lines, appending(return_lines, lines)).awaitTermination()
-    start_open_returns(lines.follow(), still_open).awaitTermination()
+    replay.run(
+        lambda: start_deduplicating(replay.stream("order_transaction"), lines, appending(return_lines, lines)),
+        lambda: start_open_returns(lines.follow(), still_open),
+    )
     return to_doubles(still_open.current())

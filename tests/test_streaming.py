@@ -1,17 +1,22 @@
 from __future__ import annotations
 
+from types import SimpleNamespace
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyline.__main__ import main
 from tallyline.functions.money import to_doubles
 from tallyline.plans.ledger.cleaning import CLEAN_COLUMNS
+from tallyline.sources.csv_files import InputError
 from tallyline.sources.schemas import SCHEMAS
 from tallyline.streaming.alerts import stream_orphan_vouchers
 from tallyline.streaming.follow import follow_exports
 from tallyline.streaming.lines import appending, start_deduplicating, stream_clean_lines, stream_quality_counters
 from tallyline.streaming.plumbing import StreamTarget, read_landed
-from tallyline.streaming.totals import stream_channel_funnel
+from tallyline.streaming.replay import Replay
+from tallyline.streaming.totals import stream_channel_funnel, stream_daily_channel_totals, stream_open_returns
 from tests.support import assert_matches_definition, assert_same_rows, awkward_tables, line, write_table, write_tables
 
 # How many rows of each streamed table have landed after each delivery.
@@ -87,9 +92,34 @@ def test_a_line_is_kept_once_even_if_exports_land_out_of_order(spark, tmp_path):
     assert_same_rows(kept.appended(), [(8,), (2,)])
 
 
-@pytest.mark.parametrize(
-    "job", [stream_clean_lines, stream_quality_counters, stream_channel_funnel, stream_orphan_vouchers]
-)
+def test_a_rerun_takes_in_new_rows_and_refuses_changed_ones(spark, tmp_path):
+    def rerun(lines: list[dict]):
+        return stream_clean_lines(spark, write_tables(tmp_path, order_transaction=lines), str(tmp_path / "output"))
+
+    lines = [line(seq) for seq in range(5)]
+    assert [rerun(lines[:count]).count() for count in (2, 2, 5)] == [2, 2, 5]
+    for changed in ([line(0, quantity=9), *lines[1:]], [line(-1), *lines]):
+        with pytest.raises(InputError, match="order_transaction"):
+            rerun(changed)
+
+
+def test_a_large_table_is_delivered_in_order_and_in_pieces_of_the_set_size(spark, small_tables, tmp_path):
+    landed = []
+
+    def look():
+        files = (tmp_path / "deliveries" / "order_transaction" / "landed").rglob("*.parquet")
+        landed.append(sorted(seq for file in files for seq in pq.read_table(file)["ingest_seq"].to_pylist()))
+        return SimpleNamespace(awaitTermination=lambda: None)
+
+    Replay(spark, small_tables, str(tmp_path), "order_transaction", delivery_bytes=6000).run(look)
+    assert len(landed) > 10
+    assert all(so_far == landed[-1][: len(so_far)] for so_far in landed)
+
+
+TWO_STAGES = [stream_orphan_vouchers, stream_daily_channel_totals, stream_open_returns]
+
+
+@pytest.mark.parametrize("job", [stream_clean_lines, stream_quality_counters, stream_channel_funnel, *TWO_STAGES])
 def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, odd_tables, tmp_path, monkeypatch, job):
     start, stopped = StreamTarget.start, set()
 
@@ -103,7 +133,7 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, odd_tab
         return start(target, stream, store_then_stop)
 
     monkeypatch.setattr(StreamTarget, "start", start_and_stop_once)
-    for _ in range(2 if job is stream_orphan_vouchers else 1):
+    for _ in range(2 if job in TWO_STAGES else 1):
         with pytest.raises(StreamingQueryException, match="InterruptedError"):
             job(spark, odd_tables, str(tmp_path))
     assert_matches_definition(job(spark, odd_tables, str(tmp_path)), job.__name__, odd_tables)
