@@ -9,33 +9,57 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators.digests import content_hash, digest_of
+from tallyline.operators.lookup import narrowed_to
 from tallyline.plans.ledger.shop import Shop
-from tallyline.workspace import checkpointed, written
+from tallyline.sinks.publish import append_once, appended_batches, batch_path
+from tallyline.sources.csv_files import InputError
+from tallyline.workspace import written
 
 
-def half_years(shop: Shop, *tables: str) -> Iterator[tuple[str, Shop]]:
+def half_years(shop: Shop, receipts: str, *tables: str) -> Iterator[tuple[str, Shop]]:
     """Each half-year with an export, oldest first: a name, and the shop with only its rows of `tables`.
 
-    The name includes the number of rows, so a half-year that has grown since it was merged is merged
-    again. Empty tables make one empty batch.
+    The name ends in a digest of the rows, so a half-year that has grown since it was merged is merged
+    again. The folder `receipts` keeps a hash of every row handed out. If one of them has since been
+    changed or removed, `InputError` is raised, because a merge cannot take a row back. Empty tables
+    make one empty batch.
     """
-    days = reduce(DataFrame.union, (shop.table(table).select("exported_on") for table in tables))
-    halves = days.groupBy(F.year("exported_on"), F.expr("IF(month(exported_on) <= 6, 1, 2)")).count().collect()
+    exports = (shop.table(table) for table in tables)
+    hashes = reduce(DataFrame.union, (rows.select("exported_on", content_hash(rows.columns)) for rows in exports))
+    hashes = hashes.toDF("exported_on", "hash")
+    by_half = hashes.groupBy(F.year("exported_on"), F.expr("IF(month(exported_on) <= 6, 1, 2)"))
+    halves = by_half.agg(digest_of(F.col("hash"))).collect()
     if not halves:
         yield "empty", shop
-    for year, half, rows in sorted(halves):
+    for year, half, digest in sorted(halves):
         first, last = (date(year, 1, 1), date(year, 6, 30)) if half == 1 else (date(year, 7, 1), date(year, 12, 31))
-        batch = {table: shop.table(table).where(F.col("exported_on").between(first, last)) for table in tables}
-        yield f"{year}-H{half}-{rows}", shop.replacing(**batch)
+        period, within = f"{year}-H{half}", F.col("exported_on").between(first, last)
+        _file_receipt(hashes.where(within).select("hash"), receipts, period, f"{period}-{digest}")
+        yield f"{period}-{digest}", shop.replacing(**{table: shop.table(table).where(within) for table in tables})
+
+
+def _file_receipt(hashes: DataFrame, folder: str, period: str, name: str) -> None:
+    spark = hashes.sparkSession
+    earlier = appended_batches(spark, folder, period)
+    if earlier and name not in earlier:
+        handed_out = spark.read.parquet(*(batch_path(folder, batch) for batch in earlier))
+        if not handed_out.join(hashes, "hash", "left_anti").isEmpty():
+            raise InputError(f"Merged rows of {period} have since been changed or removed. Rebuild in a new folder.")
+    append_once(hashes, folder, name)
 
 
 def settle_repeats(arriving: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The arriving lines that are to be stored, and the keys of the stored lines that they displace.
 
     A line is stored if its id is new, or if it comes earlier in file order than the stored line of that
-    id. Ids are unique on both sides, so the join has no hot key.
+    id. Only keys are compared, and ids are unique on both sides, so the join has no hot key.
     """
-    rivals = stored.selectExpr("order_item_id AS _id", "struct(ingest_seq, order_id, year_month) AS _rival")
-    met = arriving.join(rivals, F.expr("order_item_id <=> _id"), "left").drop("_id")
-    winners = checkpointed(met.where("_rival IS NULL OR ingest_seq < _rival.ingest_seq"))
-    return winners.drop("_rival"), written(winners.where("_rival IS NOT NULL").select("_rival.*"))
+    arriving = written(arriving)
+    keys = stored.select("ingest_seq", "order_id", "year_month", "order_item_id")
+    rivals = narrowed_to(keys, arriving, "order_item_id")
+    newcomers = arriving.selectExpr("order_item_id AS new_id", "ingest_seq AS new_seq")
+    met = written(newcomers.join(rivals, F.expr("order_item_id <=> new_id")))
+    beaten = met.where("new_seq >= ingest_seq").selectExpr("new_seq AS ingest_seq")
+    displaced = met.where("new_seq < ingest_seq").select("ingest_seq", "order_id", "year_month")
+    return arriving.join(beaten, "ingest_seq", "left_anti"), displaced

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import to_doubles
-from tallyline.operators.lookup import Census, lookup
+from tallyline.operators.lookup import lookup, narrowed_to
 from tallyline.plans.incremental.batches import half_years, settle_repeats
 from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.cleaning import reflag_exclusions
@@ -22,8 +22,9 @@ from tallyline.workspace import checkpointed, new_folder, written
 class MasterStore:
     """The master layer by month, and beside it the redemptions that later lines may still need.
 
-    A change reads a few key columns of the whole table, appends its new lines, and rewrites only the
-    months in which a stored line changes. Each change has a name; one that has been applied is skipped.
+    A merge scans a few key columns of the whole table twice, and shuffles them only if the batch's keys
+    are too many to broadcast. It appends the new lines, and reads whole rows only of the months in which
+    a stored line changes. Each change has a name; one that has been applied is skipped.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -43,14 +44,22 @@ class MasterStore:
 
         stored = self.table.read()
         new_lines, displaced = settle_repeats(batch.ledger.selectExpr(*stored.drop("voucher_id").columns), stored)
-        surviving = stored.join(displaced, "ingest_seq", "left_anti")
-        vouchers = self._due_vouchers(new_lines, displaced, surviving, redeemed)
-
-        revised = lookup(surviving, vouchers, "order_id", census=Census(stored))
-        revised = written(revised.where("due IS NOT NULL AND NOT voucher_id <=> due.voucher_id").drop("voucher_id"))
-        adding = lookup(new_lines, vouchers, "order_id").unionByName(revised).selectExpr("*", "due.voucher_id")
-        removing = displaced.unionByName(revised.select(*displaced.columns))
-        self.table.merge(name, adding.selectExpr(*stored.columns), removing, ["ingest_seq"])
+        touched = reduce(DataFrame.union, (rows.select("order_id") for rows in (new_lines, displaced, redeemed)))
+        all_redemptions = self._spark.read.schema(redeemed.schema).parquet(self._redemptions)
+        redemptions = written(narrowed_to(all_redemptions, touched, "order_id").where("order_id IS NOT NULL"))
+        earlier = stored.select("ingest_seq", "order_id", "year_month", "status", "voucher_id")
+        earlier = written(narrowed_to(earlier, redemptions, "order_id").join(displaced, "ingest_seq", "left_anti"))
+
+        statuses = earlier.select("order_id", "status").union(new_lines.select("order_id", "status"))
+        vouchers = _due_vouchers(redemptions, statuses)
+        stale = lookup(earlier, vouchers, "order_id").where("due IS NOT NULL AND NOT voucher_id <=> due.voucher_id")
+        stale = written(stale.select("ingest_seq", "year_month", "due"))
+        months = self.table.partitions_of(stale.unionByName(displaced, allowMissingColumns=True))
+        revised = stored.where(self.table.within(months)).join(displaced, "ingest_seq", "left_anti")
+        revised = revised.join(stale.drop("year_month"), "ingest_seq", "left")
+        rows = revised.unionByName(lookup(new_lines, vouchers, "order_id"), allowMissingColumns=True)
+        rows = rows.withColumn("voucher_id", F.expr("IF(due IS NULL, voucher_id, due.voucher_id)"))
+        self.table.write(name, rows.selectExpr(*stored.columns), replacing=months)
 
     def apply_exclusions(self, name: str, exclusions: DataFrame) -> None:
         """Flag the stored lines by this list instead of the earlier one. No line is deleted."""
@@ -61,16 +70,11 @@ class MasterStore:
         months = self.table.partitions_of(reflagged.where("is_excluded <> was_excluded"))
         self.table.write(name, reflagged.where(self.table.within(months)).selectExpr(*stored.columns), months)
 
-    def _due_vouchers(
-        self, new_lines: DataFrame, displaced: DataFrame, surviving: DataFrame, redeemed: DataFrame
-    ) -> DataFrame:
-        """For each redeemed order that the batch touches, `due.voucher_id`: what its lines must now carry."""
-        touched = reduce(DataFrame.union, (rows.select("order_id") for rows in (new_lines, displaced, redeemed)))
-        statuses = surviving.select("order_id", "status").union(new_lines.select("order_id", "status"))
-        redemptions = self._spark.read.schema(redeemed.schema).parquet(self._redemptions)
-        concerned = redemptions.select("order_id").distinct().join(touched.distinct(), "order_id", "left_semi")
-        due = concerned.join(order_vouchers(redemptions, statuses), "order_id", "left")
-        return written(due.selectExpr("order_id", "struct(voucher_id) AS due"))
+
+def _due_vouchers(redemptions: DataFrame, lines: DataFrame) -> DataFrame:
+    """For each redeemed order, `due.voucher_id`: what its lines must now carry, which may be null."""
+    due = redemptions.select("order_id").distinct().join(order_vouchers(redemptions, lines), "order_id", "left")
+    return written(due.selectExpr("order_id", "struct(voucher_id) AS due"))
 
 
 def exclusion_impact(master: DataFrame, exclusions: DataFrame) -> DataFrame:
@@ -87,8 +91,9 @@ def exclusion_impact(master: DataFrame, exclusions: DataFrame) -> DataFrame:
 
 def master_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the exports into a stored master layer half-year by half-year, resuming where it stopped."""
-    store = MasterStore(spark, output_dir or new_folder(spark, "master"))
-    for name, batch in half_years(Shop.from_parquet(spark, data_dir), "order_transaction", "voucher_usage"):
+    output_dir = output_dir or new_folder(spark, "master")
+    shop, store = Shop.from_parquet(spark, data_dir), MasterStore(spark, output_dir)
+    for name, batch in half_years(shop, f"{output_dir}/master_receipts", "order_transaction", "voucher_usage"):
         store.merge(name, batch)
     return to_doubles(
         store.table.read().selectExpr(

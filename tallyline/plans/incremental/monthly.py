@@ -42,7 +42,8 @@ class MonthlyStore:
 
 def monthly_report_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring a stored monthly report up to date half-year by half-year, resuming where it stopped."""
-    store = MonthlyStore(spark, output_dir or new_folder(spark, "monthly"))
-    for name, batch in half_years(Shop.from_parquet(spark, data_dir), "order_transaction"):
+    output_dir = output_dir or new_folder(spark, "monthly")
+    shop, store = Shop.from_parquet(spark, data_dir), MonthlyStore(spark, output_dir)
+    for name, batch in half_years(shop, f"{output_dir}/report_receipts", "order_transaction"):
         store.merge(name, batch)
     return to_doubles(store.report.read())

@@ -9,6 +9,7 @@ from tallyline.plans.incremental.master import MasterStore, master_incremental_m
 from tallyline.plans.incremental.monthly import MonthlyStore, monthly_report_upsert
 from tallyline.plans.ledger.shop import Shop
 from tallyline.sinks.stored_table import StoredTable
+from tallyline.sources.csv_files import InputError
 from tests.support import CATALOG, CHANNELS, assert_matches_definition, line, redemption, write_tables
 
 # Order lines and redemptions, batch by batch.
@@ -95,6 +96,13 @@ def test_rows_that_join_a_merged_half_year_are_taken_in_by_the_next_run(spark, t
         assert_matches_definition(merged, "master_incremental_merge", tables)
 
 
+@pytest.mark.parametrize("job", [master_incremental_merge, monthly_report_upsert])
+def test_a_corrected_half_year_of_the_same_size_is_refused(spark, tmp_path, job):
+    job(spark, shop_of(tmp_path / "first", [([line(1)], [])]), str(tmp_path / "store"))
+    with pytest.raises(InputError, match="2024-H1"):
+        job(spark, shop_of(tmp_path / "second", [([line(1, unit_price="7")], [])]), str(tmp_path / "store"))
+
+
 def test_an_exclusion_list_can_be_applied_repeated_and_withdrawn(spark, tmp_path):
     lines = [line(1), line(2, customer_id="STAFF"), line(3, unit_price="0"), line(4, created_at="2024-02-02")]
     listed = [{"customer_id": customer} for customer in ("STAFF", "STAFF", None)]
