@@ -8,17 +8,21 @@ import sys
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.jobs import all_jobs, writes_files
-from tallyline.plans.intake.csv_inputs import import_inputs
+from tallyline.plans.intake.csv_inputs import CAMPAIGN_AND_RETURN_TABLES, import_inputs, import_tables
+from tallyline.plans.ledger.shop import STORED_MASTER_SETTING, read_master
 from tallyline.plans.publishing.bundle import DASHBOARD_FILE
+from tallyline.plans.publishing.lineage import TRACEABLE_REPORTS, rows_behind
 from tallyline.plans.publishing.refresh import refresh
-from tallyline.session import build_session
+from tallyline.plans.publishing.spreadsheets import publish_spreadsheets
+from tallyline.session import build_session, overriding
 from tallyline.sinks.csv_files import write_csv
 from tallyline.sinks.json_document import read_scalars
-from tallyline.sinks.publish import publishing
+from tallyline.sinks.publish import expired_versions, publishing
 from tallyline.sources.csv_files import InputError
+from tallyline.sources.tables import read_table
 from tallyline.streaming.follow import follow_exports
 from tallyline.workspace import tidying_up
 
@@ -49,25 +53,50 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    import_inputs(spark, arguments.input, arguments.tables, arguments.day)
+    import_inputs(spark, arguments.input, arguments.tables, arguments.day, additional=arguments.additional)
+
+
+def _import_tables(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    import_tables(spark, arguments.input, arguments.tables, arguments.only or CAMPAIGN_AND_RETURN_TABLES)
+
+
+def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    traffic = read_table(spark, arguments.tables, "traffic_funnel")
+    publish_spreadsheets(read_master(spark, arguments.stored_master), traffic, arguments.output)
+
+
+def _trace(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    raw_lines = read_table(spark, arguments.tables, "order_transaction")
+    rows = rows_behind(raw_lines, arguments.reports, arguments.report, arguments.row)
+    _show_or_save(rows.orderBy("ingest_seq"), f"{arguments.report}_row_{arguments.row}", arguments)
+
+
+def _expired(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for path in expired_versions(spark, arguments.folder, arguments.keep):
+        print(path)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.job]
-    result = job(spark, arguments.tables, arguments.output) if writes_files(job) else job(spark, arguments.tables)
+    folders = (arguments.tables, arguments.output) if writes_files(job) else (arguments.tables,)
+    with overriding(spark, {STORED_MASTER_SETTING: arguments.stored_master} if arguments.stored_master else {}):
+        _show_or_save(job(spark, *folders), arguments.job, arguments)
+
+
+def _show_or_save(result: DataFrame, name: str, arguments: argparse.Namespace) -> None:
     if arguments.output is None:
         result.show(truncate=40)
         return
-    with publishing(spark, arguments.output) as staging:
+    with publishing(result.sparkSession, arguments.output) as staging:
         if arguments.format == "csv":
-            write_csv(result, f"{staging}/{arguments.job}")
+            write_csv(result, f"{staging}/{name}")
         else:
-            result.write.parquet(f"{staging}/{arguments.job}")
-    print(f"Saved to {arguments.output}/{arguments.job}")
+            result.write.parquet(f"{staging}/{name}")
+    print(f"Saved to {arguments.output}/{name}")
 
 
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    queries = follow_exports(spark, arguments.tables, arguments.output, arguments.every)
+    queries = follow_exports(spark, arguments.tables, arguments.output, arguments.every, arguments.batch_bytes)
     if arguments.every:
         # These streams end only by failing, and then the whole application should.
         spark.streams.awaitAnyTermination()
@@ -90,19 +119,47 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--input", required=True, help="folder of the six CSV exports")
     daily.add_argument("--tables", required=True, help="folder of the raw tables")
     daily.add_argument("--day", required=True, type=date.fromisoformat, help="day of the export, as YYYY-MM-DD")
+    daily.add_argument("--additional", action="store_true", help="append to a day that has other exports already")
     daily.set_defaults(action=_import)
 
+    whole = commands.add_parser("import-tables", help="replace campaign, voucher and return tables from CSV")
+    whole.add_argument("--input", required=True, help="folder of the files, each named <table>.csv")
+    whole.add_argument("--tables", required=True, help="folder of the raw tables")
+    whole.add_argument("--only", nargs="+", choices=CAMPAIGN_AND_RETURN_TABLES, help="import just these")
+    whole.set_defaults(action=_import_tables)
+
     run = commands.add_parser("run", help="run one job on Parquet tables")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job", help="a name from `list`")
     run.add_argument("--tables", required=True, help="folder of the raw tables")
     run.add_argument("--output", help="folder for the result and the job's files; without it, show the first rows")
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of the saved result")
+    run.add_argument("--stored-master", help="start from this master layer instead of cleaning the lines again")
     run.set_defaults(action=_run)
 
+    report = commands.add_parser("report", help="publish the six reports for spreadsheets from a stored master layer")
+    report.add_argument("--stored-master", required=True, help="folder of the master layer")
+    report.add_argument("--tables", required=True, help="folder that holds the traffic table")
+    report.add_argument("--output", required=True, help="folder to publish to")
+    report.set_defaults(action=_report)
+
+    trace = commands.add_parser("trace", help="give the raw rows behind one record of a report")
+    trace.add_argument("report", choices=TRACEABLE_REPORTS)
+    trace.add_argument("row", type=int, help="the record's place in the report, from 1")
+    trace.add_argument("--tables", required=True, help="folder of the raw tables")
+    trace.add_argument("--reports", required=True, help="output folder of the job report_lineage")
+    trace.add_argument("--output", help="folder for the rows; without it, show the first ones")
+    trace.set_defaults(action=_trace, format="csv")
+
+    expired = commands.add_parser("expired", help="list the replaced versions in an output folder that may be deleted")
+    expired.add_argument("folder")
+    expired.add_argument("--keep", type=int, default=1, help="how many replaced versions to leave off the list")
+    expired.set_defaults(action=_expired)
+
     follow = commands.add_parser("follow", help="keep the streamed tables current as the raw tables grow")
     follow.add_argument("--tables", required=True, help="folder of the raw tables; those that grow must be folders")
     follow.add_argument("--output", required=True, help="folder for the tables and the streams' progress")
     follow.add_argument("--every", help='an interval such as "5 minutes"; without it, catch up and stop')
+    follow.add_argument("--batch-bytes", type=int, help="cut a backlog into batches of about this size")
     follow.set_defaults(action=_follow)
     return parser
 

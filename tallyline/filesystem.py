@@ -29,16 +29,9 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
-    @property
-    def name(self) -> str:
-        return self._handle.getName()
-
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
-    def is_folder(self) -> bool:
-        return self._system.isDirectory(self._handle)
-
     def make_folder(self) -> None:
         self._system.mkdirs(self._handle)
 
@@ -69,22 +62,13 @@ class Location:
         self._system.delete(self._handle, True)
 
     def size(self) -> int:
-        return self._system.getFileStatus(self._handle).getLen()
-
-    def set_modified(self, epoch_millis: int) -> None:
-        self._system.setTimes(self._handle, epoch_millis, -1)
+        """The bytes of the file, or of all files below the folder; 0 if there is none."""
+        return self._system.getContentSummary(self._handle).getLength() if self.exists() else 0
 
     def read_text(self) -> str:
         with closing(self._system.open(self._handle)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def read_start(self, size: int) -> bytes:
-        """Up to `size` bytes from the start of the file, unpacked if its name says it is compressed."""
-        codec = self._hadoop("io.compress.CompressionCodecFactory")(self._settings).getCodec(self._handle)
-        packed = self._system.open(self._handle)
-        with closing(packed if codec is None else codec.createInputStream(packed)) as stream:
-            return bytes(stream.readNBytes(size))
-
     def write(self, pieces: Iterable[str | bytes | Location]) -> None:
         """Create the file from texts, bytes and the contents of other files, in constant memory."""
         copy_bytes = self._hadoop("io.IOUtils").copyBytes

@@ -10,7 +10,6 @@ from tallyline.operators.firsts import first_per_key
 from tallyline.operators.lookup import Census, lookup, mark_matches
 from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.cleaning import flag_status
-from tallyline.plans.ledger.enrichment import order_vouchers
 from tallyline.plans.ledger.shop import Shop
 from tallyline.workspace import written
 
@@ -71,5 +70,8 @@ def voucher_redemption_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def voucher_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each voucher gave away, with one voucher per order and none on canceled orders."""
     shop = Shop.from_parquet(spark, data_dir)
-    vouchers = order_vouchers(shop.table("voucher_usage"), shop.kept_lines)
-    return to_doubles(spend_per_voucher(shop.orders, vouchers, shop.table("voucher_terms")))
+    sold = "is_counted AND is_sale"
+    is_valid = f"bool_or({sold}) AND NOT bool_or(is_canceled)"
+    orders = m.summarize(shop.lines, "order_id", gmv=m.sum_of("line_gmv", sold), is_valid=is_valid).where("is_valid")
+    vouchers = first_per_key(shop.table("voucher_usage"), "order_id", ["voucher_id"])
+    return to_doubles(spend_per_voucher(orders, vouchers, shop.table("voucher_terms")))

@@ -1,7 +1,8 @@
-"""The six CSV inputs of the full refresh: writing, opening, importing and profiling them."""
+"""CSV exports: writing, opening, importing and profiling them."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 from functools import partial, reduce
 
@@ -9,30 +10,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.filesystem import Location
+from tallyline.functions.money import to_doubles
+from tallyline.operators.digests import content_digest
 from tallyline.operators.firsts import ROW_ORDER
 from tallyline.operators.running import running
 from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.shop import Shop
 from tallyline.session import run_together
 from tallyline.sinks.csv_files import write_csv
-from tallyline.sinks.publish import append_once, publishing
+from tallyline.sinks.publish import append_once, appended_batches, batch_path, publishing
+from tallyline.sources.csv_files import InputError
 from tallyline.sources.schemas import LOAD_COLUMNS, SCHEMAS, exported_schema
-from tallyline.sources.tables import CSV_EXPORTS, read_table, table_path
+from tallyline.sources.tables import CSV_EXPORTS, export_path, read_export, read_table, table_path
 from tallyline.workspace import new_folder
 
+CAMPAIGN_AND_RETURN_TABLES = ("promo_periods", "voucher_terms", "return_notices")
+
 _APPENDED_TABLES = ("order_transaction", "voucher_usage", "traffic_funnel")
 
 
-def export_inputs(shop: Shop, folder: str) -> None:
-    """Write a shop's six raw tables as CSV exports. File order takes the place of `ingest_seq`."""
+def export_inputs(shop: Shop, folder: str, tables: Iterable[str] = tuple(CSV_EXPORTS)) -> None:
+    """Write raw tables as CSV exports, by default the six of the refresh. File order replaces `ingest_seq`."""
+    exports = {table: shop.table(table) for table in tables}
 
-    def export(table: str, path: str) -> None:
-        rows = shop.table(table)
-        write_csv((rows.orderBy(ROW_ORDER) if ROW_ORDER in rows.columns else rows).drop(*LOAD_COLUMNS), path)
+    def export(table: str, staging: str) -> None:
+        rows = exports[table]
+        in_order = rows.orderBy(ROW_ORDER) if ROW_ORDER in rows.columns else rows
+        write_csv(in_order.drop(*LOAD_COLUMNS), export_path(staging, table))
 
-    spark = shop.raw_lines.sparkSession
+    spark = next(iter(exports.values())).sparkSession
     with publishing(spark, folder) as staging:
-        run_together(spark, (partial(export, table, f"{staging}/{name}") for table, name in CSV_EXPORTS.items()))
+        run_together(spark, (partial(export, table, staging) for table in exports))
 
 
 def open_inputs(spark: SparkSession, folder: str) -> Shop:
@@ -42,22 +50,58 @@ def open_inputs(spark: SparkSession, folder: str) -> Shop:
     return shop
 
 
-def import_inputs(spark: SparkSession, input_dir: str, data_dir: str, exported_on: date) -> None:
+def import_inputs(
+    spark: SparkSession, input_dir: str, data_dir: str, exported_on: date, *, additional: bool = False
+) -> None:
     """Take one day's six CSV exports into the stored tables that all jobs and streams read.
 
-    Order lines, redemptions and traffic are appended, once per day, and numbered on from the stored
-    rows. The catalog, the channels and the exclusion list replace the stored ones, and do so first,
-    so that a running stream judges the new lines by them.
+    Order lines, redemptions and traffic are appended, and numbered on from the stored rows. The
+    catalog, the channels and the exclusion list replace the stored ones, and do so first, so that a
+    running stream judges the new lines by them.
+
+    An export that the day already has is skipped. A different one raises `InputError` before anything
+    is changed, unless it is declared to be `additional` to the earlier ones.
     """
     shop = open_inputs(spark, input_dir)
+    batches = {}
+    for table in _APPENDED_TABLES:
+        delivered = _digests_of_day(spark, data_dir, table, exported_on)
+        if content_digest(shop.table(table).drop(ROW_ORDER)) in delivered:
+            continue
+        if delivered and not additional:
+            raise InputError(f"Input {export_path(input_dir, table)} differs from the one imported for {exported_on}.")
+        batches[table] = f"{exported_on}.{len(delivered) + 1}"
+
     with publishing(spark, data_dir) as staging:
         for table in CSV_EXPORTS.keys() - set(_APPENDED_TABLES):
             shop.table(table).select(SCHEMAS[table].names).write.parquet(table_path(staging, table))
-    for table in _APPENDED_TABLES:
+    for table, batch in batches.items():
         rows = shop.table(table).withColumn("exported_on", F.lit(exported_on))
         if ROW_ORDER in SCHEMAS[table].names:
-            rows = running(rows, [ROW_ORDER]).withColumn(ROW_ORDER, F.col("row_no") + _last_row(spark, data_dir, table))
-        append_once(rows.select(SCHEMAS[table].names), table_path(data_dir, table), exported_on.isoformat())
+            rows = _numbered(rows, after=_last_row(spark, data_dir, table))
+        append_once(rows.select(SCHEMAS[table].names), table_path(data_dir, table), batch)
+
+
+def import_tables(spark: SparkSession, input_dir: str, data_dir: str, tables: Iterable[str]) -> None:
+    """Replace stored tables, all or none, by their CSV exports. Records are numbered from 1 in file order."""
+
+    def store(table: str, staging: str) -> None:
+        rows = read_export(spark, input_dir, table)
+        rows = _numbered(rows, after=0) if ROW_ORDER in SCHEMAS[table].names else rows
+        rows.select(SCHEMAS[table].names).write.parquet(table_path(staging, table))
+
+    with publishing(spark, data_dir) as staging:
+        run_together(spark, (partial(store, table, staging) for table in tables))
+
+
+def _numbered(rows: DataFrame, after: int) -> DataFrame:
+    return running(rows, [ROW_ORDER]).withColumn(ROW_ORDER, F.col("row_no") + after)
+
+
+def _digests_of_day(spark: SparkSession, data_dir: str, table: str, day: date) -> list[str]:
+    folder, reader = table_path(data_dir, table), spark.read.schema(exported_schema(table))
+    batches = appended_batches(spark, folder, day.isoformat())
+    return [content_digest(reader.parquet(batch_path(folder, batch))) for batch in batches]
 
 
 def _last_row(spark: SparkSession, data_dir: str, table: str) -> int:
@@ -94,3 +138,16 @@ def load_raw_inputs(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_dir or new_folder(spark, "exports")
     export_inputs(Shop.from_parquet(spark, data_dir), folder)
     return profile_inputs(open_inputs(spark, folder))
+
+
+def import_campaigns_and_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write campaign periods, voucher terms and return notices as CSV, import those, and list what was stored."""
+    exports, output_dir = new_folder(spark, "exports"), output_dir or new_folder(spark, "tables")
+    export_inputs(Shop.from_parquet(spark, data_dir), exports, CAMPAIGN_AND_RETURN_TABLES)
+    import_tables(spark, exports, output_dir, CAMPAIGN_AND_RETURN_TABLES)
+    stored = (
+        read_table(spark, output_dir, table).select(F.lit(table).alias("input_name"), "*")
+        for table in CAMPAIGN_AND_RETURN_TABLES
+    )
+    records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stored)
+    return to_doubles(records.withColumnRenamed(ROW_ORDER, "row_no"))

@@ -26,9 +26,9 @@ CLEAN_COLUMNS = (
 )
 
 
-def drop_repeats(orders: DataFrame) -> DataFrame:
-    """The first row of each line id, even if a later one differs."""
-    return keep_first(orders, "order_item_id")
+def drop_repeats(orders: DataFrame, *, shared: bool = False) -> DataFrame:
+    """The first row of each line id, even if a later one differs. `shared` is for a plan that reads them twice."""
+    return keep_first(orders, "order_item_id", shared=shared)
 
 
 def add_times(lines: DataFrame) -> DataFrame:

@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.money import or_zero, to_doubles, try_read_price
 from tallyline.plans.ledger.cleaning import CLEAN_COLUMNS, add_times, flag_orphans
-from tallyline.plans.ledger.shop import Shop
+from tallyline.plans.ledger.shop import Shop, read_master
 from tallyline.sinks.publish import publishing
+from tallyline.sinks.stored_table import write_partitioned
 from tallyline.workspace import new_folder
 
 CLEAN_LAYER = "clean_order_item"
 MASTER_LAYER = "master_order_item"
 
 
+def store_master(master: DataFrame, output_dir: str) -> str:
+    """Replace the master layer in `output_dir`, whole, unrounded and by month, and return its path."""
+    with publishing(master.sparkSession, output_dir) as staging:
+        write_partitioned(master, f"{staging}/{MASTER_LAYER}", "year_month")
+    return f"{output_dir}/{MASTER_LAYER}"
+
+
 def normalize_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number read from each raw row's price text, and whether there was one to read."""
     prices = Shop.from_parquet(spark, data_dir).raw_lines.withColumn("price", try_read_price("unit_price"))
@@ -54,12 +62,8 @@ def clean_vouchers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def master_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the master layer as Parquet by month: clean lines with product, channel, voucher and margin."""
-    output_dir = output_dir or new_folder(spark, "master")
-    master = Shop.from_parquet(spark, data_dir).master
-    with publishing(spark, output_dir) as staging:
-        master.hint("rebalance", "year_month").write.partitionBy("year_month").parquet(f"{staging}/{MASTER_LAYER}")
-    stored = spark.read.schema(master.schema).parquet(f"{output_dir}/{MASTER_LAYER}")
-    return to_doubles(stored.selectExpr(*master.columns))
+    path = store_master(Shop.from_parquet(spark, data_dir).master, output_dir or new_folder(spark, "master"))
+    return to_doubles(read_master(spark, path))
 
 
 def order_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

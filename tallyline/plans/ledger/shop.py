@@ -7,12 +7,18 @@ from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.filesystem import Location
 from tallyline.operators.lookup import Census, lookup
-from tallyline.plans.ledger.cleaning import drop_repeats, flag_lines
+from tallyline.plans.ledger.cleaning import drop_repeats, flag_lines, flag_listed_customers, flag_zero_priced
 from tallyline.plans.ledger.enrichment import MASTER_COLUMNS, add_channel, add_margins, order_vouchers
 from tallyline.plans.ledger.orders import roll_up_orders
+from tallyline.sinks.stored_table import read_stored
+from tallyline.sources.csv_files import InputError
+from tallyline.sources.schemas import SCHEMAS
 from tallyline.sources.tables import read_export, read_table
 
+STORED_MASTER_SETTING = "spark.tallyline.storedMaster"
+
 
 class Shop:
     """Every layer is a lazy plan that opens only the tables it needs.
@@ -25,7 +31,9 @@ class Shop:
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Shop:
-        return cls(partial(read_table, spark, folder))
+        """The shop in a folder of tables. Its layers come from `STORED_MASTER_SETTING` if the session has that."""
+        read, master = partial(read_table, spark, folder), spark.conf.get(STORED_MASTER_SETTING, "")
+        return StoredShop(read, read_master(spark, master)) if master else cls(read)
 
     @classmethod
     def from_csv(cls, spark: SparkSession, folder: str) -> Shop:
@@ -63,8 +71,8 @@ class Shop:
     @cached_property
     def master(self) -> DataFrame:
         """`ledger` with each order's voucher, in the columns of the published master layer."""
-        vouchers = order_vouchers(self.table("voucher_usage"), self.kept_lines)
-        kept = lookup(self.kept_lines, vouchers, "order_id", census=self.census)
+        kept = drop_repeats(self.raw_lines, shared=True)
+        kept = lookup(kept, order_vouchers(self.table("voucher_usage"), kept), "order_id", census=self.census)
         joined = self.add_margins(self.flag(kept, self.census), self.census)
         return joined.selectExpr(*(name for name in MASTER_COLUMNS if name in joined.columns))
 
@@ -73,6 +81,12 @@ class Shop:
         """One row per order among the sales lines."""
         return roll_up_orders(self.lines)
 
+    def with_listing(self, layer: DataFrame) -> DataFrame:
+        """A layer with `is_listed_customer`, which a stored one does not keep apart from `is_excluded`."""
+        if "is_listed_customer" in layer.columns:
+            return layer
+        return flag_listed_customers(layer, self.table("exclusion_list"))
+
     def flag(self, kept: DataFrame, census: Census | None = None) -> DataFrame:
         """Type and flag any lines without repeats by this shop's catalog and exclusion list."""
         return flag_lines(kept, self.table("product_catalog"), self.table("exclusion_list"), census)
@@ -80,3 +94,20 @@ class Shop:
     def add_margins(self, lines: DataFrame, census: Census | None = None) -> DataFrame:
         """Add channel, commission, net revenue and margin to any typed lines by this shop's channels."""
         return add_margins(add_channel(lines, self.table("channel_master"), census))
+
+
+class StoredShop(Shop):
+    """A shop whose lines were deduplicated, flagged and joined by an earlier run. Its raw tables stay as they are."""
+
+    def __init__(self, read: Callable[[str], DataFrame], master: DataFrame):
+        super().__init__(read)
+        self.master = master
+        self.lines = self.ledger = flag_zero_priced(master)
+        self.kept_lines = master.selectExpr(*SCHEMAS["order_transaction"].names)
+
+
+def read_master(spark: SparkSession, path: str) -> DataFrame:
+    """A master layer that `master_layer` or a `MasterStore` has stored."""
+    if not Location(spark, path).exists():
+        raise InputError(f"Input {path} is missing.")
+    return read_stored(spark, path)

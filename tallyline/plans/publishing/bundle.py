@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +20,10 @@ from tallyline.plans.reports.headline import kpi_report, monthly_report
 from tallyline.plans.reports.products import product_report
 from tallyline.plans.reports.promotion import promotion_report
 from tallyline.session import run_together
-from tallyline.sinks.csv_files import write_csv
+from tallyline.sinks.csv_files import write_csv, write_csv_file
 from tallyline.sinks.json_document import read_scalars, write_document
 from tallyline.sinks.publish import publishing
-from tallyline.sources.csv_files import read_csv
+from tallyline.sources.csv_files import read_written_csv
 from tallyline.workspace import checkpointed, new_folder, written
 
 REPORT_FILES = {
@@ -34,6 +34,8 @@ REPORT_FILES = {
     "promotion": "out_promotion",
     "funnel": "out_funnel",
 }
+# The product report grows with the catalog, so it alone stays a folder of parts.
+SPREADSHEET_FILES = {name: file if name == "product" else f"{file}.csv" for name, file in REPORT_FILES.items()}
 DASHBOARD_FILE = "dashboard_data.json"
 
 _REPORTED_COLUMNS = (
@@ -51,25 +53,31 @@ def report_lines(ledger: DataFrame) -> DataFrame:
 
 def six_reports(lines: DataFrame, traffic: DataFrame) -> dict[str, DataFrame]:
     """Compute the reports from a stored ledger, each with its place in the report as `row_no`."""
+    return line_reports(lines, funnel=lambda: funnel_report(traffic, lines).withColumnRenamed("stage_no", "row_no"))
+
+
+def line_reports(lines: DataFrame, **further: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+    """The five of `six_reports` that need no traffic, and any `further` ones, computed side by side."""
     plans = {
         "kpi": lambda: kpi_report(lines).withColumn("row_no", F.lit(1)),
         "monthly": lambda: number_few(monthly_report(lines), ["year_month"], "row_no"),
         "product": lambda: product_report(lines).withColumnRenamed("rank_no", "row_no"),
         "channel": lambda: number_few(channel_report(lines), ["channel_id"], "row_no"),
         "promotion": lambda: number_few(promotion_report(roll_up_orders(lines)), ["label"], "row_no"),
-        "funnel": lambda: funnel_report(traffic, lines).withColumnRenamed("stage_no", "row_no"),
+        **further,
     }
     computed = run_together(lines.sparkSession, (lambda plan=plan: checkpointed(plan()) for plan in plans.values()))
     return dict(zip(plans, computed))
 
 
-def write_reports(reports: Mapping[str, DataFrame], folder: str) -> None:
-    """Write each of `six_reports` as a CSV folder, in its order."""
-    writes = (
-        partial(write_csv, report.orderBy("row_no").drop("row_no"), f"{folder}/{REPORT_FILES[name]}")
-        for name, report in reports.items()
-    )
-    run_together(reports["kpi"].sparkSession, writes)
+def write_reports(reports: Mapping[str, DataFrame], folder: str, files: Mapping[str, str] = REPORT_FILES) -> None:
+    """Write each report in its order: as one file if its name ends in `.csv`, and else as a folder of parts."""
+
+    def write(name: str) -> None:
+        writer = write_csv_file if files[name].endswith(".csv") else write_csv
+        writer(reports[name].orderBy("row_no").drop("row_no"), f"{folder}/{files[name]}")
+
+    run_together(reports["kpi"].sparkSession, (partial(write, name) for name in reports))
 
 
 def write_dashboard(reports: Mapping[str, DataFrame], quality: DataFrame, folder: str) -> None:
@@ -79,8 +87,8 @@ def write_dashboard(reports: Mapping[str, DataFrame], quality: DataFrame, folder
 
 
 def read_published(like: DataFrame, path: str) -> DataFrame:
-    """Read back the CSV that was written from `like`. No text in an output stands for null."""
-    return read_csv(like.sparkSession, path, like.drop("row_no").schema, null_tokens=())
+    """Read back the CSV that was written from `like`, with each record's `place`."""
+    return read_written_csv(like.sparkSession, path, like.drop("row_no").schema)
 
 
 def report_cells(reports: Mapping[str, DataFrame], folder: str) -> DataFrame:
@@ -89,16 +97,16 @@ def report_cells(reports: Mapping[str, DataFrame], folder: str) -> DataFrame:
         _numbers_by_name(name, read_published(report, f"{folder}/{REPORT_FILES[name]}"))
         for name, report in reports.items()
     )
-    numbered = running(reduce(DataFrame.union, records), ["ingest_seq"], partition_by=["report"])
+    numbered = running(reduce(DataFrame.union, records), ["place"], partition_by=["report"])
     return numbered.select("report", "row_no", "row_label", F.explode("numbers").alias("measure", "value"))
 
 
 def _numbers_by_name(name: str, records: DataFrame) -> DataFrame:
-    fields = records.drop("ingest_seq").schema.fields
+    fields = records.drop("place").schema.fields
     label = "string(NULL)" if name == "kpi" else fields[0].name
     numbers = (f"'{field.name}', double({field.name})" for field in fields if isinstance(field.dataType, NumericType))
     return records.selectExpr(
-        f"'{name}' AS report", "ingest_seq", f"{label} AS row_label", f"map({', '.join(numbers)}) AS numbers"
+        f"'{name}' AS report", "place", f"{label} AS row_label", f"map({', '.join(numbers)}) AS numbers"
     )
 
 

@@ -60,7 +60,7 @@ def refresh(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
 
 def _table_totals(name: str, table: DataFrame, folder: str) -> DataFrame:
     gmv_columns = [column for column in _GMV_COLUMNS if column in table.columns]
-    records = read_published(table.select(gmv_columns), f"{folder}/{name}")
+    records = read_published(table, f"{folder}/{name}")
     return _control_totals(records, name, m.sum_of(gmv_columns[0]) if gmv_columns else "NULL")
 
 

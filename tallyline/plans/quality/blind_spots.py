@@ -112,7 +112,8 @@ def unrecognized_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unlisted_test_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates for the exclusion list: accounts that mostly order for nothing, and what of theirs still counts."""
-    return to_doubles(suspect_accounts(Shop.from_parquet(spark, data_dir).lines))
+    shop = Shop.from_parquet(spark, data_dir)
+    return to_doubles(suspect_accounts(shop.with_listing(shop.lines)))
 
 
 def inconsistent_orders(spark: SparkSession, data_dir: str) -> DataFrame:

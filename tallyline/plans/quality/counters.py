@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import ratio
 from tallyline.operators.dates import trailing_days
 from tallyline.operators.lookup import lookup
 from tallyline.plans.ledger import measures as m
-from tallyline.plans.ledger.cleaning import CANCELED, add_times, flag_orphans, match_catalog, with_status
+from tallyline.plans.ledger.cleaning import add_times, match_catalog
 from tallyline.plans.ledger.shop import Shop
+from tallyline.workspace import written
 
 # What each counter looks for in the kept lines. One line can be in several counters.
 LINE_COUNTERS = {
@@ -40,20 +41,32 @@ OVERVIEW = {
 # Faults of the export itself, as opposed to events in the business.
 EXPORT_FAULTS = ("unparseable_dates", "blank_sku_rows", "ghost_sku_rows")
 
+# As a grouping key, it keeps canceled orders apart and lets all other lines merge before the shuffle.
+_CANCELED_ORDER = "IF(is_canceled, order_id, NULL) AS order_id"
+
 
 def line_counters(
     raw_lines: DataFrame, lines: DataFrame, *keys: str, counters: Collection[str] = tuple(LINE_COUNTERS)
 ) -> DataFrame:
     """The counters that concern order lines. `lines` are the flagged rows kept from `raw_lines`."""
-    arrived = m.summarize(raw_lines, *keys, raw_order_rows=m.LINES, duplicates_dropped=m.LINES)
-    hits = {name: f"count_if({LINE_COUNTERS[name]})" for name in counters}
-    return m.add_up([arrived, m.summarize(lines, *keys, duplicates_dropped=f"-{m.LINES}", **hits)], *keys)
+    return m.add_up([_arrivals(raw_lines, *keys), _hits(lines, counters, *keys)], *keys)
 
 
 def quality_report(raw_lines: DataFrame, lines: DataFrame, vouchers: DataFrame) -> DataFrame:
-    """One row with all nine counters."""
-    orphans = m.summarize(flag_orphans(vouchers, lines), orphan_vouchers="count_if(orphan_voucher)")
-    return m.add_up([line_counters(raw_lines, lines), orphans])
+    """One row with all nine counters. Redemptions meet cancellations in an aggregate, so the lines are read once."""
+    redeemed = m.summarize(vouchers.where("order_id IS NOT NULL"), "order_id", orphan_vouchers=m.LINES)
+    orders = m.add_up([_hits(lines, LINE_COUNTERS, F.expr(_CANCELED_ORDER)), redeemed], "order_id")
+    orders = orders.withColumn("orphan_vouchers", F.expr("IF(canceled_rows > 0, orphan_vouchers, 0)"))
+    return m.add_up([_arrivals(raw_lines), orders.drop("order_id")])
+
+
+def _arrivals(raw_lines: DataFrame, *keys: str) -> DataFrame:
+    return m.summarize(raw_lines, *keys, raw_order_rows=m.LINES, duplicates_dropped=m.LINES)
+
+
+def _hits(lines: DataFrame, counters: Collection[str], *keys: Column | str) -> DataFrame:
+    hits = {name: f"count_if({LINE_COUNTERS[name]})" for name in counters}
+    return m.summarize(lines, *keys, duplicates_dropped=f"-{m.LINES}", **hits)
 
 
 def alerts(report: DataFrame) -> DataFrame:
@@ -67,12 +80,14 @@ def alerts(report: DataFrame) -> DataFrame:
 
 def counter_history(raw_lines: DataFrame, lines: DataFrame, vouchers: DataFrame) -> DataFrame:
     """What a run on each export day would have counted, from one pass instead of one per run."""
-    cancellations = m.summarize(with_status(lines, CANCELED), "order_id", canceled_on="min(exported_on)")
+    hits = written(_hits(lines, LINE_COUNTERS, "exported_on", F.expr(_CANCELED_ORDER)))
+    cancellations = m.summarize(hits, "order_id", canceled_on="min(exported_on)")
     orphans = lookup(vouchers, cancellations, "order_id").where("canceled_on IS NOT NULL")
     both_known_on = F.expr("greatest(exported_on, canceled_on) AS exported_on")
     new_orphans = m.summarize(orphans, both_known_on, orphan_vouchers="count(*)")
     voucher_days = vouchers.select("exported_on").distinct()
-    added = m.add_up([line_counters(raw_lines, lines, "exported_on"), new_orphans, voucher_days], "exported_on")
+    arrivals = _arrivals(raw_lines, "exported_on")
+    added = m.add_up([arrivals, hits.drop("order_id"), new_orphans, voucher_days], "exported_on")
 
     runs = Window.partitionBy("metric").orderBy("exported_on")
     return added.unpivot("exported_on", COUNTERS, "metric", "added").select(

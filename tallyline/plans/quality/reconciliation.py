@@ -78,4 +78,5 @@ def reconcile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crosswalk_kpi_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures under the library's rules and under the spreadsheet's, side by side."""
-    return to_doubles(compare_with_spreadsheet(Shop.from_parquet(spark, data_dir).ledger))
+    shop = Shop.from_parquet(spark, data_dir)
+    return to_doubles(compare_with_spreadsheet(shop.with_listing(shop.ledger)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import average_order_value, round_amounts, to_doubles
@@ -11,9 +11,14 @@ from tallyline.plans.ledger.orders import is_promoted
 from tallyline.plans.ledger.shop import Shop
 
 
+def promotion_class() -> Column:
+    """The label of the class that an order falls in."""
+    return F.when(is_promoted(), "Promotion").otherwise("No Promotion")
+
+
 def promotion_report(orders: DataFrame) -> DataFrame:
     """One row for each of the two classes that has an order."""
-    label = F.when(is_promoted(), "Promotion").otherwise("No Promotion").alias("label")
+    label = promotion_class().alias("label")
     classes = m.summarize(orders, label, orders="count(*)", gmv="sum(gmv)", units="sum(units)")
     return round_amounts(classes.withColumn("aov", average_order_value("gmv", "orders")))
 

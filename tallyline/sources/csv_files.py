@@ -1,142 +1,190 @@
-"""Headed CSV files, bound to a schema by column name and read with their order kept."""
+"""Headed CSV files, bound to a schema by column name and read in parallel with their order kept.
+
+Spark's own reader gives a file with line breaks in its cells to one task, and needs one kind of line
+end per file. Here files are read as plain lines, block by block. The few lines that open or close a
+quote tell where the records of several lines are, and only those records are shuffled together.
+"""
 
 from __future__ import annotations
 
-import csv
-import json
 import re
-from collections import Counter, defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
-from itertools import accumulate
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyline.filesystem import Location
-
-# What spreadsheets and export tools write into a cell that has no value.
-NULL_TOKENS = (
-    "", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan",
-    "<NA>", "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
-)
+from tallyline.operators.lookup import lookup
+from tallyline.sources.csv_syntax import ends_record, null_if_token, split_cells, unquoted
+from tallyline.workspace import written
 
 # With a non-character as Spark's own null token, a quoted empty cell stays apart from a missing one.
-_OPTIONS = {"header": True, "escape": '"', "nullValue": "\uffff"}
+_WRITTEN_DIALECT = {"header": True, "escape": '"', "nullValue": "\uffff", "lineSep": "\n", "multiLine": True}
 _GLOB_SIGNS = re.compile(r"[][{}*?\\]")
-_LONGEST_HEADER_BYTES = 1 << 16
-_HEADER_READERS = 16
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-# A position has 33 bits for `monotonically_increasing_id` within a task. The bits above count blocks
-# of the input, which are finer than any split.
-_ROWS_PER_TASK = 1 << 33
-_BLOCKS = 1 << 29
+_BLOCK = ["file", "block"]
+_FILE_NAME = "url_decode(replace(file, '+', '%2B'))"
+# Numbers go by value, or part-100000 would come before part-20000.
+_FILE_ORDER = f"regexp_replace(regexp_replace({_FILE_NAME}, '[0-9]+', '{'0' * 40}$0'), '0*([0-9]{{40,}})', '$1')"
 
 
 class InputError(ValueError):
-    """An input, or a column that is needed from it, is missing."""
-
+    """An input is missing, lacks a column, or contradicts what was taken in before."""
 
-class _File(NamedTuple):
-    name: str
-    pattern: str
-    size: int
-    header: tuple[str, ...]
-    line_end: str
 
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a file, or a folder of files in name order, with each record's line number as `ingest_seq`.
 
-def null_if_token(cell: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
-    """The cell, or null if it is exactly one of the tokens."""
-    return F.when(~cell.isin(*tokens), cell)
-
+    Files may differ in column order and have further columns, and each line may end in LF or CRLF.
+    Empty lines are skipped, and short records are padded with nulls. A missing column or an unclosed
+    quote raises `InputError` at once. A record with surplus cells, or a cell that does not fit its
+    column's type, stops the job that reads it. Every such error names the file.
+    """
+    lines = written(_scan(spark, path))
+    blocks = written(_survey(lines))
+    headers = blocks.groupBy("file").agg(F.min("first_line").alias("header")).select("file", "header.*")
+    numbered = lookup(lines, blocks.select(*_BLOCK, "shift"), _BLOCK, spread_by="row")
+    records = numbered.withColumn("line_no", F.expr("row + shift"))
+    if not blocks.where("opens_a_quote").isEmpty():
+        records, joined = _join_broken_records(records)
+        whole = joined.selectExpr("line_no", "text AS whole")
+        headers = headers.join(whole, "line_no", "left").withColumn("text", F.coalesce("whole", "text"))
+
+    bound = lookup(records, _layouts(headers, schema.names, path), "file", spread_by="line_no")
+    data = bound.where("line_no > header_no AND NOT is_empty").withColumn("text", _without_line_end("text"))
+    cells = data.withColumn("cells", split_cells(F.col("text")))
+    fits = F.when(F.expr("size(cells) <= width"), F.col("cells"))
+    cells = cells.withColumn("cells", fits.otherwise(_complaint(": a record has surplus cells: ", F.col("text"))))
+    picked = (F.get("cells", f"place_{number}").alias(name) for number, name in enumerate(schema.names))
+    cells = cells.select("file", "line_no", *picked).withColumns({name: unquoted(F.col(name)) for name in schema.names})
+    return cells.select(F.col("line_no").alias("ingest_seq"), *map(_typed, schema))
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back what `write_csv` wrote from rows of `schema`, with a `place` that sorts them into their order.
+
+    Its parts have a known dialect and each fit a task, so Spark's own reader takes them in one pass.
+    No text in an output stands for null.
+    """
+    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+    cells = spark.read.options(**_WRITTEN_DIALECT).csv(_literal(path), as_text)
+    place = "struct(length(_metadata.file_name), _metadata.file_name, monotonically_increasing_id()) AS place"
+    return cells.select(F.expr(place), *(F.col(field.name).cast(field.dataType) for field in schema))
+
+
+def _literal(path: str) -> str:
+    return _GLOB_SIGNS.sub(r"\\\g<0>", path)
+
+
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its place, and whether it ends in quotes if it starts outside (`opens`) or inside (`stays`)."""
+    if not Location(spark, path).exists():
+        raise InputError(f"Input {path} is missing.")
+    lines = spark.read.text(_literal(path), lineSep="\n", recursiveFileLookup=True)
+    text = F.col("value")
+    has_even_quotes = F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 0""")
+    return lines.select(
+        F.expr("_metadata.file_path AS file"),
+        F.expr("_metadata.file_block_start AS block"),
+        F.monotonically_increasing_id().alias("row"),
+        text.alias("text"),
+        text.isin("", "\r").alias("is_empty"),
+        (~ends_record(text)).alias("opens"),
+        (has_even_quotes | ~ends_record(text, starts_in_quotes=True)).alias("stays"),
+    )
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    null_tokens: Sequence[str] = NULL_TOKENS,
-    split_above_bytes: int = 32 << 20,
-) -> DataFrame:
-    """Read a file, or a folder of files in name order, and add each row's position as `ingest_seq`.
 
-    Files may differ in column order, further columns and line ends. A cell that does not fit its
-    column's type stops the job. A large file is read in parallel, unless it is compressed or one of
-    its cells spans lines: a task that starts in the middle could not tell where a record begins.
+def _survey(lines: DataFrame) -> DataFrame:
+    """One row per block, with the `shift` from its rows to line numbers and its first line that is not empty."""
+    blocks = lines.groupBy(_BLOCK).agg(
+        F.expr("count(*) AS lines"),
+        F.expr("max(row) AS last_row"),
+        F.expr("bool_or(opens) AS opens_a_quote"),
+        F.expr("min(struct(row, text)) FILTER (WHERE NOT is_empty) AS first"),
+    )
+    shift = f"sum(lines) OVER (ORDER BY {_FILE_ORDER}, file, block) - last_row AS shift"
+    first_line = "IF(first IS NULL, NULL, struct(first.row + shift AS line_no, first.text)) AS first_line"
+    return blocks.selectExpr("*", shift).selectExpr(*_BLOCK, "opens_a_quote", "shift", first_line)
+
+
+def _join_broken_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All records, and those of them that had to be put together from several lines."""
+    spans = written(_broken_records(lines.where("opens OR NOT stays").select(*_BLOCK, "line_no", "opens", "stays")))
+    if unclosed := spans.where("last IS NULL").selectExpr(_FILE_NAME).first():
+        raise InputError(f"Input {unclosed[0]} has a quote that is never closed.")
+    pieces = written(spans.selectExpr("first AS record_no", "explode(sequence(first, last)) AS line_no"))
+    marked = lookup(lines, pieces, "line_no", spread_by="line_no")
+    in_order = F.expr(r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n') AS text")
+    joined = marked.where("record_no IS NOT NULL").groupBy("file", "record_no").agg(in_order)
+    text = F.col("text")
+    checked = F.when(ends_record(text), text).otherwise(_complaint(": a record has broken quoting: ", text))
+    joined = written(joined.select("file", F.col("record_no").alias("line_no"), checked.alias("text")))
+    single = marked.where("record_no IS NULL").select(*joined.columns, "is_empty")
+    return single.union(joined.withColumn("is_empty", F.lit(False))), joined
+
+
+def _broken_records(turns: DataFrame) -> DataFrame:
+    """The `first` and `last` line of each record of several lines, from the lines that can open or close a quote.
+
+    Within a block, each turn is followed from both possible starting states. That makes the block a
+    single turn, and following those through the file gives each block its true starting state.
     """
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        files = list(pool.map(partial(_inspect, columns=schema.names), _list_files(Location(spark, path))))
-    splittable = _one_record_per_line(spark, [file for file in files if file.size > split_above_bytes])
-    alike = defaultdict(list)
-    for file in files:
-        alike[file.header, file.line_end, file.name in splittable].append(file)
-    scans = (_scan(spark, group, schema.names, can_split) for (*_, can_split), group in alike.items())
-    cells = _add_position(reduce(DataFrame.unionByName, scans), files)
-    return cells.select(
-        "ingest_seq", *(_typed(null_if_token(F.col(field.name), null_tokens), field, path) for field in schema)
+    in_block, in_file = Window.partitionBy(_BLOCK).orderBy("line_no"), Window.partitionBy("file").orderBy("block")
+    turns = _followed(turns, in_block)
+    blocks = turns.groupBy(_BLOCK).agg(*(F.max_by(name, "line_no").alias(name) for name in ("opens", "stays")))
+    starts = _followed(blocks, in_file).select(*_BLOCK, F.lag("opens", 1, False).over(in_file).alias("starts_inside"))
+
+    known = turns.join(starts, _BLOCK).withColumn("inside", F.expr("IF(starts_inside, stays, opens)"))
+    known = known.withColumn("was_inside", F.coalesce(F.lag("inside").over(in_block), "starts_inside"))
+    edges = known.where("inside <> was_inside").withColumn("last", F.lead("line_no").over(in_block))
+    # Only the first and the last edge of a block can belong to a record that crosses blocks.
+    edges = edges.withColumn("is_first", F.row_number().over(in_block) == 1)
+    crosses = F.expr("IF(inside, last IS NULL, is_first)")
+    across = Window.partitionBy("file", F.when(~crosses, F.col("block"))).orderBy("line_no")
+    paired = edges.withColumn("last", F.coalesce("last", F.lead("line_no").over(across)))
+    return paired.where("inside").selectExpr("file", "line_no AS first", "last")
+
+
+def _followed(turns: DataFrame, window: WindowSpec) -> DataFrame:
+    """Make `opens` and `stays` stand for all turns of the window so far. A turn keeps, flips or sets the state."""
+    counted = turns.withColumn("flips", F.count_if(F.expr("opens AND NOT stays")).over(window))
+    latest = F.last(F.expr("IF(opens = stays, int(opens) + flips, NULL)"), ignorenulls=True).over(window)
+    opens, stays = ((F.coalesce(latest, F.lit(start)) + F.col("flips")) % 2 == 1 for start in (0, 1))
+    return counted.withColumns({"opens": opens, "stays": stays}).drop("flips")
+
+
+def _layouts(headers: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
+    """Per file the line of its header, its `width`, and the place of each wanted column."""
+    cells = split_cells(_without_line_end("text"))
+    named = headers.withColumn("names", F.coalesce(F.transform(cells, unquoted), F.array()))
+    missing = F.array_except(F.lit(list(columns)), "names")
+    has_bare_return = F.exists(cells, lambda cell: cell.contains("\r") & ~cell.like('"%"'))
+    fault = F.when(has_bare_return, "has lines that end in CR alone").when(
+        F.size(missing) > 0, F.concat(F.lit("lacks the column "), F.array_join(missing, ", "))
     )
+    places = (F.expr(f"int(array_position(names, '{name}')) - 1 AS place_{at}") for at, name in enumerate(columns))
+    shape = F.col("line_no").alias("header_no"), F.size("names").alias("width")
+    layouts = written(named.select("file", *shape, *places, fault.alias("fault")))
+    worst = layouts.orderBy(F.desc("fault"), "file").selectExpr(_FILE_NAME, "fault").first()
+    file, complaint = worst or (path, f"lacks the column {', '.join(columns)}")
+    if complaint:
+        raise InputError(f"Input {file} {complaint}.")
+    return layouts.drop("fault")
+
+
+def _without_line_end(text: str) -> Column:
+    return F.when(F.col(text).endswith("\r"), F.regexp_replace(text, r"\r\z", "")).otherwise(F.col(text))
+
+
+def _complaint(reason: str, culprit: Column) -> Column:
+    return F.raise_error(F.concat(F.lit("Input "), F.col("file"), F.lit(reason), culprit))
 
 
-def _list_files(source: Location) -> list[Location]:
-    files = [source / name for name in source.names()] if source.is_folder() else [source]
-    if not files or not source.exists():
-        raise InputError(f"Input {source.path} is missing.")
-    return files
-
-
-def _inspect(file: Location, columns: Sequence[str]) -> _File:
-    lines = file.read_start(_LONGEST_HEADER_BYTES).decode("utf-8-sig", errors="replace").split("\n")
-    first = next((line for line in lines if line.strip("\r")), "")
-    header = tuple(next(csv.reader([first])))
-    if missing := [name for name in columns if name not in header]:
-        raise InputError(f"Input {file.path} lacks the column {', '.join(missing)}.")
-    pattern = _GLOB_SIGNS.sub(r"\\\g<0>", file.path)
-    return _File(file.name, pattern, file.size(), header, "\r\n" if first.endswith("\r") else "\n")
-
-
-def _one_record_per_line(spark: SparkSession, files: list[_File]) -> set[str]:
-    """The names of the files in which no line leaves a quote open."""
-    if not files:
-        return set()
-    lines = spark.read.text([file.pattern for file in files], lineSep="\n")
-    unclosed = lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""")
-    return {file.name for file in files} - {name for (name,) in unclosed.selectExpr(_FILE_NAME).distinct().collect()}
-
-
-def _scan(spark: SparkSession, files: list[_File], columns: Sequence[str], can_split: bool) -> DataFrame:
-    header = files[0].header
-    wanted, uses = {header.index(name) for name in columns}, Counter(name.lower() for name in header)
-    as_text = StructType()
-    for place, name in enumerate(header):
-        as_text.add(name if place in wanted or uses[name.lower()] == 1 else f"_repeated{place}", StringType())
-    reader = spark.read.options(**_OPTIONS, lineSep=files[0].line_end, multiLine=not can_split)
-    cells = reader.csv([file.pattern for file in files], as_text)
-    place = f"{_FILE_NAME} AS _file", "_metadata.file_block_start AS _start", "monotonically_increasing_id() AS _row"
-    return cells.selectExpr(*place, *columns)
-
-
-def _add_position(cells: DataFrame, files: list[_File]) -> DataFrame:
-    """Add `ingest_seq` without a shuffle: where the row's split starts in the input, then its place in the task."""
-    block_bytes = sum(file.size for file in files) // _BLOCKS + 1
-    first_blocks = accumulate((file.size // block_bytes + 1 for file in files), initial=0)
-    if len(files) == 1:
-        cells = cells.withColumn("_first_block", F.lit(0))
-    else:
-        # One row per file: no more than the listing that Spark itself holds to plan the scan.
-        listing = json.dumps(dict(zip((file.name for file in files), first_blocks)))
-        entries = F.explode(F.from_json(F.lit(listing), "map<string, bigint>")).alias("_file", "_first_block")
-        cells = cells.join(F.broadcast(cells.sparkSession.range(0, 1, 1, 1).select(entries)), "_file", "left")
-    block = f"_first_block + _start DIV {block_bytes}"
-    return cells.selectExpr("*", f"({block}) * {_ROWS_PER_TASK} + _row % {_ROWS_PER_TASK} AS ingest_seq")
-
-
-def _typed(cell: Column, field: StructField, path: str) -> Column:
+def _typed(field: StructField) -> Column:
+    cell = null_if_token(F.col(field.name))
     if isinstance(field.dataType, StringType):
         return cell.alias(field.name)
-    complaint = F.lit(f"Input {path}, column {field.name}: expected {field.dataType.simpleString()}, found ")
+    complaint = _complaint(f", column {field.name}: expected {field.dataType.simpleString()}, found ", cell)
     # Some tools write whole numbers as 2.0 in a column that has gaps.
     readings = (text.try_cast(field.dataType) for text in (cell, F.regexp_replace(cell, r"\.0+\z", "")))
-    value = F.coalesce(*readings, F.raise_error(F.concat(complaint, cell)))
-    return F.when(cell.isNotNull(), value).alias(field.name)
+    return F.when(cell.isNotNull(), F.coalesce(*readings, complaint)).alias(field.name)

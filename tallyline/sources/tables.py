@@ -19,6 +19,11 @@ CSV_EXPORTS = {
 }
 
 
+def export_path(folder: str, table: str) -> str:
+    """Where a table's CSV export lies: a file, or a folder of them."""
+    return f"{folder}/{CSV_EXPORTS.get(table, f'{table}.csv')}"
+
+
 def table_path(folder: str, table: str) -> str:
     """Where a table lies: a Parquet file, or a folder of them."""
     return f"{folder}/{table}.parquet"
@@ -34,4 +39,4 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A table's CSV export, a file or a folder of files, with its file order in `ingest_seq`."""
-    return read_csv(spark, f"{folder}/{CSV_EXPORTS.get(table, f'{table}.csv')}", exported_schema(table))
+    return read_csv(spark, export_path(folder, table), exported_schema(table))

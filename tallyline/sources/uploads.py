@@ -6,18 +6,14 @@ are split with regular expressions instead, in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.sources.csv_files import null_if_token
+from tallyline.sources.csv_syntax import QUOTED, null_if_token, split_cells, unquoted
 from tallyline.sources.schemas import ORDER_COLUMNS
 
-# A quote is special only at the start of a cell. Quantifiers are possessive, so that long cells
-# neither backtrack nor deepen the stack.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_CELL_IN_FILE = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_CELL_IN_FILE = rf"(?:{QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_CELL_IN_FILE}(?:,{_CELL_IN_FILE})*+)"
-_CELL_IN_RECORD = rf"\G((?:{_QUOTED})?+[^,]*+),"
 
 _NUMBER_COLUMNS = ("quantity", "cost_price")
 _RECORDS_PER_PIECE = 1000
@@ -29,7 +25,7 @@ def split_files(files: DataFrame) -> DataFrame:
     status = "CASE WHEN header IS NULL THEN 'empty' WHEN missing_columns IS NOT NULL THEN 'bad_header' ELSE 'ok' END"
     return (
         files.withColumn("records", F.regexp_extract_all(F.coalesce("content", F.lit("")), F.lit(_RECORD)))
-        .withColumn("header", F.transform(_cells(F.get("records", 0)), _unquoted))
+        .withColumn("header", F.transform(split_cells(F.get("records", 0)), unquoted))
         .withColumn("records", F.slice("records", 2, F.size("records")))
         .withColumn("missing_columns", F.nullif(F.array_join(F.array_except(required, "header"), ","), F.lit("")))
         .withColumn("file_status", F.expr(status))
@@ -39,7 +35,7 @@ def split_files(files: DataFrame) -> DataFrame:
 def read_records(files: DataFrame) -> DataFrame:
     """One row per data record of the usable files from `split_files`, with the typed order columns.
 
-    `fault` is null on a good record.
+    `fault` is null on a good record. A cost with fractions of a cent is good, and is rounded half up.
     """
     places = [(F.array_position("header", name) - 1).cast("int").alias(f"_{name}") for name in ORDER_COLUMNS]
     usable = F.expr("IF(file_status = 'ok', records, NULL) AS _records")
@@ -48,8 +44,8 @@ def read_records(files: DataFrame) -> DataFrame:
         .select("*", F.posexplode("_records").alias("_index", "record"))
         # Cutting out records is cheap. The work on their cells is dealt out, in case one file is huge.
         .repartition("file_id", F.expr(f"_index DIV {_RECORDS_PER_PIECE}"))
-        .withColumn("_cells", _cells(F.col("record")))
-        .withColumns({name: _unquoted(F.get("_cells", f"_{name}")) for name in ORDER_COLUMNS})
+        .withColumn("_cells", split_cells(F.col("record")))
+        .withColumns({name: unquoted(F.get("_cells", f"_{name}")) for name in ORDER_COLUMNS})
         .withColumns({name: null_if_token(F.col(name)) for name in ORDER_COLUMNS})
     )
     typed = {name: F.col(name).try_cast(data_type) for name, data_type in ORDER_COLUMNS.items()}
@@ -63,12 +59,3 @@ def read_records(files: DataFrame) -> DataFrame:
         fault.alias("fault"),
         *(value.alias(name) for name, value in typed.items()),
     )
-
-
-def _cells(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_IN_RECORD))
-
-
-def _unquoted(cell: Column) -> Column:
-    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.like('"%"'), inner).otherwise(cell)

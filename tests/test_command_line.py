@@ -1,13 +1,15 @@
 from __future__ import annotations
 
+import csv
 import re
+import shutil
 from pathlib import Path
 
 import pytest
 
 from tallyline.__main__ import main
 from tallyline.jobs import all_jobs
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_definition, query
 
 
 def test_every_job_is_listed_with_what_it_does(capsys):
@@ -36,3 +38,29 @@ def test_a_missing_table_is_named(spark, tmp_path, capsys):
 def test_an_unknown_job_is_refused():
     with pytest.raises(SystemExit):
         main(["run", "no_such_job", "--tables", "anywhere"])
+
+
+def test_jobs_and_spreadsheets_start_from_a_stored_master(spark, odd_tables, tmp_path):
+    assert main(["run", "master_layer", "--tables", odd_tables, "--output", str(tmp_path / "stored")]) == 0
+    for table in ("traffic_funnel", "exclusion_list"):
+        shutil.copy(f"{odd_tables}/{table}.parquet", tmp_path)
+    output = tmp_path / "output"
+    folders = ["--stored-master", str(tmp_path / "stored" / "master_order_item"), "--tables", str(tmp_path)]
+    folders += ["--output", str(output)]
+    for job in ("channel_performance", "crosswalk_kpi_check", "unlisted_test_accounts"):
+        assert main(["run", job, *folders]) == 0
+        assert_matches_definition(spark.read.parquet(str(output / job)), job, odd_tables)
+
+    assert main(["report", *folders]) == 0
+    assert [path.name for path in output.glob("out_*") if not path.is_file()] == ["out_product"]
+    with open(output / "out_monthly.csv", encoding="utf-8", newline="") as file:
+        months = [(record["year_month"], float(record["gross_gmv"])) for record in csv.DictReader(file)]
+    assert months == query(odd_tables, "SELECT year_month, gross_gmv FROM monthly_trend ORDER BY 1")
+
+
+def test_a_reported_month_is_traced_to_its_raw_rows(spark, odd_tables, tmp_path):
+    folders = ["--tables", odd_tables, "--output", str(tmp_path)]
+    assert main(["run", "report_lineage", *folders]) == 0
+    assert main(["trace", "monthly", "2", "--reports", str(tmp_path), *folders]) == 0
+    traced = query(odd_tables, f"SELECT ingest_seq FROM read_csv('{tmp_path}/monthly_row_2/*.csv')")
+    assert traced == query(odd_tables, "SELECT ingest_seq FROM counted_lines WHERE year_month = '2024-02' ORDER BY 1")

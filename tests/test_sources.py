@@ -13,15 +13,18 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from tallyline.plans.intake.csv_inputs import export_inputs, load_raw_inputs
+from tallyline.__main__ import main
+from tallyline.plans.intake.consolidation import COMBINED_MASTER, consolidate_uploaded_orders
+from tallyline.plans.intake.csv_inputs import export_inputs, import_campaigns_and_returns, load_raw_inputs
 from tallyline.plans.intake.order_files import QUARANTINE, ingest_order_files, validate_order_files
 from tallyline.plans.ledger.shop import Shop
 from tallyline.plans.publishing.refresh import run_reporting
 from tallyline.session import overriding
-from tallyline.sources.csv_files import NULL_TOKENS, read_csv
+from tallyline.sources.csv_files import InputError, read_csv
+from tallyline.sources.csv_syntax import NULL_TOKENS
 from tallyline.sources.schemas import ORDER_COLUMNS, exported_schema
-from tallyline.sources.tables import CSV_EXPORTS
-from tests.support import assert_same_rows, awkward_tables, query, rows_of, write_tables
+from tallyline.sources.tables import CSV_EXPORTS, read_table
+from tests.support import CATALOG, CHANNELS, assert_same_rows, awkward_tables, line, query, rows_of, write_tables
 
 NAME_AND_COUNT = StructType().add("name", "string").add("count", "integer")
 HEADER = ",".join(ORDER_COLUMNS)
@@ -41,15 +44,43 @@ def test_files_of_one_input_may_differ_in_layout(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize(("name", "is_split"), [('a "b", c\rd', True), ("two\r\nlines", False)])
-def test_a_large_file_is_split_unless_a_cell_spans_lines(spark, tmp_path, name, is_split):
-    records = [(name, number) for number in range(3000)]
-    with open(tmp_path / "input.csv", "w", newline="", encoding="utf-8-sig") as file:
-        csv.writer(file).writerows([("name", "count"), *records])
-    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
-        loaded = read_csv(spark, str(tmp_path), NAME_AND_COUNT, split_above_bytes=5000)
-        assert (loaded.rdd.getNumPartitions() > 1) == is_split
-        assert rows_of(loaded.orderBy("ingest_seq").drop("ingest_seq")) == records
+@pytest.mark.parametrize(("header_end", "block_bytes"), [("\r\n", 700), ("\n", 5000), ("\r\n", 10**8)])
+def test_a_file_is_split_whatever_its_line_ends_and_quoted_line_breaks(spark, tmp_path, header_end, block_bytes):
+    rng = random.Random(block_bytes)
+    signs = ['"', '"', ",", "\n", "\r\n", "\r", "a", "é "]
+    names = ["x" * rng.randint(1, 9) for _ in range(300)] + ["".join(rng.choices(signs, k=5)) for _ in range(600)]
+    names += ["long\n" * 600, '",\n' * 400, "\n"]
+    cells = [(name, '"' + name.replace('"', '""') + '"') for name in names]
+    cells += [(name, name) for name in ("plain", '14" pan', 'pan 14"')] * 50
+    rng.shuffle(cells)
+    lines = [f"{cell},{number}" + rng.choice(["\n", "\r\n", "\n\r\n"]) for number, (_, cell) in enumerate(cells)]
+    (tmp_path / "input.csv").write_bytes(f"name,count{header_end}{''.join(lines)}".encode("utf-8-sig"))
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
+        loaded = read_csv(spark, str(tmp_path), NAME_AND_COUNT)
+    assert (loaded.rdd.getNumPartitions() > 2) == (block_bytes < 10**8)
+    expected = [(name, number) for number, (name, _) in enumerate(cells)]
+    assert rows_of(loaded.orderBy("ingest_seq").drop("ingest_seq")) == expected
+
+
+def test_a_header_may_be_of_any_length_and_span_lines(spark, tmp_path):
+    (tmp_path / "input.csv").write_bytes(b'\n"' + b"note\n" * 20_000 + b'",count,name\nx,1,a\r\n')
+    assert rows_of(read_csv(spark, str(tmp_path), NAME_AND_COUNT).drop("ingest_seq")) == [("a", 1)]
+
+
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [
+        ("name,count\n฿1,090,2\n", "surplus cells"),
+        ('name,count\n"open,1\nb,2\n', "never closed"),
+        ("name,count,note\ra,1,x\r", "CR alone"),
+        ("\n\n", "lacks the column name, count"),
+        ("", "lacks the column name, count"),
+    ],
+)
+def test_a_damaged_file_is_named_instead_of_losing_rows(spark, tmp_path, content, complaint):
+    (tmp_path / "damaged.csv").write_bytes(content.encode())
+    with pytest.raises((InputError, PySparkException), match=rf"damaged\.csv.*{complaint}"):
+        read_csv(spark, str(tmp_path / "damaged.csv"), NAME_AND_COUNT).collect()
 
 
 def test_a_cell_of_the_wrong_type_is_reported(spark, tmp_path):
@@ -68,6 +99,26 @@ def test_exports_come_back_unchanged_and_in_order(spark, as_if_large, odd_tables
         assert rows_of(in_file_order) == [tuple(map(without_tokens, row)) for row in stored]
 
 
+def test_campaigns_and_returns_are_imported_whole_and_in_order(spark, tmp_path):
+    tables, expected = awkward_tables(seed=3, lines=60), []
+    names = "label start_date end_date voucher_id voucher_name discount_value order_item_id returned_at".split()
+    for table in ("promo_periods", "voucher_terms", "return_notices"):
+        tables[table] += [{"ingest_seq": 100}, {"ingest_seq": 101}]
+        tables[table][0][exported_schema(table).names[0]] = ' a,"b"\\\r\nc '
+        for number, row in enumerate(sorted(tables[table], key=lambda row: row.get("ingest_seq", 0)), 1):
+            values = (float(value) if isinstance(value, Decimal) else value for value in map(row.get, names))
+            expected.append((table, None if table == "return_notices" else number, *map(without_tokens, values)))
+    imported = import_campaigns_and_returns(spark, write_tables(tmp_path / "in", **tables), str(tmp_path / "out"))
+    assert imported.columns == ["input_name", "row_no", *names]
+    assert_same_rows(imported, expected)
+
+    (tmp_path / "voucher_terms.csv").write_text("discount_value,voucher_id,voucher_name\n0.5,V9,Half\n")
+    folders = ["--input", str(tmp_path), "--tables", str(tmp_path / "out")]
+    assert main(["import-tables", *folders]) == 1
+    assert main(["import-tables", *folders, "--only", "voucher_terms"]) == 0
+    assert rows_of(read_table(spark, str(tmp_path / "out"), "voucher_terms")) == [(1, "V9", "Half", Decimal("0.5"))]
+
+
 def test_load_report_counts_every_column(spark, odd_tables):
     expected = []
     for table in CSV_EXPORTS:
@@ -181,3 +232,31 @@ def test_broken_quoting_does_not_stop_the_other_files(spark, tmp_path):
     checks = validate_order_files(spark, write_tables(tmp_path, order_files=files)).orderBy("file_id").collect()
     assert [check.file_status for check in checks] == ["ok", "bad_header", "ok"]
     assert checks[2].good_records == 1
+
+
+def test_uploads_join_the_export_and_each_line_counts_once(spark, as_if_large, tmp_path):
+    def upload(*records: tuple[str, str]) -> str:
+        return "\n".join([HEADER, *(f"{key},O9,2024-01-05,U1,MKT,A,Lamp,{units},100,60,," for key, units in records)])
+
+    first = upload(("L1", "5"), ("L7", "two"), ("L7", "2"), ("L7", "3"), ("", "4"))
+    contents = {-3: first, 4: first, 5: "not,a,header", 6: upload(("L8", "1"))}
+    tables = write_tables(
+        tmp_path / "tables",
+        order_transaction=[line(1), line(2, order_item_id="L1"), line(2**63 - 1, order_item_id=None, sku="ghost")],
+        order_files=[{"file_id": key, "file_name": "upload.csv", "content": text} for key, text in contents.items()],
+        product_catalog=CATALOG,
+        channel_master=CHANNELS,
+    )
+    assert_same_rows(
+        consolidate_uploaded_orders(spark, tables, str(tmp_path)),
+        [
+            (None, 3, 2, 1, 1, 100.0, 90.0, 30.0),
+            (-3, 4, 1, 3, 1, 200.0, 180.0, 60.0),
+            (4, 4, 0, 4, 0, 0.0, 0.0, 0.0),
+            (5, 0, 0, 0, 0, 0.0, 0.0, 0.0),
+            (6, 1, 1, 0, 1, 100.0, 90.0, 30.0),
+        ],
+    )
+    origins = spark.read.parquet(str(tmp_path / COMBINED_MASTER)).select("ingest_seq", "file_id", "record_no")
+    assert_same_rows(origins, [(1, None, None), (2**63 - 1, None, None), (None, -3, 3), (None, 6, 1)])
+    assert spark.read.parquet(str(tmp_path / QUARANTINE)).count() == 3

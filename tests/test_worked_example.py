@@ -152,6 +152,14 @@ def test_daily_imports_number_rows_on_and_take_a_day_once(spark, tmp_path):
     assert_same_rows(last_rows.select("ingest_seq", "order_item_id"), [(12, "L11"), (13, "L1"), (14, "L12")])
     assert kpi_summary(spark, tables).first().gross_gmv == 4250
 
+    other_lines, nobody = "\n".join(late_lines).replace("L12", "L13"), "customer_id,reason\n"
+    other = write_exports(tmp_path / "other", raw_order_transaction=other_lines, exclusion_list=nobody)
+    same_day = ["import", "--input", str(other), "--tables", tables, "--day", "2024-03-05"]
+    assert main(same_day) == 1
+    assert kpi_summary(spark, tables).first().gross_gmv == 4250
+    assert main([*same_day, "--additional"]) == 0
+    assert kpi_summary(spark, tables).first().gross_gmv == 4500
+
 
 def test_a_stopped_run_changes_nothing_and_the_next_replaces_everything(spark, tmp_path, monkeypatch, capsys):
     output = tmp_path / "output"
