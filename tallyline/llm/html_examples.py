@@ -7,6 +7,7 @@ from random import Random
 
 from tallyline.llm.filler import invented_word, invented_words
 from tallyline.llm.html_blocks import HINT_WORDS
+from tallyline.llm.html_model import COMMENT_HEADINGS, STOCK_PHRASES
 
 # The elements that a semantic layout uses for each part of a page.
 _SEMANTIC_TAGS = {
@@ -22,7 +23,7 @@ _INLINE_TAG = re.compile(r"<[^>]*>")
 def labelled_pages(count: int, seed: int = 0) -> list[tuple[str, str]]:
     """Pages as their HTML and their main text."""
     random = Random(seed)
-    words = invented_words(random, 5000).split()
+    words = [*invented_words(random, 5000).split(), *STOCK_PHRASES]
     return [_Composer(random, words).page() for _ in range(count)]
 
 
@@ -31,7 +32,7 @@ class _Composer:
 
     def __init__(self, random: Random, words: list[str]):
         self._random, self._vocabulary = random, words
-        self._style = random.choice(["semantic", "semantic", "named", "named", "mixed", "mixed", "bare"])
+        self._style = random.choice(["semantic", "named", "mixed", "bare"])
         self._paragraph_form = random.choice(["<p>{}</p>"] * 5 + ["<p>{}", "<div>{}</div>", "{}<br><br>"])
         self._kept: list[str] = []
 
@@ -115,24 +116,27 @@ class _Composer:
 
     def _comments(self) -> str:
         item = self._random.choice(["<div>{}</div>", "<li>{}</li>", "<article>{}</article>", "{}"])
-        if self._random.random() < 0.5 or self._style == "bare":
+        if self._random.random() < 0.5:
             item = self._part("comment", "{}")
         author = self._random.choice(["<b>{}</b>", '<a href="/u">{}</a>', "<div>{}</div>", "<h4>{}</h4>", ""])
         entries = (author.format(self._words(1, 2)) + self._note(4) for _ in range(self._random.randint(1, 6)))
-        return self._part("comment", self._maybe(0.7, self._heading) + "".join(map(item.format, entries)))
+        telling = f"<h3>{self._random.choice(COMMENT_HEADINGS)}</h3>"
+        heading = self._random.choice([telling, telling, self._heading(), ""])
+        return self._part("comment", heading + "".join(map(item.format, entries)))
 
     def _advert(self) -> str:
-        return self._part("advert", self._random.choice([self._prose(2), self._note(), self._link(3, 9)]))
+        return self._part("advert", self._random.choice([self._pitch(), self._note(), self._link(3, 9)]))
 
     def _notice(self) -> str:
-        return self._part("notice", self._random.choice([self._prose(2), self._note()]) + self._link(1, 2))
+        message = self._random.choice(["{}", "<p>{}</p>"]).format(self._pitch())
+        return self._part("notice", message + self._maybe(0.5, self._link, 1, 2))
 
     def _form(self) -> str:
         return f"<form>{self._maybe(0.6, self._note)}<label>{self._words(1, 4)}</label><input name=q></form>"
 
     def _footer(self, site: str) -> str:
         rights = self._random.choice(["&copy; {} {}", "<p>&copy; {} {}</p>", "<p>{} {}</p>"])
-        return self._part("bottom", self._maybe(0.5, self._links, 1, 2) + rights.format(site, self._prose(1)))
+        return self._part("bottom", self._maybe(0.5, self._links, 1, 2) + rights.format(site, self._pitch()))
 
     def _part(self, hint: str, inner: str, always_named: bool = False) -> str:
         style = self._random.choice(["semantic", "named", "named", "bare"]) if self._style == "mixed" else self._style
@@ -159,6 +163,9 @@ class _Composer:
     def _note(self, most_sentences: int = 2) -> str:
         return f"<p>{self._prose(self._random.randint(1, most_sentences))}</p>"
 
+    def _pitch(self) -> str:
+        return f"{self._maybe(0.4, self._random.choice, STOCK_PHRASES)} {self._prose(self._random.randint(1, 2))}"
+
     def _prose(self, sentences: int) -> str:
         parts = (self._words(1, 18) + self._maybe(0.1, lambda: f" {self._link(1, 3)}") for _ in range(sentences))
         return ". ".join(parts) + self._random.choice([".", ".", ".", "?", ":", ""])

@@ -15,7 +15,7 @@ from tallyline.llm.html_examples import labelled_pages
 from tallyline.llm.html_model import BlockModel
 from tallyline.llm.tasks import whole_text, with_computed
 
-_DEFAULT_EXAMPLES = 800
+_DEFAULT_EXAMPLES = 1200
 
 
 @cache

@@ -6,6 +6,7 @@ transition weight that depends on both labels and on how far apart they lie in t
 
 from __future__ import annotations
 
+import re
 from bisect import bisect
 from collections import Counter
 from collections.abc import Sequence
@@ -16,7 +17,7 @@ from itertools import pairwise
 import numpy as np
 
 from tallyline.llm.fitting import minimize
-from tallyline.llm.html_blocks import HEADINGS, Element, Page
+from tallyline.llm.html_blocks import HEADINGS, Block, Element, Page
 from tallyline.llm.texts import offsets_of
 
 _DISTANCES = 5
@@ -25,11 +26,19 @@ _SHARE_STEPS = (0.02, 0.1, 0.3, 0.6)
 _LINK_STEPS = (0.01, 0.4, 0.85)
 _SENTENCE_ENDS = tuple('.!?…。"”')
 
+# Phrases that short boilerplate often has, and headings of reader comments. They are features, not rules.
+STOCK_PHRASES = ("cookies", "subscribe", "newsletter", "advertisement", "sponsored", "all rights reserved", "sign up")
+COMMENT_HEADINGS = ("comments", "replies", "responses", "kommentare", "commentaires", "comentarios")
+_STOCK_PHRASE = re.compile("|".join([*STOCK_PHRASES, "©"]))
+_COMMENT_HEADING = re.compile(rf"(?:\d+ |reader )?(?:{'|'.join(COMMENT_HEADINGS)})[\W\d]*", re.IGNORECASE)
+
 # Elements that are parts of a flow of text; the nearest ancestor of another kind is a block's container.
 _FLOW = HEADINGS | frozenset("p li ul ol dl dt dd blockquote pre figure figcaption caption hgroup".split())
 
 # Marks under which text weighs less, or more, in the search for the page's core.
-_PERIPHERAL = frozenset("nav aside footer form dialog .menu .bottom .side .notice .advert .comment .extra".split())
+_MUTED = 0.01
+_BESIDE = frozenset("nav aside .menu .side".split())
+_PERIPHERAL = _BESIDE | frozenset("footer form dialog .bottom .notice .advert .comment .extra".split())
 _CENTRAL = frozenset(["article", "main", ".content"])
 
 
@@ -93,13 +102,15 @@ def block_features(page: Page) -> list[list[str]]:
     wrap the whole article, so they count apart from those of the block's own branch.
     """
     containers = _containers(page)
+    comments_from = next((at for at, block in enumerate(page.blocks) if _heads_comments(block)), len(page.blocks))
     volumes = Counter()
-    for block in page.blocks:
-        volumes[containers[block.element]] += len(block.text) - block.linked
+    for at, block in enumerate(page.blocks):
+        volumes[containers[block.element]] += (len(block.text) - block.linked) * (1 if at < comments_from else _MUTED)
     weighed = {container: volume * _prominence(container.marks) for container, volume in volumes.items()}
     core = max(weighed, key=weighed.get)
     branches = _branches(page, core)
     in_core = [at for at, block in enumerate(page.blocks) if containers[block.element] is core]
+    headline = max((at for at in range(in_core[0] + 1) if page.blocks[at].element.tag == "h1"), default=0)
 
     features = []
     for at, block in enumerate(page.blocks):
@@ -109,6 +120,7 @@ def block_features(page: Page) -> list[list[str]]:
         place = "core" if container is core else f"{side} {min(core.depth - fork.depth, 2)}"
         links = bisect(_LINK_STEPS, block.linked / len(text))
         tag = "h2" if element.tag in HEADINGS and element.tag != "h1" else element.tag
+        is_twin = container.parent is core.parent and container.own_marks == core.own_marks
         features.append(
             [
                 *_ancestor_features(own_marks, fork.marks, core.marks),
@@ -117,10 +129,11 @@ def block_features(page: Page) -> list[list[str]]:
                 f"links {links} {container is core}",
                 f"length {bisect(_LENGTH_STEPS, len(text))} {text.endswith(_SENTENCE_ENDS)}",
                 f"share {bisect(_SHARE_STEPS, weighed[container] / (weighed[core] + 1))}",
-                f"twin {container.parent is core.parent and container.own_marks == core.own_marks}",
                 f"wraps core {container is fork} {tag}",
                 f"in title {len(text) > 3 and page.title.startswith(text)} {element.tag in HEADINGS}",
-                f"rights {'©' in text}",
+                f"stock {len(text) < _LENGTH_STEPS[-1] and bool(_STOCK_PHRASE.search(text.lower()))} {side}",
+                f"above headline {at < headline}",
+                "among comments" if at >= comments_from > in_core[0] else f"twin of core {is_twin}",
             ]
         )
     return features
@@ -150,8 +163,13 @@ def _containers(page: Page) -> dict[Element, Element]:
     return containers
 
 
+def _heads_comments(block: Block) -> bool:
+    is_plain_heading = block.element.tag in HEADINGS and not block.linked
+    return is_plain_heading and not block.element.marks & _BESIDE and bool(_COMMENT_HEADING.fullmatch(block.text))
+
+
 def _prominence(marks: frozenset[str]) -> float:
-    return 0.01 ** len(marks & _PERIPHERAL) * (3 if marks & _CENTRAL else 1)
+    return _MUTED ** len(marks & _PERIPHERAL) * (3 if marks & _CENTRAL else 1)
 
 
 def _branches(page: Page, core: Element) -> dict[Element, tuple[Element, frozenset[str]]]:

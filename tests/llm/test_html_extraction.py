@@ -40,6 +40,13 @@ LAYOUTS = {
     "cluttered": f"""<article><header><h1>{HEADLINE}</h1></header><p>{FIRST}</p><aside><p>{CHATTER}</p></aside>
         <p>Not yet.</p><div class=advert><p>Buy our boots today.</p></div><p>{SECOND}</p>
         <form><p>Sign up for our letter.</p><input></form><div class=comments><p>{CHATTER}</p></div></article>""",
+    "wordy": f"""<div><p>This site uses cookies. By staying you agree to that.</p></div><div>{ARTICLE}</div>
+        <div><h2>12 Comments</h2>{f"<p>{CHATTER}</p>" * 12}</div><div><p>All rights reserved.</p></div>""",
+    "sectioned": f"""<div id=top><a href="/">Ripple</a></div><div role=main><h1>{HEADLINE}</h1><section><p>{FIRST}
+        </section><div class=sponsored>{CHATTER}</div><section><p>Not yet.<p>{SECOND}</section></div>
+        <div role=complementary>{f"<p>{CHATTER}</p>" * 5}</div>""",
+    "divided": f"""<div><ul>{LINKS}</ul></div><div><h1>{HEADLINE}</h1><div>{FIRST}</div><div>Not yet.</div>
+        <div>{SECOND}</div></div><div>{f"<div><a href=/u>sam</a><p>{CHATTER}</p></div>" * 6}</div>""",
     "alone": ARTICLE,
 }
 
@@ -74,7 +81,8 @@ def test_viterbi_finds_the_best_of_all_labellings(seed):
         steps = zip(distances, pairwise(labels))
         return np.dot(scores, labels) + sum(model.transitions[distance][a][b] for distance, (a, b) in steps)
 
-    assert tuple(model.labels(page)) == max(product([False, True], repeat=len(scores)), key=total)
+    # Menu entries have equal features, so several labellings can share the best total.
+    assert total(model.labels(page)) == pytest.approx(max(map(total, product([False, True], repeat=len(scores)))))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
