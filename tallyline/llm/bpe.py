@@ -3,62 +3,55 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.bpe_transducer import ID_FORMAT, StreamDecoder, Transducer, Vocabulary
+from tallyline.llm.bpe_pieces import split_pieces
+from tallyline.llm.bpe_transducer import StreamDecoder, Transducer, Vocabulary
 from tallyline.llm.tasks import whole_text, with_computed
-from tallyline.llm.texts import as_lists
+from tallyline.llm.texts import offsets_of
 
-# The pieces that the 50k vocabularies were trained on: contractions, words, numbers, signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
-_REMEMBERED_PIECES = 150_000
-_LONGEST_REMEMBERED_PIECE = 100
-_IDS_PER_FEED = 1024
+_IDS_PER_FEED = 4096
 
 
 class Tokenizer:
-    """A vocabulary and the pattern that splits texts into pieces. No token spans two pieces."""
+    """Encodes and decodes with a vocabulary that was trained on the pieces of `bpe_pieces`."""
 
-    def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN):
+    def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self._pattern = regex.compile(pattern)
 
     @classmethod
-    def from_file(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> Tokenizer:
+    def from_file(cls, path: str | None = None) -> Tokenizer:
         """Read a rank file where the application starts; by default the 50k one in the folder TOKENIZER_DIR."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE)
-        return cls(Vocabulary.from_lines(file.read_text("ascii").splitlines()), pattern)
+        return cls(Vocabulary.from_lines(file.read_text("ascii").splitlines()))
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text. The names of special tokens are ordinary text."""
-        pieces = self._pattern.findall(text, concurrent=False)
-        recall, transduce = self._encode_piece, self._encode_piece.__wrapped__
-        packed = [recall(piece) if len(piece) <= _LONGEST_REMEMBERED_PIECE else transduce(piece) for piece in pieces]
-        return np.frombuffer(b"".join(packed), ID_FORMAT)
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. Equal pieces are transduced once, and names of special tokens are ordinary text."""
+        pieces, counts = split_pieces(texts)
+        distinct = pieces.dictionary_encode()
+        ids = self._transducer.encode(distinct.dictionary).take(distinct.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(offsets_of(counts)), ids.values)
 
     def decode(self, ids: np.ndarray) -> str:
         decoder = StreamDecoder(self.vocabulary)
-        parts = [decoder.feed(ids[at : at + _IDS_PER_FEED].tolist()) for at in range(0, len(ids), _IDS_PER_FEED)]
+        parts = [decoder.feed(ids[at : at + _IDS_PER_FEED]) for at in range(0, len(ids), _IDS_PER_FEED)]
         return "".join(parts) + decoder.finish()
 
     @cached_property
-    def _encode_piece(self) -> Callable[[str], bytes]:
-        """Built once in each worker, whose tasks then share its states and its recent pieces."""
-        transducer = Transducer(self.vocabulary)
-        return lru_cache(_REMEMBERED_PIECES)(lambda piece: transducer.encode(piece.encode()))
+    def _transducer(self) -> Transducer:
+        """Made once in each worker, whose tasks then share the states built so far."""
+        return Transducer(self.vocabulary)
 
     def __reduce__(self) -> tuple:
-        return Tokenizer, (self.vocabulary, self._pattern.pattern)
+        return Tokenizer, (self.vocabulary,)
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, *, round_trip: bool = False, text: str = "text") -> DataFrame:
@@ -70,10 +63,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, *, round_trip: bool = False, t
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode_texts(texts: pa.Array) -> list:
-        ids = list(map(shared.value.encode, texts.to_pylist()))
-        counts = list(map(len, ids))
-        columns = [as_lists(counts, np.concatenate(ids)), counts]
-        return [*columns, list(map(shared.value.decode, ids))] if round_trip else columns
+        ids = shared.value.encode(texts)
+        return [ids, ids.value_lengths(), *([_decoded(shared.value, ids)] if round_trip else [])]
 
     schema = "token_ids array<int>, n_tokens bigint" + (", decoded string" if round_trip else "")
     return with_computed(docs, [whole_text(text)], encode_texts, schema)
@@ -85,8 +76,8 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, *, ids: str = "token_ids") ->
     A null list gives an empty text. Null or unknown ids, and bytes that are not UTF-8, become U+FFFD.
     """
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
+    return with_computed(rows, [F.col(ids)], lambda lists: [_decoded(shared.value, lists)], "decoded string")
 
-    def decode_lists(lists: pa.Array) -> list:
-        return [[shared.value.decode(row.values.fill_null(-1).to_numpy()) if row.is_valid else "" for row in lists]]
 
-    return with_computed(rows, [F.col(ids)], decode_lists, "decoded string")
+def _decoded(tokenizer: Tokenizer, lists: pa.Array) -> list[str]:
+    return [tokenizer.decode(row.values.fill_null(-1).to_numpy()) if row.is_valid else "" for row in lists]

@@ -15,10 +15,22 @@ import base64
 import math
 from array import array
 from collections.abc import Iterable, Sequence
+from functools import lru_cache
 
-# Ids are packed as C ints, which NumPy and Arrow read in place.
-ID_FORMAT = "i"
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
+from tallyline.llm.texts import as_lists, offsets_of, ranges
+
+START = 0
+# The symbol that follows a piece's last byte.
+END = 256
+
+# With fewer unfinished pieces than this, stepping through them one by one is the faster way.
+_FEWEST_IN_STEP = 32
+_REMEMBERED_THREADS = 1 << 16
+_NO_EDGES, _NO_ROWS = array("i", [0] * 16), array("i", [0] * (END // 16 + 1))
 _SINGLE_BYTES = [bytes([value]) for value in range(256)]
 
 # The start of a thread's open token among the pending bytes, and its closed tokens before that.
@@ -29,23 +41,27 @@ class Vocabulary:
     """Token ranks, compiled into the merge that makes each token and the trie of all tokens."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        if not all(byte in ranks for byte in _SINGLE_BYTES):
-            raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
+        if sorted(ranks.values()) != list(range(len(ranks))) or not all(byte in ranks for byte in _SINGLE_BYTES):
+            raise ValueError("A byte-level vocabulary needs gapless ranks from 0, and a token for each byte.")
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
-        self._halves = {token: halves for token in ranks if (halves := self._last_merge(token))}
-        if any(self._age(half) > ranks[token] for token, halves in self._halves.items() for half in halves):
-            raise ValueError("The ranks are not in merge order: a token comes before one of its halves.")
-
-        reachable = {*_SINGLE_BYTES, *self._halves}
-        inner = {token[:length] for token in reachable for length in range(1, len(token))}
-        self.trie = {node: (node in reachable, node in inner) for node in reachable | inner}
+        self._halves = {token: self._last_merge(token) for token in ranks if len(token) > 1}
+        inner = {token[:length] for token in ranks for length in range(1, len(token))}
+        self.trie = {node: (node in ranks, node in inner) for node in ranks.keys() | inner}
+        spellings = [*sorted(ranks, key=ranks.get), "\N{REPLACEMENT CHARACTER}".encode()]
+        self._bytes = np.frombuffer(b"".join(spellings), np.uint8)
+        self._lengths = np.array([len(token) for token in spellings])
+        self._starts = offsets_of(self._lengths)
 
     @classmethod
     def from_lines(cls, lines: Iterable[str]) -> Vocabulary:
         """From a rank file, whose lines each have a token in Base64 and its rank."""
         return cls({base64.b64decode(token): int(rank) for token, rank in map(str.split, filter(None, lines))})
 
+    def spell(self, ids: np.ndarray) -> bytes:
+        """The bytes of the tokens, with U+FFFD for an unknown id."""
+        ids = np.where((ids >= 0) & (ids < len(self.ranks)), ids, len(self.ranks))
+        return self._bytes[ranges(self._starts[ids], self._lengths[ids])].tobytes()
+
     def fit_together(self, left: bytes, right: bytes) -> bool:
         """Whether BPE, given the bytes of both tokens, merges nothing across the seam.
 
@@ -66,87 +82,142 @@ class Vocabulary:
     def _age(self, token: bytes) -> int:
         return self.ranks[token] if len(token) > 1 else -1
 
-    def _last_merge(self, token: bytes) -> tuple[bytes, bytes] | None:
+    def _last_merge(self, token: bytes) -> tuple[bytes, ...]:
         parts = [_SINGLE_BYTES[value] for value in token]
         while len(parts) > 2:
             ranks = [self.ranks.get(left + right, math.inf) for left, right in zip(parts, parts[1:])]
             at = ranks.index(min(ranks))
-            if ranks[at] == math.inf:
-                break
+            if ranks[at] > self.ranks[token]:
+                raise ValueError(f"Token {token!r} is not the merge of two earlier ones.")
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return tuple(parts) if len(parts) == 2 else None
+        return tuple(parts)
 
 
 class Transducer:
-    """The deterministic transducer. A state is named by its pending bytes, which determine its threads.
+    """The deterministic transducer. A state stands for its pending bytes, which determine its threads.
 
-    When `most_transitions` have been built they are all forgotten, and built again as needed.
+    Edges are numbered from 1 as they are built. A state has a row of 16 edges for each upper half of
+    a byte that it has met, so the table stays small and a whole array of states can step at once.
+    Once there are more than `most_states`, all are forgotten before the next pieces.
     """
 
-    def __init__(self, vocabulary: Vocabulary, most_transitions: int = 250_000):
-        self._vocabulary, self._most_transitions = vocabulary, most_transitions
-        self._threads: dict[bytes, tuple[Thread, ...]] = {b"": ((0, ()),)}
-        self._transitions: dict[bytes, tuple[bytes, bytes]] = {}
-        self._seams: dict[tuple[bytes, bytes], bool] = {}
-
-    def encode(self, piece: bytes) -> bytes:
-        """The packed ids of one piece of text. A piece that is a token itself stays whole."""
-        if piece in self._vocabulary.ranks:
-            return self._pack([piece])
-        state, emitted = self.run(b"", piece)
-        return emitted + self.finish(state)
-
-    def run(self, state: bytes, data: bytes) -> tuple[bytes, bytes]:
-        """Read on from the start state, which is empty, or from the last one returned; give the packed ids emitted."""
-        known, output = self._transitions.get, []
-        for value in data:
-            pending = state + _SINGLE_BYTES[value]
-            state, emitted = known(pending) or self._build(state, pending)
-            output.append(emitted)
-        return state, b"".join(output)
-
-    def finish(self, state: bytes) -> bytes:
-        """The ids held back when the input ends: those of the newest thread, which has no open token."""
-        return self._pack(self._threads[state][-1][1])
-
-    def _build(self, state: bytes, pending: bytes) -> tuple[bytes, bytes]:
-        threads = self._advance(self._threads[state], pending)
-        agreed = []
-        while (oldest := threads[0][1]) and all([closed[0] == oldest[0] for _, closed in threads]):
-            agreed.append(oldest[0])
-            threads = [(start - len(oldest[0]), closed[1:]) for start, closed in threads]
-
-        if len(self._transitions) >= self._most_transitions:
-            self._threads = {b"": self._threads[b""]}
-            self._transitions.clear()
-            self._seams.clear()
-        following = pending[len(pending) - threads[-1][0] :]
-        self._threads[following] = tuple(threads)
-        transition = self._transitions[pending] = following, self._pack(agreed) if agreed else b""
-        return transition
-
-    def _advance(self, threads: Sequence[Thread], pending: bytes) -> list[Thread]:
-        """Move each thread along the trie by the last pending byte. Exactly one can also close its token."""
-        trie, live, complete = self._vocabulary.trie, [], None
-        for thread in threads:
-            start, closed = thread
-            token = pending[start:]
-            is_token, goes_on = trie.get(token, (False, False))
-            if goes_on:
-                live.append(thread)
-            if is_token and complete is None and (not closed or self._fits(closed[-1], token)):
-                complete = closed + (token,)
-        live.append((len(pending), complete))
-        return live
-
-    def _fits(self, left: bytes, right: bytes) -> bool:
-        if (fits := self._seams.get((left, right))) is None:
-            fits = self._seams[left, right] = self._vocabulary.fit_together(left, right)
-        return fits
-
-    def _pack(self, tokens: Sequence[bytes]) -> bytes:
-        ranks = self._vocabulary.ranks
-        return array(ID_FORMAT, [ranks[token] for token in tokens]).tobytes()
+    def __init__(self, vocabulary: Vocabulary, most_states: int = 400_000):
+        self._ranks, self._most_states = vocabulary.ranks, most_states
+        self._subsets = _Subsets(vocabulary)
+        self._forget()
+
+    def encode(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each piece of bytes. All pieces take their n-th step together."""
+        if len(self._pending) > self._most_states:
+            self._forget()
+        lengths = pc.binary_length(pieces).to_numpy()
+        offsets = offsets_of(lengths + 1)
+        symbols, edges = np.full(offsets[-1], END, np.int32), np.zeros(offsets[-1], np.int32)
+        (joined,) = pc.binary_join(as_lists([len(pieces)], pieces), pa.scalar(b"", pieces.type))
+        symbols[ranges(offsets[:-1], lengths)] = np.frombuffer(joined.as_py(), np.uint8)
+
+        places, states = offsets[:-1], np.full(len(pieces), START)
+        while len(places) >= _FEWEST_IN_STEP:
+            read = symbols[places]
+            edges[places] = taken = self._edges(states, read)
+            going = np.flatnonzero(read != END)
+            places, states = places[going] + 1, _view(self._targets)[taken[going]]
+        for place, state, end in zip(places, states.tolist(), offsets[np.searchsorted(offsets, places, "right")]):
+            edges[place:end] = self._walk(state, symbols[place:end].tolist())[1]
+        counts, ids = self._emitted(edges)
+        return as_lists(np.diff(offsets_of(counts)[offsets]), ids)
+
+    def run(self, state: int, symbols: Iterable[int]) -> tuple[int, np.ndarray]:
+        """Read bytes, or `END`, from `START` or the state last returned. Gives the new state and the ids emitted."""
+        state, edges = self._walk(state, symbols)
+        return state, self._emitted(np.array(edges, np.int32))[1]
+
+    def lookahead(self, state: int) -> int:
+        """How many bytes have been read whose tokens are not emitted yet."""
+        return len(self._pending[state])
+
+    def _forget(self) -> None:
+        self._pending, self._states = [b""], {b"": START}
+        self._rows, self._cells = array("i", _NO_ROWS), array("i", _NO_EDGES)
+        self._targets, self._output_ends, self._outputs = array("i", [START]), array("i", [0]), array("i")
+
+    def _edges(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        edges = _view(self._cells)[_view(self._rows)[states * len(_NO_ROWS) + (symbols >> 4)] + (symbols & 15)]
+        missing = np.flatnonzero(edges == 0)
+        edges[missing] = list(map(self._edge, states[missing].tolist(), symbols[missing].tolist()))
+        return edges
+
+    def _walk(self, state: int, symbols: Iterable[int]) -> tuple[int, array]:
+        edges = array("i")
+        for symbol in symbols:
+            edges.append(self._edge(state, symbol))
+            state = self._targets[edges[-1]]
+        return state, edges
+
+    def _emitted(self, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts, ends = _view(self._output_ends)[edges - 1], _view(self._output_ends)[edges]
+        return ends - starts, _view(self._outputs)[ranges(starts, ends - starts)]
+
+    def _edge(self, state: int, symbol: int) -> int:
+        row = state * len(_NO_ROWS) + (symbol >> 4)
+        if not self._rows[row]:
+            self._rows[row] = len(self._cells)
+            self._cells += _NO_EDGES
+        cell = self._rows[row] + (symbol & 15)
+        if not self._cells[cell]:
+            self._cells[cell] = len(self._targets)
+            tokens, rest = self._subsets.step(self._pending[state], symbol)
+            if rest not in self._states:
+                self._states[rest] = len(self._pending)
+                self._pending.append(rest)
+                self._rows += _NO_ROWS
+            self._targets.append(self._states[rest])
+            self._outputs.extend([self._ranks[token] for token in tokens])
+            self._output_ends.append(len(self._outputs))
+        return self._cells[cell]
+
+
+class _Subsets:
+    """The subset construction: which threads are alive after some pending bytes, and what they agree on."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._trie = vocabulary.trie
+        self._fit_together = lru_cache(_REMEMBERED_THREADS)(vocabulary.fit_together)
+        self._recent: dict[bytes, Sequence[Thread]] = {}
+
+    def step(self, pending: bytes, symbol: int) -> tuple[tuple[bytes, ...], bytes]:
+        """The tokens that are settled by reading the symbol, and the bytes that remain pending."""
+        if len(self._recent) > _REMEMBERED_THREADS:
+            self._recent.clear()
+        if symbol == END:
+            return self._threads(pending)[-1][1], b""
+        pending += _SINGLE_BYTES[symbol]
+        (_, agreed), *others = self._threads(pending)
+        for _, closed in others:
+            while closed[: len(agreed)] != agreed:
+                agreed = agreed[:-1]
+        return agreed, pending[sum(map(len, agreed)) :]
+
+    def _threads(self, pending: bytes) -> Sequence[Thread]:
+        """Each thread moves along the trie by the last byte. Exactly one can close its token, and that comes last."""
+        if not pending:
+            return [(0, ())]
+        if pending not in self._recent:
+            live, complete = [], None
+            for thread in self._threads(pending[:-1]):
+                start, closed = thread
+                token = pending[start:]
+                is_token, goes_on = self._trie.get(token, (False, False))
+                if goes_on:
+                    live.append(thread)
+                if is_token and complete is None and (not closed or self._fit_together(closed[-1], token)):
+                    complete = closed + (token,)
+            self._recent[pending] = (*live, (len(pending), complete))
+        return self._recent[pending]
+
+
+def _view(numbers: array) -> np.ndarray:
+    return np.frombuffer(numbers, np.intc)
 
 
 class StreamDecoder:
@@ -156,13 +227,12 @@ class StreamDecoder:
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        self._tokens = vocabulary.tokens
+        self._vocabulary = vocabulary
         self._held = b""
 
-    def feed(self, ids: Iterable[int | None]) -> str:
+    def feed(self, ids: Sequence[int] | np.ndarray) -> str:
         """The characters that these ids complete."""
-        token, replacement = self._tokens.get, "\N{REPLACEMENT CHARACTER}".encode()
-        data = self._held + b"".join([token(rank, replacement) for rank in ids])
+        data = self._held + self._vocabulary.spell(np.asarray(ids, np.int64))
         ready = len(data) - _unfinished_bytes(data[-3:])
         self._held = data[ready:]
         return data[:ready].decode(errors="replace")

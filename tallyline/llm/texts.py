@@ -89,11 +89,15 @@ class Texts:
     @cached_property
     def kinds(self) -> np.ndarray:
         """For each byte, the kind of the character that it belongs to."""
-        kinds = _character_kinds().take(self.data)
+        return self.classified(_character_kinds())
+
+    def classified(self, by_code_point: np.ndarray) -> np.ndarray:
+        """For each byte, the table's entry for the character that it belongs to."""
+        classes = by_code_point.take(self.data)
         wide = np.flatnonzero(self.data >= 0x80)
         code_points = np.frombuffer(self.data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
-        kinds[wide] = _character_kinds()[code_points][np.cumsum(self.data[wide] >= 0xC0) - 1]
-        return kinds
+        classes[wide] = by_code_point[code_points][np.cumsum(self.data[wide] >= 0xC0) - 1]
+        return classes
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of all the bytes of each span, read eight at a time."""

@@ -5,16 +5,19 @@ from itertools import product
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyline.llm.bpe import SPLIT_PATTERN, Tokenizer, decode, encode
-from tallyline.llm.bpe_transducer import ID_FORMAT, StreamDecoder, Transducer
+from tallyline.llm.bpe import Tokenizer, decode, encode
+from tallyline.llm.bpe_pieces import SPLIT_PATTERN, split_pieces
+from tallyline.llm.bpe_transducer import END, START, StreamDecoder, Transducer
 from tallyline.llm.jobs import token_round_trip
-from tests.llm.support import ODD_TEXTS, by_id, documents, sha256, with_clutter
+from tests.llm.support import ODD_TEXTS, by_id, documents, sha256, with_clutter, words
 
 
 @pytest.fixture(scope="module")
@@ -32,10 +35,23 @@ def merging_encoder(tokenizer: Tokenizer):
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
+def ids_of(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return tokenizer.encode(pa.array([text]))[0].values.to_numpy()
+
+
+@settings(deadline=None, max_examples=600)
+@given(st.lists(st.text("''strevlmdS  \n\x1c\x85\u3000.0é", min_size=8), min_size=1, max_size=4))
+def test_pieces_are_the_matches_of_the_pattern(texts):
+    matches = [regex.findall(SPLIT_PATTERN, text) for text in texts]
+    pieces, counts = split_pieces(pa.array(texts))
+    assert pieces.to_pylist() == [match.encode() for found in matches for match in found]
+    assert counts.tolist() == list(map(len, matches))
+
+
 @settings(deadline=None, max_examples=400)
 @given(st.text() | st.text("aeinst' \n\x1c\x85 .=-0é"))
 def test_ids_equal_those_of_merging_by_rank(tokenizer, by_merging, text):
-    ids = tokenizer.encode(text)
+    ids = ids_of(tokenizer, text)
     assert ids.tolist() == by_merging(text)
     assert tokenizer.decode(ids) == text
 
@@ -43,23 +59,35 @@ def test_ids_equal_those_of_merging_by_rank(tokenizer, by_merging, text):
 def test_repeated_letters_merge_from_the_left(tokenizer, by_merging):
     runs = ("".join(signs) for pair in ("ao", ".-", "01") for signs in product(pair, repeat=9))
     text = " ".join([*runs, *(sign * length for sign in "a=-.0\n" for length in range(150)), "<|endoftext|>"])
-    assert tokenizer.encode(text).tolist() == by_merging(text)
+    assert ids_of(tokenizer, text).tolist() == by_merging(text)
+
+
+def test_every_character_of_the_basic_plane_is_classed_alike(tokenizer, by_merging):
+    text = "".join(f"{chr(code)}'s" for code in (*range(0xD800), *range(0xE000, 0x10000)))
+    assert ids_of(tokenizer, text).tolist() == by_merging(text)
 
 
 def test_another_vocabulary():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     text = b"".join(Random(1).choices(list(tokenizer.vocabulary.ranks), k=5000)).decode(errors="ignore")
-    assert tokenizer.encode(text).tolist() == merging_encoder(tokenizer)(text)
+    assert ids_of(tokenizer, text).tolist() == merging_encoder(tokenizer)(text)
 
 
-def test_tokens_come_out_after_a_short_lookahead_even_when_states_are_forgotten(tokenizer, by_merging):
+def test_tokens_come_out_after_a_short_lookahead(tokenizer, by_merging):
     text = "".join(Random(1).choices("aeinrst", k=3000)) + "a" * 1000
-    transducer, state, packed = Transducer(tokenizer.vocabulary, most_transitions=50), b"", b""
-    for letter in text:
-        state, emitted = transducer.run(state, letter.encode())
-        packed += emitted
-        assert len(state) < 20
-    assert np.frombuffer(packed + transducer.finish(state), ID_FORMAT).tolist() == by_merging(text)
+    transducer, state, ids = Transducer(tokenizer.vocabulary), START, []
+    for symbol in (*text.encode(), END):
+        state, emitted = transducer.run(state, [symbol])
+        ids += emitted.tolist()
+        assert transducer.lookahead(state) < 20
+    assert ids == by_merging(text)
+
+
+def test_forgetting_states_changes_nothing(tokenizer, by_merging):
+    transducer = Transducer(tokenizer.vocabulary, most_states=50)
+    for seed in range(3):
+        pieces = words(Random(seed), 200)
+        assert transducer.encode(pa.array(pieces, pa.binary())).to_pylist() == list(map(by_merging, pieces))
 
 
 @settings(deadline=None)
