@@ -52,10 +52,13 @@ def find_pii(docs: DataFrame, model: SegmentModel | None = None, *, text: str =
     return with_computed(docs, [whole_text(text)], lambda texts: [_all_spans(shared.value, texts)], schema)
 
 
-def redact_pii(docs: DataFrame, model: SegmentModel | None = None, *, text: str = "text") -> DataFrame:
+def redact_pii(
+    docs: DataFrame, model: SegmentModel | None = None, *, text: str = "text", length: str | None = None
+) -> DataFrame:
     """Replace each span of `find_pii` by its kind, as in `[EMAIL]`; spans that overlap get the first one's mark.
 
-    A text without personal data, null included, stays exactly as it is, and so do the other columns.
+    `length` may name a column that counts the text's code points, which is then kept in step. A row
+    without personal data, such as one with a null text, stays exactly as it is.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model or default_model())
 
@@ -65,6 +68,8 @@ def redact_pii(docs: DataFrame, model: SegmentModel | None = None, *, text: str
 
     changed = unused_name(docs, "redacted")
     marked = with_computed(docs, [whole_text(text)], redact_texts, f"{changed} string")
+    if length:
+        marked = marked.withColumn(length, F.coalesce(F.length(changed), length))
     return marked.withColumn(text, F.coalesce(changed, text)).drop(changed)
 
 
