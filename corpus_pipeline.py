@@ -7,7 +7,6 @@ return the columns of the documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyline.llm.bpe import Tokenizer, encode
 from tallyline.llm.jobs import MIXING_TOLERANCE, read_corpus_table, training_labels
@@ -29,8 +28,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and count `n_chars` anew. Every row stays, and a null text stays null."""
-    return redact_pii(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace personal data by marks, keeping `n_chars` in step. Every row stays, and a null text stays null."""
+    return redact_pii(docs, length="n_chars")
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
