@@ -25,7 +25,7 @@ _MONTH_SPELLINGS = ",".join(
     for form in ("{0}", "{0:02}", "{1}", "{1:.3}")
     for number, name in enumerate(MONTHS, 1)
 )
-# Four times the 24 hours: on both clocks, with one digit or two. A 0 goes first, so that no hour is midnight.
+# Four times the 24 hours: on both clocks, with one digit or two. Each follows a 0, which alone is midnight.
 _HOURS = [(hour, "") for hour in range(24)] + [(hour or 12, half) for half in ("am", "pm") for hour in range(12)]
 _HOUR_SPELLINGS = ",".join([*(f"0{hour:0{digits}}{half}" for digits in (1, 2) for hour, half in _HOURS), "0"])
 _YEAR = r"(?!0000)\d\d\d\d"

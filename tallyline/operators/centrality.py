@@ -29,7 +29,7 @@ def basket_centrality(
 
     `members` holds distinct (`basket`, `item`) rows and is read several times. A link weighs as much
     as the number of shared baskets. Every score is within the fraction `tolerance` of the true one.
-    If that is not proven after `most_steps`, by default as many as any graph needs, `RuntimeError` is raised.
+    If that is not proven after `most_steps`, by default the bound for plain steps, `RuntimeError` is raised.
     """
     shared = written(shared_baskets(members))
     items = shared.groupBy("item").agg(

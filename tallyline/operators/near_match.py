@@ -30,7 +30,9 @@ def nearest_code(probes: DataFrame, known: DataFrame) -> DataFrame:
     patterns = known.select("*", places).selectExpr(
         f"IF({in_code}, place, {_WHOLE}) AS gap", f"{without_place} AS rest", "label"
     )
-    best = written(patterns.groupBy("gap", "rest").agg(F.min("label").alias("label")))
+    # A long code has as many patterns as characters, so those are stored and shuffled as digests.
+    short_rest = F.expr("IF(length(rest) > 32, sha2(rest, 256), rest)")
+    best = written(patterns.groupBy("gap", short_rest.alias("rest")).agg(F.min("label").alias("label")))
 
     replaced = f"IF({in_code}, place, NULL), {without_place}, 1"
     lacking = "place, code, 1"
@@ -40,6 +42,7 @@ def nearest_code(probes: DataFrame, known: DataFrame) -> DataFrame:
         .distinct()
         .select("code", places)
         .selectExpr("code", f"stack(3, {replaced}, {lacking}, {surplus_or_equal}) AS (gap, rest, distance)")
+        .withColumn("rest", short_rest)
     )
     hits = lookup(guesses, best, ["gap", "rest"], spread_by="code").where("label IS NOT NULL")
     return hits.groupBy("code").agg(F.min(F.struct("distance", "label")).alias("hit")).select("code", "hit.*")

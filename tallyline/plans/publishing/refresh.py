@@ -38,8 +38,6 @@ def refresh(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     read back from the published files.
     """
     shop = open_inputs(spark, input_dir)
-    # CSV cannot skip columns, and the order lines are read several times: parse them only once.
-    shop = shop.replacing(order_transaction=written(shop.raw_lines))
     master = written(shop.master)
     layers = {
         CLEAN_LAYER: master.selectExpr(*(name for name in CLEAN_COLUMNS if name not in LOAD_COLUMNS)),

@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallyline.filesystem import Location
 from tallyline.operators.lookup import lookup
 from tallyline.sources.csv_syntax import ends_record, null_if_token, split_cells, unquoted
-from tallyline.workspace import written
+from tallyline.workspace import discard, written
 
 # With a non-character as Spark's own null token, a quoted empty cell stays apart from a missing one.
 _WRITTEN_DIALECT = {"header": True, "escape": '"', "nullValue": "\uffff", "lineSep": "\n", "multiLine": True}
@@ -37,11 +37,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     Files may differ in column order and have further columns, and each line may end in LF or CRLF.
     Empty lines are skipped, and short records are padded with nulls. A missing column or an unclosed
-    quote raises `InputError` at once. A record with surplus cells, or a cell that does not fit its
-    column's type, stops the job that reads it. Every such error names the file.
+    quote raises `InputError`. A record with surplus cells, or a cell that does not fit its column's
+    type, fails the task that meets it. Every such error names the file.
     """
     lines = written(_scan(spark, path))
-    blocks = written(_survey(lines))
+    blocks = written(_measure_blocks(lines))
     headers = blocks.groupBy("file").agg(F.min("first_line").alias("header")).select("file", "header.*")
     numbered = lookup(lines, blocks.select(*_BLOCK, "shift"), _BLOCK, spread_by="row")
     records = numbered.withColumn("line_no", F.expr("row + shift"))
@@ -57,7 +57,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     cells = cells.withColumn("cells", fits.otherwise(_complaint(": a record has surplus cells: ", F.col("text"))))
     picked = (F.get("cells", f"place_{number}").alias(name) for number, name in enumerate(schema.names))
     cells = cells.select("file", "line_no", *picked).withColumns({name: unquoted(F.col(name)) for name in schema.names})
-    return cells.select(F.col("line_no").alias("ingest_seq"), *map(_typed, schema))
+    # Stored, the rows are parsed and checked only once, and later joins see their real size.
+    table = written(cells.select(F.col("line_no").alias("ingest_seq"), *map(_typed, schema)))
+    discard(lines)
+    return table
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -94,7 +97,7 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _survey(lines: DataFrame) -> DataFrame:
+def _measure_blocks(lines: DataFrame) -> DataFrame:
     """One row per block, with the `shift` from its rows to line numbers and its first line that is not empty."""
     blocks = lines.groupBy(_BLOCK).agg(
         F.expr("count(*) AS lines"),

@@ -57,14 +57,15 @@ def test_a_file_is_split_whatever_its_line_ends_and_quoted_line_breaks(spark, tm
     (tmp_path / "input.csv").write_bytes(f"name,count{header_end}{''.join(lines)}".encode("utf-8-sig"))
     with overriding(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
         loaded = read_csv(spark, str(tmp_path), NAME_AND_COUNT)
-    assert (loaded.rdd.getNumPartitions() > 2) == (block_bytes < 10**8)
+    assert (len(loaded.inputFiles()) > 2) == (block_bytes < 10**8)
     expected = [(name, number) for number, (name, _) in enumerate(cells)]
     assert rows_of(loaded.orderBy("ingest_seq").drop("ingest_seq")) == expected
 
 
 def test_a_header_may_be_of_any_length_and_span_lines(spark, tmp_path):
     (tmp_path / "input.csv").write_bytes(b'\n"' + b"note\n" * 20_000 + b'",count,name\nx,1,a\r\n')
-    assert rows_of(read_csv(spark, str(tmp_path), NAME_AND_COUNT).drop("ingest_seq")) == [("a", 1)]
+    loaded = read_csv(spark, str(tmp_path), NAME_AND_COUNT).drop("ingest_seq")
+    assert rows_of(loaded) == rows_of(loaded.where("count > 0")) == [("a", 1)]
 
 
 @pytest.mark.parametrize(
