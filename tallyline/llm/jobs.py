@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.bpe import Tokenizer, encode
 from tallyline.llm.html_extraction import extract_main_text
-from tallyline.llm.mixing import mix_sources, tempered_weights
+from tallyline.llm.mixing import mix_sources
 from tallyline.llm.near_duplicates import duplicate_groups
 from tallyline.llm.pii import find_pii
 from tallyline.llm.pii_patterns import PATTERN_KINDS
@@ -52,7 +52,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in a stream that weighs sources by the square root of their size."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source")
-    return mix_sources(docs, tempered_weights(docs), tolerance=MIXING_TOLERANCE)
+    return mix_sources(docs, tolerance=MIXING_TOLERANCE)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,10 @@ from tallyline.workspace import written
 # The most that the weights may add up to. It bounds the frame, which is built in one task and broadcast.
 LONGEST_FRAME = 20_000
 
+# Under `tempered_weights`, a source needs one row in this many to earn a whole slot of the frame.
+# So no more sources than this are scheduled on their own, which bounds the broadcast list of them.
+_MOST_LANES = 2000
+
 # For each slot of a frame, the number of the source that takes it. `served` counts each source's blocks so far.
 _EARLIEST_DEADLINE_FIRST = """
 aggregate(
@@ -43,7 +47,7 @@ aggregate(
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, int] | DataFrame,
+    weights: Mapping[str | None, int] | DataFrame | None = None,
     *,
     block_rows: int = 1,
     tolerance: float = 0.0,
@@ -58,6 +62,9 @@ def mix_sources(
     any of the same name: `target_share`; the row's `block` with its `release`, `deadline` and `slot`;
     `position`, by which to sort; and `in_mixture`.
 
+    Without `weights`, the `tempered_weights` apply, and there may be any number of sources: those too
+    rare to earn a slot of the frame are scheduled together as one, and show its `target_share`.
+
     A source that has run out leaves its later slots idle. The mixture ends when sources with more
     than `tolerance` of the weight can no longer fill a block; later rows have `in_mixture` false.
     So have the rows of a source without a positive weight, whose other new columns are null.
@@ -66,7 +73,10 @@ def mix_sources(
     """
     if block_rows < 1 or not 0 <= tolerance < 1:
         raise ValueError("A block needs at least one row, and the tolerance must be at least 0 and below 1.")
-    own, turn = unused_name(docs, "in_source"), unused_name(docs, "turn")
+    own, turn, lane = (unused_name(docs, hint) for hint in ("in_source", "turn", "lane"))
+    if weights is None:
+        docs, source = _with_lanes(docs, source, lane), lane
+        weights = tempered_weights(docs, source=lane)
     frame = _frame(_weighted_sources(docs, weights, source), block_rows, tolerance).select(F.struct("*").alias(turn))
 
     block = f"({own}.rank div {block_rows})"
@@ -83,12 +93,12 @@ def mix_sources(
     }
     ranked = shuffled_within(docs, source, key, seed, own)
     scheduled = ranked.join(F.broadcast(frame), F.col(source).eqNullSafe(F.col(turn)["source"]), "left")
-    return scheduled.withColumns({name: F.expr(value) for name, value in added.items()}).drop(own, turn)
+    return scheduled.withColumns({name: F.expr(value) for name, value in added.items()}).drop(own, turn, lane)
 
 
 def mixture(
     docs: DataFrame,
-    weights: Mapping[str | None, int] | DataFrame,
+    weights: Mapping[str | None, int] | DataFrame | None = None,
     *,
     key: str = "doc_id",
     source: str = "source",
@@ -115,6 +125,17 @@ def tempered_weights(
     return counts.select("source", F.greatest(F.round(share * frame).cast("bigint"), F.lit(1)).alias("weight"))
 
 
+def _with_lanes(docs: DataFrame, source: str, lane: str) -> DataFrame:
+    """Add `lane`: the row's source in a struct, or null for all rare sources.
+
+    With a slot each, rare sources would run out within a few frames and end the mixture for all others.
+    """
+    counts = docs.groupBy(F.col(source).alias("source")).count()
+    common = counts.where(F.col("count") * _MOST_LANES >= counts.select(F.sum("count")).scalar())
+    lanes = written(common.select(F.struct("source").alias(lane)))
+    return docs.join(F.broadcast(lanes), F.col(source).eqNullSafe(F.col(lane)["source"]), "left")
+
+
 def _weighted_sources(docs: DataFrame, weights: Mapping[str | None, int] | DataFrame, source: str) -> DataFrame:
     """Each `source` that has rows and a positive `weight`, with its row `count`."""
     if isinstance(weights, Mapping):

@@ -65,9 +65,26 @@ def test_tempered_weights_lift_small_sources_up_to_a_limit(spark):
     assert dict(weights.collect()) == {"a": 300, "b": 200, None: 3}
 
 
+def test_without_rare_sources_the_default_is_tempered_weights(spark):
+    docs = with_clutter(corpus(spark, {"a": 90, "b": 40, None: 4}), "_lane")
+    plain, weighted = mix_sources(docs), mix_sources(docs, tempered_weights(docs))
+    assert plain.orderBy("position").collect() == weighted.orderBy("position").collect()
+
+
+@pytest.mark.parametrize("rare", [50, LONGEST_FRAME + 2500])
+def test_a_long_tail_of_sources_neither_ends_the_mixture_nor_outgrows_the_frame(spark, rare):
+    sizes = {"web": 40_000, None: 10_000, "rare": rare}
+    source = "CASE WHEN id < 40000 THEN 'web' WHEN id >= 50000 THEN concat('rare', id) END AS source"
+    docs = spark.range(sum(sizes.values())).selectExpr("id AS doc_id", source)
+    taken = Counter(row.source and row.source[:4] for row in mixture(docs, tolerance=0.01).collect())
+    assert taken[None] == sizes[None]
+    assert taken["web"] == pytest.approx(20_000, rel=0.01)
+    assert taken["rare"] == pytest.approx(min(rare, 100 * rare**0.5), rel=0.01)
+
+
 def test_no_documents(spark):
     docs = corpus(spark, {})
-    assert mix_sources(docs, tempered_weights(docs)).collect() == []
+    assert mix_sources(docs, tempered_weights(docs)).collect() == mix_sources(docs).collect() == []
 
 
 @pytest.mark.parametrize("weight", [0.5, LONGEST_FRAME + 1])
