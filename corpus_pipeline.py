@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.llm.bpe import Tokenizer, encode
 from tallyline.llm.jobs import MIXING_TOLERANCE, read_corpus_table, training_labels
-from tallyline.llm.mixing import mixture, tempered_weights
+from tallyline.llm.mixing import mixture
 from tallyline.llm.near_duplicates import drop_near_duplicates
 from tallyline.llm.pii import redact_pii
 from tallyline.llm.toxicity import drop_toxic, train_toxicity
@@ -33,8 +33,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The longest stream that weighs sources by the square root of their size, in order. Null is a source too."""
-    return mixture(docs, tempered_weights(docs), tolerance=MIXING_TOLERANCE)
+    """The longest stream that weighs sources by the square root of their size, in order.
+
+    Null is a source too, and the very rare sources count as one.
+    """
+    return mixture(docs, tolerance=MIXING_TOLERANCE)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
