@@ -47,6 +47,7 @@ def duplicate_groups(
     copies = lookup(linkable.selectExpr("id AS node", "digest"), firsts, "digest", spread_by="node")
     groups = written(_candidate_groups(originals, similarity))
     candidates = originals.join(groups, "id", "left_semi").join(texts, ["id", "text_hash"])
+    candidates = candidates.dropDuplicates(["id", "text_hash"])
     near = verified_links(groups, written(candidates.select("id", "n_shingles", "registers", "text")), similarity)
 
     components = _named_by_smallest(connected_components(copies.select("node", "other").unionByName(near)))

@@ -1,11 +1,14 @@
 """Confirmed links within groups of candidate near-duplicates, without listing their pairs.
 
 A group that fits one block is settled in one task. A crowd, which is any larger group, is thinned
-first by two exact arguments that both take linear work:
+first by three exact arguments that all take linear work:
 
 * A shingle that no other document has cannot be shared. That limits the size of a document's
   possible partners, and rules out those that merely share a passage with many others.
 * Members linked to the crowd's most typical document need no comparison with one another.
+* A stray can share with a member of that star only what it shares with the centre, and what that
+  member has beyond the centre. Those for whom this could suffice are compared. The star is then done,
+  and the strays are a crowd of their own, so neighbouring clusters are taken off one by one.
 
 Whatever is left is compared with the members of fitting size, one pair of blocks per task.
 """
@@ -15,7 +18,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,12 @@ _LEAST_WEIGHT = 4096
 # The sets of one size class differ in size by at most this factor.
 _SIZE_STEP = 1.02
 
+# A star is taken off its crowd if the strays fill more than this many blocks; fewer are cheap to compare.
+_FEW_BLOCKS = 8
+
+# Nor may the strays outweigh the star more than this many times, so that a crowd shrinks geometrically.
+_MOST_STRAYS_PER_SPOKE = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -66,6 +75,10 @@ class Similarity:
         """Whether an intersection and a union of these sizes reach the threshold, decided in integers."""
         return shared * self._ratio.denominator >= united * self._ratio.numerator
 
+    def surplus(self, shared: Column, size: Column) -> Column:
+        """Two sets are similar if, with their intersection split between them, their surpluses add up to 0 or more."""
+        return shared * (self._ratio.numerator + self._ratio.denominator) - size * self._ratio.numerator
+
     @cached_property
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator()
@@ -94,18 +107,59 @@ def _crowd_links(crowded: DataFrame, candidates: DataFrame, similarity: Similari
     sizes = _shareable_shingles(candidates.join(crowded, "id", "left_semi"), similarity)
     members = written(crowded.join(sizes.where(similarity.holds(F.col("shareable"), F.col("n_shingles"))), "id"))
 
-    typical = F.expr("min(struct(-shareable / n_shingles, id, weight)) AS centre")
-    centres = members.groupBy("anchor").agg(typical).select("anchor", "centre.id", "centre.weight")
-    spokes = written(_compare(_tiles(centres, members, ["anchor"], similarity), candidates, similarity))
+    links = []
+    while True:
+        typical = F.expr("min(struct(-shareable / n_shingles, id, weight)) AS centre")
+        centres = members.groupBy("anchor").agg(typical).select("anchor", "centre.id", "centre.weight")
+        spokes = written(_compare(_tiles(centres, members, ["anchor"], similarity), candidates, similarity))
+        linked = spokes.selectExpr("anchor", "node AS id", "true AS in_star").distinct()
+        marked = written(members.join(linked, ["anchor", "id"], "left").fillna({"in_star": False}))
+
+        splits = written(_worth_splitting(marked, similarity))
+        marked = lookup(marked, splits, "anchor", spread_by="id")
+        whole, split = marked.where("splits IS NULL"), marked.where("splits")
+        links += [spokes, _compare_by_size(whole.where("NOT in_star"), whole, candidates, similarity)]
+        if splits.isEmpty():
+            return reduce(DataFrame.unionByName, links)
+
+        border = written(_border(split, centres, candidates, similarity))
+        links.append(_compare_by_size(border.where("NOT in_star"), border.where("in_star"), candidates, similarity))
+        members = written(split.where("NOT in_star").select(members.columns))
+
+
+def _worth_splitting(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `anchor` whose crowd `splits` into its star and a crowd of strays."""
+    star, strays = F.expr("sum(weight) FILTER (WHERE in_star)"), F.expr("sum(weight) FILTER (WHERE NOT in_star)")
+    pays = (strays > _FEW_BLOCKS * similarity.block_bytes) & (strays <= star * _MOST_STRAYS_PER_SPOKE)
+    return members.groupBy("anchor").agg(pays.alias("splits")).where("splits")
+
+
+def _border(members: DataFrame, centres: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The strays that may be similar to a member of their crowd's star, and those members."""
+
+    def measure(rows: pa.Table) -> pa.Table:
+        return _Tile(rows, similarity).overlaps()
+
+    tiles = _tiles(centres, members, ["anchor"], similarity).join(candidates, "id").groupBy("tile")
+    overlaps = tiles.applyInArrow(measure, "anchor bigint, id bigint, n_shingles bigint, common bigint").distinct()
+    offered = F.expr("IF(in_star, greatest(shareable - common, 0), common)")
+    measured = members.join(overlaps, ["anchor", "id", "n_shingles"])
+    measured = written(measured.withColumn("surplus", similarity.surplus(offered, F.col("n_shingles"))))
+    best = measured.groupBy("anchor").agg(
+        F.expr("max(surplus) FILTER (WHERE in_star) AS of_star"),
+        F.expr("max(surplus) FILTER (WHERE NOT in_star) AS of_strays"),
+    )
+    return lookup(measured, best, "anchor", spread_by="id").where("surplus + IF(in_star, of_strays, of_star) >= 0")
 
-    strays = members.join(spokes.selectExpr("anchor", "node AS id"), ["anchor", "id"], "left_anti")
+
+def _compare_by_size(probes: DataFrame, targets: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Hold each probe against all targets of its crowd whose size allows a link."""
     size, threshold = F.col("n_shingles"), similarity.threshold
     smallest = F.greatest(F.floor(size * threshold), F.lit(1))
     largest = F.ceil(F.col("shareable") * (1 + 1 / threshold)) - size
-    probes = strays.withColumn("size_class", F.explode(F.sequence(_size_class(smallest), _size_class(largest))))
-    targets = members.withColumn("size_class", _size_class(size))
-    rest = _compare(_tiles(probes, targets, ["anchor", "size_class"], similarity), candidates, similarity)
-    return spokes.unionByName(rest)
+    probes = probes.withColumn("size_class", F.explode(F.sequence(_size_class(smallest), _size_class(largest))))
+    targets = targets.withColumn("size_class", _size_class(size))
+    return _compare(_tiles(probes, targets, ["anchor", "size_class"], similarity), candidates, similarity)
 
 
 def _size_class(size: Column) -> Column:
@@ -181,6 +235,15 @@ class _Tile:
         edges = pa.table({"anchor": self.rows["anchor"], "node": ids, "other": ids.take(roots)})
         return edges.filter(np.bincount(roots)[roots] > 1)
 
+    def overlaps(self) -> pa.Table:
+        """The shingles that each target has in `common` with the probe, or with the least of several."""
+        probes, targets = np.flatnonzero(self.rows["probe"]), np.flatnonzero(self.rows["target"])
+        named = self.rows.select(["anchor", "id", "n_shingles"])
+        if not len(probes) or not len(targets):
+            return named[:0].append_column("common", pa.array([], pa.int64()))
+        probe = min(probes, key=lambda row: self.rows["text"][row].as_py())
+        return named.take(targets).append_column("common", pa.array(self._shared(probe, targets)))
+
     def _share_a_band(self, probe: int, others: np.ndarray) -> np.ndarray:
         equal = self.registers[others] == self.registers[probe]
         return equal.reshape(len(others), self.similarity.bands, -1).all(axis=2).any(axis=1)
@@ -190,10 +253,13 @@ class _Tile:
         return joint.may_reach(self.similarity.threshold, self.similarity.miss_rate)
 
     def _are_similar(self, probe: int, others: np.ndarray) -> np.ndarray:
+        shared = self._shared(probe, others)
+        return self.similarity.holds(shared, self.sizes[probe] + self.sizes[others] - shared)
+
+    def _shared(self, probe: int, others: np.ndarray) -> np.ndarray:
         own, theirs = self._sets[probe], np.concatenate([self._sets[other] for other in others])
         found = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-        shared = np.add.reduceat(found, offsets_of(self.sizes[others])[:-1], dtype=np.int64)
-        return self.similarity.holds(shared, len(own) + self.sizes[others] - shared)
+        return np.add.reduceat(found, offsets_of(self.sizes[others])[:-1], dtype=np.int64)
 
     @cached_property
     def _sets(self) -> list[np.ndarray]:

@@ -6,11 +6,15 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from tallyline.llm import similar_links
 from tallyline.llm.jobs import near_duplicate_groups
-from tallyline.llm.near_duplicates import drop_near_duplicates, duplicate_groups
+from tallyline.llm.near_duplicates import drop_near_duplicates, duplicate_groups, with_sketches
 from tallyline.llm.setsketch import BASE, JointEstimate, merge, shingle_sets, sketch
 from tallyline.llm.similar_links import Similarity
+from tallyline.operators.components import connected_components
+from tallyline.workspace import written
 from tests.llm.support import ODD_TEXTS, assert_matches_sql, documents, with_clutter, words
 from tests.support import assert_same_rows
 
@@ -53,6 +57,28 @@ def tangled_corpus() -> list[str | None]:
     return texts
 
 
+def neighbouring_clusters(members: int) -> tuple[list[str], str]:
+    """Two tight clusters at just under 85% of each other, and a text between them that reaches both."""
+    random = Random(4)
+    base = words(random, 420)
+    texts = [" ".join(base[start : start + 388] + [f"own{start}-{n}"]) for n in range(members) for start in (0, 32)]
+    return texts, " ".join(base[16:404] + words(random, 6))
+
+
+@pytest.fixture
+def compared_pairs(monkeypatch) -> list[int]:
+    """For each pass over tiles, the number of pairs of a probe and a target in them."""
+    pairs, compare = [], similar_links._compare
+
+    def count(tiles, candidates, similarity):
+        sizes = tiles.join(candidates, "id").groupBy("tile").agg(F.count_if("probe") * F.count_if("target"))
+        pairs.append(sum(size for _, size in sizes.collect()))
+        return compare(tiles, candidates, similarity)
+
+    monkeypatch.setattr(similar_links, "_compare", count)
+    return pairs
+
+
 def random_set(seed: int, size: int) -> np.ndarray:
     return np.random.default_rng(seed).integers(0, 2**64, size, np.uint64)
 
@@ -109,6 +135,28 @@ def test_groups_too_large_for_a_task_give_the_same(spark, as_if_large):
     assert_same_rows(found, brute_force(texts, 85))
 
 
+def test_neighbouring_clusters_are_not_compared_pair_by_pair(spark, compared_pairs):
+    texts, _ = neighbouring_clusters(400)
+    found = duplicate_groups(documents(spark, texts), Similarity(threshold=0.85, block_bytes=100_000))
+    assert_same_rows(found, [(number, 385, number % 2, number < 2) for number in range(len(texts))])
+    assert sum(compared_pairs) < 5 * len(texts)
+
+
+def test_a_single_link_between_a_star_and_its_strays_is_found(spark):
+    texts, bridge = neighbouring_clusters(30)
+    similarity = Similarity(threshold=0.85, block_bytes=10_000)
+    candidates = with_sketches(documents(spark, [*texts, bridge]), similarity).withColumnRenamed("doc_id", "id")
+    links = similar_links.verified_links(candidates.selectExpr("0L AS anchor", "id"), written(candidates), similarity)
+    assert [row["count"] for row in connected_components(links).groupBy("component").count().collect()] == [61]
+
+
+def test_a_much_repeated_row_is_compared_once(spark, compared_pairs):
+    text = " ".join(words(Random(1), 80))
+    docs = spark.createDataFrame([(1, text)] * 300 + [(2, f"{text} more")], "doc_id bigint, text string")
+    assert_same_rows(duplicate_groups(docs), [(1, 76, 1, True)] * 300 + [(2, 77, 1, False)])
+    assert sum(compared_pairs) == 4
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = " ".join(words(Random(1), 80))
     rows = [(7, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (None, text), (8, None), (9, None)]
