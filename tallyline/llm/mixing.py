@@ -5,8 +5,8 @@ add up to F, block j of a source of weight w is released at slot floor(j F / w)
 slot ceil((j + 1) F / w). Each slot takes the released block with the earliest deadline, so after
 any number of slots every source is less than one block away from its share.
 
-The schedule repeats every F slots. One such frame is worked out, and every document finds its slot
-from its rank within its source. All of it is SQL expressions.
+Releases and deadlines are worked out block by block, `deadlines` turns them into slots, and every
+document finds its block from its rank within its source. All of it is SQL expressions.
 """
 
 from __future__ import annotations
@@ -17,32 +17,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm.columns import unused_name
+from tallyline.llm.deadlines import earliest_deadline_first, piece_slots
 from tallyline.llm.ordering import shuffled_within
 from tallyline.workspace import written
 
-# The most that the weights may add up to. It bounds the frame, which is built in one task and broadcast.
-LONGEST_FRAME = 20_000
+# The most that the weights may add up to: beyond it, a double no longer holds every whole number.
+LONGEST_FRAME = 2**53 - 1
 
 # Under `tempered_weights`, a source needs one row in this many to earn a whole slot of the frame.
 # So no more sources than this are scheduled on their own, which bounds the broadcast list of them.
 _MOST_LANES = 2000
 
-# For each slot of a frame, the number of the source that takes it. `served` counts each source's blocks so far.
-_EARLIEST_DEADLINE_FIRST = """
-aggregate(
-    sequence(0L, frame - 1),
-    named_struct('served', array_repeat(0L, size(sources)), 'picks', CAST(array() AS array<int>)),
-    (state, slot) -> transform(
-        array(array_min(transform(state.served, (block, number) -> IF(
-            block * frame div sources[number].weight <= slot,
-            named_struct('deadline', ((block + 1) * frame - 1) div sources[number].weight + 1, 'number', number),
-            NULL))).number),
-        pick -> named_struct(
-            'served', transform(state.served, (block, number) -> IF(number = pick, block + 1, block)),
-            'picks', array_append(state.picks, pick))
-    )[0],
-    state -> state.picks)
-"""
+# A source's blocks are listed in runs of this many, so that no task lists a large source alone.
+_RUN_BLOCKS = 1024
 
 
 def mix_sources(
@@ -65,7 +52,7 @@ def mix_sources(
     Without `weights`, the `tempered_weights` apply, and there may be any number of sources: those too
     rare to earn a slot of the frame are scheduled together as one, and show its `target_share`.
 
-    A source that has run out leaves its later slots idle. The mixture ends when sources with more
+    The share of a source that has run out stays idle. The mixture ends when sources with more
     than `tolerance` of the weight can no longer fill a block; later rows have `in_mixture` false.
     So have the rows of a source without a positive weight, whose other new columns are null.
     Weights of absent sources are ignored. Null is a source of its own, equal deadlines go by source,
@@ -77,22 +64,16 @@ def mix_sources(
     if weights is None:
         docs, source = _with_lanes(docs, source, lane), lane
         weights = tempered_weights(docs, source=lane)
-    frame = _frame(_weighted_sources(docs, weights, source), block_rows, tolerance).select(F.struct("*").alias(turn))
-
-    block = f"({own}.rank div {block_rows})"
-    weight, length = f"size({turn}.slots)", f"{turn}.frame"
-    slot = f"({block} div {weight} * {length} + {turn}.slots[CAST({block} % {weight} AS int)])"
-    added = {
-        "target_share": f"{weight} / {length}",
-        "block": f"IF({turn} IS NULL, NULL, {block})",
-        "release": f"{block} * {length} div {weight}",
-        "deadline": f"(({block} + 1) * {length} - 1) div {weight} + 1",
-        "slot": slot,
-        "position": f"{slot} * {block_rows} + {own}.rank % {block_rows}",
-        "in_mixture": f"coalesce({slot} < {turn}.horizon, false)",
+    schedule = _schedule(_weighted_sources(docs, weights, source), block_rows, tolerance)
+
+    added = {name: f"{turn}.{name}" for name in ("target_share", "block", "release", "deadline", "slot")} | {
+        "position": f"{turn}.slot * {block_rows} + {own}.rank % {block_rows}",
+        "in_mixture": f"coalesce({turn}.in_mixture, false)",
     }
+    same_source = F.col(source).eqNullSafe(F.col(turn)["source"])
+    same_block = F.expr(f"{own}.rank div {block_rows} = {turn}.block")
     ranked = shuffled_within(docs, source, key, seed, own)
-    scheduled = ranked.join(F.broadcast(frame), F.col(source).eqNullSafe(F.col(turn)["source"]), "left")
+    scheduled = ranked.join(schedule.select(F.struct("*").alias(turn)), same_source & same_block, "left")
     return scheduled.withColumns({name: F.expr(value) for name, value in added.items()}).drop(own, turn, lane)
 
 
@@ -110,18 +91,19 @@ def mixture(
 
 
 def tempered_weights(
-    docs: DataFrame, *, exponent: float = 0.5, most_boost: float = 2.0, frame: int = 1000, source: str = "source"
+    docs: DataFrame, *, exponent: float = 0.5, most_boost: float = 2.0, frame: int = 2**52, source: str = "source"
 ) -> DataFrame:
     """Target weights that flatten the corpus's own mixture: each source's row count to the power `exponent`.
 
-    They are rounded to about `frame` in all, and to at least 1 each. A small source is given at most
-    `most_boost` times its own share of the frame, so that it does not end the mixture early.
+    They are whole numbers of about `frame` in all and at least 1 each, which by default keeps the shares
+    as exact as a double is. A small source is given at most `most_boost` times its own share of the
+    frame, so that it does not end the mixture early.
     """
     counts = written(docs.groupBy(F.col(source).alias("source")).count())
     size, tempered = F.col("count"), F.pow("count", exponent)
-    share = F.least(
-        tempered / counts.select(F.sum(tempered)).scalar(), most_boost * size / counts.select(F.sum(size)).scalar()
-    )
+    # A sum of doubles would depend on the order of its terms.
+    total = counts.select(F.sum(tempered.cast("decimal(38, 15)")).cast("double")).scalar()
+    share = F.least(tempered / total, most_boost * size / counts.select(F.sum(size)).scalar())
     return counts.select("source", F.greatest(F.round(share * frame).cast("bigint"), F.lit(1)).alias("weight"))
 
 
@@ -151,16 +133,35 @@ def _weighted_sources(docs: DataFrame, weights: Mapping[str | None, int] | DataF
     return sources.selectExpr("source", "CAST(weight AS bigint) AS weight", "count")
 
 
-def _frame(sources: DataFrame, block_rows: int, tolerance: float) -> DataFrame:
-    """Per `source` its `slots` in a frame, the length of the `frame`, and the `horizon` at which the mixture ends."""
-    listed = sources.selectExpr("sort_array(collect_list(struct(*))) AS sources", "sum(weight) AS frame")
-    picks = listed.selectExpr("sources", "frame", f"posexplode({_EARLIEST_DEADLINE_FIRST}) AS (slot, pick)")
-    turns = picks.groupBy("frame", F.expr("sources[pick] AS own")).agg(
-        F.sort_array(F.collect_list("slot")).alias("slots")
+def _schedule(sources: DataFrame, block_rows: int, tolerance: float) -> DataFrame:
+    """A row per `block` of each `source`, up to the `last`, which is the first that it cannot fill."""
+    sources = sources.selectExpr("source", "weight", f"count div {block_rows} AS last")
+    totals = sources.selectExpr("sum(weight)", "sum(last + 1)", "max((last + 1) / weight)").first()
+    frame, count, frames = (total or 0 for total in totals)
+    if frames * frame * block_rows >= 2**62:
+        raise ValueError("The weights are so uneven that positions in the stream would overflow 64 bits.")
+
+    runs = sources.selectExpr("*", f"explode(sequence(0L, last, {_RUN_BLOCKS}L)) AS run").repartition("source", "run")
+    blocks = runs.selectExpr("*", f"explode(sequence(run, least(run + {_RUN_BLOCKS - 1}, last))) AS block").drop("run")
+    timed = blocks.selectExpr(
+        "*",
+        f"CAST(block AS decimal(19)) * {frame} div weight AS release",
+        f"(CAST(block + 1 AS decimal(19)) * {frame} - 1) div weight + 1 AS deadline",
     )
+    slotted = written(earliest_deadline_first(timed, count, "source"))
+    horizon = _horizon(slotted.where("block = last"), tolerance * frame, piece_slots(slotted, count))
+    return slotted.withColumns({"target_share": F.col("weight") / frame, "in_mixture": F.col("slot") < horizon})
+
+
+def _horizon(dry: DataFrame, spare_weight: float, width: int) -> int:
+    """The first slot by which sources with more than `spare_weight` have run out, each at its `slot` in `dry`."""
+    dry = dry.withColumn("piece", F.expr(f"slot div {width}"))
+
+    def first_beyond(rows: DataFrame, step: str, spent: int) -> tuple[int, int]:
+        steps = rows.groupBy(step).agg(F.sum("weight").alias("weight"))
+        summed = steps.withColumn("spent", F.sum("weight").over(Window.orderBy(step)) + spent)
+        beyond = summed.where(F.col("spent") > spare_weight).orderBy(step)
+        return beyond.selectExpr(step, "spent - weight").first() or (0, 0)
 
-    full = f"(own.count div {block_rows})"
-    dry_from = F.expr(f"{full} div own.weight * frame + slots[CAST({full} % own.weight AS int)]")
-    dry = turns.withColumn("dry_weight", F.sum("own.weight").over(Window.partitionBy("frame").orderBy(dry_from)))
-    horizon = F.min(F.when(F.col("dry_weight") > tolerance * F.col("frame"), dry_from))
-    return dry.select("own.source", "slots", "frame", horizon.over(Window.partitionBy("frame")).alias("horizon"))
+    piece, spent = first_beyond(dry, "piece", 0)
+    return first_beyond(dry.where(F.col("piece") == piece), "slot", spent)[0]

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import heapq
 import math
 from collections import Counter
 from fractions import Fraction
@@ -71,7 +72,7 @@ def test_without_rare_sources_the_default_is_tempered_weights(spark):
     assert plain.orderBy("position").collect() == weighted.orderBy("position").collect()
 
 
-@pytest.mark.parametrize("rare", [50, LONGEST_FRAME + 2500])
+@pytest.mark.parametrize("rare", [50, 22_500])
 def test_a_long_tail_of_sources_neither_ends_the_mixture_nor_outgrows_the_frame(spark, rare):
     sizes = {"web": 40_000, None: 10_000, "rare": rare}
     source = "CASE WHEN id < 40000 THEN 'web' WHEN id >= 50000 THEN concat('rare', id) END AS source"
@@ -82,6 +83,42 @@ def test_a_long_tail_of_sources_neither_ends_the_mixture_nor_outgrows_the_frame(
     assert taken["rare"] == pytest.approx(min(rare, 100 * rare**0.5), rel=0.01)
 
 
+def test_hundreds_of_nearly_equal_sources_keep_their_shares(spark):
+    sizes = {f"large{number}": 51 for number in range(333)} | {f"small{number}": 49 for number in range(334)}
+    taken = Counter(row.source for row in mixture(corpus(spark, sizes), tolerance=0.01).collect())
+    per_root = taken.total() / sum(size**0.5 for size in sizes.values())
+    assert all(taken[source] >= 49 and abs(taken[source] - per_root * size**0.5) < 1 for source, size in sizes.items())
+
+
+def test_uneven_shares_are_served_exactly_as_slot_after_slot(spark):
+    sizes = {"hot": 3000} | {f"host{number}": 20 + number % 37 for number in range(150)}
+    rows = mix_sources(corpus(spark, sizes)).collect()
+    roots = sum(size**0.5 for size in sizes.values())
+    shares = {source: min(size**0.5 / roots, 2 * size / len(rows)) for source, size in sizes.items()}
+    assert all(row.target_share == pytest.approx(shares[row.source] / sum(shares.values()), rel=1e-9) for row in rows)
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+
+    weights = dict(tempered_weights(corpus(spark, sizes)).collect())
+    periods = {source: Fraction(sum(weights.values()), weight) for source, weight in weights.items()}
+    blocks = [(source, block) for source, size in sizes.items() for block in range(size + 1)]
+    coming = sorted(((math.floor(block * periods[source]), source, block) for source, block in blocks), reverse=True)
+    waiting, slots, slot = [], {}, 0
+    while coming or waiting:
+        while coming and coming[-1][0] <= slot:
+            _, source, block = coming.pop()
+            heapq.heappush(waiting, (math.ceil((block + 1) * periods[source]), source, block))
+        if waiting:
+            slots[heapq.heappop(waiting)[1:]] = slot
+        slot += 1
+    assert len(rows) == sum(sizes.values())
+    assert [row.slot for row in rows] == [slots[row.source, row.block] for row in rows]
+
+
+def test_weights_that_would_overflow_positions_are_refused(spark):
+    with pytest.raises(ValueError, match="overflow"):
+        mix_sources(corpus(spark, {"web": 1, "rare": 2000}), {"web": LONGEST_FRAME - 1, "rare": 1})
+
+
 def test_no_documents(spark):
     docs = corpus(spark, {})
     assert mix_sources(docs, tempered_weights(docs)).collect() == mix_sources(docs).collect() == []
