@@ -35,7 +35,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The longest stream that weighs sources by the square root of their size, in order.
 
-    Null is a source too, and the very rare sources count as one.
+    Null is a source too, and every source has its own weight, however rare it is.
     """
     return mixture(docs, tolerance=MIXING_TOLERANCE)
 

@@ -24,10 +24,6 @@ from tallyline.workspace import written
 # The most that the weights may add up to: beyond it, a double no longer holds every whole number.
 LONGEST_FRAME = 2**53 - 1
 
-# Under `tempered_weights`, a source needs one row in this many to earn a whole slot of the frame.
-# So no more sources than this are scheduled on their own, which bounds the broadcast list of them.
-_MOST_LANES = 2000
-
 # A source's blocks are listed in runs of this many, so that no task lists a large source alone.
 _RUN_BLOCKS = 1024
 
@@ -49,8 +45,8 @@ def mix_sources(
     any of the same name: `target_share`; the row's `block` with its `release`, `deadline` and `slot`;
     `position`, by which to sort; and `in_mixture`.
 
-    Without `weights`, the `tempered_weights` apply, and there may be any number of sources: those too
-    rare to earn a slot of the frame are scheduled together as one, and show its `target_share`.
+    Without `weights`, the `tempered_weights` apply. There may be any number of sources, and each has
+    its own share, releases and deadlines.
 
     The share of a source that has run out stays idle. The mixture ends when sources with more
     than `tolerance` of the weight can no longer fill a block; later rows have `in_mixture` false.
@@ -60,10 +56,9 @@ def mix_sources(
     """
     if block_rows < 1 or not 0 <= tolerance < 1:
         raise ValueError("A block needs at least one row, and the tolerance must be at least 0 and below 1.")
-    own, turn, lane = (unused_name(docs, hint) for hint in ("in_source", "turn", "lane"))
+    own, turn = (unused_name(docs, hint) for hint in ("in_source", "turn"))
     if weights is None:
-        docs, source = _with_lanes(docs, source, lane), lane
-        weights = tempered_weights(docs, source=lane)
+        weights = tempered_weights(docs, source=source)
     schedule = _schedule(_weighted_sources(docs, weights, source), block_rows, tolerance)
 
     added = {name: f"{turn}.{name}" for name in ("target_share", "block", "release", "deadline", "slot")} | {
@@ -74,7 +69,7 @@ def mix_sources(
     same_block = F.expr(f"{own}.rank div {block_rows} = {turn}.block")
     ranked = shuffled_within(docs, source, key, seed, own)
     scheduled = ranked.join(schedule.select(F.struct("*").alias(turn)), same_source & same_block, "left")
-    return scheduled.withColumns({name: F.expr(value) for name, value in added.items()}).drop(own, turn, lane)
+    return scheduled.withColumns({name: F.expr(value) for name, value in added.items()}).drop(own, turn)
 
 
 def mixture(
@@ -107,17 +102,6 @@ def tempered_weights(
     return counts.select("source", F.greatest(F.round(share * frame).cast("bigint"), F.lit(1)).alias("weight"))
 
 
-def _with_lanes(docs: DataFrame, source: str, lane: str) -> DataFrame:
-    """Add `lane`: the row's source in a struct, or null for all rare sources.
-
-    With a slot each, rare sources would run out within a few frames and end the mixture for all others.
-    """
-    counts = docs.groupBy(F.col(source).alias("source")).count()
-    common = counts.where(F.col("count") * _MOST_LANES >= counts.select(F.sum("count")).scalar())
-    lanes = written(common.select(F.struct("source").alias(lane)))
-    return docs.join(F.broadcast(lanes), F.col(source).eqNullSafe(F.col(lane)["source"]), "left")
-
-
 def _weighted_sources(docs: DataFrame, weights: Mapping[str | None, int] | DataFrame, source: str) -> DataFrame:
     """Each `source` that has rows and a positive `weight`, with its row `count`."""
     if isinstance(weights, Mapping):

@@ -72,15 +72,32 @@ def test_without_rare_sources_the_default_is_tempered_weights(spark):
     assert plain.orderBy("position").collect() == weighted.orderBy("position").collect()
 
 
-@pytest.mark.parametrize("rare", [50, 22_500])
-def test_a_long_tail_of_sources_neither_ends_the_mixture_nor_outgrows_the_frame(spark, rare):
-    sizes = {"web": 40_000, None: 10_000, "rare": rare}
+def long_tail(spark, rare: int) -> Counter:
     source = "CASE WHEN id < 40000 THEN 'web' WHEN id >= 50000 THEN concat('rare', id) END AS source"
-    docs = spark.range(sum(sizes.values())).selectExpr("id AS doc_id", source)
-    taken = Counter(row.source and row.source[:4] for row in mixture(docs, tolerance=0.01).collect())
-    assert taken[None] == sizes[None]
-    assert taken["web"] == pytest.approx(20_000, rel=0.01)
-    assert taken["rare"] == pytest.approx(min(rare, 100 * rare**0.5), rel=0.01)
+    docs = spark.range(50_000 + rare).selectExpr("id AS doc_id", source)
+    return Counter(row.source and row.source[:4] for row in mixture(docs, tolerance=0.01).collect())
+
+
+def test_a_light_tail_of_sources_does_not_end_the_mixture(spark):
+    assert long_tail(spark, 50) == {None: 10_000, "web": pytest.approx(20_000, abs=2), "rare": 50}
+
+
+def test_a_heavy_tail_of_sources_weighs_as_much_as_its_members(spark):
+    web, null, rare = 200 / 22_800, 100 / 22_800, 2 / 72_500
+    # The mixture lasts for one turn of every rare source, and then until 1% of the weight has missed its second.
+    turns = 1 + 0.01 * (web + null + 22_500 * rare) / (22_500 * rare)
+    taken = long_tail(spark, 22_500)
+    assert taken["rare"] == 22_500
+    assert [taken["web"], taken[None]] == pytest.approx([turns * web / rare, turns * null / rare], abs=1)
+
+
+def test_thousands_of_small_sources_keep_their_own_shares_beside_a_hot_one(spark):
+    sizes = {"hot": 4900} | {f"host{number}": 4 for number in range(2500)}
+    rows = mix_sources(corpus(spark, sizes)).collect()
+    assert Counter(row.source for row in rows if row.in_mixture) == sizes | {"hot": pytest.approx(140, abs=1)}
+    assert all(row.target_share == pytest.approx(sizes[row.source] ** 0.5 / 5070) for row in rows)
+    assert all(row.release == pytest.approx(row.block / row.target_share - 0.5, abs=0.501) for row in rows)
+    assert all(row.release <= row.slot < row.deadline for row in rows)
 
 
 def test_hundreds_of_nearly_equal_sources_keep_their_shares(spark):
