@@ -16,18 +16,19 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.columns import unused_name
 from tallyline.llm.fitting import bounded_sample
-from tallyline.llm.pii_examples import labelled_sentences
+from tallyline.llm.pii_examples import labelled_sentences, uncased_sentences
 from tallyline.llm.pii_model import SegmentModel
 from tallyline.llm.pii_patterns import Span, pattern_spans
 from tallyline.llm.tasks import whole_text, with_computed
 
 _DEFAULT_EXAMPLES = 5000
+_UNCASED_EXAMPLES = 2000
 
 
 @cache
 def default_model() -> SegmentModel:
     """A model fitted to generated sentences. It is the same for every corpus."""
-    return SegmentModel.fit(labelled_sentences(_DEFAULT_EXAMPLES))
+    return SegmentModel.fit(labelled_sentences(_DEFAULT_EXAMPLES) + uncased_sentences(_UNCASED_EXAMPLES))
 
 
 def train_pii_model(labelled: DataFrame, *, most_examples: int = 20_000) -> SegmentModel:

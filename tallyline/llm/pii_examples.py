@@ -15,6 +15,8 @@ from tallyline.llm.pii_segments import WORD_CLASSES
 _FORMS = {
     "name": ["<full_name>", "<full_name>", "<Word> <Word>"],
     "full_name": ["<given_name> <Word>"] * 4 + ["<given_name> ^. <Word>", "<given_name> <Word>-<Word>"],
+    "caseless_name": ["<caseless> <caseless>"],
+    "han_name": ["<han><han>", "<han><han><han>"],
     "surname": ["<Word>", "<name>"],
     "address": ["<house>", "<house>", "<house>, <Word>", "<house>, <Word>, ^^ #####", "<house>, ##### <Word>"],
     "house": [
@@ -30,6 +32,8 @@ _FORMS = {
     "bank": ["<iban>", "^^" + "#" * 20, "#" * 10],
     "digest": ["~" * 32, "~" * 40, "~" * 64],
     "credential": ["<digest>", "<digest>", "#" + "*" * 23, "*" * 35 + "#", "<Word>####"],
+    "password": ["password", "password", "passwd", "passwort", "secret"],
+    "fault": "wrong required incorrect invalid missing expired not too empty weak".split(),
     "dialled": ["###-###-####", "###.###.####", "0## #### ####", "0# ## ## ## ##", "0### #######"],
     "code": ["#" * size for size in (1, 2, 3, 4, 5, 6, 8, 9, 10, 13, 16, 19)]
     + ["#.#", "#.##.#", "###.###.###.###", "##.###.##.#", "#### #### #### ####", "####-####-####-####", "###-####"]
@@ -63,6 +67,27 @@ under the ^^^ <Word> <Word> <Word>, version #|<Word> #.#|^^ ^^-^^ #.#|<WORD> <WO
 <birth> in <Word>
 """
 
+# Sentences that are written all in lower case, where only the words around an entity tell it from prose.
+# <caseless> is an invented word in a script without case, and <han> is one Han character.
+_UNCASED_SENTENCES = """
+my name is {name:name}|name: {name:name}|dear {name:full_name},|signed by {name:full_name}|ich heiße {name:name}
+je m'appelle {name:name}|me llamo {name:name}|contact {name:full_name}|mr. {name:word}|mrs. {name:word}|dr. {name:word}
+<title>. {name:full_name}|lives at {address:house}|address: {address:house}|born on {birth_date:date}
+<birth>: {birth_date:date}|<identity>: {national_id:document}|<account>: {bank_account:bank}
+<password>: {secret:word}|<password>={secret:word}|<password> = "{secret:word}"|my password is {secret:word}
+"<password>": "{secret:word}"|name: {name:caseless_name}|my name is {name:caseless_name}|name: {name:han_name}
+اسمي {name:caseless_name}|שמי {name:caseless_name}|मेरा नाम {name:caseless_name}
+姓名：{name:han_name}|我叫{name:han_name}。|my name is {name:han_name}
+"""
+
+_UNCASED_DECOYS = """
+the <password> is <fault>|my password is <fault>|<word>: <word>|key: <word>|<word> = "<word>"|<word>=<word>
+"<word>": "<word>"|the name of <word>|<word> is <word> <word>|<given_name> <word>|<given_name> <word> <word>
+<word>. <given_name> <word>|dear <word> <word>,|signed by the <word>|contact <word> <word>|<word> <street> <word>
+<title> <word> <word>|<secret> <word>|<caseless> <caseless> <caseless> <caseless>|<word>: <caseless> <caseless>
+<han><han><han><han><han>。|<han><han>：<han><han><han>|<han><han>
+"""
+
 _PLACEHOLDER = re.compile(r"<(\w+)>|[#^~*]")
 _ENTITY = re.compile(r"\{(\w+):(\w+)\}")
 _ALPHABETS = {
@@ -71,14 +96,30 @@ _ALPHABETS = {
     "~": "0123456789abcdef",
     "*": string.ascii_letters + string.digits,
 }
+# Arabic, Hebrew, Devanagari with and without a vowel sign, and Hangul.
+_CASELESS_LETTERS = [
+    [chr(point) for point in range(0x627, 0x63B)],
+    [chr(point) for point in range(0x5D0, 0x5EB)],
+    [chr(point) + sign for point in range(0x915, 0x929) for sign in ("", "\u093e")],
+    [chr(point) for point in range(0xAC00, 0xD7A4, 28)],
+]
 _ALWAYS_CAPITALIZED = ("given_name", "title", "street", "month")
 _CASES = {"word": str.lower, "Word": str.capitalize, "WORD": str.upper}
 
 
 def labelled_sentences(count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
     """Sentences with their entities, set among invented words. Every other one is a decoy that has none."""
-    random = Random(seed)
-    pools = [re.split(r"[|\n]", listed.strip()) for listed in (_SENTENCES, _DECOYS)]
+    return _sentences(count, Random(seed), _SENTENCES, _DECOYS)
+
+
+def uncased_sentences(count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
+    """Like `labelled_sentences`, but in lower case or in scripts that have no case."""
+    sentences = _sentences(count, Random(seed), _UNCASED_SENTENCES, _UNCASED_DECOYS)
+    return [(text.lower(), spans) for text, spans in sentences]
+
+
+def _sentences(count: int, random: Random, *templates: str) -> list[tuple[str, list[Span]]]:
+    pools = [re.split(r"[|\n]", listed.strip()) for listed in templates]
     return [_sentence(random.choice(pools[number % 2]), random) for number in range(count)]
 
 
@@ -103,6 +144,10 @@ def _fill(form: str, random: Random) -> str:
             return random.choice(_ALPHABETS[placeholder[0]])
         if name in _CASES:
             return _CASES[name](invented_word(random))
+        if name == "caseless":
+            return "".join(random.choices(random.choice(_CASELESS_LETTERS), k=random.randint(2, 5)))
+        if name == "han":
+            return chr(random.randrange(0x4E00, 0xA000))
         if name in _FORMS:
             return _fill(random.choice(_FORMS[name]), random)
         word = random.choice(WORD_CLASSES[name])

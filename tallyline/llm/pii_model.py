@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -19,13 +20,16 @@ import pyarrow as pa
 
 from tallyline.llm.fitting import feature_numbers, minimize
 from tallyline.llm.pii_patterns import Span
-from tallyline.llm.pii_segments import Segments
+from tallyline.llm.pii_segments import OPENING_BITS, Segments
 from tallyline.llm.texts import offsets_of
 
 Example = tuple[str, Sequence[Span]]
 
 _SEGMENTS_AT_ONCE = 50_000
 
+# More than the order of summing can change a score by.
+_ROUNDING = 1e-9
+
 
 class _Entity(NamedTuple):
     opens: int
@@ -60,7 +64,7 @@ class SegmentModel:
         if not truth.any():
             return cls((), np.empty(0, np.uint64), np.empty((0, 0)), np.empty(0), np.empty((0, 0)))
 
-        hashes = segments.features()
+        hashes = np.vstack([segments.features(chosen) for chosen in _batches(np.arange(len(segments)))])
         seen, times = np.unique(hashes, return_counts=True)
         known = seen[times > 2]
         numbers, lattice = feature_numbers(hashes, known), _Lattice(segments)
@@ -76,7 +80,7 @@ class SegmentModel:
             log_total, chances, transitions = lattice.expectations(scores, model.transitions)
             loss = log_total - scores[truth].sum() - (model.transitions * true_transitions).sum()
             excess = chances - truth
-            repeated = np.repeat(excess.T, numbers.shape[1], axis=1)
+            repeated = (np.repeat(of_kind, numbers.shape[1]) for of_kind in excess.T)
             by_weight = np.column_stack([np.bincount(numbers.ravel(), of_kind, len(known) + 1) for of_kind in repeated])
             gradient = np.vstack([by_weight[:-1], excess.sum(axis=0), transitions - true_transitions]).ravel()
             return loss + penalty * (point @ point) / 2, gradient + penalty * point
@@ -89,16 +93,32 @@ class SegmentModel:
         # An entity that loses more than its two transitions could gain is in no best labelling.
         least = -2 * self.transitions.max(initial=0)
         entities = [[] for _ in taken]
-        for base in range(0, len(segments), _SEGMENTS_AT_ONCE):
-            hashes = segments.features(slice(base, base + _SEGMENTS_AT_ONCE))
-            scores = self._scores(feature_numbers(hashes, self.features))
+        for chosen in _batches(np.flatnonzero(self._ceilings(segments) > least - _ROUNDING)):
+            scores = self._scores(feature_numbers(segments.features(chosen), self.features))
             rows, kinds = np.nonzero(scores > least)
-            at = base + rows
+            at = chosen[rows]
             columns = segments.texts[at], segments.first[at], segments.last[at], kinds, scores[rows, kinds]
             for text, first, last, kind, score, *span in zip(*(a.tolist() for a in (*columns, *segments.spans(at)))):
                 entities[text].append(_Entity(first, last + 1, kind, score, Span(self.kinds[kind], *span)))
         return [self._viterbi(_clear_of(found, spans)) if found else [] for found, spans in zip(entities, taken)]
 
+    def _ceilings(self, segments: Segments) -> np.ndarray:
+        """A score that each segment cannot exceed: that of its form, plus the most that its words could add."""
+        examples, forms = segments.forms()
+        numbers = (feature_numbers(segments.form_features(chosen), self.features) for chosen in _batches(examples))
+        of_form = np.concatenate([[], *(self._scores(batch).max(axis=1, initial=-np.inf) for batch in numbers)])
+        openings, gains = self._opening_gains
+        return of_form[forms] + gains[feature_numbers(segments.openings(), openings)].sum(axis=1)[segments.first]
+
+    @cached_property
+    def _opening_gains(self) -> tuple[np.ndarray, np.ndarray]:
+        """The `OPENING_BITS` of features that can raise a score, and the most that they can; then 0 for any other."""
+        highest = self.weights.max(axis=1, initial=0)
+        openings, numbers = np.unique(self.features[highest > 0] & OPENING_BITS, return_inverse=True)
+        gains = np.zeros(len(openings) + 1)
+        np.maximum.at(gains, numbers, highest[highest > 0])
+        return openings, gains
+
     def _scores(self, numbers: np.ndarray) -> np.ndarray:
         padded = np.vstack([self.weights, np.zeros(len(self.kinds))])
         return sum((padded.take(column, axis=0) for column in numbers.T), self.bias)
@@ -124,6 +144,10 @@ class SegmentModel:
         return spans[::-1]
 
 
+def _batches(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[base : base + _SEGMENTS_AT_ONCE] for base in range(0, len(rows), _SEGMENTS_AT_ONCE))
+
+
 def _clear_of(entities: list[_Entity], taken: Sequence[Span]) -> list[_Entity]:
     starts = [span.start for span in taken]
     reach = [0, *accumulate((span.end for span in taken), max)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from functools import cache
 
 import numpy as np
@@ -9,11 +10,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyline.llm.fitting import feature_numbers
-from tallyline.llm.texts import DIGIT, LOWER, UPPER, Texts, combine, offsets_of, ranges, runs
+from tallyline.llm.texts import DIGIT, LOWER, Texts, character_kinds, combine, mix, offsets_of, ranges
 
 LONGEST_ENTITY = 9
 _WIDEST_INNER_GAP = 2
 
+# The bits of a word feature's hash that depend only on where its segment opens.
+OPENING_BITS = np.uint64(0xFFFFFFFF << 32)
+
+# Kinds of letter without case. Han characters and hiragana are written without spaces, so each is a token.
+_CASELESS, _UNSPACED = DIGIT + 1, DIGIT + 2
+_UNSPACED_RANGES = ((0x3041, 0x3097), (0x3400, 0x4DC0), (0x4E00, 0xA000), (0xF900, 0xFB00), (0x20000, 0x323B0))
+
 # Words that hint at personal data, in English, German, French and Spanish. They are features, not rules.
 WORD_CLASSES = {
     "given_name": """aisha alice amanda ana andrew anna barbara camille carlos carmen charles chloe claire daniel david
@@ -36,21 +44,31 @@ class Segments:
     """Every stretch of some texts that could be an entity.
 
     Tokens are runs of letters and digits. A segment has up to `LONGEST_ENTITY` of them on one line,
-    with narrow gaps, and both its first and its last token start in upper case or hold a digit.
+    with narrow gaps. Case is one of its features, and no condition.
     Segments are in the order of their first token, then of their length.
     """
 
     def __init__(self, texts: pa.Array):
-        self._flat, self._lowered = Texts(texts), Texts(pc.ascii_lower(texts))
-        kinds = self._flat.kinds
-        self._starts, self._ends = runs(kinds >= LOWER)
+        self._flat = Texts(texts)
+        kinds = self._flat.classified(_token_kinds())
+        self._starts, self._ends = _tokens(self._flat.data, kinds)
         self.token_counts = self._flat.counts(self._starts)
 
         self._digits = np.bincount(self._token_after(kinds == DIGIT) - 1, minlength=len(self._starts))
         self._opens_line = np.zeros(len(self._starts) + 1, bool)
         self._opens_line[np.append(self._token_after(self._flat.data == ord("\n")), 0)] = True
-        self.first, self.last = self._enumerate((kinds[self._starts] == UPPER) | (self._digits > 0))
-        self.texts = self._flat.owners(self._starts[self.first])
+        self._words = Texts(pc.ascii_lower(texts)).hashes(self._starts, self._ends)
+        known, classes = _word_classes()
+        self._classes, self._shapes = classes[feature_numbers(self._words, known)], self._token_shapes(kinds)
+        # A hash of what parts each token from the one before it on its line, or 0.
+        self._gaps = np.zeros(len(self._opens_line), np.uint64)
+        self._gaps[1:-1] = self._flat.hashes(self._ends[:-1], self._starts[1:])
+        self._gaps[self._opens_line] = 0
+
+        tokens = np.arange(len(self._starts))
+        self._reach = self._longest_from(tokens)
+        self.first, self.last = np.repeat(tokens, self._reach), ranges(tokens, self._reach)
+        self.texts = np.repeat(self._flat.owners(self._starts), self._reach)
 
     def __len__(self) -> int:
         return len(self.first)
@@ -60,24 +78,55 @@ class Segments:
         offsets = self._flat.code_point_offsets
         return offsets(self._starts[self.first[chosen]]), offsets(self._ends[self.last[chosen]])
 
-    def features(self, chosen: slice = slice(None)) -> np.ndarray:
+    def features(self, chosen: slice | np.ndarray = slice(None)) -> np.ndarray:
         """A row of feature hashes per segment: its shape and words as a whole, alone and with its surroundings."""
+        of_form, extents = self._form_features(chosen)
+        openings = self._openings(self.first[chosen])
+        return np.hstack([of_form, openings ^ (extents & ~OPENING_BITS)])
+
+    def forms(self) -> tuple[np.ndarray, np.ndarray]:
+        """One segment of each form, and the number of each segment's form. A form settles all `form_features`."""
+        tokens = np.arange(len(self._starts))
+        (_, before_class, before_shape), (_, earlier_class, _) = self._preceding(tokens)
+        _, after_class, after_shape = self._describe(tokens + 1, ~self._opens_line[1:])
+        own = combine(self._gaps[:-1], self._shapes, self._classes, self._digits)
+        following = combine(self._gaps[1:], after_class, after_shape)
+        so_far, rows = combine(before_class, before_shape, earlier_class), offsets_of(self._reach)[:-1]
+        hashes = np.empty(len(self), np.uint64)
+        for extra in range(LONGEST_ENTITY):
+            reaches = self._reach[tokens] > extra
+            tokens, rows = tokens[reaches], rows[reaches]
+            so_far = mix(so_far[reaches] + own[tokens + extra])
+            hashes[rows + extra] = so_far ^ following[tokens + extra]
+        encoded = pc.dictionary_encode(pa.array(hashes))
+        numbers, examples = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+        examples[numbers] = np.arange(len(self))
+        return examples, numbers
+
+    def form_features(self, chosen: np.ndarray) -> np.ndarray:
+        """The features that look at shapes, gaps and word classes, but at no particular word."""
+        return self._form_features(chosen)[0]
+
+    def openings(self) -> np.ndarray:
+        """A row per token: the `OPENING_BITS` of the other features of every segment that opens there."""
+        return self._openings(np.arange(len(self._starts))) & OPENING_BITS
+
+    def _form_features(self, chosen: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The features of form, and a hash of what each of the `_openings` takes from the segment as a whole."""
         first, last = self.first[chosen], self.last[chosen]
         length = last - first + 1
         inside, place, heads = ranges(first, length), ranges(0, length), offsets_of(length)[:-1]
-        word, word_class, shape = self._describe(inside, True)
-        gap = np.where(place > 0, self._gap_before(inside), 0)
+        word_class, shape = self._classes[inside], self._shapes[inside]
+        gap = np.where(place > 0, self._gaps[inside], 0)
         pattern = np.add.reduceat(combine(place, gap, shape), heads)
         classed = np.add.reduceat(combine(place, gap, shape, word_class), heads)
         coarse = np.add.reduceat(combine(place, self._digits[inside] > 0, word_class), heads)
         classes = np.bitwise_or.reduceat(1 << word_class, heads)
         digits = np.minimum(np.add.reduceat(self._digits[inside], heads), 12)
 
-        has_before, has_after = ~self._opens_line[first], ~self._opens_line[last + 1]
-        before, before_class, before_shape = self._describe(first - 1, has_before)
-        earlier, earlier_class, _ = self._describe(first - 2, has_before & ~self._opens_line[first - 1])
-        _, after_class, after_shape = self._describe(last + 1, has_after)
-        left, right = self._gap_before(first), self._gap_before(last + 1)
+        (_, before_class, before_shape), (_, earlier_class, _) = self._preceding(first)
+        _, after_class, after_shape = self._describe(last + 1, ~self._opens_line[last + 1])
+        left, right = self._gaps[first], self._gaps[last + 1]
         outline = combine(shape[heads], shape[heads + length - 1])
         templates = [
             (length,),
@@ -88,42 +137,63 @@ class Segments:
             (before_class, left, outline),
             (before_class, earlier_class, pattern),
             (before_class, earlier_class, digits, length),
-            (before, earlier, left, outline),
-            (before, left, pattern),
             (before_shape, left, shape[heads], word_class[heads]),
             (shape[heads + length - 1], word_class[heads + length - 1], right, after_shape, after_class),
-            (word[heads], length),
         ]
+        of_form = np.column_stack([combine([number], *parts) for number, parts in enumerate(templates)])
+        return of_form, np.column_stack([outline, pattern, combine(length)])
+
+    def _openings(self, first: np.ndarray) -> np.ndarray:
+        (before, _, _), (earlier, _, _) = self._preceding(first)
+        templates = [(before, earlier, self._gaps[first]), (before, self._gaps[first]), (self._words[first],)]
         return np.column_stack([combine([number], *parts) for number, parts in enumerate(templates)])
 
     def _token_after(self, mask: np.ndarray) -> np.ndarray:
         return np.searchsorted(self._starts, np.flatnonzero(mask), side="right")
 
-    def _enumerate(self, can_bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _longest_from(self, tokens: np.ndarray) -> np.ndarray:
         continues = ~self._opens_line
         continues[1:-1] &= self._starts[1:] - self._ends[:-1] <= _WIDEST_INNER_GAP
-        first, found = np.flatnonzero(can_bound), []
-        for extra in range(LONGEST_ENTITY):
-            found.append(first[can_bound[first + extra]] * LONGEST_ENTITY + extra)
-            first = first[continues[first + extra + 1]]
-        first, extra = np.divmod(np.sort(np.concatenate(found)), LONGEST_ENTITY)
-        return first, first + extra
-
-    def _describe(self, tokens: np.ndarray, exists: np.ndarray | bool) -> list[np.ndarray]:
-        """The hash, word class and shape of tokens; all are 0 where there is none. Only numbers show their length."""
-        starts, ends, digits = (values.take(tokens, mode="clip") for values in (self._starts, self._ends, self._digits))
-        words, kinds, size = self._lowered.hashes(starts, ends), self._flat.kinds, ends - starts
-        of_word = kinds[starts] * 8 + kinds[ends - 1] + 64 * (size == 1)
-        of_code = np.where(digits == size, 200 + np.minimum(size, 20), 300 + np.digitize(size, [4, 5, 8, 12, 20, 30]))
-        known, classes = _word_classes()
-        described = words, classes[feature_numbers(words, known)], np.where(digits > 0, of_code, of_word)
-        return [np.where(exists, values, 0) for values in described]
-
-    def _gap_before(self, tokens: np.ndarray) -> np.ndarray:
-        """A hash of what parts each token from the one before it on its line, or 0."""
-        ends = self._starts.take(tokens, mode="clip")
-        starts = np.minimum(self._ends.take(tokens - 1, mode="clip"), ends)
-        return np.where(self._opens_line[tokens], 0, self._flat.hashes(starts, ends))
+        stops = np.flatnonzero(~continues)
+        return np.minimum(stops[np.searchsorted(stops, tokens, side="right")] - tokens, LONGEST_ENTITY)
+
+    def _token_shapes(self, kinds: np.ndarray) -> np.ndarray:
+        """Words show their case, and only numbers show their length."""
+        size = self._ends - self._starts
+        of_word = kinds[self._starts] * 8 + kinds[self._ends - 1] + 64 * (size == 1)
+        of_mixed = 300 + np.digitize(size, [4, 5, 8, 12, 20, 30])
+        of_code = np.where(self._digits == size, 200 + np.minimum(size, 20), of_mixed)
+        return np.where(self._digits > 0, of_code, of_word)
+
+    def _preceding(self, tokens: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Descriptions of the token before each one on its line, and of the token before that."""
+        has_before = ~self._opens_line[tokens]
+        has_earlier = has_before & ~self._opens_line[tokens - 1]
+        return self._describe(tokens - 1, has_before), self._describe(tokens - 2, has_earlier)
+
+    def _describe(self, tokens: np.ndarray, exists: np.ndarray) -> list[np.ndarray]:
+        """The hash, word class and shape of tokens; all are 0 where there is none."""
+        described = self._words, self._classes, self._shapes
+        return [np.where(exists, values.take(tokens, mode="clip"), 0) for values in described]
+
+
+def _tokens(data: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and exclusive ends of the tokens, in bytes."""
+    in_word, unspaced = kinds >= LOWER, kinds == _UNSPACED
+    after_word = np.roll(in_word, 1)
+    parted = (in_word != after_word) | ((unspaced | np.roll(unspaced, 1)) & (data & 0xC0 != 0x80))
+    return np.flatnonzero(parted & in_word), np.flatnonzero(parted & after_word)
+
+
+@cache
+def _token_kinds() -> np.ndarray:
+    """The kind of each code point, with letters that have no case told from those in lower case."""
+    kinds = character_kinds().copy()
+    letters = np.flatnonzero(kinds == LOWER)
+    kinds[letters[[unicodedata.category(chr(letter)) == "Lo" for letter in letters.tolist()]]] = _CASELESS
+    for start, end in _UNSPACED_RANGES:
+        kinds[start:end] = _UNSPACED
+    return kinds
 
 
 @cache

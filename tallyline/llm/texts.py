@@ -89,7 +89,7 @@ class Texts:
     @cached_property
     def kinds(self) -> np.ndarray:
         """For each byte, the kind of the character that it belongs to."""
-        return self.classified(_character_kinds())
+        return self.classified(character_kinds())
 
     def classified(self, by_code_point: np.ndarray) -> np.ndarray:
         """For each byte, the table's entry for the character that it belongs to."""
@@ -123,7 +123,7 @@ class Texts:
 
 
 @cache
-def _character_kinds() -> np.ndarray:
+def character_kinds() -> np.ndarray:
     by_category = {"Lu": UPPER, "Lt": UPPER, "Nd": DIGIT}
     by_category |= dict.fromkeys(["Ll", "Lm", "Lo", "Mn", "Mc"], LOWER) | dict.fromkeys(["Zs", "Zl", "Zp"], SPACE)
     categories = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))

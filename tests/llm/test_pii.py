@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tallyline.llm.fitting import feature_numbers
 from tallyline.llm.jobs import personal_data
 from tallyline.llm.pii import default_model, find_pii, redact_pii, train_pii_model
-from tallyline.llm.pii_examples import labelled_sentences
+from tallyline.llm.pii_examples import labelled_sentences, uncased_sentences
 from tallyline.llm.pii_model import SegmentModel
 from tallyline.llm.pii_patterns import pattern_spans
 from tallyline.llm.pii_segments import Segments
@@ -81,6 +81,45 @@ def test_held_out_sentences():
     assert np.mean([spans == wanted for spans, (_, wanted) in zip(found, examples)]) > 0.98
 
 
+def test_held_out_sentences_without_capitals():
+    examples = uncased_sentences(1000, seed=11)
+    found = default_model().decode(pa.array([text for text, _ in examples]), [[]] * len(examples))
+    assert np.mean([spans == wanted for spans, (_, wanted) in zip(found, examples)]) > 0.98
+
+
+# The names, the address and the password are made up for the test.
+@pytest.mark.parametrize(
+    ("text", "wanted"),
+    [
+        ("my name is john smith", [("name", "john smith")]),
+        ("password: swordfish", [("secret", "swordfish")]),
+        ("the tenant lives at 12 birch road now", [("address", "12 birch road")]),
+        ("born on march 21, 1980", [("birth_date", "march 21, 1980")]),
+        ("اسمي محمد علي", [("name", "محمد علي")]),
+        ("我叫王伟。", [("name", "王伟")]),
+        ("the password is wrong", []),
+        ("今天天气很好。", []),
+    ],
+)
+def test_entities_in_lower_case_and_in_scripts_without_case(text, wanted):
+    (spans,) = default_model().decode(pa.array([text]), [[]])
+    assert [(kind, text[start:end]) for kind, start, end in spans] == wanted
+
+
+def test_a_model_learns_from_labels_in_lower_case(spark):
+    names = [first + second for first in ("ba", "ko", "mi", "zu", "re") for second in ("lo", "na", "ti", "ve")]
+    rows = [(f"user {name} left", [("login", 5, 9)]) for name in names] + [(f"boat {name} left", []) for name in names]
+    model = train_pii_model(spark.createDataFrame(rows, SPANS))
+    assert model.decode(pa.array(["user quux left", "boat quux left"]), [[], []]) == [[("login", 5, 9)], []]
+
+
+def test_no_segment_scores_above_its_ceiling():
+    examples = labelled_sentences(500, seed=3) + uncased_sentences(500, seed=3)
+    model, segments = default_model(), Segments(pa.array([text for text, _ in examples]))
+    scores = model._scores(feature_numbers(segments.features(), model.features))
+    assert (scores.max(axis=1) <= model._ceilings(segments) + 1e-9).all()
+
+
 def test_redaction(spark):
     cases = {
         "😀 Ask Dr. Okafor or Maria Lindqvist about it.": "😀 Ask Dr. [NAME] or [NAME] about it.",
