@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.operators.sieve import split_repeated
+from tallyline.operators.sizes import is_bulky
+from tallyline.workspace import written
+
 ROW_ORDER = "ingest_seq"
 
 
@@ -35,11 +39,20 @@ def top(rows: DataFrame, order_by: Sequence[Column | str], count: int, number: s
 def keep_first(rows: DataFrame, key: str, *, shared: bool = False) -> DataFrame:
     """The first row of each key, whole. All null keys count as one.
 
+    Of a bulky table, only the rows whose key may be repeated are sorted and shuffled, at once and only once.
+
     Spark reuses a shuffle within a plan only if all its readers want the same columns. `shared` sees to
     that, by naming the other columns in the ordering, where they never get to decide.
     """
     order = [ROW_ORDER, *(rows.drop(ROW_ORDER, key).columns if shared else ())]
-    return top_per_key(rows, [key], order, 1, number="_place").drop("_place")
+
+    def firsts(rivals: DataFrame) -> DataFrame:
+        return top_per_key(rivals, [key], order, 1, number="_place").drop("_place")
+
+    if not is_bulky(rows):
+        return firsts(rows)
+    alone, rivals = split_repeated(rows, key)
+    return alone.union(written(firsts(rivals)))
 
 
 def first_per_key(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

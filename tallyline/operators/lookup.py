@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.firsts import ROW_ORDER
+from tallyline.operators.sieve import Sieve, key_hashes
+from tallyline.operators.sizes import fits_broadcast, is_bulky
 from tallyline.workspace import written
 
 # No lane of a key carries more than this fraction of an average task's rows.
@@ -80,6 +82,17 @@ def lookup(
     return joined.selectExpr(*facts.columns, *(name for name in table.columns if name not in keys))
 
 
+def sparse_lookup(facts: DataFrame, table: DataFrame, key: str, *, census: Census | None = None) -> DataFrame:
+    """A `lookup` in a table that most facts miss. Bulky facts are read twice, and only likely matches shuffled."""
+    if not is_bulky(facts) or facts.schema[key].dataType != table.schema[key].dataType:
+        return lookup(facts, table, key, census=census)
+    if fits_broadcast(table) or fits_broadcast(table := written(table)):
+        return lookup(facts, table, key)
+    sieve = Sieve(key_hashes(table, [key]))
+    matched = lookup(sieve.caught(facts, [key]), table, key)
+    return matched.unionByName(sieve.cleared(facts, [key]), allowMissingColumns=True)
+
+
 def mark_matches(
     facts: DataFrame,
     table: DataFrame,
@@ -105,16 +118,6 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """The planner's estimate of the table's size."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(table) <= table._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def own_lane(spread_by: str, lanes: Column) -> Column:
     """The lane of a row on the many side of a salted join. A retried task picks the same one."""
     return F.pmod(F.xxhash64(spread_by), lanes)

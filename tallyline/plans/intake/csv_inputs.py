@@ -17,7 +17,7 @@ from tallyline.operators.running import running
 from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.shop import Shop
 from tallyline.session import run_together
-from tallyline.sinks.csv_files import write_csv
+from tallyline.sinks.csv_files import outgrows_spreadsheets, write_csv
 from tallyline.sinks.publish import append_once, appended_batches, batch_path, publishing
 from tallyline.sources.csv_files import InputError
 from tallyline.sources.schemas import LOAD_COLUMNS, SCHEMAS, exported_schema
@@ -30,13 +30,16 @@ _APPENDED_TABLES = ("order_transaction", "voucher_usage", "traffic_funnel")
 
 
 def export_inputs(shop: Shop, folder: str, tables: Iterable[str] = tuple(CSV_EXPORTS)) -> None:
-    """Write raw tables as CSV exports, by default the six of the refresh. File order replaces `ingest_seq`."""
+    """Write raw tables as CSV exports, by default the six of the refresh. File order replaces `ingest_seq`.
+
+    The parts of a table that is too long for a spreadsheet are gzipped.
+    """
     exports = {table: shop.table(table) for table in tables}
 
     def export(table: str, staging: str) -> None:
         rows = exports[table]
         in_order = rows.orderBy(ROW_ORDER) if ROW_ORDER in rows.columns else rows
-        write_csv(in_order.drop(*LOAD_COLUMNS), export_path(staging, table))
+        write_csv(in_order.drop(*LOAD_COLUMNS), export_path(staging, table), gzipped=outgrows_spreadsheets(rows))
 
     spark = next(iter(exports.values())).sparkSession
     with publishing(spark, folder) as staging:

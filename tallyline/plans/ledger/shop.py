@@ -8,7 +8,7 @@ from functools import cache, cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.filesystem import Location
-from tallyline.operators.lookup import Census, lookup
+from tallyline.operators.lookup import Census, sparse_lookup
 from tallyline.plans.ledger.cleaning import drop_repeats, flag_lines, flag_listed_customers, flag_zero_priced
 from tallyline.plans.ledger.enrichment import MASTER_COLUMNS, add_channel, add_margins, order_vouchers
 from tallyline.plans.ledger.orders import roll_up_orders
@@ -21,7 +21,7 @@ STORED_MASTER_SETTING = "spark.tallyline.storedMaster"
 
 
 class Shop:
-    """Every layer is a lazy plan that opens only the tables it needs.
+    """Every layer is a plan that opens only the tables it needs. A large shop settles its repeats on first use.
 
     `read` gives the raw table of a name, so `Shop(spark.table)` works on a catalog.
     """
@@ -72,7 +72,7 @@ class Shop:
     def master(self) -> DataFrame:
         """`ledger` with each order's voucher, in the columns of the published master layer."""
         kept = drop_repeats(self.raw_lines, shared=True)
-        kept = lookup(kept, order_vouchers(self.table("voucher_usage"), kept), "order_id", census=self.census)
+        kept = sparse_lookup(kept, order_vouchers(self.table("voucher_usage"), kept), "order_id", census=self.census)
         joined = self.add_margins(self.flag(kept, self.census), self.census)
         return joined.selectExpr(*(name for name in MASTER_COLUMNS if name in joined.columns))
 

@@ -21,7 +21,7 @@ from tallyline.plans.publishing.bundle import (
 )
 from tallyline.plans.quality.counters import quality_report
 from tallyline.session import run_together
-from tallyline.sinks.csv_files import write_csv
+from tallyline.sinks.csv_files import outgrows_spreadsheets, write_csv
 from tallyline.sinks.json_document import read_records
 from tallyline.sinks.publish import publishing
 from tallyline.sources.schemas import LOAD_COLUMNS
@@ -30,23 +30,26 @@ from tallyline.workspace import new_folder, written
 _GMV_COLUMNS = ("line_gmv", "gross_gmv", "gmv")
 
 
-def refresh(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def refresh(spark: SparkSession, input_dir: str, output_dir: str, *, gzipped: bool | None = None) -> DataFrame:
     """Rebuild all nine outputs from the CSV exports in `input_dir`.
 
     A missing input or column stops the job before any work is done. The earlier outputs are
     replaced only once all the new ones are complete. Returns a control total for each output, as
     read back from the published files.
+
+    Unless `gzipped` decides, the parts of the two layers are gzipped if they are too long for a spreadsheet.
     """
     shop = open_inputs(spark, input_dir)
     master = written(shop.master)
+    gzipped = outgrows_spreadsheets(master) if gzipped is None else gzipped
     layers = {
         CLEAN_LAYER: master.selectExpr(*(name for name in CLEAN_COLUMNS if name not in LOAD_COLUMNS)),
         MASTER_LAYER: master.drop(*LOAD_COLUMNS),
     }
     quality = quality_report(shop.raw_lines, master, shop.table("voucher_usage"))
     with publishing(spark, output_dir) as staging:
-        layer_writes = (partial(write_csv, layer, f"{staging}/{name}") for name, layer in layers.items())
-        reports, *_ = run_together(spark, [partial(six_reports, master, shop.table("traffic_funnel")), *layer_writes])
+        writes = (partial(write_csv, layer, f"{staging}/{name}", gzipped=gzipped) for name, layer in layers.items())
+        reports, *_ = run_together(spark, [partial(six_reports, master, shop.table("traffic_funnel")), *writes])
         run_together(
             spark, [partial(write_reports, reports, staging), partial(write_dashboard, reports, quality, staging)]
         )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,14 +32,15 @@ def stage_rows(totals: DataFrame, *keys: str) -> DataFrame:
     return totals.selectExpr(*keys, f"stack({len(STAGES)}, {stages}) AS (stage_no, stage, count)")
 
 
-def funnel_report(traffic: DataFrame, lines: DataFrame) -> DataFrame:
+def funnel_report(traffic: DataFrame, lines: DataFrame | Callable[[], DataFrame]) -> DataFrame:
     """The four stages over all channels.
 
     If the platforms report no paid orders at all, the number of counted orders stands in. The
-    traffic total is looked at first, so that the order lines are scanned only in that case.
+    traffic total is looked at first, so that the order lines are asked for and scanned only in that case.
     """
     totals = checkpointed(traffic_totals(traffic))
     if totals.first().paid_orders == 0:
+        lines = lines() if callable(lines) else lines
         totals = totals.withColumn("paid_orders", m.summarize(m.counted(lines), orders=m.ORDERS).scalar())
     return stage_rows(totals)
 
@@ -54,7 +57,7 @@ def add_step_rates(funnel: DataFrame, *keys: str) -> DataFrame:
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors, product views, carts and paid orders over all channels."""
     shop = Shop.from_parquet(spark, data_dir)
-    return funnel_report(shop.table("traffic_funnel"), shop.lines)
+    return funnel_report(shop.table("traffic_funnel"), lambda: shop.lines)
 
 
 def funnel_step_rates(spark: SparkSession, data_dir: str) -> DataFrame:

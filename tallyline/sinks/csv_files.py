@@ -19,9 +19,17 @@ _OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_GZIPPED = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 
+SPREADSHEET_ROWS = 1 << 20
 
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+
+def outgrows_spreadsheets(rows: DataFrame) -> bool:
+    """Whether no spreadsheet could open the table, which leaves little reason to keep its CSV uncompressed."""
+    return rows.count() >= SPREADSHEET_ROWS
+
+
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), *, gzipped: bool = False) -> None:
     """Write a new folder of headed parts. If `rows` is sorted, the parts in name order keep its order."""
     readable = {}
     for field in rows.schema:
@@ -29,7 +37,8 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
             readable[field.name] = plain_text(field.name)
         elif isinstance(field.dataType, TimestampNTZType):
             readable[field.name] = _with_microseconds(F.col(field.name).cast("string"))
-    rows.withColumns(readable).write.options(**_OPTIONS).partitionBy(*partition_by).csv(path)
+    options = {**_OPTIONS, **(_GZIPPED if gzipped else {})}
+    rows.withColumns(readable).write.options(**options).partitionBy(*partition_by).csv(path)
 
 
 def write_csv_file(rows: DataFrame, path: str) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyline.filesystem import Location
 from tallyline.operators.digests import content_digest
 from tallyline.operators.firsts import ROW_ORDER
-from tallyline.operators.lookup import estimated_bytes
+from tallyline.operators.sizes import estimated_bytes
 from tallyline.sinks.publish import complete_publishing, new_version, publishing
 from tallyline.sources.csv_files import InputError
 from tallyline.sources.tables import read_table

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+COMPACT_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 _own_folders: list[str] = []
 _written_to: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -68,7 +69,7 @@ def written(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.options(**COMPACT_PARQUET).parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _written_to[table] = path
     return table

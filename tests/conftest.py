@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.local.dir": str(tmp_path_factory.mktemp("local")),
             "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "1m",
             "spark.default.parallelism": "3",
