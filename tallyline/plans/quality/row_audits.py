@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.money import read_price, to_doubles
 from tallyline.operators.lookup import Census, lookup
+from tallyline.operators.sieve import split_repeated
 from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.cleaning import flag_lines
 from tallyline.plans.ledger.shop import Shop
@@ -43,9 +44,11 @@ def judge_rows(raw_lines: DataFrame, catalog: DataFrame, exclusions: DataFrame)
 
 def conflicting_repeats(raw_lines: DataFrame) -> DataFrame:
     """The dropped rows that are no exact copy of the row that was kept."""
-    per_id = m.summarize(raw_lines, "order_item_id", ingest_seq="min(ingest_seq)", copies="count(*)")
+    _, rivals = split_repeated(raw_lines, "order_item_id")
+    rivals = written(rivals)
+    per_id = m.summarize(rivals, "order_item_id", ingest_seq="min(ingest_seq)", copies="count(*)")
     # Null ids count as one id, and a join on two non-null columns treats them so.
-    keyed = raw_lines.selectExpr("*", "order_item_id IS NULL AS _no_id", "coalesce(order_item_id, '') AS _id")
+    keyed = rivals.selectExpr("*", "order_item_id IS NULL AS _no_id", "coalesce(order_item_id, '') AS _id")
     originals = keyed.join(per_id.where("copies > 1"), "ingest_seq", "left_semi")
     originals = written(originals.select("_no_id", "_id", F.struct("ingest_seq", *_COMPARED).alias("kept")))
     repeats = lookup(keyed, originals, ["_no_id", "_id"]).where("ingest_seq > kept.ingest_seq")
