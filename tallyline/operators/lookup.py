@@ -110,12 +110,17 @@ def mark_matches(
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """At least those of `rows` whose key, null included, is in `wanted`, found without shuffling them.
 
-    The others are dropped if the hashes of the wanted keys are few enough to broadcast.
+    A few of the others stay too, each with all rows of its key.
     """
-    hashes = written(wanted.select(F.xxhash64(key).alias("_hash")).distinct())
-    if not fits_broadcast(hashes):
-        return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
+    return Sieve(key_hashes(wanted, [key])).caught(rows, [key])
+
+
+def without(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not in `unwanted`. If that names few of them, few are shuffled."""
+    if not is_bulky(rows):
+        return rows.join(unwanted, key, "left_anti").select(rows.columns)
+    marks = unwanted.select(key).distinct().withColumn("_unwanted", F.lit(True))
+    return sparse_lookup(rows, marks, key).where("_unwanted IS NULL").drop("_unwanted")
 
 
 def own_lane(spread_by: str, lanes: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.digests import content_hash, digest_of
-from tallyline.operators.lookup import narrowed_to
+from tallyline.operators.lookup import narrowed_to, without
 from tallyline.plans.ledger.shop import Shop
 from tallyline.sinks.publish import append_once, appended_batches, batch_path
 from tallyline.sources.csv_files import InputError
@@ -62,4 +62,4 @@ def settle_repeats(arriving: DataFrame, stored: DataFrame) -> tuple[DataFrame, D
     met = written(newcomers.join(rivals, F.expr("order_item_id <=> new_id")))
     beaten = met.where("new_seq >= ingest_seq").selectExpr("new_seq AS ingest_seq")
     displaced = met.where("new_seq < ingest_seq").select("ingest_seq", "order_id", "year_month")
-    return arriving.join(beaten, "ingest_seq", "left_anti"), displaced
+    return without(arriving, beaten, "ingest_seq"), displaced

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import to_doubles
-from tallyline.operators.lookup import lookup, narrowed_to
+from tallyline.operators.lookup import lookup, narrowed_to, sparse_lookup, without
 from tallyline.plans.incremental.batches import half_years, settle_repeats
 from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.cleaning import reflag_exclusions
@@ -22,8 +22,8 @@ from tallyline.workspace import checkpointed, new_folder, written
 class MasterStore:
     """The master layer by month, and beside it the redemptions that later lines may still need.
 
-    A merge scans a few key columns of the whole table twice, and shuffles them only if the batch's keys
-    are too many to broadcast. It appends the new lines, and reads whole rows only of the months in which
+    A merge scans a few key columns of the whole table twice, and shuffles only those that are likely
+    to meet a key of the batch. It appends the new lines, and reads whole rows only of the months in which
     a stored line changes. Each change has a name; one that has been applied is skipped.
     """
 
@@ -55,9 +55,9 @@ class MasterStore:
         stale = lookup(earlier, vouchers, "order_id").where("due IS NOT NULL AND NOT voucher_id <=> due.voucher_id")
         stale = written(stale.select("ingest_seq", "year_month", "due"))
         months = self.table.partitions_of(stale.unionByName(displaced, allowMissingColumns=True))
-        revised = stored.where(self.table.within(months)).join(displaced, "ingest_seq", "left_anti")
-        revised = revised.join(stale.drop("year_month"), "ingest_seq", "left")
-        rows = revised.unionByName(lookup(new_lines, vouchers, "order_id"), allowMissingColumns=True)
+        revised = without(stored.where(self.table.within(months)), displaced, "ingest_seq")
+        revised = sparse_lookup(revised, stale.drop("year_month"), "ingest_seq")
+        rows = revised.unionByName(sparse_lookup(new_lines, vouchers, "order_id"), allowMissingColumns=True)
         rows = rows.withColumn("voucher_id", F.expr("IF(due IS NULL, voucher_id, due.voucher_id)"))
         self.table.write(name, rows.selectExpr(*stored.columns), replacing=months)
 

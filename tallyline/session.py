@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -52,6 +53,21 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
+    """The same rows under other settings. Unlike `overriding`, this leaves other threads' work alone."""
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if own.conf.get(name, None) != value:
+            own.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions side by side, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

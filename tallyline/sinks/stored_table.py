@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyline.filesystem import Location
+from tallyline.operators.sizes import is_bulky
+from tallyline.session import with_settings
 from tallyline.sinks.publish import HISTORY, STAGING, new_version, retire
+from tallyline.workspace import COMPACT_PARQUET
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SCHEMA = "_schema.json"
 # A step's record moves through these folders.
 _RETIRING, _ADDING, _APPLIED = "_steps/retiring", "_steps/adding", "_steps/applied"
 
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+# Every open file holds a row group and its dictionaries in memory.
+_SMALL_BUFFERS = {"parquet.block.size": 16 << 20, "parquet.dictionary.page.size": 128 << 10}
+
 PartitionValue = str | None
 
 
@@ -28,11 +35,20 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 
 def write_partitioned(rows: DataFrame, path: str, column: str) -> None:
     """Write a new Parquet folder that `read_stored` gives back with the same columns, even if it has no rows."""
-    # Rebalancing gives files of a useful size, and splits a partition that is too large for a task.
-    rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+    # Rebalancing keeps a small table in few files. A bulky one is not worth a shuffle for that.
+    write_by(rows if is_bulky(rows) else rows.hint("rebalance", column), path, column)
     Location(rows.sparkSession, f"{path}/{_SCHEMA}").write([rows.schema.json()])
 
 
+def write_by(rows: DataFrame, path: str, column: str, mode: str = "error") -> None:
+    """Write Parquet partitioned by a coarse column. Tasks keep several files open rather than sort a bulky table."""
+    if not is_bulky(rows):
+        rows.write.partitionBy(column).parquet(path, mode)
+        return
+    with with_settings(rows, _OPEN_FILES) as unsorted:
+        unsorted.write.options(**COMPACT_PARQUET, **_SMALL_BUFFERS).partitionBy(column).parquet(path, mode)
+
+
 class StoredTable:
     """A table that one writer changes in named steps.
 

@@ -32,6 +32,7 @@ LINES, PADDING = 600, 8000
 JOBS_THAT_LEAVE_LINES_IN_PLACE = [
     "clean_layer",
     "duplicate_conflicts",
+    "master_incremental_merge",
 ]
 
 
