@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.firsts import ROW_ORDER
 from tallyline.operators.sieve import Sieve, key_hashes
-from tallyline.operators.sizes import fits_broadcast, is_bulky
+from tallyline.operators.sizes import fits_broadcast, fits_memory, is_bulky
 from tallyline.workspace import written
 
 # No lane of a key carries more than this fraction of an average task's rows.
@@ -67,15 +67,18 @@ def lookup(
     *,
     spread_by: str = ROW_ORDER,
     census: Census | None = None,
+    minor: bool = False,
 ) -> DataFrame:
     """Add the columns of `table`, which has one row per key. A miss or a null key gives nulls.
 
     A table under the session's broadcast threshold is broadcast. Otherwise the rows of each busy
     key are dealt to several lanes by a hash of `spread_by`, and its table row is copied to each.
     They are found in `facts`; if that is costly to compute twice, pass the `census` of a table with like keys.
+
+    A `minor` table, one that is much smaller than the facts, is broadcast as long as it `fits_memory`.
     """
     keys = _as_list(on)
-    if fits_broadcast(table):
+    if fits_broadcast(table) or (minor and fits_memory(table)):
         joined = facts.join(F.broadcast(table), keys, "left")
     else:
         joined = _salted_join(facts, table, keys, spread_by, census or Census(facts))
@@ -101,10 +104,12 @@ def mark_matches(
     *,
     spread_by: str = ROW_ORDER,
     census: Census | None = None,
+    minor: bool = False,
 ) -> DataFrame:
     """Keep every row, and add a flag, never null, that tells whether `table` has its key."""
     present = table.select(_as_list(on)).distinct().withColumn(flag, F.lit(True))
-    return lookup(facts, present, on, spread_by=spread_by, census=census).withColumn(flag, F.isnotnull(flag))
+    marked = lookup(facts, present, on, spread_by=spread_by, census=census, minor=minor)
+    return marked.withColumn(flag, F.isnotnull(flag))
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

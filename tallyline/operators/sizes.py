@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+# A plan may hold several broadcast tables at once, and building one takes about twice its size.
+_HEAP_SHARE = 1 / 8
+_MOST_BROADCAST_BYTES = 512 << 20
+_ENTRY_BYTES = 56
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -15,6 +20,19 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= _threshold(table)
 
 
+def fits_memory(table: DataFrame) -> bool:
+    """Whether broadcasts are on and the table, measured in one pass, would take a small part of each heap.
+
+    Its columns must be text or of a fixed width.
+    """
+    if _threshold(table) < 0:
+        return False
+    texts = (f"coalesce(octet_length({name}) + 4L, 0L)" for name, kind in table.dtypes if kind == "string")
+    entry = " + ".join([f"{_ENTRY_BYTES + 8 * len(table.columns)}L", *texts])
+    needed = table.selectExpr(f"coalesce(sum({entry}), 0)").first()[0]
+    return needed <= min(_smallest_heap(table.sparkSession) * _HEAP_SHARE, _MOST_BROADCAST_BYTES)
+
+
 def is_bulky(rows: DataFrame) -> bool:
     """Whether a table behind `rows` exceeds the broadcast threshold; never so if broadcasts are turned off.
 
@@ -24,6 +42,15 @@ def is_bulky(rows: DataFrame) -> bool:
     return 0 <= _threshold(rows) < max(_bytes_of(sources.apply(number)) for number in range(sources.size()))
 
 
+def _smallest_heap(spark: SparkSession) -> int:
+    is_one_process = spark.sparkContext.master.partition("[")[0] == "local"
+    settings = ["spark.driver.memory"] if is_one_process else ["spark.driver.memory", "spark.executor.memory"]
+    sizes = (spark.conf.get(name, "1g").strip().lower() for name in settings)
+    # A size without a unit is in mebibytes.
+    units = ((size.rstrip("bkmgt"), size.lstrip("0123456789")[:1] or "m") for size in sizes)
+    return min(int(number) << 10 * "bkmgt".index(unit) for number, unit in units)
+
+
 def _bytes_of(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 

@@ -58,7 +58,7 @@ def match_catalog(lines: DataFrame, catalog: DataFrame, census: Census | None =
     """Add `is_blank_sku` and `is_ghost_sku`, and from the same join the product's attributes."""
     products = first_per_key(catalog, "sku", ["category", "brand", "list_price"]).selectExpr("*", "true AS _known")
     return (
-        lookup(lines, products, "sku", census=census)
+        lookup(lines, products, "sku", census=census, minor=True)
         .withColumn("is_blank_sku", is_blank("sku"))
         .selectExpr("* EXCEPT (_known)", "_known IS NULL AND NOT is_blank_sku AS is_ghost_sku")
     )
@@ -66,7 +66,7 @@ def match_catalog(lines: DataFrame, catalog: DataFrame, census: Census | None =
 
 def flag_listed_customers(lines: DataFrame, exclusions: DataFrame, census: Census | None = None) -> DataFrame:
     """Add `is_listed_customer`, the first sign of a staff or test order."""
-    return mark_matches(lines, exclusions, "customer_id", "is_listed_customer", census=census)
+    return mark_matches(lines, exclusions, "customer_id", "is_listed_customer", census=census, minor=True)
 
 
 def flag_zero_priced(lines: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def add_channel(lines: DataFrame, channels: DataFrame, census: Census | None = N
     """Add the channel's name and rate. Only the word `TRUE`, in any case, makes it an own store."""
     terms = first_per_key(channels, "channel_id", ["channel_name", "commission_rate", "is_own_store"])
     terms = terms.withColumn("is_own_store_bool", F.col("is_own_store").rlike(r"(?i)\Atrue\z"))
-    return lookup(lines, terms, "channel_id", census=census).fillna({"is_own_store_bool": False})
+    return lookup(lines, terms, "channel_id", census=census, minor=True).fillna({"is_own_store_bool": False})
 
 
 def add_margins(lines: DataFrame) -> DataFrame:

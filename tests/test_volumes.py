@@ -10,7 +10,7 @@ import pytest
 
 from tallyline.definitions import has_definition
 from tallyline.jobs import all_jobs
-from tallyline.operators import sieve
+from tallyline.operators import sieve, sizes
 from tallyline.operators.firsts import keep_first
 from tallyline.operators.lookup import sparse_lookup
 from tallyline.session import overriding
@@ -33,6 +33,7 @@ JOBS_THAT_LEAVE_LINES_IN_PLACE = [
     "clean_layer",
     "duplicate_conflicts",
     "master_incremental_merge",
+    "exclusion_backfill",
 ]
 
 
@@ -118,3 +119,10 @@ def test_a_large_refresh_gzips_its_layers_and_shuffles_only_the_export(
         assert_same_rows([tuple(totals[layer])], expected)
         assert {part.suffix for part in (tmp_path / layer).glob("part-*")} == {".gz"}
     assert {part.suffix for part in tmp_path.glob("out_*/part-*")} == {".csv"}
+
+
+def test_a_minor_table_is_broadcast_only_within_the_memory_budget(spark, as_if_bulky):
+    assert sizes.fits_memory(spark.range(1000).selectExpr("id", "string(id) AS name"))
+    assert not sizes.fits_memory(spark.range(10**6).selectExpr("id", "repeat('x', 1000) AS name"))
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert not sizes.fits_memory(spark.range(1))
