@@ -17,7 +17,7 @@ from tallyline.operators.lookup import Census, lookup
 from tallyline.operators.running import running
 from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.shop import Shop
-from tallyline.workspace import checkpointed, written
+from tallyline.workspace import written
 
 # A circle pulls a SKU by as many buyers as exceed chance and this many standard deviations.
 _DEVIATIONS = 1.5
@@ -28,7 +28,9 @@ _PULL_WEIGHT = 0.75
 # A long history has many tastes, so each pulls less. Lists are ranked per power of two of its length.
 _LENGTH_CLASS = "int(round(log2(owns)))"
 _LIST = ["circle", "length_class"]
-_EVERYONE = ("0L AS circle", "-1 AS length_class")
+_EVERYONE = ("0 AS circle", "-1 AS length_class")
+# A history up to this length travels as one array; a longer one row by row, so that no task takes it whole.
+_SHORT_HISTORY = 512
 
 
 def recommend(purchases: DataFrame, count: int = 5, hashes: int = 16) -> DataFrame:
@@ -36,29 +38,71 @@ def recommend(purchases: DataFrame, count: int = 5, hashes: int = 16) -> DataFra
 
     `purchases` has one row per `customer_id` and `sku`. Each of the `hashes` puts a customer in one circle.
     """
-    owned = written(running(purchases.select("customer_id", "sku"), ["sku"], partition_by=["customer_id"]))
-    signature = ", ".join(f"min_by(xxhash64(sku), xxhash64({seed}, sku))" for seed in range(hashes))
-    customers = written(m.summarize(owned, "customer_id", owns=m.LINES, circles=f"array_distinct(array({signature}))"))
-    sized = lookup(owned, customers, "customer_id", spread_by="sku")
-    circled = sized.selectExpr("*", "explode(circles) AS circle", f"{_LENGTH_CLASS} AS length_class")
-
-    skus = written(m.summarize(owned, "sku", popularity=f"count(*) / {owned.count()}"))
-    scored = _pulled(circled, customers, skus).union(skus.selectExpr(*_EVERYONE, "sku", "popularity"))
-    lists = written(running(scored, [F.desc("score"), "sku"], partition_by=_LIST, number="place"))
-
-    # Of each list a customer needs `count` SKUs, and one more for each that they own.
+    # Items are the SKUs numbered in their own order, so they break ties alike and take far less room.
+    skus = written(m.summarize(purchases, "sku", popularity=f"count(*) / {purchases.count()}"))
+    skus = written(running(skus, ["sku"]).selectExpr("sku", "int(row_no) AS item", "popularity"))
+    names, items = skus.drop("popularity"), skus.drop("sku")
+    owned = running(purchases.select("customer_id", "sku"), ["sku"], partition_by=["customer_id"])
+    owned = written(lookup(owned, names, "sku", spread_by="customer_id", minor=True))
+    signature = ", ".join(f"min_by(item, xxhash64({seed}, sku))" for seed in range(hashes))
+    customers = written(
+        m.summarize(
+            owned,
+            "customer_id",
+            owns=m.LINES,
+            circles=f"array_distinct(array({signature}))",
+            history=f"collect_list(IF(row_no <= {_SHORT_HISTORY}, item, NULL))",
+        )
+    )
+    # Each of these rows is about to multiply, so their stored size would give them too few tasks.
+    tasks = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    short = customers.where(f"owns <= {_SHORT_HISTORY}")
+    spread = short.select("circles", "history").repartition(tasks)
+    long = customers.where(f"owns > {_SHORT_HISTORY}").drop("history")
+    long = written(lookup(owned.drop("sku"), written(long), "customer_id", spread_by="item").where("owns IS NOT NULL"))
+
+    members = spread.selectExpr("circles", "explode(history) AS item").union(long.select("circles", "item"))
+    circled = members.selectExpr("explode(circles) AS circle", "item")
+    scored = _pulled(circled, customers, items).union(items.selectExpr(*_EVERYONE, "item", "popularity"))
+    lists = written(running(scored, [F.desc("score"), "item"], partition_by=_LIST, number="place"))
+    best = written(_best_for_short(short, lists, count, tasks).union(_best_for_long(long, lists, count)))
+    return lookup(best, names, "item", spread_by="customer_id", minor=True).select("customer_id", "rank_no", "sku")
+
+
+def _best_for_short(customers: DataFrame, lists: DataFrame, count: int, tasks: int) -> DataFrame:
+    """Each customer meets each of their lists once, and takes its first `count` items that they do not own."""
+    longest = f"IF(length_class < 0, {_SHORT_HISTORY}, least(ceil(pow(2, length_class + 0.5)), {_SHORT_HISTORY}))"
+    in_order = "sort_array(collect_list(struct(place, item, score)))"
+    heads = m.summarize(lists.where(f"place <= {longest} + {count}"), *_LIST, head=in_order)
+    heads = written(heads.selectExpr(*_LIST, "head.item AS items", "head.score AS scores"))
+    readers = customers.selectExpr("customer_id", "history", "explode(circles) AS circle", _LENGTH_CLASS)
+    readers = customers.selectExpr("customer_id", "history", *_EVERYONE).union(readers)
+    met = lookup(readers, heads, _LIST, spread_by="customer_id")
+
+    new = f"slice(array_except(slice(items, 1, size(history) + {count}), history), 1, {count})"
+    score = "element_at(scores, int(array_position(items, item)))"
+    rated = f"transform({new}, item -> named_struct('negated_score', -{score}, 'item', item))"
+    offers = met.selectExpr("customer_id", f"{rated} AS offers").repartition(tasks, "customer_id")
+    ranked = m.summarize(offers, "customer_id", offers="sort_array(flatten(collect_list(offers)))")
+    best = ranked.selectExpr("customer_id", f"posexplode(slice(array_distinct(offers.item), 1, {count}))")
+    return best.selectExpr("customer_id", "pos + 1 AS rank_no", "col AS item")
+
+
+def _best_for_long(owned: DataFrame, lists: DataFrame, count: int) -> DataFrame:
+    """Of each list a customer needs `count` items, and one more for each that they own."""
     places = f"explode(sequence(IF(row_no = 1, 1, row_no + {count}), row_no + {count})) AS place"
-    readers = circled.select("customer_id", "row_no", *_LIST)
-    readers = readers.union(owned.selectExpr("customer_id", "row_no", *_EVERYONE))
-    offers = lookup(readers.selectExpr("*", places), lists, [*_LIST, "place"], spread_by="customer_id").dropna()
+    readers = owned.selectExpr("customer_id", "row_no", "explode(circles) AS circle", _LENGTH_CLASS)
+    readers = owned.selectExpr("customer_id", "row_no", *_EVERYONE).union(readers)
+    theirs = lists.where(f"length_class < 0 OR length_class >= floor(log2({_SHORT_HISTORY}))")
+    offers = lookup(readers.selectExpr("*", places), theirs, [*_LIST, "place"], spread_by="customer_id").dropna()
     candidates = offers.unionByName(owned, allowMissingColumns=True)
-    rated = m.summarize(candidates, "customer_id", "sku", is_owned="bool_or(score IS NULL)", score="max(score)")
-    best = top_per_key(rated.where("NOT is_owned"), ["customer_id"], [F.desc("score"), "sku"], count)
-    return best.select("customer_id", "rank_no", "sku")
+    rated = m.summarize(candidates, "customer_id", "item", is_owned="bool_or(score IS NULL)", score="max(score)")
+    best = top_per_key(rated.where("NOT is_owned"), ["customer_id"], [F.desc("score"), "item"], count)
+    return best.select("customer_id", "rank_no", "item")
 
 
-def _pulled(circled: DataFrame, customers: DataFrame, skus: DataFrame) -> DataFrame:
-    """The `score` of each `sku` that a circle pulls, for each length of history among its members."""
+def _pulled(circled: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+    """The `score` of each `item` that a circle pulls, for each length of history among its members."""
     circles = m.summarize(
         customers.selectExpr("owns", "explode(circles) AS circle"),
         "circle",
@@ -66,23 +110,23 @@ def _pulled(circled: DataFrame, customers: DataFrame, skus: DataFrame) -> DataFr
         purchases="sum(owns - 1)",
         length_classes=f"collect_set({_LENGTH_CLASS})",
     )
-    bought = written(m.summarize(circled, "circle", "sku", buyers=m.LINES).where(f"buyers > {_DEVIATIONS}"))
-    census = Census(bought, "circle", "sku")
+    bought = written(m.summarize(circled, "circle", "item", buyers=m.LINES).where(f"buyers > {_DEVIATIONS}"))
+    census = Census(bought, "circle", "item")
     judged = (
-        bought.transform(lookup, written(circles), "circle", spread_by="sku", census=census)
-        .transform(lookup, skus, "sku", spread_by="circle", census=census)
+        bought.transform(lookup, written(circles), "circle", spread_by="item", census=census)
+        .transform(lookup, items, "item", spread_by="circle", census=census, minor=True)
         .withColumn("by_chance", F.expr("purchases * popularity"))
         .withColumn("excess", F.expr(f"buyers - by_chance - {_DEVIATIONS} * sqrt(1 + by_chance)"))
     )
     pulled = judged.where("excess > 0").withColumn("length_class", F.explode("length_classes"))
     pull = f"{_PULL_WEIGHT} * excess / (members + {_PRIOR_MEMBERS}) / pow(2, length_class)"
-    return pulled.selectExpr(*_LIST, "sku", f"popularity + {pull} AS score")
+    return pulled.selectExpr(*_LIST, "item", f"popularity + {pull} AS score")
 
 
 def backtest_recommendations(lines: DataFrame, days: int = 90) -> DataFrame:
     """Recommend from the lines before the last `days`, and tell whether each SKU `was_bought` in them."""
     bought = m.summarize(m.sales(lines), "customer_id", "sku", first_ts="min(created_ts)", last_day="max(date)")
-    bought = checkpointed(bought.dropna())
+    bought = written(bought.dropna())
     cutoff = F.date_sub(F.lit(bought.select(F.max("last_day")).first()[0]), days)
     later = bought.where(F.col("last_day") > cutoff).selectExpr("customer_id", "sku", "true AS was_bought")
     offers = recommend(bought.where(F.to_date("first_ts") <= cutoff))

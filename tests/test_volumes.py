@@ -13,6 +13,7 @@ from tallyline.jobs import all_jobs
 from tallyline.operators import sieve, sizes
 from tallyline.operators.firsts import keep_first
 from tallyline.operators.lookup import sparse_lookup
+from tallyline.plans.models import recommendations
 from tallyline.session import overriding
 from tallyline.sinks import csv_files
 from tests.support import (
@@ -34,6 +35,7 @@ JOBS_THAT_LEAVE_LINES_IN_PLACE = [
     "duplicate_conflicts",
     "master_incremental_merge",
     "exclusion_backfill",
+    "next_product_recommendations",
 ]
 
 
@@ -126,3 +128,13 @@ def test_a_minor_table_is_broadcast_only_within_the_memory_budget(spark, as_if_b
     assert not sizes.fits_memory(spark.range(10**6).selectExpr("id", "repeat('x', 1000) AS name"))
     with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert not sizes.fits_memory(spark.range(1))
+
+
+def test_histories_get_the_same_offers_as_arrays_and_row_by_row(spark, monkeypatch):
+    rng = random.Random(5)
+    bought = {(f"U{n}", f"S{n % 5 * 9 + rng.randrange(14)}") for n in range(300) for _ in range(1 + n % 17)}
+    purchases = spark.createDataFrame(sorted(bought), "customer_id string, sku string")
+    as_arrays = rows_of(recommendations.recommend(purchases))
+    assert len(as_arrays) == 1500
+    monkeypatch.setattr(recommendations, "_SHORT_HISTORY", 1)
+    assert_same_rows(recommendations.recommend(purchases), as_arrays)
