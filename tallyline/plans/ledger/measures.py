@@ -78,7 +78,22 @@ def summarize(lines: DataFrame, /, *keys: Column | str, **measures: str) -> Data
     return lines.groupBy(*keys).agg(*as_columns(**measures))
 
 
+def summarize_stored(lines: DataFrame, /, *keys: str, **measures: str) -> DataFrame:
+    """Like `summarize`, for lines that are cheap to read again.
+
+    Beside a distinct count, every other measure is shuffled once per counted value. Here each has its own scan.
+    """
+    counts = [{name: measure} for name, measure in measures.items() if "DISTINCT" in measure]
+    others = {name: measure for name, measure in measures.items() if "DISTINCT" not in measure}
+    parts = [summarize(lines, *keys, **part) for part in (others, *counts) if part]
+    return summarize(_stacked(parts), *keys, **{name: f"max({name})" for name in measures})
+
+
 def add_up(parts: Sequence[DataFrame], *keys: str) -> DataFrame:
     """Sum tables of totals by key, null keys included. A total that a table lacks is 0 there."""
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    stacked = _stacked(parts)
     return summarize(stacked, *keys, **{name: sum_of(name) for name in stacked.columns if name not in keys})
+
+
+def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

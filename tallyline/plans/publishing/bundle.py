@@ -11,6 +11,7 @@ from pyspark.sql.types import NumericType
 
 from tallyline.operators.firsts import number_few
 from tallyline.operators.running import running
+from tallyline.plans.ledger.measures import summarize_stored
 from tallyline.plans.ledger.orders import roll_up_orders
 from tallyline.plans.ledger.shop import Shop
 from tallyline.plans.quality.counters import quality_report
@@ -59,10 +60,10 @@ def six_reports(lines: DataFrame, traffic: DataFrame) -> dict[str, DataFrame]:
 def line_reports(lines: DataFrame, **further: Callable[[], DataFrame]) -> dict[str, DataFrame]:
     """The five of `six_reports` that need no traffic, and any `further` ones, computed side by side."""
     plans = {
-        "kpi": lambda: kpi_report(lines).withColumn("row_no", F.lit(1)),
-        "monthly": lambda: number_few(monthly_report(lines), ["year_month"], "row_no"),
+        "kpi": lambda: kpi_report(lines, summarize=summarize_stored).withColumn("row_no", F.lit(1)),
+        "monthly": lambda: number_few(monthly_report(lines, summarize=summarize_stored), ["year_month"], "row_no"),
         "product": lambda: product_report(lines).withColumnRenamed("rank_no", "row_no"),
-        "channel": lambda: number_few(channel_report(lines), ["channel_id"], "row_no"),
+        "channel": lambda: number_few(channel_report(lines, summarize=summarize_stored), ["channel_id"], "row_no"),
         "promotion": lambda: number_few(promotion_report(roll_up_orders(lines)), ["label"], "row_no"),
         **further,
     }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,13 +14,13 @@ from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.shop import Shop
 
 
-def channel_report(ledger: DataFrame, *, complete: bool = False) -> DataFrame:
+def channel_report(ledger: DataFrame, *, complete: bool = False, summarize: Callable = m.summarize) -> DataFrame:
     """One row per named channel. Unlike in the other reports, value and units are net of returns.
 
     `complete` also keeps channels that have no name, such as unknown ones.
     """
     lines = m.counted(ledger) if complete else m.counted(ledger).where("channel_name IS NOT NULL")
-    totals = m.summarize(
+    totals = summarize(
         lines,
         "channel_id",
         "channel_name",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,9 @@ from tallyline.workspace import checkpointed
 CUBE_DIMENSIONS = {"by_month": "year_month", "by_channel": "channel_id", "by_sku": "sku"}
 
 
-def kpi_report(ledger: DataFrame) -> DataFrame:
+def kpi_report(ledger: DataFrame, *, summarize: Callable = m.summarize) -> DataFrame:
     """One row. Value and units are before returns; everything else is net of them."""
-    totals = m.summarize(
+    totals = summarize(
         m.counted(ledger),
         period_start=m.FIRST_DAY,
         period_end=m.LAST_DAY,
@@ -45,13 +47,13 @@ def kpi_report(ledger: DataFrame) -> DataFrame:
     return round_amounts(report)
 
 
-def monthly_report(ledger: DataFrame, *, complete: bool = False) -> DataFrame:
+def monthly_report(ledger: DataFrame, *, complete: bool = False, summarize: Callable = m.summarize) -> DataFrame:
     """One row per month with a sale. A reversal falls in its own month, not in that of its sale.
 
     `complete` also keeps months that hold only reversals, and undated lines as a null month. Only
     then do the amounts add up to the headline figures.
     """
-    months = m.summarize(m.counted(ledger), "year_month", **m.TREND_MEASURES, sales_lines=m.SALES_LINES)
+    months = summarize(m.counted(ledger), "year_month", **m.TREND_MEASURES, sales_lines=m.SALES_LINES)
     if not complete:
         months = months.where("IF(year_month IS NULL, 0, sales_lines) > 0")
     return round_amounts(months.drop("sales_lines"))

@@ -36,6 +36,7 @@ JOBS_THAT_LEAVE_LINES_IN_PLACE = [
     "master_incremental_merge",
     "exclusion_backfill",
     "next_product_recommendations",
+    "reports_from_stored_master",
 ]
 
 
