@@ -37,6 +37,7 @@ JOBS_THAT_LEAVE_LINES_IN_PLACE = [
     "exclusion_backfill",
     "next_product_recommendations",
     "reports_from_stored_master",
+    "master_layer",
 ]
 
 
@@ -139,3 +140,7 @@ def test_histories_get_the_same_offers_as_arrays_and_row_by_row(spark, monkeypat
     assert len(as_arrays) == 1500
     monkeypatch.setattr(recommendations, "_SHORT_HISTORY", 1)
     assert_same_rows(recommendations.recommend(purchases), as_arrays)
+
+
+def test_a_bulky_master_layer_of_odd_rows_matches_its_definition(spark, odd_tables, as_if_bulky):
+    assert_matches_definition(all_jobs()["master_layer"](spark, odd_tables), "master_layer", odd_tables)
