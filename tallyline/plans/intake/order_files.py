@@ -12,7 +12,7 @@ from tallyline.sinks.publish import publishing
 from tallyline.sources.schemas import ORDER_COLUMNS
 from tallyline.sources.tables import read_table
 from tallyline.sources.uploads import read_records, split_files
-from tallyline.workspace import checkpointed, new_folder, written
+from tallyline.workspace import new_folder, written
 
 UPLOADED_LINES = "uploaded_lines"
 QUARANTINE = "quarantine"
@@ -24,7 +24,7 @@ def sort_uploads(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     An unusable file is set aside whole, with a null `record_no`; a bad record on its own.
     """
     split = split_files(files)
-    records = checkpointed(read_records(split).withColumn("record", F.expr("IF(fault IS NULL, NULL, record)")))
+    records = written(read_records(split).withColumn("record", F.expr("IF(fault IS NULL, NULL, record)")))
     bad_records = records.where("fault IS NOT NULL").selectExpr("file_id", "record_no", "fault", "record")
     bad_files = split.where("file_status <> 'ok'").selectExpr(
         "file_id", "NULL", "concat_ws(': ', file_status, missing_columns)", "content"

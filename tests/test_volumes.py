@@ -38,6 +38,7 @@ JOBS_THAT_LEAVE_LINES_IN_PLACE = [
     "next_product_recommendations",
     "reports_from_stored_master",
     "master_layer",
+    "consolidate_uploaded_orders",
 ]
 
 
