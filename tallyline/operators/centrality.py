@@ -1,8 +1,8 @@
 """PageRank and degrees of the graph in which items are linked by the baskets they share.
 
-The graph itself is never built, since a basket of n items would give it n squared edges. Scores
-flow from items to baskets and back, which is linear in the memberships, and neighbours are
-counted on bit masks of 64 items each.
+Only small baskets are turned into weighted edges, since a basket of n items gives n squared of them.
+For the others, scores flow from items to baskets and back, which is linear in the memberships, and
+neighbours are counted on bit masks of 64 items each.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from tallyline.operators.lookup import Census, every_lane, lookup, own_lane
 from tallyline.operators.running import running
 from tallyline.workspace import discard, written
 
+_SMALL_BASKET = 8
 _LANE_ITEMS = 2048
 _SLOW_STEP = 0.75
 _FIXED = ("id", "baskets", "total_weight")
@@ -39,28 +40,38 @@ def basket_centrality(
     )
     # Items of one bulk basket get adjacent numbers, and so fill few masks.
     items = written(running(items, ["largest", "item"], number="id"))
-    numbers = items.selectExpr("item", "id", "largest.basket AS largest_basket")
-    links = written(lookup(shared, numbers, "item", spread_by="basket").drop("item"))
+    links = written(lookup(shared, items.select("item", "id"), "item", spread_by="basket", minor=True).drop("item"))
+    edges = written(_edges(links.where(F.col("size") <= _SMALL_BASKET)))
+    links = written(links.where(F.col("size") > _SMALL_BASKET))
     return (
-        items.join(_scores(items, links, damping, tolerance, most_steps), "id")
-        .join(_further_neighbours(links), "id", "left")
-        .selectExpr("item", "largest.size - 1 + coalesce(further, 0) AS neighbours", "total_weight", "score")
+        items.join(_scores(items, edges, links, damping, tolerance, most_steps), "id")
+        .join(_neighbours(items, edges, links), "id")
+        .select("item", "neighbours", "total_weight", "score")
     )
 
 
-def _scores(items: DataFrame, links: DataFrame, damping: float, tolerance: float, most_steps: int | None) -> DataFrame:
+def _edges(links: DataFrame) -> DataFrame:
+    """The `weight` from each `id` to each `target`, itself included. Sorted, so that steps sum before they shuffle."""
+    baskets = links.groupBy("basket").agg(F.collect_list("id").alias("ids"))
+    pairs = baskets.selectExpr("ids", "explode(ids) AS target").selectExpr("target", "explode(ids) AS id")
+    return pairs.groupBy("target", "id").agg(F.count("*").alias("weight")).orderBy("target", "id")
+
+
+def _scores(
+    items: DataFrame, edges: DataFrame, links: DataFrame, damping: float, tolerance: float, most_steps: int | None
+) -> DataFrame:
     count, weight = items.selectExpr("greatest(count(*), 1)", "coalesce(sum(total_weight), 1)").first()
     teleport, floor = (1 - damping) / count, damping / weight
     # An undamped walk settles in proportion to weight, which makes that a close first guess.
     first_guess = teleport + floor * F.col("total_weight")
     state = items.select(*_FIXED, first_guess.alias("guess"), first_guess.alias("earlier"))
 
-    momentum, last_excess, census = 1.0, math.inf, Census(links)
+    momentum, last_excess, census = 1.0, math.inf, Census(edges.select("id").union(links.select("id")))
     for _ in range(most_steps or math.ceil(math.log(tolerance * teleport / 4, damping)) + 1):
         # With every guess at least `floor` times its weight, a step within this allowance proves the
         # tolerance: summed over all later steps, each of the two terms adds up to at most the score.
         allowance = tolerance / 2 * (teleport + (1 - damping) * floor * F.col("total_weight"))
-        stepped = _walk(state, links, census).withColumn("score", teleport + damping * F.col("inflow"))
+        stepped = _walk(state, edges, links, census).withColumn("score", teleport + damping * F.col("inflow"))
         superseded = state
         state = written(
             stepped.select(
@@ -82,27 +93,44 @@ def _scores(items: DataFrame, links: DataFrame, damping: float, tolerance: float
     raise RuntimeError(f"The scores did not settle to within {tolerance}; allow more steps.")
 
 
-def _walk(state: DataFrame, links: DataFrame, census: Census) -> DataFrame:
+def _walk(state: DataFrame, edges: DataFrame, links: DataFrame, census: Census) -> DataFrame:
     """Add `inflow`: what an item gets when every item shares out its `guess` among its neighbours by weight."""
     shares = state.withColumn("share", F.expr("guess / total_weight"))
-    paid_in = lookup(links, shares.select("id", "share"), "id", spread_by="basket", census=census)
+    passed_on, paid_in = (
+        lookup(rows, shares.select("id", "share"), "id", spread_by=other, census=census, minor=True)
+        for rows, other in ((edges, "target"), (links, "basket"))
+    )
     pots = paid_in.groupBy("basket", "size").agg(F.sum("share").alias("pot"))
-    received = _with_basket(links, pots).groupBy("id").agg(F.sum("pot").alias("received"))
+    flows = _with_basket(links, pots).select("id", "pot").union(passed_on.selectExpr("target", "weight * share"))
+    received = flows.groupBy("id").agg(F.sum("pot").alias("received"))
     return shares.join(received, "id").withColumn("inflow", F.expr("received - baskets * share"))
 
 
-def _further_neighbours(links: DataFrame) -> DataFrame:
-    """How many neighbours an item has outside its largest basket, which is thus never gone through."""
+def _neighbours(items: DataFrame, edges: DataFrame, links: DataFrame) -> DataFrame:
+    """An item of small baskets only has its edges. Another has its largest basket, which is never gone through."""
+    in_bulk = items.where(F.col("largest.size") > _SMALL_BASKET)
+    largest = written(in_bulk.selectExpr("id", "largest.basket AS largest_basket"))
+    edges = lookup(edges.selectExpr("target AS id", "id AS other"), largest, "id", spread_by="other", minor=True)
+    further = lookup(links, largest, "id", spread_by="basket", minor=True).where("basket <> largest_basket")
+
     bit = F.expr("shiftleft(1L, int(id % 64))")
     masks = links.groupBy("basket", "size", F.expr("id DIV 64 AS word")).agg(F.bit_or(bit).alias("mask"))
+    by_edge = edges.dropna().selectExpr("id", "largest_basket", "other DIV 64", "shiftleft(1L, int(other % 64))")
     reached = (
-        _with_basket(links.where("basket <> largest_basket"), masks)
+        _with_basket(further, masks)
+        .select("id", "largest_basket", "word", "mask")
+        .union(by_edge)
         .groupBy("id", "largest_basket", "word")
         .agg(F.bit_or("mask").alias("reached"))
     )
-    known = masks.selectExpr("basket AS largest_basket", "word", "mask")
-    compared = lookup(written(reached), known, ["largest_basket", "word"], spread_by="id")
-    return compared.groupBy("id").agg(F.expr("sum(bit_count(reached & ~coalesce(mask, 0L))) AS further"))
+    known = written(masks.selectExpr("basket AS largest_basket", "word", "mask"))
+    compared = lookup(written(reached), known, ["largest_basket", "word"], spread_by="id", minor=True)
+    counts = (
+        compared.selectExpr("id", "bit_count(reached & ~coalesce(mask, 0L)) AS found")
+        .union(in_bulk.selectExpr("id", "largest.size - 1"))
+        .union(edges.where("largest_basket IS NULL AND id <> other").selectExpr("id", "1"))
+    )
+    return counts.groupBy("id").agg(F.sum("found").alias("neighbours"))
 
 
 def _with_basket(links: DataFrame, per_basket: DataFrame) -> DataFrame:

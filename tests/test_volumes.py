@@ -39,6 +39,7 @@ JOBS_THAT_LEAVE_LINES_IN_PLACE = [
     "reports_from_stored_master",
     "master_layer",
     "consolidate_uploaded_orders",
+    "anchor_product_rank",
 ]
 
 
