@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators.lookup import Census, lookup
+from tallyline.operators.sieve import split_repeated
 from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.orders import roll_up_orders
 from tallyline.plans.ledger.shop import Shop
@@ -30,16 +31,18 @@ def link_rows(raw_lines: DataFrame, lines: DataFrame, reports: Mapping[str, Data
         return written(reports[name].selectExpr(*keys, f"row_no AS {name}_row"))
 
     fed = m.counted(lines)
-    census = Census(fed, PRODUCT_KEYS, "order_id")
+    census = Census(fed, "order_id")
     for name, keys in _RECORD_KEYS.items():
-        fed = lookup(fed, records(name, keys), keys, census=census)
+        fed = lookup(fed, records(name, keys), keys, census=census, minor=True)
     orders = roll_up_orders(lines).select("order_id", promotion_class().alias("label"))
     classes = lookup(orders, records("promotion", ["label"]), "label", spread_by="order_id")
     fed = lookup(fed, classes, "order_id", census=census)
 
+    alone, rivals = split_repeated(raw_lines, "order_item_id")
     # As a struct, a null id equals itself.
-    keyed = raw_lines.select("ingest_seq", F.struct("order_item_id").alias("id"))
-    rows = lookup(keyed, m.summarize(keyed, "id", kept_seq="min(ingest_seq)"), "id")
+    keyed = rivals.select("ingest_seq", F.struct("order_item_id").alias("id"))
+    rows = lookup(keyed, m.summarize(keyed, "id", kept_seq="min(ingest_seq)"), "id").drop("id")
+    rows = rows.union(alone.selectExpr("ingest_seq", "ingest_seq AS kept_seq"))
     return rows.join(fed, "ingest_seq", "left").selectExpr(
         "ingest_seq",
         "kept_seq",

@@ -40,6 +40,7 @@ JOBS_THAT_LEAVE_LINES_IN_PLACE = [
     "master_layer",
     "consolidate_uploaded_orders",
     "anchor_product_rank",
+    "report_lineage",
 ]
 
 
