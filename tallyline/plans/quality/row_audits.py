@@ -13,7 +13,7 @@ from tallyline.plans.ledger.cleaning import flag_lines
 from tallyline.plans.ledger.shop import Shop
 from tallyline.sinks.publish import publishing
 from tallyline.sources.schemas import ORDER_COLUMNS
-from tallyline.workspace import checkpointed, new_folder, written
+from tallyline.workspace import new_folder, written
 
 # A raw row gets the first outcome whose condition holds.
 OUTCOMES = {
@@ -33,9 +33,11 @@ _COMPARED = [name for name in ORDER_COLUMNS if name != "order_item_id"]
 
 def judge_rows(raw_lines: DataFrame, catalog: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Every raw row, repeats included, typed and with its `outcome`."""
-    firsts = m.summarize(raw_lines, "order_item_id", kept_seq="min(ingest_seq)").select("kept_seq")
+    alone, rivals = split_repeated(raw_lines, "order_item_id")
+    firsts = m.summarize(rivals, "order_item_id", kept_seq="min(ingest_seq)").select("kept_seq")
     # Joined on the row number, which is unique, so that a line id sent countless times is no hot key.
-    marked = raw_lines.join(firsts, F.expr("ingest_seq = kept_seq"), "left")
+    marked = rivals.join(firsts, F.expr("ingest_seq = kept_seq"), "left")
+    marked = marked.union(alone.withColumn("kept_seq", F.col("ingest_seq")))
     census = Census(raw_lines, "customer_id", "sku")
     flagged = flag_lines(marked.withColumn("is_repeat", F.isnull("kept_seq")), catalog, exclusions, census)
     cases = " ".join(f"WHEN {condition} THEN '{outcome}'" for outcome, condition in OUTCOMES.items())
@@ -71,7 +73,7 @@ def raw_to_counted_bridge(spark: SparkSession, data_dir: str, output_dir: str |
     shop = Shop.from_parquet(spark, data_dir)
     judged = judge_rows(shop.raw_lines, shop.table("product_catalog"), shop.table("exclusion_list"))
     set_aside = F.when(F.expr("is_repeat OR NOT is_counted"), F.struct(*shop.raw_lines.columns))
-    judged = checkpointed(judged.select("year_month", "outcome", "line_gmv", set_aside.alias("raw_row")))
+    judged = written(judged.select("year_month", "outcome", "line_gmv", set_aside.alias("raw_row")))
     with publishing(spark, output_dir or new_folder(spark, "bridge")) as staging:
         judged.where("raw_row IS NOT NULL").select("raw_row.*", "outcome").write.parquet(f"{staging}/{UNCOUNTED_ROWS}")
     return to_doubles(m.summarize(judged, "year_month", "outcome", row_count=m.LINES, gmv=m.NET_GMV))

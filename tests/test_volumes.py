@@ -41,6 +41,7 @@ JOBS_THAT_LEAVE_LINES_IN_PLACE = [
     "consolidate_uploaded_orders",
     "anchor_product_rank",
     "report_lineage",
+    "raw_to_counted_bridge",
 ]
 
 
