@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.functions.money import to_doubles
 from tallyline.functions.times import year_month
+from tallyline.operators.lookup import without
+from tallyline.operators.sizes import is_bulky
 from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.cleaning import CLEAN_COLUMNS
 from tallyline.plans.ledger.shop import Shop
@@ -47,13 +49,21 @@ def start_deduplicating(raw_lines: DataFrame, target: StreamTarget, *consumers:
     def split(rows: DataFrame, number: int) -> None:
         arrived = rows.where("_first_seq IS NULL").drop("_first_seq")
         firsts = rows.where("_first_seq IS NOT NULL").selectExpr("_first_seq AS ingest_seq")
-        batch = LineBatch(number, arrived, arrived.join(firsts, "ingest_seq", "left_semi"))
+        batch = LineBatch(number, arrived, _rows_at(arrived, firsts))
         for consume in consumers:
             consume(batch)
 
     return target.start(raw_lines.unionByName(minima, allowMissingColumns=True), split)
 
 
+def _rows_at(arrived: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Nearly all rows are firsts, so a bulky batch is cheaper to rid of the others."""
+    if not is_bulky(arrived):
+        return arrived.join(firsts, "ingest_seq", "left_semi")
+    repeats = arrived.select("ingest_seq").join(firsts, "ingest_seq", "left_anti")
+    return without(arrived.where("ingest_seq IS NOT NULL"), repeats, "ingest_seq")
+
+
 def appending(prepare: Callable[[DataFrame], DataFrame], target: StreamTarget) -> Consumer:
     """Appends what `prepare` makes of the kept lines."""
     return lambda batch: target.append(prepare(batch.kept), batch.number)

@@ -17,7 +17,7 @@ from tallyline.operators.firsts import top_per_key
 from tallyline.session import overriding
 from tallyline.sinks.publish import append_once
 from tallyline.sinks.stored_table import StoredTable, read_stored
-from tallyline.workspace import checkpointed
+from tallyline.workspace import discard, written
 
 PART = "part"
 
@@ -56,14 +56,18 @@ class StreamTarget:
         return f"{self.folder}/table"
 
     def start(self, stream: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Hand each batch and its number to `store`, which must do nothing for a number it has stored."""
+        """Hand each batch and its number to `store`, which must do nothing for a number it has stored.
+
+        A batch can be read only until `store` returns.
+        """
 
         def handle(batch: DataFrame, number: int) -> None:
             # State is committed only when the batch is read, so it is computed first, once and in full.
-            rows = checkpointed(batch)
+            rows = written(batch)
             # Spark turns adaptive execution off for a stateful stream. What follows is plain batch work.
             with overriding(batch.sparkSession, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}):
                 store(rows, number)
+            discard(rows)
 
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/progress")
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)

@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +15,7 @@ from tallyline.operators.digests import content_digest
 from tallyline.operators.firsts import ROW_ORDER
 from tallyline.operators.sizes import estimated_bytes
 from tallyline.sinks.publish import complete_publishing, new_version, publishing
+from tallyline.sinks.stored_table import write_by
 from tallyline.sources.csv_files import InputError
 from tallyline.sources.tables import read_table
 from tallyline.streaming.plumbing import StreamTarget, read_landed
@@ -74,12 +75,9 @@ class Replay:
         if (rows := self._new_rows(table)) is None:
             return
         deliveries = max(_FEWEST_DELIVERIES, math.ceil(estimated_bytes(rows) / self._delivery_bytes))
-        files = math.ceil(self._tasks_for(rows) / deliveries)
-        parts = deliveries * files
-        cut = rows.repartitionByRange(parts, ROW_ORDER) if ROW_ORDER in rows.columns else rows.repartition(parts)
+        name = F.concat(F.lit(f"{new_version()}-"), _delivery_number(rows, deliveries))
         with publishing(self._spark, self._waiting(table).path) as staging:
-            name = F.expr(f"concat('{new_version()}-', spark_partition_id() DIV {files})")
-            cut.withColumn("delivery", name).write.partitionBy("delivery").parquet(staging, mode="append")
+            write_by(rows.withColumn("delivery", name), staging, "delivery", mode="append")
             if not Location(self._spark, staging).names():
                 rows.write.parquet(f"{staging}/delivery={new_version()}")
 
@@ -99,3 +97,12 @@ class Replay:
         if not intact:
             raise InputError(f"Table {table} has not just grown since it was replayed. Replay it into a new folder.")
         return written(new)
+
+
+def _delivery_number(rows: DataFrame, deliveries: int) -> Column:
+    """Cuts the rows into about equal deliveries where they lie: by file order, or by content if they have none."""
+    if ROW_ORDER not in rows.columns:
+        return F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
+    shares = [number / deliveries for number in range(1, deliveries)]
+    ends = rows.select(F.percentile_approx(ROW_ORDER, shares, 100 * deliveries)).first()[0] or [0]
+    return F.size(F.filter(F.lit(ends), lambda end: end < F.col(ROW_ORDER)))

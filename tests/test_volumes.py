@@ -42,6 +42,7 @@ JOBS_THAT_LEAVE_LINES_IN_PLACE = [
     "anchor_product_rank",
     "report_lineage",
     "raw_to_counted_bridge",
+    "stream_clean_lines",
 ]
 
 
