@@ -23,6 +23,8 @@ from tallyline.workspace import new_folder, written
 
 # Even a small table comes in several deliveries, so that a stop never costs all of the work.
 _FEWEST_DELIVERIES = 3
+# A task holds the keys of a batch in memory, where they take several times the room of the stored rows.
+_BYTES_PER_STATE_PARTITION = 32 << 20
 
 
 class Replay:
@@ -68,7 +70,8 @@ class Replay:
         return self._folder / f"deliveries/{table}/landed"
 
     def _tasks_for(self, rows: DataFrame) -> int:
-        return max(rows.rdd.getNumPartitions(), self._spark.sparkContext.defaultParallelism)
+        by_size = math.ceil(estimated_bytes(rows) / _BYTES_PER_STATE_PARTITION)
+        return max(by_size, rows.rdd.getNumPartitions(), self._spark.sparkContext.defaultParallelism)
 
     def _cut_new_rows(self, table: str) -> None:
         complete_publishing(self._spark, self._waiting(table).path)

@@ -16,6 +16,7 @@ from tallyline.operators.lookup import sparse_lookup
 from tallyline.plans.models import recommendations
 from tallyline.session import overriding
 from tallyline.sinks import csv_files
+from tallyline.streaming import replay
 from tests.support import (
     CATALOG,
     CHANNELS,
@@ -43,6 +44,7 @@ JOBS_THAT_LEAVE_LINES_IN_PLACE = [
     "report_lineage",
     "raw_to_counted_bridge",
     "stream_clean_lines",
+    "stream_open_returns",
 ]
 
 
@@ -149,3 +151,9 @@ def test_histories_get_the_same_offers_as_arrays_and_row_by_row(spark, monkeypat
 
 def test_a_bulky_master_layer_of_odd_rows_matches_its_definition(spark, odd_tables, as_if_bulky):
     assert_matches_definition(all_jobs()["master_layer"](spark, odd_tables), "master_layer", odd_tables)
+
+
+def test_state_partitions_grow_with_the_replayed_table(spark, padded_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "_BYTES_PER_STATE_PARTITION", LINES * PADDING // 50)
+    target = replay.Replay(spark, padded_tables, str(tmp_path), "order_transaction").target("lines")
+    assert target.max_state_partitions >= 40
