@@ -45,6 +45,7 @@ JOBS_THAT_LEAVE_LINES_IN_PLACE = [
     "raw_to_counted_bridge",
     "stream_clean_lines",
     "stream_open_returns",
+    "stream_orphan_vouchers",
 ]
 
 
