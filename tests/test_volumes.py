@@ -46,6 +46,7 @@ JOBS_THAT_LEAVE_LINES_IN_PLACE = [
     "stream_clean_lines",
     "stream_open_returns",
     "stream_orphan_vouchers",
+    "stream_quality_counters",
 ]
 
 
