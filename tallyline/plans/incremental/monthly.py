@@ -37,7 +37,8 @@ class MonthlyStore:
             new_lines, displaced = settle_repeats(arriving, self.lines.read())
             self.lines.merge(name, new_lines, displaced, ["ingest_seq"])
         months = self.lines.changed_by(name)
-        self.report.write(name, monthly_report(self.lines.read().where(self.lines.within(months))), replacing=months)
+        touched = self.lines.read().where(self.lines.within(months))
+        self.report.write(name, monthly_report(touched, summarize=m.summarize_stored), replacing=months)
 
 
 def monthly_report_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

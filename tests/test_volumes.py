@@ -47,6 +47,7 @@ JOBS_THAT_LEAVE_LINES_IN_PLACE = [
     "stream_open_returns",
     "stream_orphan_vouchers",
     "stream_quality_counters",
+    "monthly_report_upsert",
 ]
 
 
