@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import average_order_value, margin_pct, round_amounts, to_doubles
+from tallyline.operators.sieve import split_repeated
 from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.shop import Shop
-from tallyline.workspace import checkpointed
+from tallyline.workspace import written
 
 CUBE_DIMENSIONS = {"by_month": "year_month", "by_channel": "channel_id", "by_sku": "sku"}
 
@@ -66,13 +68,31 @@ def subtotals(ledger: DataFrame) -> DataFrame:
     """
     dimensions = list(CUBE_DIMENSIONS.values())
     additive = {name: measure for name, measure in m.TREND_MEASURES.items() if name != "orders"}
-    lines = checkpointed(m.counted(ledger).select(*dimensions, "order_id", *m.TREND_AMOUNTS))
+    lines = written(m.counted(ledger).select(*dimensions, "order_id", *m.TREND_AMOUNTS))
     flags = [(F.grouping(column) == 0).alias(flag) for flag, column in CUBE_DIMENSIONS.items()]
-    # Sums roll up from the finest cells. Only the order count needs every line in every subset.
-    cells = m.summarize(lines, *dimensions, **additive)
-    sums = cells.cube(*dimensions).agg(*flags, *(F.sum(name).alias(name) for name in additive))
-    orders = lines.cube(*dimensions).agg(*flags, *m.as_columns(orders=m.ORDERS))
-    return m.add_up([sums, orders], *CUBE_DIMENSIONS, *dimensions)
+    coarse = [name for name in dimensions if name != "sku"]
+    without_sku = [list(subset) for size in range(len(coarse) + 1) for subset in combinations(coarse, size)]
+    with_sku = [[*subset, "sku"] for subset in without_sku]
+
+    # Sums roll up from the finest cells. So does the count of an order that lies in only one of those cells.
+    ordered = lines.where("order_id IS NOT NULL")
+    lone_lines, other_lines = split_repeated(lines, "order_id", "sku")
+    visits = written(ordered.select(*coarse, "order_id").distinct()).withColumn("sku", F.lit(None).cast("string"))
+    lone_visits, other_visits = split_repeated(visits, "order_id")
+    marked = lone_lines.union(other_lines.withColumn("order_id", F.lit(None)))
+    cells = m.summarize(marked, *dimensions, **additive, orders="count(order_id)")
+    sums = cells.cube(*dimensions).agg(*flags, *(F.sum(name).alias(name) for name in m.TREND_MEASURES))
+
+    def order_counts(rows: DataFrame, subsets: list[list[str]], count: str) -> DataFrame:
+        return rows.groupingSets(subsets, *dimensions).agg(*flags, *m.as_columns(orders=count))
+
+    parts = [
+        sums.withColumn("orders", F.expr("IF(by_sku, orders, 0)")),
+        order_counts(other_lines, with_sku, m.ORDERS),
+        order_counts(lone_visits, without_sku, m.LINES),
+        order_counts(other_visits, without_sku, m.ORDERS),
+    ]
+    return m.add_up(parts, *CUBE_DIMENSIONS, *dimensions)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,7 @@ JOBS_THAT_LEAVE_LINES_IN_PLACE = [
     "stream_orphan_vouchers",
     "stream_quality_counters",
     "monthly_report_upsert",
+    "measure_cube",
 ]
 
 
