@@ -115,25 +115,29 @@ def _last_row(spark: SparkSession, data_dir: str, table: str) -> int:
 
 def profile_inputs(shop: Shop) -> DataFrame:
     """Rows, nulls and different values for every column of the six inputs, in one scan of each."""
-    cells = reduce(DataFrame.union, (_cells(shop.table(table), table) for table in CSV_EXPORTS))
-    values = m.summarize(cells, "input_name", "column_name", "value", cells="sum(cells)")
-    return m.summarize(
+    columns = [(table, name) for table in CSV_EXPORTS for name in exported_schema(table).names]
+    # Every different value is held and shuffled, so it carries its column's number rather than two names.
+    cells = reduce(DataFrame.union, (_cells(shop.table(table), table, columns) for table in CSV_EXPORTS))
+    values = m.summarize(cells, "column_no", "value", cells="sum(cells)")
+    profile = m.summarize(
         values,
-        "input_name",
-        "column_name",
+        "column_no",
         row_count="sum(cells)",
         null_count=m.sum_of("cells", "value IS NULL"),
         distinct_count="count(value)",
     )
+    table, column = (F.lit(list(names))[F.col("column_no")] for names in zip(*columns))
+    return profile.select(table.alias("input_name"), column.alias("column_name"), *profile.columns[1:])
 
 
-def _cells(rows: DataFrame, table: str) -> DataFrame:
-    columns = exported_schema(table).names
-    loaded = rows.selectExpr("1 AS cells", *(f"string({name}) AS {name}" for name in columns))
+def _cells(rows: DataFrame, table: str, columns: list[tuple[str, str]]) -> DataFrame:
+    names = exported_schema(table).names
+    loaded = rows.selectExpr("1 AS cells", *(f"string({name}) AS {name}" for name in names))
     # A row that weighs nothing keeps the columns of an empty input in the profile.
     heading = rows.sparkSession.range(0, 1, numPartitions=1).selectExpr("0 AS cells")
-    cells = loaded.unionByName(heading, allowMissingColumns=True).unpivot("cells", None, "column_name", "value")
-    return cells.withColumn("input_name", F.lit(table))
+    numbered = ", ".join(f"{columns.index((table, name))}, {name}" for name in names)
+    cells = f"stack({len(names)}, {numbered}) AS (column_no, value)"
+    return loaded.unionByName(heading, allowMissingColumns=True).selectExpr("cells", cells)
 
 
 def load_raw_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

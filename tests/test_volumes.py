@@ -161,3 +161,11 @@ def test_state_partitions_grow_with_the_replayed_table(spark, padded_tables, tmp
     monkeypatch.setattr(replay, "_BYTES_PER_STATE_PARTITION", LINES * PADDING // 50)
     target = replay.Replay(spark, padded_tables, str(tmp_path), "order_transaction").target("lines")
     assert target.max_state_partitions >= 40
+
+
+def test_long_inputs_are_gzipped_and_load_alike(spark, odd_tables, tmp_path, monkeypatch):
+    load = all_jobs()["load_raw_inputs"]
+    plain = rows_of(load(spark, odd_tables))
+    monkeypatch.setattr(csv_files, "SPREADSHEET_ROWS", 100)
+    assert_same_rows(load(spark, odd_tables, str(tmp_path)), plain)
+    assert {part.suffix for part in (tmp_path / "raw_order_transaction.csv").glob("part-*")} == {".gz"}
