@@ -13,15 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
-    # Jobs cut their lineage with checkpoints; Spark drops those that are no longer in use.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The order streams remember every line id, which is more than a JVM heap should hold.
+# The order streams remember every line id, which is more than a JVM heap should hold.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Jobs cut their lineage with checkpoints; Spark drops those that are no longer in use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    **STATE_SETTINGS,
     # Jobs share most of their stages, and one job alone can outgrow the default of 100 compiled ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression takes longer than building it.

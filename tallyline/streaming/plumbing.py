@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallyline.filesystem import Location
 from tallyline.operators.firsts import top_per_key
-from tallyline.session import overriding
+from tallyline.session import STATE_SETTINGS, overriding
 from tallyline.sinks.publish import append_once
 from tallyline.sinks.stored_table import StoredTable, read_stored
 from tallyline.workspace import discard, written
@@ -42,6 +42,7 @@ class StreamTarget:
     `every` is an interval such as "5 minutes". Without it the stream takes in what has landed and
     stops, which suits a scheduler. Started again with the same folder, it goes on where it was.
     State is kept in as many partitions as the session shuffles to, or in `max_state_partitions`.
+    It lies in RocksDB, off the heap, unless the session names another store.
     A stream that follows the table takes about `batch_bytes` of it at a time.
     """
 
@@ -71,10 +72,11 @@ class StreamTarget:
 
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/progress")
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        # A stream takes the setting from its session when it first starts; there is no option for it.
+        # A stream takes these settings from its session when it first starts; there are no options for them.
         with _STARTING:
             partitions = min(int(self.spark.conf.get(_PARTITIONS)), self.max_state_partitions or math.inf)
-            with overriding(self.spark, {_PARTITIONS: str(partitions)}):
+            state = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+            with overriding(self.spark, {**state, _PARTITIONS: str(partitions)}):
                 return writer.foreachBatch(handle).start()
 
     def append(self, rows: DataFrame, number: int) -> None:

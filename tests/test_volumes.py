@@ -14,7 +14,7 @@ from tallyline.operators import sieve, sizes
 from tallyline.operators.firsts import keep_first
 from tallyline.operators.lookup import sparse_lookup
 from tallyline.plans.models import recommendations
-from tallyline.session import overriding
+from tallyline.session import STATE_SETTINGS, overriding
 from tallyline.sinks import csv_files
 from tallyline.streaming import replay
 from tests.support import (
@@ -49,6 +49,7 @@ JOBS_THAT_LEAVE_LINES_IN_PLACE = [
     "stream_quality_counters",
     "monthly_report_upsert",
     "measure_cube",
+    "stream_daily_channel_totals",
 ]
 
 
@@ -169,3 +170,13 @@ def test_long_inputs_are_gzipped_and_load_alike(spark, odd_tables, tmp_path, mon
     monkeypatch.setattr(csv_files, "SPREADSHEET_ROWS", 100)
     assert_same_rows(load(spark, odd_tables, str(tmp_path)), plain)
     assert {part.suffix for part in (tmp_path / "raw_order_transaction.csv").glob("part-*")} == {".gz"}
+
+
+def test_state_stays_off_the_heap_in_a_session_that_names_no_store(spark, tmp_path):
+    traffic = [{"date": date(2024, 1, 1), "channel_id": "MKT", "visitors": 1}]
+    tables, output = write_tables(tmp_path / "tables", traffic_funnel=traffic), tmp_path / "output"
+    with overriding(spark, STATE_SETTINGS):
+        for name in STATE_SETTINGS:
+            spark.conf.unset(name)
+        all_jobs()["stream_channel_funnel"](spark, tables, str(output))
+    assert "RocksDBStateStoreProvider" in (output / "weekly_funnel/progress/offsets/0").read_text()
