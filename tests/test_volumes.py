@@ -50,6 +50,7 @@ JOBS_THAT_LEAVE_LINES_IN_PLACE = [
     "monthly_report_upsert",
     "measure_cube",
     "stream_daily_channel_totals",
+    "append_reversals",
 ]
 
 
