@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import or_zero, to_doubles, try_read_price
+from tallyline.operators.sieve import split_repeated
 from tallyline.plans.ledger.cleaning import CLEAN_COLUMNS, add_times, flag_orphans
 from tallyline.plans.ledger.shop import Shop, read_master
 from tallyline.sinks.publish import publishing
@@ -40,9 +41,10 @@ def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first row of each line id, with the number of times the exports sent that id."""
-    per_id = Shop.from_parquet(spark, data_dir).raw_lines.groupBy("order_item_id")
+    alone, rivals = split_repeated(Shop.from_parquet(spark, data_dir).raw_lines, "order_item_id")
+    per_id = rivals.groupBy("order_item_id")
     firsts = per_id.agg(F.min_by(F.struct("*"), "ingest_seq").alias("first"), F.count("*").alias("copies"))
-    return to_doubles(firsts.select("first.*", "copies"))
+    return to_doubles(firsts.select("first.*", "copies").union(alone.selectExpr("*", "1L")))
 
 
 def clean_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

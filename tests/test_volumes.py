@@ -51,6 +51,7 @@ JOBS_THAT_LEAVE_LINES_IN_PLACE = [
     "measure_cube",
     "stream_daily_channel_totals",
     "append_reversals",
+    "dedupe_order_lines",
 ]
 
 
