@@ -13,7 +13,7 @@ from tallyline.filesystem import Location
 from tallyline.operators.sizes import is_bulky
 from tallyline.session import with_settings
 from tallyline.sinks.publish import HISTORY, STAGING, new_version, retire
-from tallyline.workspace import COMPACT_PARQUET
+from tallyline.workspace import DENSE_PARQUET
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SCHEMA = "_schema.json"
@@ -46,7 +46,7 @@ def write_by(rows: DataFrame, path: str, column: str, mode: str = "error") -> No
         rows.write.partitionBy(column).parquet(path, mode)
         return
     with with_settings(rows, _OPEN_FILES) as unsorted:
-        unsorted.write.options(**COMPACT_PARQUET, **_SMALL_BUFFERS).partitionBy(column).parquet(path, mode)
+        unsorted.write.options(**DENSE_PARQUET, **_SMALL_BUFFERS).partitionBy(column).parquet(path, mode)
 
 
 class StoredTable:

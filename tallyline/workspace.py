@@ -16,6 +16,8 @@ from tallyline.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COMPACT_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+# For bulky tables of whole rows. Values repeat far apart, which only a deeper search in full pages finds.
+DENSE_PARQUET = {**COMPACT_PARQUET, "parquet.compression.codec.zstd.level": "7", "parquet.page.row.count.limit": 10**6}
 
 _own_folders: list[str] = []
 _written_to: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()

@@ -11,11 +11,13 @@ import pytest
 from tallyline.definitions import has_definition
 from tallyline.jobs import all_jobs
 from tallyline.operators import sieve, sizes
+from tallyline.operators.digests import content_digest
 from tallyline.operators.firsts import keep_first
 from tallyline.operators.lookup import sparse_lookup
 from tallyline.plans.models import recommendations
 from tallyline.session import STATE_SETTINGS, overriding
 from tallyline.sinks import csv_files
+from tallyline.sinks.stored_table import read_stored, write_partitioned
 from tallyline.streaming import replay
 from tests.support import (
     CATALOG,
@@ -182,3 +184,11 @@ def test_state_stays_off_the_heap_in_a_session_that_names_no_store(spark, tmp_pa
             spark.conf.unset(name)
         all_jobs()["stream_channel_funnel"](spark, tables, str(output))
     assert "RocksDBStateStoreProvider" in (output / "weekly_funnel/progress/offsets/0").read_text()
+
+
+def test_a_bulky_layer_stores_a_recurring_amount_in_few_bytes(spark, as_if_bulky, tmp_path):
+    amount = "CAST(pmod(xxhash64(pmod(xxhash64(id), 5000)), 1000000000000) / 1000000 AS decimal(38, 10)) AS amount"
+    rows = spark.range(200_000, numPartitions=1).selectExpr("'2024-01' AS year_month", amount)
+    write_partitioned(rows, str(tmp_path / "layer"), "year_month")
+    assert content_digest(read_stored(spark, str(tmp_path / "layer"))) == content_digest(rows)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) / 200_000 < 3.5
