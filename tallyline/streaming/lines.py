@@ -60,7 +60,8 @@ def _rows_at(arrived: DataFrame, firsts: DataFrame) -> DataFrame:
     """Nearly all rows are firsts, so a bulky batch is cheaper to rid of the others."""
     if not is_bulky(arrived):
         return arrived.join(firsts, "ingest_seq", "left_semi")
-    repeats = arrived.select("ingest_seq").join(firsts, "ingest_seq", "left_anti")
+    # Row numbers compress so well that Spark would broadcast those of a whole batch to every task.
+    repeats = arrived.select("ingest_seq").join(firsts.hint("merge"), "ingest_seq", "left_anti")
     return without(arrived.where("ingest_seq IS NOT NULL"), repeats, "ingest_seq")
 
 

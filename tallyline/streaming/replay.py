@@ -30,7 +30,8 @@ _BYTES_PER_STATE_PARTITION = 32 << 20
 class Replay:
     """Some stored tables of `data_dir` as streams, and a folder for everything that follows them.
 
-    Each table is cut into deliveries of about `delivery_bytes`, which land one at a time. With the
+    Each table is cut into deliveries of about `delivery_bytes`, which land one at a time. They are
+    smaller if the session has too few shuffle partitions to hold the keys of that many rows. With the
     folder of an earlier replay, the streams go on where they were, and take in the rows that the
     tables have gained since. If rows were changed, removed or inserted, `InputError` is raised.
     """
@@ -77,7 +78,8 @@ class Replay:
         complete_publishing(self._spark, self._waiting(table).path)
         if (rows := self._new_rows(table)) is None:
             return
-        deliveries = max(_FEWEST_DELIVERIES, math.ceil(estimated_bytes(rows) / self._delivery_bytes))
+        room = int(self._spark.conf.get("spark.sql.shuffle.partitions")) * _BYTES_PER_STATE_PARTITION
+        deliveries = max(_FEWEST_DELIVERIES, math.ceil(estimated_bytes(rows) / min(self._delivery_bytes, room)))
         name = F.concat(F.lit(f"{new_version()}-"), _delivery_number(rows, deliveries))
         with publishing(self._spark, self._waiting(table).path) as staging:
             write_by(rows.withColumn("delivery", name), staging, "delivery", mode="append")

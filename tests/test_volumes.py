@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -19,6 +21,7 @@ from tallyline.session import STATE_SETTINGS, overriding
 from tallyline.sinks import csv_files
 from tallyline.sinks.stored_table import read_stored, write_partitioned
 from tallyline.streaming import replay
+from tallyline.streaming.lines import start_deduplicating
 from tests.support import (
     CATALOG,
     CHANNELS,
@@ -192,3 +195,23 @@ def test_a_bulky_layer_stores_a_recurring_amount_in_few_bytes(spark, as_if_bulky
     write_partitioned(rows, str(tmp_path / "layer"), "year_month")
     assert content_digest(read_stored(spark, str(tmp_path / "layer"))) == content_digest(rows)
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) / 200_000 < 3.5
+
+
+def test_the_row_numbers_of_a_bulky_batch_are_not_broadcast(spark, padded_tables, tmp_path):
+    played, joins = replay.Replay(spark, padded_tables, str(tmp_path), "order_transaction"), set()
+
+    def look(batch):
+        joins.update(re.findall(r"(\w+Join) .*LeftAnti", batch.kept._jdf.queryExecution().executedPlan().toString()))
+
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}):
+        played.run(lambda: start_deduplicating(played.stream("order_transaction"), played.target("lines"), look))
+    assert joins == {"SortMergeJoin"}
+
+
+def test_deliveries_stop_growing_once_the_state_partitions_are_full(spark, padded_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "_BYTES_PER_STATE_PARTITION", LINES * PADDING // 50)
+    idle = SimpleNamespace(awaitTermination=lambda: None)
+    replay.Replay(spark, padded_tables, str(tmp_path), "order_transaction").run(lambda: idle)
+    landed = tmp_path / "deliveries/order_transaction/landed"
+    assert len(list(landed.iterdir())) >= 10
+    assert spark.read.parquet(str(landed), recursiveFileLookup=True).count() == LINES
