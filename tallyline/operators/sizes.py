@@ -9,6 +9,10 @@ _HEAP_SHARE = 1 / 8
 _MOST_BROADCAST_BYTES = 512 << 20
 _ENTRY_BYTES = 56
 
+# In a hash table, keys take up to ten times the room of the stored or shuffled rows that they came from.
+_SMALL_TASK_BYTES = 16 << 20
+_TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
 
 def estimated_bytes(table: DataFrame) -> int:
     """The planner's estimate of the table's size."""
@@ -42,13 +46,20 @@ def is_bulky(rows: DataFrame) -> bool:
     return 0 <= _threshold(rows) < max(_bytes_of(sources.apply(number)) for number in range(sources.size()))
 
 
+def small_tasks(spark: SparkSession) -> dict[str, str]:
+    """Settings that bound what a task reads, for grouping by keys that are nearly all different."""
+    return {name: str(min(_parse_size(spark.conf.get(name), "b"), _SMALL_TASK_BYTES)) for name in _TASK_SIZES}
+
+
 def _smallest_heap(spark: SparkSession) -> int:
     is_one_process = spark.sparkContext.master.partition("[")[0] == "local"
     settings = ["spark.driver.memory"] if is_one_process else ["spark.driver.memory", "spark.executor.memory"]
-    sizes = (spark.conf.get(name, "1g").strip().lower() for name in settings)
-    # A size without a unit is in mebibytes.
-    units = ((size.rstrip("bkmgt"), size.lstrip("0123456789")[:1] or "m") for size in sizes)
-    return min(int(number) << 10 * "bkmgt".index(unit) for number, unit in units)
+    return min(_parse_size(spark.conf.get(name, "1g"), "m") for name in settings)
+
+
+def _parse_size(setting: str, default_unit: str) -> int:
+    size = setting.strip().lower()
+    return int(size.rstrip("bkmgtp")) << 10 * "bkmgtp".index(size.lstrip("0123456789")[:1] or default_unit)
 
 
 def _bytes_of(plan) -> int:

@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyline.filesystem import Location
 from tallyline.operators.digests import content_digest
 from tallyline.operators.firsts import ROW_ORDER
-from tallyline.operators.sizes import estimated_bytes
+from tallyline.operators.sizes import estimated_bytes, small_tasks
+from tallyline.session import overriding
 from tallyline.sinks.publish import complete_publishing, new_version, publishing
 from tallyline.sinks.stored_table import write_by
 from tallyline.sources.csv_files import InputError
@@ -53,7 +54,10 @@ class Replay:
         return read_landed(self._spark, self._landed(table).path, self._tables[table].schema)
 
     def run(self, *stages: Callable[[], StreamingQuery]) -> None:
-        """After each delivery, start the stages in turn and let each take in what has reached it."""
+        """After each delivery, start the stages in turn and let each take in what has reached it.
+
+        A task holds the keys of all rows that it reads, so the session has `small_tasks` while a stage runs.
+        """
         for table in self._tables:
             self._cut_new_rows(table)
         deliveries = list(zip_longest(*(self._waiting(table).names() for table in self._tables)))
@@ -62,7 +66,8 @@ class Replay:
                 if name:
                     (self._waiting(table) / name).move_to(self._landed(table) / new_version())
             for start in stages:
-                start().awaitTermination()
+                with overriding(self._spark, small_tasks(self._spark)):
+                    start().awaitTermination()
 
     def _waiting(self, table: str) -> Location:
         return self._folder / f"deliveries/{table}/waiting"

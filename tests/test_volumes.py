@@ -22,6 +22,7 @@ from tallyline.sinks import csv_files
 from tallyline.sinks.stored_table import read_stored, write_partitioned
 from tallyline.streaming import replay
 from tallyline.streaming.lines import start_deduplicating
+from tallyline.streaming.plumbing import read_landed
 from tests.support import (
     CATALOG,
     CHANNELS,
@@ -93,6 +94,17 @@ def as_if_bulky(spark):
         yield
 
 
+@pytest.fixture
+def one_split(spark, tmp_path):
+    """A folder with one file of about 50 MB, which the session would give to one task. 500 of its keys come twice."""
+    padding = "array_join(transform(sequence(1, 16), n -> sha2(concat(id, '/', n), 256)), '') AS padding"
+    rows = spark.range(50_000, numPartitions=1).selectExpr("id AS ingest_seq", "id % 49500 AS key", padding)
+    folder = str(tmp_path / "rows")
+    rows.write.option("parquet.block.size", 1 << 20).parquet(folder, compression="none")
+    with overriding(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        yield folder
+
+
 @pytest.fixture
 def shuffles(spark):
     """Tells how many times the padding of all lines would fit into what the test has shuffled so far."""
@@ -215,3 +227,17 @@ def test_deliveries_stop_growing_once_the_state_partitions_are_full(spark, padde
     landed = tmp_path / "deliveries/order_transaction/landed"
     assert len(list(landed.iterdir())) >= 10
     assert spark.read.parquet(str(landed), recursiveFileLookup=True).count() == LINES
+
+
+@pytest.mark.parametrize(("split", "most_rows"), [("128m", 18_000), ("4m", 6000)])
+def test_a_stream_task_reads_a_bounded_part_of_its_batch(spark, empty_tables, one_split, tmp_path, split, most_rows):
+    played, per_task = replay.Replay(spark, empty_tables, str(tmp_path / "replay"), "order_transaction"), []
+    tasks = read_landed(spark, one_split, spark.read.parquet(one_split).schema).selectExpr("spark_partition_id() AS n")
+
+    def count(batch, _):
+        per_task.extend(rows for _, rows in batch.groupBy("n").count().collect())
+
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": split}):
+        played.run(lambda: played.target("tasks").start(tasks, count))
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split
+    assert sum(per_task) == 50_000 and max(per_task) < most_rows
