@@ -85,14 +85,16 @@ def lookup(
     return joined.selectExpr(*facts.columns, *(name for name in table.columns if name not in keys))
 
 
-def sparse_lookup(facts: DataFrame, table: DataFrame, key: str, *, census: Census | None = None) -> DataFrame:
+def sparse_lookup(
+    facts: DataFrame, table: DataFrame, key: str, *, spread_by: str = ROW_ORDER, census: Census | None = None
+) -> DataFrame:
     """A `lookup` in a table that most facts miss. Bulky facts are read twice, and only likely matches shuffled."""
     if not is_bulky(facts) or facts.schema[key].dataType != table.schema[key].dataType:
-        return lookup(facts, table, key, census=census)
+        return lookup(facts, table, key, spread_by=spread_by, census=census)
     if fits_broadcast(table) or fits_broadcast(table := written(table)):
         return lookup(facts, table, key)
     sieve = Sieve(key_hashes(table, [key]))
-    matched = lookup(sieve.caught(facts, [key]), table, key)
+    matched = lookup(sieve.caught(facts, [key]), table, key, spread_by=spread_by)
     return matched.unionByName(sieve.cleared(facts, [key]), allowMissingColumns=True)
 
 

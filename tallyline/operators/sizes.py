@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.session import overriding
+
 # A plan may hold several broadcast tables at once, and building one takes about twice its size.
 _HEAP_SHARE = 1 / 8
 _MOST_BROADCAST_BYTES = 512 << 20
@@ -12,6 +18,7 @@ _ENTRY_BYTES = 56
 # In a hash table, keys take up to ten times the room of the stored or shuffled rows that they came from.
 _SMALL_TASK_BYTES = 16 << 20
 _TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+_RESIZING = threading.RLock()
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -42,8 +49,7 @@ def is_bulky(rows: DataFrame) -> bool:
 
     From there on it pays to run a few narrow jobs first, if that spares whole rows a shuffle.
     """
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return 0 <= _threshold(rows) < max(_bytes_of(sources.apply(number)) for number in range(sources.size()))
+    return 0 <= _threshold(rows) < max(map(_bytes_of, _sources(rows)))
 
 
 def small_tasks(spark: SparkSession) -> dict[str, str]:
@@ -51,6 +57,27 @@ def small_tasks(spark: SparkSession) -> dict[str, str]:
     return {name: str(min(_parse_size(spark.conf.get(name), "b"), _SMALL_TASK_BYTES)) for name in _TASK_SIZES}
 
 
+@contextmanager
+def small_tasks_for(rows: DataFrame) -> Iterator[None]:
+    """Use `small_tasks` during the block, with a shuffle partition for each that the files behind `rows` fill."""
+    spark, partitions = rows.sparkSession, "spark.sql.shuffle.partitions"
+    # Other sources, such as checkpoints, have only estimates, which can be too high by any factor.
+    filled = sum(_bytes_of(source) for source in _sources(rows) if _is_files(source)) // _SMALL_TASK_BYTES
+    # Files are split by the session that opened them, so that one is changed, by one thread at a time.
+    with _RESIZING:
+        with overriding(spark, {**small_tasks(spark), partitions: str(max(int(spark.conf.get(partitions)), filled))}):
+            yield
+
+
+def _sources(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [leaves.apply(number) for number in range(leaves.size())]
+
+
+def _is_files(source) -> bool:
+    return source.nodeName() == "LogicalRelation" and source.relation().getClass().getSimpleName() == "HadoopFsRelation"
+
+
 def _smallest_heap(spark: SparkSession) -> int:
     is_one_process = spark.sparkContext.master.partition("[")[0] == "local"
     settings = ["spark.driver.memory"] if is_one_process else ["spark.driver.memory", "spark.executor.memory"]

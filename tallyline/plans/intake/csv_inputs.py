@@ -14,6 +14,7 @@ from tallyline.functions.money import to_doubles
 from tallyline.operators.digests import content_digest
 from tallyline.operators.firsts import ROW_ORDER
 from tallyline.operators.running import running
+from tallyline.operators.sizes import is_bulky, small_tasks_for
 from tallyline.plans.ledger import measures as m
 from tallyline.plans.ledger.shop import Shop
 from tallyline.session import run_together
@@ -22,7 +23,7 @@ from tallyline.sinks.publish import append_once, appended_batches, batch_path, p
 from tallyline.sources.csv_files import InputError
 from tallyline.sources.schemas import LOAD_COLUMNS, SCHEMAS, exported_schema
 from tallyline.sources.tables import CSV_EXPORTS, export_path, read_export, read_table, table_path
-from tallyline.workspace import new_folder
+from tallyline.workspace import new_folder, written
 
 CAMPAIGN_AND_RETURN_TABLES = ("promo_periods", "voucher_terms", "return_notices")
 
@@ -126,6 +127,9 @@ def profile_inputs(shop: Shop) -> DataFrame:
         null_count=m.sum_of("cells", "value IS NULL"),
         distinct_count="count(value)",
     )
+    if is_bulky(cells):
+        with small_tasks_for(cells):
+            profile = written(profile)
     table, column = (F.lit(list(names))[F.col("column_no")] for names in zip(*columns))
     return profile.select(table.alias("input_name"), column.alias("column_name"), *profile.columns[1:])
 

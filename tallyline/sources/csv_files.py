@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyline.filesystem import Location
-from tallyline.operators.lookup import lookup
+from tallyline.operators.lookup import lookup, sparse_lookup
 from tallyline.sources.csv_syntax import ends_record, null_if_token, split_cells, unquoted
 from tallyline.workspace import discard, written
 
@@ -40,17 +40,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     quote raises `InputError`. A record with surplus cells, or a cell that does not fit its column's
     type, fails the task that meets it. Every such error names the file.
     """
-    lines = written(_scan(spark, path))
+    lines = written(_scan(spark, path), dense=True)
     blocks = written(_measure_blocks(lines))
     headers = blocks.groupBy("file").agg(F.min("first_line").alias("header")).select("file", "header.*")
-    numbered = lookup(lines, blocks.select(*_BLOCK, "shift"), _BLOCK, spread_by="row")
+    numbered = lookup(lines, blocks.select(*_BLOCK, "shift"), _BLOCK, spread_by="row", minor=True)
     records = numbered.withColumn("line_no", F.expr("row + shift"))
     if not blocks.where("opens_a_quote").isEmpty():
         records, joined = _join_broken_records(records)
         whole = joined.selectExpr("line_no", "text AS whole")
         headers = headers.join(whole, "line_no", "left").withColumn("text", F.coalesce("whole", "text"))
 
-    bound = lookup(records, _layouts(headers, schema.names, path), "file", spread_by="line_no")
+    bound = lookup(records, _layouts(headers, schema.names, path), "file", spread_by="line_no", minor=True)
     data = bound.where("line_no > header_no AND NOT is_empty").withColumn("text", _without_line_end("text"))
     cells = data.withColumn("cells", split_cells(F.col("text")))
     fits = F.when(F.expr("size(cells) <= width"), F.col("cells"))
@@ -58,7 +58,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     picked = (F.get("cells", f"place_{number}").alias(name) for number, name in enumerate(schema.names))
     cells = cells.select("file", "line_no", *picked).withColumns({name: unquoted(F.col(name)) for name in schema.names})
     # Stored, the rows are parsed and checked only once, and later joins see their real size.
-    table = written(cells.select(F.col("line_no").alias("ingest_seq"), *map(_typed, schema)))
+    table = written(cells.select(F.col("line_no").alias("ingest_seq"), *map(_typed, schema)), dense=True)
     discard(lines)
     return table
 
@@ -102,7 +102,8 @@ def _measure_blocks(lines: DataFrame) -> DataFrame:
     blocks = lines.groupBy(_BLOCK).agg(
         F.expr("count(*) AS lines"),
         F.expr("max(row) AS last_row"),
-        F.expr("bool_or(opens) AS opens_a_quote"),
+        # Beside a set, Spark finds the least struct by hashing. Beside `bool_or` it would sort all lines.
+        F.expr("array_contains(collect_set(opens), true) AS opens_a_quote"),
         F.expr("min(struct(row, text)) FILTER (WHERE NOT is_empty) AS first"),
     )
     shift = f"sum(lines) OVER (ORDER BY {_FILE_ORDER}, file, block) - last_row AS shift"
@@ -116,7 +117,7 @@ def _join_broken_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     if unclosed := spans.where("last IS NULL").selectExpr(_FILE_NAME).first():
         raise InputError(f"Input {unclosed[0]} has a quote that is never closed.")
     pieces = written(spans.selectExpr("first AS record_no", "explode(sequence(first, last)) AS line_no"))
-    marked = lookup(lines, pieces, "line_no", spread_by="line_no")
+    marked = sparse_lookup(lines, pieces, "line_no", spread_by="line_no")
     in_order = F.expr(r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n') AS text")
     joined = marked.where("record_no IS NOT NULL").groupBy("file", "record_no").agg(in_order)
     text = F.col("text")

@@ -63,15 +63,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, *, dense: bool = False) -> DataFrame:
     """Like `checkpointed`, but as a Parquet table.
 
     It costs more to write. In return readers skip columns, and the planner sees the real size
     instead of an estimate that would compound from one step of a loop to the next.
+    A `dense` table takes less room and more time.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")
-    rows.write.options(**COMPACT_PARQUET).parquet(path)
+    rows.write.options(**(DENSE_PARQUET if dense else COMPACT_PARQUET)).parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _written_to[table] = path
     return table

@@ -14,6 +14,7 @@ from tallyline.plans.incremental.master import MasterStore
 from tallyline.plans.ledger.shop import Shop
 from tallyline.plans.returns import impact
 from tallyline.session import overriding
+from tallyline.sources.tables import read_export
 from tests.support import CATALOG, line, redemption, write_tables
 
 
@@ -84,3 +85,10 @@ def test_a_bulk_order_with_one_reversal_is_spread_over_tasks(spark, as_if_large,
     with overriding(spark, {"spark.sql.shuffle.partitions": "16"}):
         impact.returns_by_sale_month(spark, tables)
     assert max(sizes) < sum(sizes) / 4
+
+
+def test_csv_lines_are_not_sorted_to_find_the_header(spark, tmp_path, written_plans):
+    (tmp_path / "exclusion_list.csv").write_text("\ncustomer_id,reason\nU1,staff\n")
+    assert read_export(spark, str(tmp_path), "exclusion_list").count() == 1
+    [blocks] = [plan for plan in written_plans if "last_row" in plan]
+    assert "SortAggregate" not in blocks

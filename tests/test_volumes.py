@@ -20,6 +20,8 @@ from tallyline.plans.models import recommendations
 from tallyline.session import STATE_SETTINGS, overriding
 from tallyline.sinks import csv_files
 from tallyline.sinks.stored_table import read_stored, write_partitioned
+from tallyline.sources.csv_files import read_csv
+from tallyline.sources.schemas import exported_schema
 from tallyline.streaming import replay
 from tallyline.streaming.lines import start_deduplicating
 from tallyline.streaming.plumbing import read_landed
@@ -241,3 +243,22 @@ def test_a_stream_task_reads_a_bounded_part_of_its_batch(spark, empty_tables, on
         played.run(lambda: played.target("tasks").start(tasks, count))
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split
     assert sum(per_task) == 50_000 and max(per_task) < most_rows
+
+
+def test_reading_csv_shuffles_only_the_records_of_several_lines(spark, as_if_bulky, shuffles, tmp_path):
+    rng = random.Random(9)
+    records = [(f"U{n}", rng.randbytes(PADDING // 2).hex() + "\nmore" * (n % 50 == 0)) for n in range(LINES)]
+    (tmp_path / "list.csv").write_text("customer_id,reason\n" + "".join(f'{key},"{text}"\n' for key, text in records))
+    loaded = read_csv(spark, str(tmp_path), exported_schema("exclusion_list"))
+    assert shuffles() < 0.4
+    assert [row[1:] for row in sorted(rows_of(loaded))] == records
+
+
+def test_shuffle_partitions_grow_with_the_files_but_not_with_an_estimate(spark, one_split):
+    partitions, stored = "spark.sql.shuffle.partitions", spark.read.parquet(one_split)
+    unmeasured = spark.createDataFrame(spark.sparkContext.emptyRDD(), stored.schema)
+    with overriding(spark, {partitions: "2"}):
+        for rows, expected in ((stored, "3"), (unmeasured, "2")):
+            with sizes.small_tasks_for(rows):
+                assert spark.conf.get(partitions) == expected
+            assert spark.conf.get(partitions) == "2"
