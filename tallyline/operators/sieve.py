@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.sizes import is_bulky
+from tallyline.operators.sizes import is_bulky, small_tasks_for
 from tallyline.workspace import discard, written
 
 _KEYS_PER_WORD = 8
@@ -57,7 +57,8 @@ def split_repeated(rows: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
     """
     if not is_bulky(rows):
         return rows.where("false"), rows
-    repeated = written(key_hashes(rows, keys).groupBy("_hash").count().where("count > 1").drop("count"))
+    with small_tasks_for(rows):
+        repeated = written(key_hashes(rows, keys).groupBy("_hash").count().where("count > 1").drop("count"))
     sieve = Sieve(repeated)
     discard(repeated)
     return sieve.cleared(rows, keys), sieve.caught(rows, keys)

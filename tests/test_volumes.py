@@ -262,3 +262,13 @@ def test_shuffle_partitions_grow_with_the_files_but_not_with_an_estimate(spark,
             with sizes.small_tasks_for(rows):
                 assert spark.conf.get(partitions) == expected
             assert spark.conf.get(partitions) == "2"
+
+
+def test_repeats_are_looked_for_in_tasks_of_bounded_size(spark, one_split):
+    rows, tracker = spark.read.parquet(one_split), spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    with overriding(spark, {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"}):
+        firsts = keep_first(rows, "key")
+    counting = tracker.getJobInfo(min(set(tracker.getJobIdsForGroup()) - earlier))
+    assert [tracker.getStageInfo(stage).numTasks for stage in counting.stageIds] == [4, 3]
+    assert rows_of(firsts.selectExpr("count(*)", "max(ingest_seq)")) == [(49_500, 49_499)]
